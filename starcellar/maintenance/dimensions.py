@@ -15,7 +15,7 @@ from starcellar.operators.keys import surrogate_keys
 from starcellar.operators.scd2 import scd2_open
 from starcellar.plans.progress import read_progress
 from starcellar.plans.rules import TRIAL_RUN_TIME
-from starcellar.plans.transform import clean, last_states
+from starcellar.plans.transform import last_states, parse_lines, to_sales
 from starcellar.quality.dimensions import across_dimensions
 from starcellar.schemas import (
     ADDRESS_COLUMNS,
@@ -90,8 +90,8 @@ def replay_store_history(spark: SparkSession, location: str, target: str | None
     staged = open_warehouse(spark, location).read(STAGING_SALES)
     staged = staged.withColumn("load_day", F.col("processed_timestamp").cast("date"))
     lines = (
-        clean(dedup_drop_first(staged, [*LINE_KEY, "load_day"], ARRIVAL_ORDER))
-        .select(store_id().alias("store_id"), "load_day", *ADDRESS_COLUMNS, *ARRIVAL_ORDER)
+        to_sales(parse_lines(dedup_drop_first(staged, [*LINE_KEY, "load_day"], ARRIVAL_ORDER)))
+        .select("store_id", "load_day", *ADDRESS_COLUMNS, *ARRIVAL_ORDER)
         .where(F.isnotnull("store_id"))
     )
     states = dedup_keep_last(lines, ["store_id", "load_day"], ARRIVAL_ORDER)

@@ -11,12 +11,12 @@ from starcellar.maintenance.dimensions import repair_duplicates
 from starcellar.operators.dedup import dedup_keep_last
 from starcellar.operators.history import with_key_as_of
 from starcellar.operators.joins import lookup
-from starcellar.plans.facts import append_facts, resolve_keys, to_facts, with_version_starts
+from starcellar.plans.facts import append_facts, sort_out, to_facts, with_version_starts
 from starcellar.plans.load import load_backlog, prepare_load
 from starcellar.plans.progress import read_progress
 from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME
 from starcellar.plans.star import with_sale_date, with_version
-from starcellar.plans.transform import clean, natural_keys
+from starcellar.plans.transform import parse_lines, to_sales
 from starcellar.schemas import (
     ARRIVAL_ORDER,
     DIMENSION_KEYS,
@@ -82,9 +82,9 @@ def compact_fact_table(spark: SparkSession, location: str, target: str | None =
 def reload_ambiguous(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Load the quarantined sales whose ids are no longer ambiguous, release them, and return the new facts."""
     rejects, progress = warehouse.read(REJECTS), read_progress(warehouse)
-    sales = clean(rejects.where("reason = 'ambiguous_key'")).withColumns(natural_keys())
+    sales = to_sales(parse_lines(rejects.where("reason = 'ambiguous_key'").drop("reason")))
     with Scratch() as scratch:
-        recovered = scratch.table(resolve_keys(sales, warehouse).where(F.isnull("reason")))
+        recovered = scratch.table(sort_out(sales, warehouse, scratch).accepted)
         if recovered.isEmpty():
             return warehouse.read(SALES_FACT, writes=[])
         # An attempt that stopped before releasing its rows has appended their facts already.

@@ -19,15 +19,20 @@ def dedup_drop_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
     The last column of ``order`` must identify a row. Whole rows are shuffled only by that id, which is even.
     """
+    # A partition's ids are a sliver of its rows, so hashing them is safe and saves sorting the rows.
+    superseded = first_of_repeats(rows, keys, order).hint("shuffle_hash")
+    return rows.join(superseded, order[-1], "left_anti").select(*rows.columns)
+
+
+def first_of_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The id, which is the last column of ``order``, of the first row of every repeated key."""
     row_id = order[-1]
-    superseded = (
+    return (
         rows.groupBy(*keys)
         .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
         .select(F.col("first")[row_id].alias(row_id))
     )
-    # A partition's ids are a sliver of its rows, so hashing them is safe and saves sorting the rows.
-    return rows.join(superseded.hint("shuffle_hash"), row_id, "left_anti").select(*rows.columns)
 
 
 def dedup_keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

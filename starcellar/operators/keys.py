@@ -13,9 +13,15 @@ def surrogate_keys(rows: DataFrame, name: str, identity: Sequence[str], above: C
 
     The ``identity`` columns tell the rows apart. Their hash deals them into lanes, and each lane counts its
     own rows, so there is no global sort and no chance of a collision. The keys have gaps, and depend neither on
-    the partitioning nor on retries.
+    the partitioning nor on retries. Two rows of one identity fail the job.
     """
     lane = F.pmod(F.xxhash64(*identity), F.lit(LANES))
-    place = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("bigint") - 1
+    in_lane = Window.partitionBy("_lane").orderBy(*identity)
+    counted = rows.withColumn("_lane", lane).withColumns(
+        {"_place": F.row_number().over(in_lane), "_rank": F.rank().over(in_lane)}
+    )
     first_key = F.greatest(F.lit(above).cast("bigint") + 1, F.lit(0))
-    return rows.withColumn(name, place * LANES + lane).withColumn(name, F.col(name) + first_key)
+    key = first_key + (F.col("_place").cast("bigint") - 1) * LANES + F.col("_lane")
+    repeated = F.raise_error(f"Several rows have the same {' and '.join(identity)}")
+    checked = F.when(F.col("_place") == F.col("_rank"), key).otherwise(repeated)
+    return counted.withColumn(name, checked).drop("_lane", "_place", "_rank")

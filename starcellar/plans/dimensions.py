@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,8 @@ from starcellar.operators.checks import check_decimal_range, require_none
 from starcellar.operators.scd2 import scd2_changes, scd2_merge
 from starcellar.plans.progress import Progress, read_progress
 from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME, LoadRules
-from starcellar.plans.transform import StarBatch, incremental_scan, natural_keys, split_star, transform
-from starcellar.schemas import DATE, DATE_DIM, DIMENSIONS, ITEM, PRICE_COLUMNS, STORE, VENDOR, Dimension
+from starcellar.plans.transform import StarBatch, incremental_scan, split_star, transform
+from starcellar.schemas import DATE, DIMENSIONS, ITEM, PRICE_COLUMNS, STORE, VENDOR, Dimension
 from starcellar.session import side_by_side
 from starcellar.sources.scratch import Scratch
 from starcellar.sources.warehouse import Warehouse, batch_of, open_for_writing
@@ -24,6 +25,12 @@ from starcellar.sources.warehouse import Warehouse, batch_of, open_for_writing
 logger = logging.getLogger(__name__)
 
 
+class _Changes(NamedTuple):
+    dimension: Dimension
+    rows: DataFrame
+    counts: Counter
+
+
 def load_dimensions(
     warehouse: Warehouse,
     batch: StarBatch,
@@ -32,20 +39,21 @@ def load_dimensions(
     rules: LoadRules = DEFAULT_RULES,
     dimensions: Sequence[Dimension] = DIMENSIONS,
 ) -> Counter:
-    """Merge a batch into the dimensions and count their new and changed keys. Prices are checked before any write."""
+    """Merge a batch into the dimensions, and count their new and changed keys.
+
+    All changes are worked out, and so all prices checked, before the first write. An unchanged dimension isn't written.
+    """
     with Scratch() as scratch:
-        incoming = {STORE: batch.stores, VENDOR: batch.vendors}
-        if STORE in dimensions and rules.ignore_respellings:
-            incoming[STORE] = keep_stored_spelling(scratch.cache(batch.stores), warehouse.read(STORE.table))
-        if ITEM in dimensions:
-            incoming[ITEM] = with_stored_prices(scratch.cache(batch.items), rules)
 
-        def load(dimension: Dimension) -> Counter:
-            if dimension is DATE:
-                return _add_dates(warehouse, batch.dates, run_time)
-            return _merge_versions(warehouse, dimension, incoming[dimension], run_time, progress, rules)
+        def compare(dimension: Dimension) -> _Changes:
+            rows = scratch.cache(_find_changes(warehouse.read(dimension.table), dimension, batch, rules, scratch))
+            total, new = rows.agg(F.count("*"), F.count_if(F.col("status") == "new")).first()
+            counts = Counter({f"new_{dimension.name}s": new, f"changed_{dimension.name}s": total - new})
+            return _Changes(dimension, rows, counts)
 
-        return sum(side_by_side(warehouse.spark, load, dimensions), Counter())
+        pending = [changes for changes in side_by_side(warehouse.spark, compare, dimensions) if changes.counts.total()]
+        side_by_side(warehouse.spark, lambda changes: _store_changes(warehouse, changes, run_time, progress), pending)
+    return sum((changes.counts for changes in pending), Counter())
 
 
 def with_stored_prices(items: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -60,32 +68,29 @@ def with_stored_prices(items: DataFrame, rules: LoadRules = DEFAULT_RULES) -> Da
     return items.withColumns({name: to_money(price) for name, price in prices.items()})
 
 
-def _add_dates(warehouse: Warehouse, dates: DataFrame, run_time: datetime) -> Counter:
-    with Scratch() as scratch:
-        unseen = scratch.cache(dates.join(warehouse.read(DATE_DIM), "date", "left_anti"))
-        added = unseen.count()
-        if added:
-            warehouse.append(DATE_DIM, unseen.coalesce(1), batch_of(run_time))
-    return Counter(new_dates=added)
-
-
-def _merge_versions(
-    warehouse: Warehouse,
-    dimension: Dimension,
-    incoming: DataFrame,
-    run_time: datetime,
-    progress: Progress,
-    rules: LoadRules,
-) -> Counter:
-    versions = warehouse.read(dimension.table)
-    with Scratch() as scratch:
-        changes = scratch.cache(scd2_changes(incoming, versions, dimension, rules.match))
-        opened, new = changes.agg(F.count("*"), F.count_if(F.col("status") == "new")).first()
-        if opened:
-            keys_above = progress.greatest_keys[dimension.surrogate_key]
-            merged = scd2_merge(versions, changes, dimension, run_time.date(), keys_above)
-            warehouse.replace(dimension.table, merged, batch_of(run_time))
-    return Counter({f"new_{dimension.name}s": new, f"changed_{dimension.name}s": opened - new})
+def _find_changes(
+    stored: DataFrame, dimension: Dimension, batch: StarBatch, rules: LoadRules, scratch: Scratch
+) -> DataFrame:
+    """The batch's rows that the dimension needs, with a ``status`` of 'new' or 'changed'."""
+    if dimension is DATE:
+        return batch.dates.join(stored, "date", "left_anti").withColumn("status", F.lit("new"))
+    incoming = {STORE: batch.stores, ITEM: batch.items, VENDOR: batch.vendors}[dimension]
+    if dimension is ITEM:
+        incoming = with_stored_prices(scratch.cache(incoming), rules)
+    if dimension is STORE and rules.ignore_respellings:
+        incoming = keep_stored_spelling(scratch.cache(incoming), stored)
+    return scd2_changes(incoming, stored, dimension, rules.match)
+
+
+def _store_changes(warehouse: Warehouse, changes: _Changes, run_time: datetime, progress: Progress) -> None:
+    dimension, table = changes.dimension, changes.dimension.table
+    if dimension is DATE:
+        # There is at most a row per calendar day, which is too little for more than one file.
+        warehouse.append(table, changes.rows.coalesce(1), batch_of(run_time))
+    else:
+        keys_above = progress.greatest_keys[dimension.surrogate_key]
+        merged = scd2_merge(warehouse.read(table), changes.rows, dimension, run_time.date(), keys_above)
+        warehouse.replace(table, merged, batch_of(run_time))
 
 
 def load_date_dim(
@@ -118,6 +123,6 @@ def load_vendor_dim(
 
 def _load_alone(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> DataFrame:
     progress = read_progress(warehouse)
-    sales = transform(incremental_scan(warehouse, progress.mark)).withColumns(natural_keys())
+    sales = transform(incremental_scan(warehouse, progress.mark))
     load_dimensions(warehouse, split_star(sales), run_time, progress, dimensions=[dimension])
     return warehouse.read(dimension.table)

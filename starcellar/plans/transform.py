@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from starcellar.functions.dates import date_attributes, wall_time
 from starcellar.functions.measures import sales_measures
 from starcellar.functions.money import round_cents
-from starcellar.functions.parsing import number, store_id, text_id
-from starcellar.operators.cleaning import coerce_date, coerce_numeric, drop_incomplete, fill_unknown
+from starcellar.functions.parsing import calendar_date, number, store_id, text_id
+from starcellar.operators.cleaning import drop_incomplete, fill_unknown
 from starcellar.operators.dedup import dedup_drop_first, dedup_keep_last
 from starcellar.plans.progress import read_progress
 from starcellar.plans.rules import DEFAULT_RULES, LoadRules
@@ -29,8 +29,6 @@ from starcellar.schemas import (
 )
 from starcellar.sources.warehouse import NO_BATCH, Warehouse, batch_of, open_warehouse
 
-_MEASURED_QUANTITIES = ("sale_bottles", "sale_dollars", "sale_liters")
-
 
 class StarBatch(NamedTuple):
     """A cleaned batch: one row per date, store, item and vendor, and the sales that name them."""
@@ -56,19 +54,36 @@ def deduplicate(staged: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFram
     return dedup_drop_first(staged, keys, ARRIVAL_ORDER)
 
 
-def clean(lines: DataFrame) -> DataFrame:
-    """Drop incomplete lines, fill in missing descriptions, parse the date and prices, and add the measures.
+def parsed_values() -> dict[str, Column]:
+    """What a load reads from a line's raw text. The ids are named and typed as in their dimensions."""
+    return {
+        "date": calendar_date("date"),
+        "store_id": store_id(),
+        "itemno": text_id("itemno"),
+        "vendor_no": text_id("vendor_no"),
+        **{name: number(name) for name in (*PRICE_COLUMNS, "sale_bottles", "sale_dollars", "sale_liters")},
+    }
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Drop incomplete lines, and add the ``parsed`` values of the others beside their raw text.
 
     Completeness is judged on the raw text, so a line with an unreadable date or number stays and has a null there.
     """
-    complete = fill_unknown(drop_incomplete(lines, ESSENTIAL_COLUMNS), DESCRIPTIVE_COLUMNS)
-    parsed = coerce_date(coerce_numeric(complete, PRICE_COLUMNS + _MEASURED_QUANTITIES), "date")
-    return parsed.withColumns(sales_measures()).drop("name", "store_location", "sale_gallons", *_MEASURED_QUANTITIES)
+    parsed = F.struct(*(value.alias(name) for name, value in parsed_values().items()))
+    return drop_incomplete(lines, ESSENTIAL_COLUMNS).withColumn("parsed", parsed)
+
+
+def to_sales(lines: DataFrame) -> DataFrame:
+    """Parsed lines with their values in place, descriptions filled in and measures added. ``raw`` is the staged row."""
+    parsed = {name: F.col(f"parsed.{name}") for name in lines.schema["parsed"].dataType.names}
+    typed = lines.withColumns({"raw": F.struct(*STAGING_SALES.stored_columns), **parsed}).drop("parsed")
+    return fill_unknown(typed, DESCRIPTIVE_COLUMNS).withColumns(sales_measures()).drop("store_location")
 
 
 def transform(staged: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Staged rows as sales. De-duplication comes first, so a line whose correction is incomplete disappears."""
-    return clean(deduplicate(staged, rules))
+    return to_sales(parse_lines(deduplicate(staged, rules)))
 
 
 def transformed_backlog(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -76,13 +91,8 @@ def transformed_backlog(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES)
     return transform(incremental_scan(warehouse, read_progress(warehouse).mark), rules)
 
 
-def natural_keys() -> dict[str, Column]:
-    """A line's store, item and vendor ids, named and typed as in their dimensions. Apply them to raw text only."""
-    return {"store_id": store_id(), "itemno": text_id("itemno"), "vendor_no": text_id("vendor_no")}
-
-
 def split_star(sales: DataFrame) -> StarBatch:
-    """Split transformed rows that have their ``natural_keys``. Undated sales still describe the other three."""
+    """Split sales into the parts of the star. An undated sale still describes its store, item and vendor."""
     packaging = {name: round_cents(number(name)) for name in PACKAGING_COLUMNS}
     return StarBatch(
         dates=sales.select("date").distinct().where(F.isnotnull("date")).withColumns(date_attributes("date")),
@@ -106,6 +116,6 @@ def transform_increment(spark: SparkSession, location: str, rules: LoadRules = D
     return transformed_backlog(open_warehouse(spark, location), rules).select(
         *("source_row", "invoice_line_no", "date", "store"),
         *DESCRIPTIVE_COLUMNS,
-        *("vendor_no", "vendor_name", "itemno", "im_desc"),
+        *("raw.vendor_no", "vendor_name", "raw.itemno", "im_desc"),
         *sales_measures().keys(),
     )

@@ -5,12 +5,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcellar.functions.parsing import calendar_date
 from starcellar.operators.checks import require_none
 from starcellar.operators.history import audit_history
 from starcellar.operators.joins import union_all
 from starcellar.operators.scd2 import active_keys, scd2_classify
-from starcellar.plans.transform import last_states, natural_keys, transformed_backlog
+from starcellar.plans.transform import last_states, parsed_values, transformed_backlog
 from starcellar.schemas import DATE, DIMENSIONS, STAGING_SALES, STORE, STORE_DIM, VERSIONED_DIMENSIONS, Dimension
 from starcellar.sources.warehouse import open_warehouse
 
@@ -58,7 +57,7 @@ def dimension_history_audit(spark: SparkSession, location: str) -> DataFrame:
 def unmatched_dimension_keys(spark: SparkSession, location: str) -> DataFrame:
     """The dates, stores, items and vendors in staging that no row of their dimension has."""
     warehouse = open_warehouse(spark, location)
-    staged = warehouse.read(STAGING_SALES).withColumn("date", calendar_date("date"))
+    staged = warehouse.read(STAGING_SALES).withColumns(parsed_values())
     known = across_dimensions(DIMENSIONS, lambda dim: warehouse.read(dim.table).select(dim.natural_key))
     return _count_keys(staged, DIMENSIONS, "staged_rows").join(known, ["dimension", "natural_key"], "left_anti")
 
@@ -86,7 +85,7 @@ def join_fanout_check(spark: SparkSession, location: str, fail: bool = False) ->
 def store_change_preview(spark: SparkSession, location: str) -> DataFrame:
     """What the next load would find for each store: new, changed (and in what), unchanged or absent."""
     warehouse = open_warehouse(spark, location)
-    incoming = last_states(transformed_backlog(warehouse).withColumns(natural_keys()), STORE)
+    incoming = last_states(transformed_backlog(warehouse), STORE)
     all_changed = F.col("changed_columns") == ",".join(STORE.tracked)
     classified = scd2_classify(incoming, warehouse.read(STORE_DIM), STORE)
     return classified.select("store_id", "status", "changed_columns", all_changed.alias("all_changed"))
@@ -96,8 +95,7 @@ def _count_keys(lines: DataFrame, dimensions: Sequence[Dimension], name: str) ->
     """How many lines have each natural key, for all dimensions in one pass."""
     keys = [F.col(dimension.natural_key).cast("string").alias(dimension.name) for dimension in dimensions]
     return (
-        lines.withColumns(natural_keys())
-        .select(*keys)
+        lines.select(*keys)
         .unpivot([], None, "dimension", "natural_key")
         .where(F.isnotnull("natural_key"))
         .groupBy("dimension", "natural_key")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starcellar.functions.dates import wall_time
 from starcellar.functions.money import money_total
-from starcellar.functions.parsing import store_id
 from starcellar.operators.checks import find_value
 from starcellar.operators.joins import lookup, union_all
 from starcellar.plans.progress import read_progress
@@ -15,6 +14,7 @@ from starcellar.schemas import (
     DIMENSIONS,
     LINE_KEY,
     MISSING,
+    MONEY_TOTAL,
     REJECTS,
     SALES_FACT,
     STAGING_SALES,
@@ -47,7 +47,7 @@ def find_skipped_rows(spark: SparkSession, location: str) -> DataFrame:
         "source_row",
         "file_name",
         "invoice_line_no",
-        F.coalesce(store_id(), F.lit(MISSING)).alias("store"),
+        F.coalesce("store_id", F.lit(MISSING)).alias("store"),
         F.col("date").alias("sale_date"),
         "revenue",
     )
@@ -55,6 +55,27 @@ def find_skipped_rows(spark: SparkSession, location: str) -> DataFrame:
     return lookup(sales.where(F.isnotnull("sale_date")), loaded, LINE_KEY, "left_anti")
 
 
+def duplicate_fact_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The invoice lines that have several facts, and the revenue that all but their latest add to every report.
+
+    A load de-duplicates only its own increment, so a correction that comes in a later one becomes a second fact.
+    """
+    latest = F.max(F.struct("processed_timestamp", "sales_key", "revenue"))
+    lines = (
+        open_warehouse(spark, location)
+        .read(SALES_FACT)
+        .groupBy(*LINE_KEY)
+        .agg(F.count("*").alias("facts"), latest.alias("latest"), money_total("revenue").alias("revenue"))
+    )
+    superseded = F.col("revenue") - F.coalesce("latest.revenue", F.lit(0))
+    return lines.where("facts > 1").select(
+        *LINE_KEY,
+        "facts",
+        F.col("latest.sales_key").alias("latest_sales_key"),
+        superseded.cast(MONEY_TOTAL).alias("superseded_revenue"),
+    )
+
+
 def find_value_in_facts(spark: SparkSession, location: str, text: str = "4849") -> DataFrame:
     """The keys, stores and bottle counts whose digits contain ``text``, to trace where a stray value ended up."""
     facts = open_warehouse(spark, location).read(SALES_FACT)

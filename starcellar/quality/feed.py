@@ -3,12 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcellar.functions.logic import any_null, any_of
+from starcellar.functions.logic import all_labels, any_null, any_of, first_label
 from starcellar.functions.parsing import calendar_date, is_plain_id, is_plain_price, number
 from starcellar.operators.checks import check_decimal_range, flagged_values, require_none
 from starcellar.operators.cleaning import coerce_numeric
+from starcellar.operators.dedup import first_of_repeats
 from starcellar.operators.profiling import count_nulls, estimate_cardinality, estimate_frequent_values
+from starcellar.plans.progress import read_progress
+from starcellar.plans.transform import incremental_scan
 from starcellar.schemas import (
+    ARRIVAL_ORDER,
     ESSENTIAL_COLUMNS,
     FEED_COLUMNS,
     LINE_KEY,
@@ -79,6 +83,23 @@ def sale_arithmetic_check(spark: SparkSession, location: str, tolerance: float =
     )
 
 
+def dropped_backlog_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The staged rows that the next load will drop without quarantining them, with the ``reason``.
+
+    A 'duplicate' is the first copy of a repeated line. An 'incomplete' row lacks the ``missing_columns``.
+    """
+    warehouse = open_warehouse(spark, location)
+    missing = all_labels({name: F.isnull(name) for name in ESSENTIAL_COLUMNS})
+    backlog = incremental_scan(warehouse, read_progress(warehouse).mark).withColumn("missing_columns", missing)
+    superseded = first_of_repeats(backlog, LINE_KEY, ARRIVAL_ORDER).withColumn("superseded", F.lit(True))
+    reason = first_label({"duplicate": F.col("superseded"), "incomplete": F.col("missing_columns") != ""})
+    return (
+        backlog.join(superseded, "source_row", "left")
+        .select("source_row", reason.alias("reason"), "missing_columns", "file_name", *LINE_KEY, "sale_dollars")
+        .where(F.isnotnull("reason"))
+    )
+
+
 def file_quality_scorecard(spark: SparkSession, location: str, late_after_days: int = 45) -> DataFrame:
     """Each staged file's repeated, incomplete, unreadable and late rows, and the sale dates that it spans."""
     staged = open_warehouse(spark, location).read(STAGING_SALES)

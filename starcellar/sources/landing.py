@@ -83,20 +83,16 @@ def bind_columns(csv: CsvFiles, columns: Sequence[str]) -> DataFrame:
     A column that the header or the record lacks is null, as is a missing-value mark. All other columns of
     ``files`` and ``records`` are kept.
     """
-    files = csv.files.withColumn("header_width", field_count(F.col("header")))
-    width = widest_header(files)
-    layouts = with_fields(files, F.col("header"), width, "fields").select(
-        *(name for name in files.columns if name != "header"),
-        F.transform(F.lit(list(columns)), lambda name: F.array_position("fields", name).cast("int")).alias("positions"),
-    )
-    # Padding a narrower file's records keeps them off the parser's slow path for malformed rows.
-    padded = F.concat("csv_text", F.repeat(F.lit(","), (width - F.col("header_width")).cast("int")))
-    records = with_fields(lookup(csv.records, layouts, ["file_name"], "inner"), padded, width, "fields")
+    width = widest_header(csv.files)
+    positions = F.transform(F.lit(list(columns)), lambda name: F.array_position("fields", name).cast("int"))
+    layouts = with_fields(csv.files, F.col("header"), width, "fields").withColumn("positions", positions)
+    records = lookup(csv.records, layouts.drop("header", "fields"), ["file_name"], "inner")
     values = F.transform("positions", lambda position: null_if_missing(F.get("fields", position - 1)))
     return (
-        records.withColumn("values", values)
+        with_fields(records, F.col("csv_text"), width, "fields")
+        .withColumn("values", values)
         .withColumns({name: F.get("values", index) for index, name in enumerate(columns)})
-        .drop("csv_text", "header_width", "positions", "fields", "values")
+        .drop("csv_text", "positions", "fields", "values")
     )
 
 

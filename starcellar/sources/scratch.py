@@ -51,3 +51,9 @@ class Scratch(ExitStack):
         """Keep rows on the executors from their first use on. Lost blocks are recomputed."""
         self.callback(rows.unpersist)
         return rows.persist()
+
+    def measured(self, rows: DataFrame) -> DataFrame:
+        """Cache rows now, so that joins are planned with their true size and broadcast them if they are small."""
+        cached = self.cache(rows)
+        cached.count()
+        return cached

@@ -9,7 +9,8 @@ import pyarrow
 import pyarrow.compute
 import pyarrow.parquet
 
-from starcellar.schemas import LANDING_FILES, LANDING_RECORDS, UPLOAD_EVENTS, WAREHOUSE_TABLES
+from starcellar.schemas import MISSING
+from tests.support.tables import INPUT_TABLES
 
 KEY_TABLES = {"sales_key": "sales_fact", "store_key": "store_dim", "item_key": "item_dim", "vendor_key": "vendor_dim"}
 
@@ -17,7 +18,7 @@ KEY_TABLES = {"sales_key": "sales_fact", "store_key": "store_dim", "item_key": "
 def run_sql(sql: str, folder: str) -> pyarrow.Table:
     """Run a statement with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for table in (*WAREHOUSE_TABLES, LANDING_FILES, LANDING_RECORDS, UPLOAD_EVENTS):
+        for table in INPUT_TABLES:
             path = Path(folder, f"{table.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table.name} AS SELECT * FROM read_parquet('{files}')")
@@ -31,7 +32,8 @@ def as_tuples(table: pyarrow.Table) -> list[tuple]:
 def without_generated_keys(result: pyarrow.Table, folder: str) -> pyarrow.Table:
     """Null the keys that the folder's tables don't have yet, since SQL can't know which a load will generate."""
     for key in KEY_TABLES.keys() & set(result.column_names):
-        known = pyarrow.parquet.read_table(f"{folder}/{KEY_TABLES[key]}.parquet")[key].combine_chunks()
+        stored = pyarrow.parquet.read_table(f"{folder}/{KEY_TABLES[key]}.parquet")[key].to_pylist()
+        known = pyarrow.array([MISSING, *stored])
         kept = pyarrow.compute.if_else(pyarrow.compute.is_in(result[key], known), result[key], None)
         result = result.set_column(result.column_names.index(key), key, kept)
     return result
