@@ -4,19 +4,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_ENVELOPE = "event struct<data: struct<bucket: variant, name: variant>>, complete boolean"
+_ENVELOPE = "array<struct<data: struct<bucket: variant, name: variant>, reached: variant>>"
 
 
 def parse_notification(payload: Column) -> Column:
     """A JSON payload, parsed for ``notification_field``.
 
-    Spark's JSON parser stops after the first value and keeps what it has read of a broken one. So the payload
-    is put in an envelope whose last member is only reached if all of the payload is well-formed.
+    Spark's JSON parser ignores whatever follows the first value. So the payload is put in an array before an end
+    mark, which comes out as the second and last element only if the payload is one well-formed value.
     """
-    return F.from_json(F.concat(F.lit('{"event":'), payload, F.lit(',"complete":true}')), _ENVELOPE, _STRICT_JSON)
+    return F.from_json(F.concat(F.lit("["), payload, F.lit(',{"reached":true}]')), _ENVELOPE, _STRICT_JSON)
 
 
 def notification_field(notification: Column, name: str) -> Column:
     """The string at ``data.bucket`` or ``data.name``; null if there is none or the payload is malformed."""
-    value = notification["event"]["data"][name]
-    return F.when(notification["complete"] & (F.schema_of_variant(value) == "STRING"), value.cast("string"))
+    well_formed = (F.size(notification) == 2) & F.get(notification, 1)["reached"].isNotNull()
+    value = F.get(notification, 0)["data"][name]
+    return F.when(well_formed & (F.schema_of_variant(value) == "STRING"), value.cast("string"))

@@ -41,8 +41,8 @@ def classify(texts: DataFrame) -> DataFrame:
 
     A text that shares no word with a labelled one gets the most frequent label.
     """
-    # Going through upper case first makes letters such as the German sharp s compare equal in either case.
-    tokens = F.regexp_extract_all(F.lower(F.upper("text")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    # Going through both cases makes letters such as the German sharp s compare equal however they were written.
+    tokens = F.transform(F.regexp_extract_all(F.upper("text"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0), F.lower)
     words = checkpoint(texts.select("id", "label", F.explode(F.array_distinct(tokens)).alias("word")))
     labels = texts.where(F.isnotnull("label")).groupBy("label").agg(F.count("*").alias("examples"))
     usage = words.where(F.isnotnull("label")).groupBy("word", "label").agg(F.count("*").alias("uses"))

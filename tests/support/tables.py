@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow
 import pyarrow.parquet
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starcellar.schemas import FEED_COLUMNS, LANDING_FILES, LANDING_RECORDS, UPLOAD_EVENTS, WAREHOUSE_TABLES, Table
 
@@ -89,8 +89,11 @@ def fact(sales_key: int, invoice_line_no: str = "INV-0001", **changes) -> dict:
     return {"sales_key": sales_key, "invoice_line_no": invoice_line_no} | keys | amounts | changes
 
 
-def arrow_table(table: Table, rows: Iterable[dict], lineage: bool = False) -> pyarrow.Table:
-    columns = table.stored_columns if lineage else table.columns
+def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(table.stored_columns, rows), table.ddl)
+
+
+def arrow_table(columns: dict[str, str], rows: Iterable[dict]) -> pyarrow.Table:
     schema = pyarrow.schema((name, ARROW_TYPES[sql_type]) for name, sql_type in columns.items())
     return pyarrow.Table.from_pylist(list(rows), schema)
 
@@ -99,7 +102,8 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """Write all input tables; those that aren't given are empty."""
     folder.mkdir(exist_ok=True)
     for table in INPUT_TABLES:
-        pyarrow.parquet.write_table(arrow_table(table, rows.pop(table.name, ())), folder / f"{table.name}.parquet")
+        content = arrow_table(table.columns, rows.pop(table.name, ()))
+        pyarrow.parquet.write_table(content, folder / f"{table.name}.parquet")
     assert not rows, f"Unknown tables: {list(rows)}"
     return str(folder)
 

@@ -21,7 +21,7 @@ from starcellar.functions.parsing import (
 )
 from starcellar.plans.transform import transform
 from starcellar.schemas import MEASURES, STAGING_SALES
-from tests.support.tables import arrow_table, line, staged
+from tests.support.tables import frame, line, staged
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "legacy"])
@@ -130,6 +130,6 @@ def test_stored_measures(spark):
         line(f"INV-{index}", state_bottle_cost=cost, sale_bottles=bottles, sale_dollars=dollars, sale_liters=liters)
         for index, (cost, bottles, dollars, liters) in enumerate(cases)
     )
-    sales = transform(spark.createDataFrame(arrow_table(STAGING_SALES, staged(*lines), lineage=True)))
+    sales = transform(frame(spark, STAGING_SALES, staged(*lines)))
     stored = sales.withColumns(stored_measures()).orderBy("source_row").select(*MEASURES).collect()
     assert stored == [tuple(map(Decimal, measures.split())) for measures in cases.values()]

@@ -29,9 +29,9 @@ from tests.support.failures import dying_before_write_to
 from tests.support.tables import (
     LOADED_AT,
     STAGED_AT,
-    arrow_table,
     fact,
     files_below,
+    frame,
     item_version,
     line,
     staged,
@@ -143,7 +143,7 @@ def test_a_row_staged_during_a_load_is_loaded_by_the_next_as_a_second_fact(spark
     warehouse = Warehouse(spark, tables(staging_sales=staged(line())))
     load_backlog(warehouse, RUN)
     correction = staged(line(sale_dollars="1", processed_timestamp=STAGED_AT + timedelta(seconds=1)), first_row=2)
-    warehouse.append(STAGING_SALES, spark.createDataFrame(arrow_table(STAGING_SALES, correction, lineage=True)))
+    warehouse.append(STAGING_SALES, frame(spark, STAGING_SALES, correction))
     load_backlog(warehouse, RUN + timedelta(days=1))
     assert values(warehouse.read(SALES_FACT), "source_row", "revenue") == [(1, 180), (2, 1)]
     assert len(set(values(warehouse.read(SALES_FACT), "sales_key"))) == 2

@@ -63,7 +63,8 @@ def test_forecast_is_finite_and_not_negative_on_odd_facts(spark, odd):
     assert numpy.isfinite(forecasts).all() and min(forecasts) >= 0
 
 
-@pytest.mark.parametrize(("data", "accuracy"), [("sample", 0.7), ("large_sample", 0.9)])
+# About one item in eight is mislabelled or has a description that fits several categories.
+@pytest.mark.parametrize(("data", "accuracy"), [("sample", 0.7), ("large_sample", 0.85)])
 def test_categories_of_held_out_items(request, spark, data, accuracy):
     tested = predict_missing_category(spark, request.getfixturevalue(data)).where("role = 'test'").collect()
     assert sum(row.predicted_category == row.known_category for row in tested) >= accuracy * len(tested) > 0

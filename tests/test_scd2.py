@@ -5,14 +5,14 @@ import pytest
 from starcellar.operators.history import to_periods, with_key_as_of
 from starcellar.operators.scd2 import scd2_changes, scd2_classify, scd2_merge
 from starcellar.schemas import STORE, STORE_DIM
-from tests.support.tables import PLACE, arrow_table, store_version, values
+from tests.support.tables import PLACE, frame, store_version, values
 
 TODAY = date(2024, 2, 1)
 
 
 @pytest.fixture
 def stores(spark):
-    return lambda *rows: spark.createDataFrame(arrow_table(STORE_DIM, rows))
+    return lambda *rows: frame(spark, STORE_DIM, rows)
 
 
 @pytest.fixture

@@ -21,7 +21,7 @@ from starcellar.streaming.vendors import VENDOR_HISTORY, stream_vendor_history
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.failures import dying_before_write_to
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import arrow_table, files_below, line, values, write_csv
+from tests.support.tables import files_below, frame, line, values, write_csv
 
 
 def forget_last_commit(folder):
@@ -47,7 +47,7 @@ def test_result_does_not_depend_on_order_batches_or_stops(spark, odd, tables, tm
     location, target = tables(**odd_tables(seed=1) | {source.name: rows[::3]}), tmp_path / "live"
 
     def deliver(delivery):
-        Warehouse(spark, location).append(source, spark.createDataFrame(arrow_table(source, delivery, lineage=True)))
+        Warehouse(spark, location).append(source, frame(spark, source, delivery))
 
     job(spark, location, str(target))
     deliver(rows[1::3])
