@@ -1,4 +1,4 @@
-"""Combining any number of conditions."""
+"""Combining any number of conditions, and dealing with nulls."""
 
 import operator
 from collections.abc import Iterable, Mapping
@@ -31,3 +31,8 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The labels of all conditions that hold, joined by commas; empty text if none does."""
     return F.concat_ws(",", *(F.when(condition, label) for label, condition in conditions.items()))
+
+
+def last_not_null(name: str, order: Iterable[Column | str]) -> Column:
+    """An aggregate: the column's last value in ``order`` that isn't null."""
+    return F.max_by(name, F.when(F.isnotnull(name), F.struct(*order)))

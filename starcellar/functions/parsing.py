@@ -47,7 +47,8 @@ def store_id(name: str = "store") -> Column:
 
 def text_id(name: str) -> Column:
     """The id of an item or vendor: trimmed, and without the ``.0`` that a spreadsheet may have added."""
-    return F.regexp_replace(F.trim(name), r"\.0\z", "")
+    text = F.trim(name)
+    return F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
 
 
 def invoice_no(name: str = "invoice_line_no") -> Column:

@@ -12,7 +12,7 @@ from starcellar.operators.dedup import dedup_drop_first, dedup_keep_first, dedup
 from starcellar.operators.history import mend_history, to_periods
 from starcellar.operators.joins import lookup
 from starcellar.operators.keys import surrogate_keys
-from starcellar.operators.scd2 import scd2_open
+from starcellar.operators.scd2 import scd2_open, with_new_keys
 from starcellar.plans.progress import read_progress
 from starcellar.plans.rules import TRIAL_RUN_TIME
 from starcellar.plans.transform import last_states, parse_lines, to_sales
@@ -33,7 +33,7 @@ from starcellar.schemas import (
     Dimension,
 )
 from starcellar.session import side_by_side
-from starcellar.sources.scratch import checkpoint, fresh_path
+from starcellar.sources.scratch import Scratch, checkpoint, fresh_path
 from starcellar.sources.warehouse import Warehouse, open_for_writing, open_warehouse
 
 
@@ -118,12 +118,16 @@ def add_missing_stores(
     addresses = last_states(warehouse.read(STAGING_SALES).withColumn("store_id", store_id()), STORE)
     stores = fill_unknown(missing.join(addresses, "store_id", "left"), ADDRESS_COLUMNS)
     keys_above = read_progress(warehouse).greatest_keys["store_key"]
-    added = checkpoint(scd2_open(versions, stores, STORE, run_time.date(), keys_above))
+    added = checkpoint(scd2_open(with_new_keys(stores, versions, STORE, keys_above), run_time.date()))
+    new_keys = added.select(F.col("store_id").alias("store"), F.col("store_key").alias("new_key"))
+
+    def rekey(rows: DataFrame) -> DataFrame:
+        return lookup(rows, new_keys, ["store"]).withColumn("store_key", F.coalesce("new_key", "store_key"))
+
     if not added.isEmpty():
-        new_keys = added.select(F.col("store_id").alias("store"), F.col("store_key").alias("new_key"))
         # The facts go first: until the dimension is written too the stores count as missing, so a retry finds them.
-        rekeyed = lookup(facts, new_keys, ["store"]).withColumn("store_key", F.coalesce("new_key", "store_key"))
-        warehouse.replace(SALES_FACT, rekeyed)
+        with Scratch() as scratch:
+            warehouse.rewrite(SALES_FACT, scratch.measured(new_keys).select("store"), rekey)
         warehouse.append(STORE_DIM, added)
     validity = ("start_date", "end_date", "is_active")
     return added.select("store_id", "store_key", *ADDRESS_COLUMNS, *validity, "rekeyed_facts")

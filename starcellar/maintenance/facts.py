@@ -11,7 +11,8 @@ from starcellar.maintenance.dimensions import repair_duplicates
 from starcellar.operators.dedup import dedup_keep_last
 from starcellar.operators.history import with_key_as_of
 from starcellar.operators.joins import lookup
-from starcellar.plans.facts import append_facts, sort_out, to_facts, with_version_starts
+from starcellar.operators.scd2 import active_keys
+from starcellar.plans.facts import accepted_sales, append_facts, to_facts, with_version_starts
 from starcellar.plans.load import load_backlog, prepare_load
 from starcellar.plans.progress import read_progress
 from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME
@@ -19,6 +20,7 @@ from starcellar.plans.star import with_sale_date, with_version
 from starcellar.plans.transform import parse_lines, to_sales
 from starcellar.schemas import (
     ARRIVAL_ORDER,
+    DATE_DIM,
     DIMENSION_KEYS,
     ITEM,
     LINE_KEY,
@@ -56,7 +58,8 @@ def upsert_fact_corrections(
         if load:
             latest = dedup_keep_last(load.accepted, LINE_KEY, ARRIVAL_ORDER)
             incoming = scratch.table(to_facts(latest, run_time, load.mark, before.greatest_keys["sales_key"]))
-            warehouse.replace(SALES_FACT, upsert_facts(warehouse.read(SALES_FACT), incoming), batch_of(run_time))
+            lines = incoming.select(*LINE_KEY)
+            warehouse.rewrite(SALES_FACT, lines, lambda facts: upsert_facts(facts, incoming), batch_of(run_time))
     inserted = F.col("sales_key") > before.greatest_keys["sales_key"]
     action = first_label({"inserted": inserted, "updated": F.col("staged_through") > wall_time(before.mark)}, "kept")
     return warehouse.read(SALES_FACT).select(
@@ -83,8 +86,9 @@ def reload_ambiguous(warehouse: Warehouse, run_time: datetime) -> DataFrame:
     """Load the quarantined sales whose ids are no longer ambiguous, release them, and return the new facts."""
     rejects, progress = warehouse.read(REJECTS), read_progress(warehouse)
     sales = to_sales(parse_lines(rejects.where("reason = 'ambiguous_key'").drop("reason")))
+    key_maps = {dim: active_keys(warehouse.read(dim.table), dim) for dim in VERSIONED_DIMENSIONS}
     with Scratch() as scratch:
-        recovered = scratch.table(sort_out(sales, warehouse, scratch).accepted)
+        recovered = scratch.table(accepted_sales(sales, key_maps, warehouse.read(DATE_DIM)))
         if recovered.isEmpty():
             return warehouse.read(SALES_FACT, writes=[])
         # An attempt that stopped before releasing its rows has appended their facts already.
@@ -107,7 +111,8 @@ def reload_rejected_sales(
     warehouse = open_for_writing(spark, location, target)
     load_backlog(warehouse, run_time)
     repair_duplicates(warehouse, VERSIONED_DIMENSIONS)
-    return with_version_starts(reload_ambiguous(warehouse, run_time), warehouse).drop("sales_key", "processed_timestamp")
+    recovered = reload_ambiguous(warehouse, run_time)
+    return with_version_starts(recovered, warehouse).drop("sales_key", "processed_timestamp")
 
 
 def rekey_facts_as_of_sale(spark: SparkSession, location: str) -> DataFrame:

@@ -7,7 +7,7 @@ vocabulary nor the number of categories has to fit on one machine.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcellar.functions.logic import first_label
+from starcellar.functions.logic import first_label, last_not_null
 from starcellar.functions.parsing import text_id
 from starcellar.operators.joins import lookup
 from starcellar.schemas import ARRIVAL_ORDER, STAGING_SALES
@@ -27,7 +27,10 @@ def predict_missing_category(spark: SparkSession, location: str) -> DataFrame:
     role = first_label({"unlabelled": F.isnull("known_category"), "test": F.col("itemno").rlike(r"[05]\z")}, "train")
     items = checkpoint(
         staged.groupBy(text_id("itemno").alias("itemno"))
-        .agg(_last_known("im_desc").alias("im_desc"), _last_known("category").alias("known_category"))
+        .agg(
+            last_not_null("im_desc", ARRIVAL_ORDER).alias("im_desc"),
+            last_not_null("category", ARRIVAL_ORDER).alias("known_category"),
+        )
         .where(F.isnotnull("im_desc"))
         .withColumn("role", role)
     )
@@ -68,7 +71,3 @@ def classify(texts: DataFrame) -> DataFrame:
 def _points(odds: Column) -> Column:
     """A logarithm as a whole number, so that sums don't depend on the order of the rows and ties stay ties."""
     return F.floor(F.ln(odds) * 1_000_000)
-
-
-def _last_known(name: str) -> Column:
-    return F.max_by(name, F.when(F.isnotnull(name), F.struct(*ARRIVAL_ORDER)))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcellar.functions.logic import last_not_null
 from starcellar.functions.parsing import store_id, text_id
 from starcellar.operators.joins import lookup
 from starcellar.operators.windows import along_groups, number_rows, running_count, top_per_group
@@ -28,7 +29,7 @@ _PAIR = ["store", "itemno"]
 def recommend_store_items(spark: SparkSession, location: str, places: int = 5) -> DataFrame:
     """Each store's best items among those it has never bought. ``ordered_later`` tests them against staging."""
     warehouse = open_warehouse(spark, location)
-    latest_category = F.max_by("category_name", F.when(F.isnotnull("category_name"), F.struct("start_date", "item_key")))
+    latest_category = last_not_null("category_name", ["start_date", "item_key"])
     categories = warehouse.read(ITEM_DIM).groupBy("itemno").agg(latest_category.alias("category"))
     suggestions = recommend(checkpoint(purchases(warehouse).select(*_PAIR).distinct()), categories, places)
     ordered = warehouse.read(STAGING_SALES).select(

@@ -16,6 +16,7 @@ from starcellar.sources.warehouse import open_warehouse
 
 RESTARTS = 3
 MAX_ITERATIONS = 50
+_LEAST_TASKS = 8
 _STORES_PER_TASK = 100_000
 
 
@@ -46,7 +47,8 @@ def cluster(rows: DataFrame, key: str, segments: int) -> DataFrame:
     if not size:
         return rows.withColumns({"segment": F.lit(0).cast("bigint"), "distance": F.lit(0.0)})
     # K-means draws its first centres per partition, so a fixed layout is what makes a rerun give the same answer.
-    rows = checkpoint(rows.repartition(math.ceil(size / _STORES_PER_TASK), key).sortWithinPartitions(key))
+    tasks = max(_LEAST_TASKS, math.ceil(size / _STORES_PER_TASK))
+    rows = checkpoint(rows.repartition(tasks, key).sortWithinPartitions(key))
     points = rows.withColumn("features", array_to_vector(F.col("profile")))
 
     def fit(seed: int) -> KMeansModel:
@@ -69,4 +71,5 @@ def _with_distance(assigned: DataFrame) -> DataFrame:
     one_row_per_segment = assigned.groupBy("segment").agg(mean.alias("mean"))
     squares = F.zip_with("profile", "mean", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return assigned.join(F.broadcast(one_row_per_segment), "segment").select(*assigned.columns, distance.alias("distance"))
+    with_means = assigned.join(F.broadcast(one_row_per_segment), "segment")
+    return with_means.select(*assigned.columns, distance.alias("distance"))

@@ -84,5 +84,6 @@ def _spelling_links(forms: DataFrame) -> DataFrame:
         .where(word.rlike(_WORD_THAT_MAY_BE_MISSPELLED))
         .select("node", word, context.alias("context"))
         .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(word) + 1)))
-        .select("node", F.struct("node.store_id", F.xxhash64("context", F.overlay(word, F.lit(""), "gap", 1))).alias("link"))
+        .withColumn("shortened", F.xxhash64("context", F.overlay(word, F.lit(""), "gap", 1)))
+        .select("node", F.struct("node.store_id", "shortened").alias("link"))
     )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcellar.functions.logic import all_of, any_null
@@ -38,3 +38,12 @@ def filter_all_above(rows: DataFrame, columns: Sequence[str], bound: float) -> D
 def filter_all_below(rows: DataFrame, columns: Sequence[str], bound: float) -> DataFrame:
     """Keep rows in which every column is strictly below ``bound``. A null fails."""
     return rows.where(all_of(F.col(name) < bound for name in columns))
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """A ``select`` of columns that are costly to parse and are about to be filtered on.
+
+    Spark moves a filter below a plain projection by copying the expressions into it, and so parses twice. It doesn't
+    move one below a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))

@@ -69,9 +69,10 @@ def _frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int) ->
 
 
 def _pair_up(members: DataFrame, lane_size: int) -> DataFrame:
-    """The co-occurrences of frequent items. A basket is split into lanes of bounded size, each a join key of its own."""
+    """The co-occurrences of frequent items. A basket is split into lanes of bounded size, each its own join key."""
     lanes = F.ceil(F.col("size") / lane_size)
-    left = members.select("basket", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), F.col("item").alias("item_a"))
+    every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
+    left = members.select("basket", every_lane.alias("lane"), F.col("item").alias("item_a"))
     right = members.select("basket", F.pmod(F.xxhash64("item"), lanes).alias("lane"), F.col("item").alias("item_b"))
     return left.join(right.hint("merge"), ["basket", "lane"]).where("item_a < item_b").drop("lane")
 

@@ -6,7 +6,7 @@ A version is valid from its ``start_date`` up to, but not including, its ``end_d
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcellar.functions.logic import all_labels, all_of, any_of, first_label
@@ -17,13 +17,11 @@ from starcellar.schemas import MISSING, Dimension
 Match = Literal["any", "all"]
 
 
-def active_keys(versions: DataFrame, dimension: Dimension) -> DataFrame:
+def active_keys(versions: DataFrame, dimension: Dimension, *aggregates: Column) -> DataFrame:
     """One row per natural key with an active version: its least active surrogate key, and ``active_rows``."""
-    return (
-        versions.where("is_active")
-        .groupBy(dimension.natural_key)
-        .agg(F.min(dimension.surrogate_key).alias(dimension.surrogate_key), F.count("*").alias("active_rows"))
-    )
+    key = dimension.surrogate_key
+    active = versions.where("is_active").groupBy(dimension.natural_key)
+    return active.agg(F.min(key).alias(key), F.count("*").alias("active_rows"), *aggregates)
 
 
 def scd2_classify(incoming: DataFrame, versions: DataFrame, dimension: Dimension, match: Match = "any") -> DataFrame:
@@ -33,52 +31,66 @@ def scd2_classify(incoming: DataFrame, versions: DataFrame, dimension: Dimension
     names the tracked columns in which any active version differs from the incoming row, null being equal only to
     null. ``match`` says whether any or all of them must differ for the key to count as changed.
     """
-    key = dimension.natural_key
     # A key may have several active rows. They all equal a value if their least and greatest do; the struct lets
     # nulls take part in both.
     values = {name: F.struct(F.col(name).alias("value")) for name in dimension.tracked}
-    active = (
-        versions.where("is_active")
-        .groupBy(key)
-        .agg(
-            F.lit(True).alias("_active"),
-            *(F.min(value).alias(f"_least_{name}") for name, value in values.items()),
-            *(F.max(value).alias(f"_greatest_{name}") for name, value in values.items()),
-        )
+    active = active_keys(
+        versions,
+        dimension,
+        *(F.min(value).alias(f"_least_{name}") for name, value in values.items()),
+        *(F.max(value).alias(f"_greatest_{name}") for name, value in values.items()),
     )
     differs = {
         name: F.col("_incoming") & ((value != F.col(f"_least_{name}")) | (value != F.col(f"_greatest_{name}")))
         for name, value in values.items()
     }
     changed = {"any": any_of, "all": all_of}[match](differs.values())
-    status = first_label({"new": F.isnull("_active"), "absent": F.isnull("_incoming"), "changed": changed}, "unchanged")
+    statuses = {"new": F.isnull("active_rows"), "absent": F.isnull("_incoming"), "changed": changed}
     return (
         incoming.withColumn("_incoming", F.lit(True))
-        .join(active, key, "full")
-        .select(*incoming.columns, status.alias("status"), all_labels(differs).alias("changed_columns"))
+        .join(active, dimension.natural_key, "full")
+        .select(
+            *(*incoming.columns, dimension.surrogate_key, "active_rows"),
+            first_label(statuses, "unchanged").alias("status"),
+            all_labels(differs).alias("changed_columns"),
+        )
     )
 
 
-def scd2_changes(incoming: DataFrame, versions: DataFrame, dimension: Dimension, match: Match = "any") -> DataFrame:
-    """The incoming rows that need a version, with their ``status``: 'new' or 'changed'."""
-    return scd2_classify(incoming, versions, dimension, match).where(F.col("status").isin("new", "changed"))
+def scd2_assign(
+    incoming: DataFrame, versions: DataFrame, dimension: Dimension, match: Match = "any", keys_above: int = MISSING
+) -> DataFrame:
+    """The classified incoming rows with the surrogate key and the ``active_rows`` that each has after the merge.
+
+    This is also the key map for the batch's facts. It has only the ids in the batch, however large the dimension is.
+    """
+    key, unchanged = dimension.surrogate_key, F.col("status") == "unchanged"
+    classified = scd2_classify(incoming, versions, dimension, match).where("status != 'absent'")
+    keyed = with_new_keys(classified.withColumnRenamed(key, "_stored_key"), versions, dimension, keys_above)
+    return keyed.withColumns(
+        {
+            key: F.when(unchanged, F.col("_stored_key")).otherwise(F.col(key)),
+            "active_rows": F.when(unchanged, F.col("active_rows")).otherwise(1),
+        }
+    ).drop("_stored_key")
 
 
-def scd2_open(
-    versions: DataFrame, rows: DataFrame, dimension: Dimension, run_date: date, keys_above: int = MISSING
-) -> DataFrame:
-    """A new active version for each of ``rows``, with a key above those of ``versions`` and ``keys_above``."""
+def with_new_keys(rows: DataFrame, versions: DataFrame, dimension: Dimension, keys_above: int = MISSING) -> DataFrame:
+    """Give one row per natural key a surrogate key above those of ``versions`` and above ``keys_above``."""
     greatest_key = versions.agg(F.greatest(F.max(dimension.surrogate_key), F.lit(keys_above))).scalar()
-    validity = {"start_date": F.lit(run_date), "end_date": F.lit(None).cast("date"), "is_active": F.lit(True)}
-    keyed = surrogate_keys(rows, dimension.surrogate_key, [dimension.natural_key], greatest_key)
-    return keyed.withColumns(validity)
+    return surrogate_keys(rows, dimension.surrogate_key, [dimension.natural_key], greatest_key)
 
 
-def scd2_merge(
-    versions: DataFrame, changes: DataFrame, dimension: Dimension, run_date: date, keys_above: int = MISSING
-) -> DataFrame:
-    """The whole dimension after ``scd2_changes``: their keys' active versions close, and one opens for each."""
-    key = dimension.natural_key
+def scd2_open(rows: DataFrame, run_date: date) -> DataFrame:
+    """Rows as versions that are active from ``run_date`` on."""
+    return rows.withColumns(
+        {"start_date": F.lit(run_date), "end_date": F.lit(None).cast("date"), "is_active": F.lit(True)}
+    )
+
+
+def scd2_merge(versions: DataFrame, assigned: DataFrame, dimension: Dimension, run_date: date) -> DataFrame:
+    """The whole dimension after ``scd2_assign``: new and changed keys open a version, and their old ones close."""
+    key, changes = dimension.natural_key, assigned.where("status != 'unchanged'")
     closes = F.col("_superseded") & F.col("is_active")
     history = lookup(versions, changes.select(key, F.lit(True).alias("_superseded")), [key]).withColumns(
         {
@@ -86,5 +98,4 @@ def scd2_merge(
             "is_active": F.when(closes, False).otherwise(F.col("is_active")),
         }
     )
-    opened = scd2_open(versions, changes, dimension, run_date, keys_above)
-    return history.select(*versions.columns).unionByName(opened.select(*versions.columns))
+    return history.select(*versions.columns).unionByName(scd2_open(changes, run_date).select(*versions.columns))

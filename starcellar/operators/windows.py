@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from starcellar.functions.logic import last_not_null
 from starcellar.operators.joins import lookup
 from starcellar.sources.scratch import checkpoint
 
@@ -69,7 +70,7 @@ def last_known(name: str) -> Running:
     """The nearest non-null value of a column at or before the row."""
     return Running(
         in_slice=lambda window: F.last(name, True).over(window.rowsBetween(Window.unboundedPreceding, 0)),
-        summary=lambda position: F.max_by(name, F.when(F.isnotnull(name), position)),
+        summary=lambda position: last_not_null(name, [position]),
         carried=lambda last, window: F.last(last, True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
     )
 

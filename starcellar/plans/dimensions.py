@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,84 +13,86 @@ from starcellar.functions.logic import any_null, any_of
 from starcellar.functions.money import exceeds_money, to_money
 from starcellar.operators.addresses import keep_stored_spelling
 from starcellar.operators.checks import check_decimal_range, require_none
-from starcellar.operators.scd2 import scd2_changes, scd2_merge
+from starcellar.operators.scd2 import scd2_assign, scd2_merge
 from starcellar.plans.progress import Progress, read_progress
 from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME, LoadRules
-from starcellar.plans.transform import StarBatch, incremental_scan, split_star, transform
-from starcellar.schemas import DATE, DIMENSIONS, ITEM, PRICE_COLUMNS, STORE, VENDOR, Dimension
+from starcellar.plans.transform import incremental_scan, split_star, transform
+from starcellar.schemas import DATE, ITEM, PRICE_COLUMNS, STORE, VENDOR, Dimension
 from starcellar.session import side_by_side
 from starcellar.sources.scratch import Scratch
 from starcellar.sources.warehouse import Warehouse, batch_of, open_for_writing
 
 logger = logging.getLogger(__name__)
 
+_CHANGES = ("new", "changed")
+
+
+class LoadedDimensions(NamedTuple):
+    """The counts of new and changed keys, and each versioned dimension's ``active_keys`` for the batch's ids."""
 
-class _Changes(NamedTuple):
-    dimension: Dimension
-    rows: DataFrame
     counts: Counter
+    key_maps: dict[Dimension, DataFrame]
 
 
 def load_dimensions(
     warehouse: Warehouse,
-    batch: StarBatch,
+    incoming: Mapping[Dimension, DataFrame],
     run_time: datetime,
     progress: Progress,
+    scratch: Scratch,
     rules: LoadRules = DEFAULT_RULES,
-    dimensions: Sequence[Dimension] = DIMENSIONS,
-) -> Counter:
-    """Merge a batch into the dimensions, and count their new and changed keys.
+) -> LoadedDimensions:
+    """Merge the incoming rows of some dimensions.
 
-    All changes are worked out, and so all prices checked, before the first write. An unchanged dimension isn't written.
+    All changes are worked out, and all prices checked, before the first write. An unchanged dimension isn't written.
     """
-    with Scratch() as scratch:
-
-        def compare(dimension: Dimension) -> _Changes:
-            rows = scratch.cache(_find_changes(warehouse.read(dimension.table), dimension, batch, rules, scratch))
-            total, new = rows.agg(F.count("*"), F.count_if(F.col("status") == "new")).first()
-            counts = Counter({f"new_{dimension.name}s": new, f"changed_{dimension.name}s": total - new})
-            return _Changes(dimension, rows, counts)
-
-        pending = [changes for changes in side_by_side(warehouse.spark, compare, dimensions) if changes.counts.total()]
-        side_by_side(warehouse.spark, lambda changes: _store_changes(warehouse, changes, run_time, progress), pending)
-    return sum((changes.counts for changes in pending), Counter())
-
-
-def with_stored_prices(items: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """Incoming items with their prices as money. Unreadable prices give a warning, oversized ones an error."""
-    any_oversized = any_of(exceeds_money(F.col(name)) for name in PRICE_COLUMNS)
-    unusable = items.where(any_null(PRICE_COLUMNS) | any_oversized).count()
-    if unusable:
-        if rules.fail_on_oversized_price:
-            require_none(check_decimal_range(items, ["itemno"], PRICE_COLUMNS), "Item prices are too large to store")
-        logger.warning("%d incoming items have an unreadable price, which is stored as -1", unusable)
-    prices = {name: F.when(~exceeds_money(F.col(name)), F.col(name)) for name in PRICE_COLUMNS}
-    return items.withColumns({name: to_money(price) for name, price in prices.items()})
-
-
-def _find_changes(
-    stored: DataFrame, dimension: Dimension, batch: StarBatch, rules: LoadRules, scratch: Scratch
+    assigned, counts = {}, {}
+
+    def compare(dimension: Dimension) -> None:
+        rows = scratch.cache(_assign(incoming[dimension], warehouse.read(dimension.table), dimension, progress, rules))
+        changes = (F.count_if(F.col("status") == kind).alias(f"{kind}_{dimension.name}s") for kind in _CHANGES)
+        assigned[dimension], counts[dimension] = rows, Counter(rows.agg(*changes).first().asDict())
+        if dimension is ITEM:
+            _check_prices(rows.select("itemno", "stated_prices.*"), rules)
+
+    def store(dimension: Dimension) -> None:
+        table, batch = dimension.table, batch_of(run_time)
+        if dimension is DATE:
+            # There is at most a row per calendar day, which is too little for more than one file.
+            warehouse.append(table, assigned[DATE].coalesce(1), batch)
+        else:
+            merged = scd2_merge(warehouse.read(table), assigned[dimension], dimension, run_time.date())
+            warehouse.replace(table, merged, batch)
+
+    side_by_side(warehouse.spark, compare, incoming)
+    side_by_side(warehouse.spark, store, [dimension for dimension in incoming if counts[dimension].total()])
+    key_maps = {dimension: assigned[dimension] for dimension in incoming if dimension is not DATE}
+    return LoadedDimensions(sum(counts.values(), Counter()), key_maps)
+
+
+def _assign(
+    rows: DataFrame, stored: DataFrame, dimension: Dimension, progress: Progress, rules: LoadRules
 ) -> DataFrame:
-    """The batch's rows that the dimension needs, with a ``status`` of 'new' or 'changed'."""
+    """Incoming rows in their stored form, with a ``status`` and a surrogate key."""
     if dimension is DATE:
-        return batch.dates.join(stored, "date", "left_anti").withColumn("status", F.lit("new"))
-    incoming = {STORE: batch.stores, ITEM: batch.items, VENDOR: batch.vendors}[dimension]
-    if dimension is ITEM:
-        incoming = with_stored_prices(scratch.cache(incoming), rules)
+        return rows.join(stored, "date", "left_anti").withColumn("status", F.lit("new"))
     if dimension is STORE and rules.ignore_respellings:
-        incoming = keep_stored_spelling(scratch.cache(incoming), stored)
-    return scd2_changes(incoming, stored, dimension, rules.match)
+        rows = keep_stored_spelling(rows, stored)
+    if dimension is ITEM:
+        prices = {name: to_money(F.when(~exceeds_money(F.col(name)), F.col(name))) for name in PRICE_COLUMNS}
+        rows = rows.withColumns({"stated_prices": F.struct(*PRICE_COLUMNS), **prices})
+    return scd2_assign(rows, stored, dimension, rules.match, progress.greatest_keys[dimension.surrogate_key])
 
 
-def _store_changes(warehouse: Warehouse, changes: _Changes, run_time: datetime, progress: Progress) -> None:
-    dimension, table = changes.dimension, changes.dimension.table
-    if dimension is DATE:
-        # There is at most a row per calendar day, which is too little for more than one file.
-        warehouse.append(table, changes.rows.coalesce(1), batch_of(run_time))
-    else:
-        keys_above = progress.greatest_keys[dimension.surrogate_key]
-        merged = scd2_merge(warehouse.read(table), changes.rows, dimension, run_time.date(), keys_above)
-        warehouse.replace(table, merged, batch_of(run_time))
+def _check_prices(items: DataFrame, rules: LoadRules) -> None:
+    """Warn of unreadable prices, and fail on oversized ones unless the rules count them as unreadable too."""
+    any_oversized = any_of(exceeds_money(F.col(name)) for name in PRICE_COLUMNS)
+    any_unusable = any_oversized | any_null(PRICE_COLUMNS)
+    oversized, unusable = items.agg(F.count_if(any_oversized), F.count_if(any_unusable)).first()
+    if oversized and rules.fail_on_oversized_price:
+        require_none(check_decimal_range(items, ["itemno"], PRICE_COLUMNS), "Item prices are too large to store")
+    if unusable:
+        logger.warning("%d incoming items have an unreadable price, which is stored as -1", unusable)
 
 
 def load_date_dim(
@@ -124,5 +126,6 @@ def load_vendor_dim(
 def _load_alone(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> DataFrame:
     progress = read_progress(warehouse)
     sales = transform(incremental_scan(warehouse, progress.mark))
-    load_dimensions(warehouse, split_star(sales), run_time, progress, dimensions=[dimension])
+    with Scratch() as scratch:
+        load_dimensions(warehouse, {dimension: split_star(sales)[dimension]}, run_time, progress, scratch)
     return warehouse.read(dimension.table)

@@ -1,7 +1,6 @@
 """Transform: de-duplicate, clean and measure the staged rows, and split them into the parts of the star."""
 
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from starcellar.plans.progress import read_progress
 from starcellar.plans.rules import DEFAULT_RULES, LoadRules
 from starcellar.schemas import (
     ARRIVAL_ORDER,
+    DATE,
     DESCRIPTIVE_COLUMNS,
     ESSENTIAL_COLUMNS,
     ITEM,
@@ -30,16 +30,6 @@ from starcellar.schemas import (
 from starcellar.sources.warehouse import NO_BATCH, Warehouse, batch_of, open_warehouse
 
 
-class StarBatch(NamedTuple):
-    """A cleaned batch: one row per date, store, item and vendor, and the sales that name them."""
-
-    dates: DataFrame
-    stores: DataFrame
-    items: DataFrame
-    vendors: DataFrame
-    sales: DataFrame
-
-
 def incremental_scan(warehouse: Warehouse, mark: datetime) -> DataFrame:
     """The rows staged strictly after ``mark``. The folders of earlier runs are not even opened."""
     writes = [w for w in warehouse.writes(STAGING_SALES) if w.batch == NO_BATCH or w.batch > batch_of(mark)]
@@ -91,16 +81,14 @@ def transformed_backlog(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES)
     return transform(incremental_scan(warehouse, read_progress(warehouse).mark), rules)
 
 
-def split_star(sales: DataFrame) -> StarBatch:
-    """Split sales into the parts of the star. An undated sale still describes its store, item and vendor."""
-    packaging = {name: round_cents(number(name)) for name in PACKAGING_COLUMNS}
-    return StarBatch(
-        dates=sales.select("date").distinct().where(F.isnotnull("date")).withColumns(date_attributes("date")),
-        stores=last_states(sales, STORE),
-        items=last_states(sales, ITEM).withColumns(packaging),
-        vendors=last_states(sales, VENDOR),
-        sales=sales,
-    )
+def split_star(sales: DataFrame) -> dict[Dimension, DataFrame]:
+    """One row for each date, store, item and vendor of the sales. An undated sale still describes the other three."""
+    return {
+        DATE: sales.select("date").distinct().where(F.isnotnull("date")).withColumns(date_attributes("date")),
+        STORE: last_states(sales, STORE),
+        ITEM: last_states(sales, ITEM).withColumns({name: round_cents(number(name)) for name in PACKAGING_COLUMNS}),
+        VENDOR: last_states(sales, VENDOR),
+    }
 
 
 def last_states(sales: DataFrame, dimension: Dimension) -> DataFrame:

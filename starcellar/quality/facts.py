@@ -86,10 +86,11 @@ def find_value_in_facts(spark: SparkSession, location: str, text: str = "4849")
 def fact_integrity_audit(spark: SparkSession, location: str) -> DataFrame:
     """Per load day and dimension, the facts and revenue whose key was missed (-1) or names no row."""
     warehouse = open_warehouse(spark, location)
+    keys = (F.col(dimension.surrogate_key).alias(dimension.name) for dimension in DIMENSIONS)
     usage = (
         warehouse.read(SALES_FACT)
-        .withColumn("day", F.col("processed_timestamp").cast("date"))
-        .unpivot(["day", "revenue"], [F.col(dim.surrogate_key).alias(dim.name) for dim in DIMENSIONS], "dimension", "key")
+        .select(F.col("processed_timestamp").cast("date").alias("day"), "revenue", *keys)
+        .unpivot(["day", "revenue"], None, "dimension", "key")
         .groupBy("day", "dimension", "key")
         .agg(F.count("*").alias("facts"), F.sum("revenue").alias("revenue"))
     )

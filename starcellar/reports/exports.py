@@ -51,7 +51,7 @@ def export_csv_batches(
     staged = open_warehouse(spark, location).read(STAGING_SALES).select(*ARRIVAL_ORDER, *FEED_COLUMNS)
     size = max(1, min(chunk_rows, math.ceil(staged.count() / (backfill_chunks + increments))))
     batch = F.col("batch")
-    name = F.when(batch == 0, BACKFILL_NAME).otherwise(F.concat(F.lit("chunk_"), (batch + backfill_chunks).cast("string")))
+    name = F.when(batch == 0, BACKFILL_NAME).otherwise(F.concat_ws("_", F.lit("chunk"), batch + backfill_chunks))
     rows = split_batches(staged, ARRIVAL_ORDER, backfill_chunks * size, size).withColumns(
         {"export_name": name, "row_in_export": F.col("row_in_batch")}
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starcellar.functions.logic import first_label
 from starcellar.functions.money import money_total
 from starcellar.functions.parsing import calendar_date, number, text_id
+from starcellar.operators.cleaning import select_once
 from starcellar.operators.dedup import dedup_keep_last
 from starcellar.operators.history import to_periods
 from starcellar.operators.joins import lookup
@@ -21,17 +22,13 @@ CLASS_LIMITS = {"A": 80, "B": 95}
 
 def item_price_periods(spark: SparkSession, location: str) -> DataFrame:
     """Each item's retail price history by sale date, including the changes that a load collapses into one."""
-    prices = (
-        open_warehouse(spark, location)
-        .read(STAGING_SALES)
-        .select(
-            text_id("itemno").alias("itemno"),
-            calendar_date("date").alias("day"),
-            number("state_bottle_retail").alias("price"),
-            *ARRIVAL_ORDER,
-        )
-        .where("itemno IS NOT NULL AND day IS NOT NULL AND price > 0")
-    )
+    prices = select_once(
+        open_warehouse(spark, location).read(STAGING_SALES),
+        text_id("itemno").alias("itemno"),
+        calendar_date("date").alias("day"),
+        number("state_bottle_retail").alias("price"),
+        *ARRIVAL_ORDER,
+    ).where("itemno IS NOT NULL AND day IS NOT NULL AND price > 0")
     closing_prices = dedup_keep_last(prices, ["itemno", "day"], ARRIVAL_ORDER)
     return to_periods(closing_prices, "itemno", "day", ["price"]).select(
         "itemno",
@@ -97,11 +94,13 @@ def unusual_quantities(spark: SparkSession, location: str, factor: int = 20, min
     warehouse = open_warehouse(spark, location)
     sold = warehouse.read(SALES_FACT).where("total_bottles_sold > 0")
     per_version = sold.groupBy("item_key", "total_bottles_sold").agg(F.count("*").alias("item_lines"))
-    usual = exact_median(
-        with_version(per_version, warehouse, ITEM, "itemno", how="inner"), ["itemno"], "total_bottles_sold", "item_lines"
-    ).where(F.col("item_lines") >= min_lines)
+    per_item = with_version(per_version, warehouse, ITEM, "itemno", how="inner")
+    usual = exact_median(per_item, ["itemno"], "total_bottles_sold", "item_lines")
     # No median is below one bottle, so most facts can be ruled out in the scan.
-    large = with_version(sold.where(F.col("total_bottles_sold") > factor), warehouse, ITEM, "itemno", how="inner")
-    return lookup(large, usual, ["itemno"], "inner", where=F.col("total_bottles_sold") > factor * F.col("median")).select(
-        "sales_key", *LINE_KEY, "itemno", "total_bottles_sold", "item_lines", F.col("median").alias("median_bottles")
+    bottles, median = F.col("total_bottles_sold"), F.col("median")
+    large = with_version(sold.where(bottles > factor), warehouse, ITEM, "itemno", how="inner")
+    return (
+        lookup(large, usual, ["itemno"], "inner")
+        .where((F.col("item_lines") >= min_lines) & (bottles > factor * median))
+        .select("sales_key", *LINE_KEY, "itemno", bottles, "item_lines", median.alias("median_bottles"))
     )

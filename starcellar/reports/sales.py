@@ -99,12 +99,12 @@ def vendor_share_by_year(spark: SparkSession, location: str) -> DataFrame:
 def weekday_sales_pivot(spark: SparkSession, location: str) -> DataFrame:
     """The liters sold on each weekday, per county and quarter, for planning deliveries."""
     warehouse = open_warehouse(spark, location)
-    liters = F.col("total_volume_sold_in_liters")
+    weekday, liters = F.weekday("sale_date"), F.col("total_volume_sold_in_liters")
     days = [name.lower() for name in WEEKDAYS]
     return (
         with_labels(_dated_facts(warehouse), warehouse, STORE, "county")
         .groupBy("county", "year", F.quarter("sale_date").alias("quarter"))
-        .agg(*(money_total(F.when(F.weekday("sale_date") == index, liters)).alias(day) for index, day in enumerate(days)))
+        .agg(*(money_total(F.when(weekday == index, liters)).alias(day) for index, day in enumerate(days)))
         .select("county", year_quarter_label(F.col("year"), F.col("quarter")).alias("year_quarter"), *days)
     )
 

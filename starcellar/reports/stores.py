@@ -1,4 +1,4 @@
-"""How each store's ordering develops. Facts are first reduced to one row per store and day, which bounds the windows."""
+"""How each store's ordering develops. The windows see only one row per store and day."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

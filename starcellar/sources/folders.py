@@ -1,6 +1,7 @@
 """Folders on whichever file system the session's Hadoop configuration reaches."""
 
 import re
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,9 +32,15 @@ class Folder:
         found = self._file_system.globStatus(self._hadoop_path(f"{literal_path(self.path)}/*/{file_name}"))
         return [status.getPath().getParent().getName() for status in found or ()]
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, and any folders above it."""
-        self._file_system.create(self._hadoop_path(self / name), False).close()
+    def create(self, name: str, text: str = "") -> None:
+        """Create a small file, and any folders above it."""
+        with closing(self._file_system.create(self._hadoop_path(self / name), False)) as file:
+            file.write(text.encode())
+
+    def read(self, name: str) -> str:
+        """The text of a small file."""
+        with closing(self._file_system.open(self._hadoop_path(self / name))) as file:
+            return file.readAllBytes().decode()
 
     def move(self, name: str, destination: str) -> None:
         """Move a file to a path on the same file system. An existing file is never replaced."""

@@ -8,28 +8,37 @@ a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcellar.operators.checks import conform
+from starcellar.operators.joins import lookup
 from starcellar.schemas import Table
 from starcellar.sources.folders import Folder, literal_path
 from starcellar.sources.scratch import fresh_path
 
 _FINISHED = "_SUCCESS"
+_REWRITTEN_FILES = "_REWRITTEN_FILES"
 NO_BATCH = -1
 
 
 class Write(NamedTuple):
-    """One finished write. Replacing a table starts a new ``generation``; ``number`` counts the appends since."""
+    """One finished write.
+
+    Replacing a table starts a new ``generation``, and ``number`` counts the writes since. ``rewrites`` names the
+    earlier data files whose place this write takes.
+    """
 
     generation: int
     number: int
     batch: int
     path: str
+    rewrites: Sequence[str] = ()
 
 
 def batch_of(run_time: datetime) -> int:
@@ -60,9 +69,11 @@ class Warehouse:
         if self.folder.exists(f"{table.name}.parquet"):
             found.append(Write(0, 0, NO_BATCH, self.folder / f"{table.name}.parquet"))
         table_folder = Folder(self.spark, self.folder / table.name)
+        rewriting = table_folder.subfolders_holding(_REWRITTEN_FILES)
         for name in table_folder.subfolders_holding(_FINISHED):
             generation, number, batch, _ = name.split("_")
-            found.append(Write(int(generation), int(number), int(batch), table_folder / name))
+            rewrites = table_folder.read(f"{name}/{_REWRITTEN_FILES}").splitlines() if name in rewriting else ()
+            found.append(Write(int(generation), int(number), int(batch), table_folder / name, rewrites))
         found.sort()
         return [write for write in found if write.generation == found[-1].generation]
 
@@ -76,14 +87,16 @@ class Warehouse:
 
     def read(self, table: Table, writes: list[Write] | None = None) -> DataFrame:
         """The table's rows, or only those of some of its writes. A table that was never written is empty."""
-        paths = [literal_path(write.path) for write in (self.writes(table) if writes is None else writes)]
-        if not paths:
+        writes = self.writes(table) if writes is None else writes
+        if not writes:
             nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.stored_columns.items())
             return self.spark.range(0).selectExpr(*nulls).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+        rows = self.spark.read.schema(table.ddl).parquet(*(literal_path(write.path) for write in writes))
+        outdated = [name for write in writes for name in write.rewrites]
+        return rows.where(~_in_files(outdated)) if outdated else rows
 
     def read_stream(self, table: Table, **options: str) -> DataFrame:
-        """The rows that are stored at this location, and those appended later, as a stream."""
+        """A table that is only ever appended to, as a stream of the rows stored at this location now and later."""
         generation = self.newest_write(table).generation
         appends = f"{table.name}/{generation:06d}_*"
         pattern = appends if generation else f"{{{table.name}.parquet,{appends}}}"
@@ -99,10 +112,26 @@ class Warehouse:
         """Make ``rows`` the table's whole content, and return them as stored."""
         return self._store(table, rows, self._new_write(table, self.newest_write(table).generation + 1, 0, batch))
 
+    def rewrite(
+        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int = NO_BATCH
+    ) -> None:
+        """Replace the files that have any of the distinct ``keys`` with what ``change`` makes of all their rows.
+
+        The other files stay where they are, so correcting a few rows doesn't copy a large table.
+        """
+        newest, stored, names = self.newest_write(table), self.read(table), []
+        if newest.path:
+            located = stored.select(*keys.columns, F.col("_metadata.file_name").alias("_file"))
+            files = lookup(located, keys, keys.columns, "left_semi").select("_file").distinct()
+            names = [name for (name,) in files.collect()]
+        write = self._new_write(table, newest.generation, newest.number + 1, batch)
+        Folder(self.spark, write.path).create(_REWRITTEN_FILES, "\n".join(names))
+        self._store(table, change(stored.where(_in_files(names)) if names else stored.limit(0)), write)
+
     def clear(self, table: Table) -> None:
         """Replace the table with an empty one."""
         write = self._new_write(table, self.newest_write(table).generation + 1, 0, NO_BATCH)
-        Folder(self.spark, write.path).touch(_FINISHED)
+        Folder(self.spark, write.path).create(_FINISHED)
 
     def _new_write(self, table: Table, generation: int, number: int, batch: int) -> Write:
         # The random ending keeps a retry clear of whatever a failed attempt has left behind.
@@ -111,10 +140,15 @@ class Warehouse:
 
     def _store(self, table: Table, rows: DataFrame, write: Write) -> DataFrame:
         writer = conform(rows, table).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(write.path)
+        writer.parquet(write.path, mode="append")
         return self.read(table, [write])
 
 
+def _in_files(names: Sequence[str]) -> Column:
+    """Whether a row comes from one of some data files. Spark applies this to its file list, before it reads any."""
+    return F.col("_metadata.file_name").isin(*names)
+
+
 def open_warehouse(spark: SparkSession, location: str) -> Warehouse:
     """An existing warehouse. A mistyped location is an error rather than a warehouse of empty tables."""
     warehouse = Warehouse(spark, location)

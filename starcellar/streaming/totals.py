@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starcellar.functions.dates import month_label
 from starcellar.functions.money import money_total, to_money
 from starcellar.functions.parsing import calendar_date, number, store_id
+from starcellar.operators.cleaning import select_once
 from starcellar.operators.joins import lookup, union_all
 from starcellar.schemas import ARRIVAL_ORDER, MONEY, MONEY_TOTAL, STAGING_SALES, STORE_DIM, UNKNOWN, Table
 from starcellar.sources.scratch import Scratch
@@ -62,7 +63,8 @@ def stream_daily_county_sales(
         .agg(F.max_by("county", "store_key").alias("county"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STORE_SALTS - 1))))
     )
-    lines = staged.select(
+    lines = select_once(
+        staged,
         store_id().alias("store_id"),
         F.pmod(F.hash("source_row"), F.lit(_STORE_SALTS)).alias("salt"),
         calendar_date("date").alias("sale_date"),
@@ -92,7 +94,8 @@ def stream_corrected_store_totals(
     kept in a table instead, from which each batch reads back only the lines that it touches.
     """
     staged, output = open_stream(spark, location, STAGING_SALES, target)
-    lines = staged.select(
+    lines = select_once(
+        staged,
         "invoice_line_no",
         store_id().alias("store_id"),
         *ARRIVAL_ORDER,

@@ -78,20 +78,17 @@ def stream_upload_bursts(
             uploads = scratch.cache(decide(_unseen(batch, output.read(COUNTED_EVENTS)), bucket)).where("action = 'run'")
             # The bursts are written first, so a repeated batch can tell that they include it already.
             if output.last_batch(UPLOAD_BURSTS) < batch_id:
-                time = F.col("event_time")
-                singles = uploads.select(
-                    "object_name", time.alias("first_event"), time.alias("last_event"), F.lit(1).alias("event_count")
-                )
-                bursts = merge_bursts(output.read(UPLOAD_BURSTS).unionByName(singles), gap_seconds)
-                output.replace(UPLOAD_BURSTS, bursts, batch_id)
+                objects = uploads.select("object_name").distinct()
+                output.rewrite(UPLOAD_BURSTS, objects, lambda old: add_to_bursts(old, uploads, gap_seconds), batch_id)
             output.append(COUNTED_EVENTS, uploads, batch_id)
 
     run_stream(events, UPLOAD_BURSTS.name, output, add_events, every)
     return output.read(UPLOAD_BURSTS)
 
 
-def merge_bursts(bursts: DataFrame, gap_seconds: int) -> DataFrame:
-    """Join an object's bursts that overlap or lie at most ``gap_seconds`` apart."""
+def add_to_bursts(bursts: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
+    """Add each event as a burst of its own, then join an object's bursts that are at most ``gap_seconds`` apart."""
+    singles = events.selectExpr("object_name", "event_time first_event", "event_time last_event", "1 event_count")
     merged = (
         F.min("first_event").alias("first_event"),
         F.max("last_event").alias("last_event"),
@@ -100,7 +97,7 @@ def merge_bursts(bursts: DataFrame, gap_seconds: int) -> DataFrame:
     # Bursts that start in the same slot of one gap's length always join. Merging those first leaves the window
     # one row per slot, however many events an object has.
     slot = F.floor(F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', first_event)") / gap_seconds)
-    slots = bursts.groupBy("object_name", slot.alias("slot")).agg(*merged)
+    slots = bursts.unionByName(singles).groupBy("object_name", slot.alias("slot")).agg(*merged)
     in_time = Window.partitionBy("object_name").orderBy("slot")
     quiet_since = F.max("last_event").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (

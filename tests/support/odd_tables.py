@@ -107,7 +107,7 @@ def _dimensions(chance: random.Random) -> dict[str, list[dict]]:
     ]
     items = [
         spoiled(
-            item_version(key, chance.choice(["20", "20", "20", "21", "21.0", "22", "23", "24", "", "é", "😀", "\uff5e"])),
+            item_version(key, chance.choice(["20"] * 3 + ["21", "21.0", "22", "23", "24", "", "é", "😀", "\uff5e"])),
             im_desc=[None],
             category_name=texts,
             pack=[None],
@@ -116,7 +116,8 @@ def _dimensions(chance: random.Random) -> dict[str, list[dict]]:
         for key in range(30)
     ]
     vendors = [
-        spoiled(vendor_version(key, chance.choice(["30", "31", "34", "Unknown"])), vendor_name=texts) for key in range(6)
+        spoiled(vendor_version(key, chance.choice(["30", "31", "34", "Unknown"])), vendor_name=texts)
+        for key in range(6)
     ]
     twins = [vendor_version(key, str(29 + key // 2)) for key in range(6, 10)]
     return {"store_dim": stores, "item_dim": items, "vendor_dim": vendors + twins}
@@ -142,7 +143,8 @@ def _landing(chance: random.Random) -> dict[str, list[dict]]:
         name = chance.choice([*layouts, "empty.csv", "unlisted.csv"])
         values = _line(chance)
         fields = [values.get(column, "x") for column in layouts.get(name, FEED_COLUMNS)]
-        text = chance.choice([record(fields)] * 12 + [record(fields[:2]), record([*fields, "a,b"]), "", "  ", '""', ","])
+        whole = record(fields)
+        text = chance.choice([whole] * 12 + [record(fields[:2]), record([*fields, "a,b"]), "", "  ", '""', ","])
         records.append({"record_no": record_no, "file_name": name, "csv_text": text})
     return {
         "landing_files": [{"file_name": name, "uploaded_at": MARK, "header": text} for name, text in headers.items()],
@@ -158,7 +160,8 @@ def _events(chance: random.Random) -> list[dict]:
             "name": chance.choice(["a.csv"] * 3 + ["A.csv", 'é "q".csv', "", None]),
         }
         text = json.dumps({"data": data}, ensure_ascii=chance.random() < 0.5)
-        broken = [None, "", "null", text[:-1], text + " x", text + "}", text.replace('"', "'"), f"[{text}]", '{"data": 5}']
+        broken = [None, "", "null", text[:-1], text + " x", text + "}", text.replace('"', "'")]
+        broken += [f"[{text}]", '{"data": 5}']
         return chance.choice([text] * 20 + [f" {text}\n", *broken])
 
     start = datetime(2024, 3, 10, 1, 30)

@@ -50,7 +50,8 @@ def test_store_ids_are_truncated_and_must_fit_64_bits(check):
 
 def test_dates(check):
     spellings = ["2/29/2024", "02/29/2024", " 2024-02-29 ", "2024-02-29T23:59:59Z", "2024-02-29 any\ntext"]
-    junk = ["", "2/29/2023", "29/2/2024", "2/29/24", "2024-2-29", "2024-02-29x", "2/29/2024 10:00", "0000-01-01", "2024"]
+    junk = ["", "2024", "2/29/24", "2024-2-29", "2024-02-29x", "2/29/2024 10:00"]
+    junk += ["2/29/2023", "29/2/2024", "0000-01-01"]
     check(calendar_date("x"), dict.fromkeys(spellings, date(2024, 2, 29)) | dict.fromkeys(junk))
 
 
@@ -63,7 +64,8 @@ def test_invoice_is_the_line_less_three_characters(check):
 
 
 def test_digit_tests(check):
-    prices = dict.fromkeys(["9", "-9.50", "9-.5", ".9-"], True) | dict.fromkeys(["", "-.", "1.2.3", "--1", " 9", "１"], False)
+    prices = dict.fromkeys(["9", "-9.50", "9-.5", ".9-"], True)
+    prices |= dict.fromkeys(["", "-.", "1.2.3", "--1", " 9", "１"], False)
     check(is_plain_price(F.col("x")), prices, for_null=False)
     ids = dict.fromkeys(["12", "12-3", "--1-"], True) | dict.fromkeys(["", "-", "12.0", " 12", "12\n"], False)
     check(is_plain_id(F.col("x")), ids, for_null=False)
@@ -105,7 +107,7 @@ def test_only_strings_in_well_formed_notifications_are_read(check):
 
 def test_date_attributes(spark):
     row = spark.range(1).withColumns(date_attributes(F.lit(date(2018, 11, 2)))).drop("id").first()
-    assert row.asDict() == {"date_key": 20181102, "year": 2018, "month": 11, "day": 2, "quarter": 4, "weekday": "Friday"}
+    assert row.asDict() == dict(date_key=20181102, year=2018, month=11, day=2, quarter=4, weekday="Friday")
 
 
 def test_wall_time_keeps_an_hour_that_the_session_zone_skips(session_with):

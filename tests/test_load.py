@@ -159,8 +159,10 @@ def test_a_backlog_that_gives_no_fact_is_not_loaded_again(spark, tables):
 def test_other_rules(spark, tables):
     lines = [line(address="1 Harbour Street", sale_dollars=dollars) for dollars in ("1", "2", "unreadable")]
     lines.append(line("MOVED", store="2", address="2 HARBOR ST"))
-    warehouse = Warehouse(spark, tables(staging_sales=staged(*lines), store_dim=[store_version(1), store_version(2, 2)]))
-    facts, counts = load_backlog(warehouse, RUN, LoadRules(dedup="keep_last", ignore_respellings=True, placeholder=None))
+    location = tables(staging_sales=staged(*lines), store_dim=[store_version(1), store_version(2, 2)])
+    warehouse = Warehouse(spark, location)
+    rules = LoadRules(dedup="keep_last", ignore_respellings=True, placeholder=None)
+    facts, counts = load_backlog(warehouse, RUN, rules)
     assert values(facts, "source_row", "revenue") == [(3, None), (4, 180)]
     assert values(warehouse.read(STORE_DIM).where("is_active"), "address") == ["1 HARBOR ST", "2 HARBOR ST"]
     assert counts["changed_stores"] == 1

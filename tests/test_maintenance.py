@@ -17,6 +17,7 @@ from starcellar.plans.load import load_backlog
 from starcellar.quality.dimensions import dimension_history_audit, duplicate_dimension_keys
 from starcellar.schemas import DIMENSION_KEYS, ITEM, ITEM_DIM, REJECTS, SALES_FACT, STORE, STORE_DIM
 from starcellar.sources.warehouse import Warehouse
+from tests.support.compare import as_tuples
 from tests.support.failures import dying_before_write_to
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import fact, line, staged, store_version, values
@@ -65,7 +66,7 @@ def test_compacted_facts_are_clustered_and_compact_no_further(spark, location):
     stored = Warehouse(spark, location).read(SALES_FACT)
     assert values(stored, *SALES_FACT.columns) == kept
     for file in stored.inputFiles():
-        keys = [tuple(row.values()) for row in pyarrow.parquet.read_table(file, columns=list(DIMENSION_KEYS)).to_pylist()]
+        keys = as_tuples(pyarrow.parquet.read_table(file, columns=list(DIMENSION_KEYS)))
         assert keys == sorted(keys)
     assert set(values(compact_fact_table(spark, location, location), "superseded_rows")) == {0}
 

@@ -128,7 +128,8 @@ def test_recommendations_are_those_that_scoring_every_item_gives(spark, sample):
     expected = []
     for store, mix in owned.items():
         leaning = {c: (mix[c] / (usual[c] / len(bought)) + PRIOR_ITEMS) / (mix.total() + PRIOR_ITEMS) for c in usual}
-        ranked = sorted((-n * leaning[category[item]], item) for item, n in buyers.items() if (store, item) not in bought)
+        new_items = (item for item in buyers if (store, item) not in bought)
+        ranked = sorted((-buyers[item] * leaning[category[item]], item) for item in new_items)
         expected += [(store, item, -score, place) for place, (score, item) in enumerate(ranked[:5], 1)]
     categories = spark.createDataFrame(category.items(), "itemno string, category string")
     result = recommend(spark.createDataFrame(bought, "store bigint, itemno string"), categories, 5)

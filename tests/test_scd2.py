@@ -3,7 +3,7 @@ from datetime import date
 import pytest
 
 from starcellar.operators.history import to_periods, with_key_as_of
-from starcellar.operators.scd2 import scd2_changes, scd2_classify, scd2_merge
+from starcellar.operators.scd2 import scd2_assign, scd2_classify, scd2_merge
 from starcellar.schemas import STORE, STORE_DIM
 from tests.support.tables import PLACE, frame, store_version, values
 
@@ -23,7 +23,7 @@ def incoming(stores):
 
 
 def merge(versions, incoming, match="any", keys_above=-1):
-    return scd2_merge(versions, scd2_changes(incoming, versions, STORE, match), STORE, TODAY, keys_above)
+    return scd2_merge(versions, scd2_assign(incoming, versions, STORE, match, keys_above), STORE, TODAY)
 
 
 @pytest.mark.parametrize(("match", "changed"), [("any", [2, 3]), ("all", [3])])
@@ -35,7 +35,7 @@ def test_changed_stores_close_and_open_in_one_merge(stores, incoming, match, cha
     assert sorted((row.store_key, row.end_date) for row in merged if not row.is_active) == [(k, TODAY) for k in changed]
     assert sorted(row.store_id for row in merged if row.start_date == TODAY) == [*changed, 5]
     assert len({row.store_key for row in merged}) == len(merged)
-    assert scd2_changes(batch, stores(*(row.asDict() for row in merged)), STORE, match).isEmpty()
+    assert sorted(merge(stores(*(row.asDict() for row in merged)), batch, match).collect()) == sorted(merged)
 
 
 def test_classification_looks_at_every_active_row(stores, incoming):
@@ -58,7 +58,8 @@ def test_classification_looks_at_every_active_row(stores, incoming):
 
 def test_first_load_opens_everything_above_the_keys_in_use(stores, incoming):
     merged = merge(stores(), incoming({1: {}, 2: {}}), keys_above=10**12).collect()
-    assert sorted((row.store_id, row.start_date, row.is_active) for row in merged) == [(1, TODAY, True), (2, TODAY, True)]
+    assert sorted((row.store_id, row.start_date) for row in merged) == [(1, TODAY), (2, TODAY)]
+    assert all(row.is_active for row in merged)
     assert min(row.store_key for row in merged) > 10**12
 
 

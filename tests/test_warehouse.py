@@ -10,7 +10,7 @@ from starcellar.plans.create import create_warehouse
 from starcellar.schemas import WAREHOUSE_TABLES, Table
 from starcellar.sources.scratch import Scratch, shared_folder
 from starcellar.sources.warehouse import Warehouse, open_for_writing, open_warehouse
-from tests.support.tables import ARROW_TYPES, fact, files_below, values
+from tests.support.tables import ARROW_TYPES, fact, values
 
 NUMBERS = Table("numbers", {"id": "bigint"}, required=("id",))
 
@@ -31,6 +31,17 @@ def test_appends_add_and_a_replacement_may_read_its_own_table(spark, warehouse):
     assert warehouse.read(NUMBERS).isEmpty()
 
 
+def test_a_rewrite_touches_only_the_files_that_have_the_keys(spark, warehouse):
+    for start in (10, 20):
+        warehouse.append(NUMBERS, spark.range(start, start + 2, numPartitions=1))
+    warehouse.rewrite(NUMBERS, spark.range(11, 12), lambda rows: rows.selectExpr("-id AS id"))
+    warehouse.rewrite(NUMBERS, spark.range(-11, -10), lambda rows: rows.selectExpr("id * 10 AS id"))
+    warehouse.rewrite(NUMBERS, spark.range(11, 12), lambda rows: rows.union(spark.range(5, 6)))
+    with pytest.raises(Exception, match="must not be null"):
+        warehouse.rewrite(NUMBERS, spark.range(20, 21), lambda rows: rows.selectExpr("nullif(id, 21) AS id"))
+    assert values(warehouse.read(NUMBERS), "id") == [-110, -100, 0, 1, 5, 20, 21]
+
+
 def test_a_null_in_a_required_column_is_refused_and_loses_no_rows(spark, warehouse):
     with pytest.raises(Exception, match="numbers.id must not be null"):
         warehouse.replace(NUMBERS, spark.range(9).select(F.nullif("id", F.lit(8)).alias("id")))
