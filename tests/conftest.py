@@ -7,9 +7,6 @@ from starcellar.session import build_session
 from tests.support.odd_tables import odd_tables
 from tests.support.tables import write_tables
 
-# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it gains.
-QUICK_START_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,7 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_START_JVM,
             "spark.log.level": "FATAL",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
