@@ -21,7 +21,7 @@ _HELP = {
     "landing": "the folder that the CSV files arrive in",
     "target": "where to write; by default a new folder below spark.checkpoint.dir",
     "every": "keep running at this interval, such as '5 seconds', instead of stopping once caught up",
-    "run_time": "the time to stamp on new rows, in ISO format without a zone; by default now, in UTC",
+    "run_time": "the time to stamp on new rows, in ISO format without a zone; a real run defaults to now, in UTC",
 }
 
 
@@ -69,15 +69,14 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
     """Offer each of the job's optional parameters that can be written as text."""
     command.add_argument("--output", help="a new folder for the whole result as Parquet; without it, a few rows print")
-    readers = {int: int, float: float, str: str, str | None: str, datetime: _run_time}
+    readers = {int: int, float: float, str: str, str | None: str, datetime | None: _run_time}
     for parameter in _optional_parameters(job):
         flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
         if kind is bool:
             command.add_argument(flag, action="store_true")
         elif kind in readers:
-            default = now() if kind is datetime else parameter.default
             explanation = _HELP.get(parameter.name, "by default %(default)s")
-            command.add_argument(flag, type=readers[kind], default=default, help=explanation)
+            command.add_argument(flag, type=readers[kind], default=parameter.default, help=explanation)
 
 
 def _optional_parameters(job: Callable) -> list[inspect.Parameter]:

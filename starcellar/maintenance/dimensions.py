@@ -14,7 +14,7 @@ from starcellar.operators.joins import lookup
 from starcellar.operators.keys import surrogate_keys
 from starcellar.operators.scd2 import scd2_open, with_new_keys
 from starcellar.plans.progress import read_progress
-from starcellar.plans.rules import TRIAL_RUN_TIME
+from starcellar.plans.rules import default_run_time
 from starcellar.plans.transform import last_states, parse_lines, to_sales
 from starcellar.quality.dimensions import across_dimensions
 from starcellar.schemas import (
@@ -101,13 +101,13 @@ def replay_store_history(spark: SparkSession, location: str, target: str | None
 
 
 def add_missing_stores(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Add the stores that facts name but the dimension lacks, point those facts at them, and list the new rows.
 
     A store's address comes from its last staged row, if it has any.
     """
-    warehouse = open_for_writing(spark, location, target)
+    warehouse, run_time = open_for_writing(spark, location, target), run_time or default_run_time(target)
     facts, versions = warehouse.read(SALES_FACT), warehouse.read(STORE_DIM)
     missing = (
         facts.where(F.col("store") != MISSING)

@@ -15,7 +15,7 @@ from starcellar.operators.scd2 import active_keys
 from starcellar.plans.facts import accepted_sales, append_facts, to_facts, with_version_starts
 from starcellar.plans.load import load_backlog, prepare_load
 from starcellar.plans.progress import read_progress
-from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME
+from starcellar.plans.rules import DEFAULT_RULES, default_run_time
 from starcellar.plans.star import with_sale_date, with_version
 from starcellar.plans.transform import parse_lines, to_sales
 from starcellar.schemas import (
@@ -45,13 +45,13 @@ def upsert_facts(facts: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert_fact_corrections(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Load the backlog so that a corrected line replaces its earlier facts instead of adding another.
 
     Returns the whole fact table, each row marked as 'kept', 'updated' or 'inserted'.
     """
-    warehouse = open_for_writing(spark, location, target)
+    warehouse, run_time = open_for_writing(spark, location, target), run_time or default_run_time(target)
     with Scratch() as scratch:
         load = prepare_load(warehouse, run_time, DEFAULT_RULES, scratch)
         before = load.before if load else read_progress(warehouse)
@@ -102,13 +102,13 @@ def reload_ambiguous(warehouse: Warehouse, run_time: datetime) -> DataFrame:
 
 
 def reload_rejected_sales(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Finish any backlog, repair duplicate active versions, and load the sales that were quarantined for them.
 
     Returns the recovered facts. Sales with other reasons stay in quarantine.
     """
-    warehouse = open_for_writing(spark, location, target)
+    warehouse, run_time = open_for_writing(spark, location, target), run_time or default_run_time(target)
     load_backlog(warehouse, run_time)
     repair_duplicates(warehouse, VERSIONED_DIMENSIONS)
     recovered = reload_ambiguous(warehouse, run_time)

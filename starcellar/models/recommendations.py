@@ -20,7 +20,7 @@ from starcellar.schemas import ITEM_DIM, STAGING_SALES
 from starcellar.sources.scratch import checkpoint
 from starcellar.sources.warehouse import open_warehouse
 
-PRIOR_ITEMS = 50
+PRIOR_ITEMS = 100
 """Every store is assumed to have also bought this many items in the average mix, which steadies the small ones."""
 
 _PAIR = ["store", "itemno"]

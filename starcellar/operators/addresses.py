@@ -58,13 +58,15 @@ def with_standard_address(spellings: DataFrame) -> DataFrame:
 
 def keep_stored_spelling(incoming: DataFrame, versions: DataFrame) -> DataFrame:
     """Give incoming stores the address of their active version wherever theirs only respells it."""
-    stored = versions.where("is_active").select("store_id", "address", F.lit(1).alias("weight"))
-    offered = incoming.select("store_id", "address", F.lit(0).alias("weight"))
+    incoming = checkpoint(incoming)
+    stored = lookup(versions.where("is_active"), incoming, ["store_id"], "left_semi").withColumn("weight", F.lit(1))
+    spellings = stored.select("store_id", "address", "weight").union(incoming.select("store_id", "address", F.lit(0)))
+    is_stored = F.col("weight") == 1
     respellings = (
-        with_standard_address(stored.unionByName(offered).where(F.isnotnull("address")))
+        with_standard_address(spellings.where(F.isnotnull("address")))
         .groupBy("store_id", "standard_address")
-        .agg(F.max(F.when(F.col("weight") == 1, F.col("address"))).alias("stored"), F.min("weight").alias("weight"))
-        .where("weight = 0")
+        .agg(F.max(F.when(is_stored, F.col("address"))).alias("stored"), F.bool_or(~is_stored).alias("is_incoming"))
+        .where("is_incoming")
         .select("store_id", "stored")
     )
     kept = incoming.join(respellings, "store_id", "left")

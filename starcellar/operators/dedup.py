@@ -17,11 +17,9 @@ from starcellar.sources.scratch import checkpoint
 def dedup_drop_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Drop the first row of every repeated key: a lone row stays, two copies leave one and three leave two.
 
-    The last column of ``order`` must identify a row. Whole rows are shuffled only by that id, which is even.
+    The last column of ``order`` must identify a row. If whole rows are shuffled at all, it is by that id.
     """
-    # A partition's ids are a sliver of its rows, so hashing them is safe and saves sorting the rows.
-    superseded = first_of_repeats(rows, keys, order).hint("shuffle_hash")
-    return rows.join(superseded, order[-1], "left_anti").select(*rows.columns)
+    return rows.join(first_of_repeats(rows, keys, order), order[-1], "left_anti").select(*rows.columns)
 
 
 def first_of_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

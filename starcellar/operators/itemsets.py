@@ -12,7 +12,7 @@ from starcellar.operators.windows import top_per_group
 from starcellar.sources.scratch import checkpoint
 
 LARGE_BASKET = 500
-_DEFERRED_PER_ITEM = 2
+_DEFERRED_PER_ITEM = 4
 _PAIR = ["item_a", "item_b"]
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcellar.operators.joins import union_all
 from starcellar.operators.profiling import per_column
 from starcellar.plans.load import load_backlog
-from starcellar.plans.rules import TRIAL_RUN_TIME
+from starcellar.plans.rules import default_run_time
 from starcellar.plans.star import with_attributes
 from starcellar.schemas import (
     DATE,
@@ -60,10 +60,10 @@ def describe_table(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def rebuild_warehouse(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Empty the star, load all of staging as one batch, and return the facts as read through their keys."""
-    warehouse = open_for_writing(spark, location, target)
+    warehouse, run_time = open_for_writing(spark, location, target), run_time or default_run_time(target)
     # The facts go first, so that none is ever left naming an emptied dimension.
     for table in (SALES_FACT, REJECTS, *(dimension.table for dimension in DIMENSIONS)):
         warehouse.clear(table)

@@ -15,7 +15,7 @@ from starcellar.operators.addresses import keep_stored_spelling
 from starcellar.operators.checks import check_decimal_range, require_none
 from starcellar.operators.scd2 import scd2_assign, scd2_merge
 from starcellar.plans.progress import Progress, read_progress
-from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME, LoadRules
+from starcellar.plans.rules import DEFAULT_RULES, LoadRules, default_run_time
 from starcellar.plans.transform import incremental_scan, split_star, transform
 from starcellar.schemas import DATE, ITEM, PRICE_COLUMNS, STORE, VENDOR, Dimension
 from starcellar.session import side_by_side
@@ -58,8 +58,7 @@ def load_dimensions(
     def store(dimension: Dimension) -> None:
         table, batch = dimension.table, batch_of(run_time)
         if dimension is DATE:
-            # There is at most a row per calendar day, which is too little for more than one file.
-            warehouse.append(table, assigned[DATE].coalesce(1), batch)
+            warehouse.append_small(table, assigned[DATE], batch)
         else:
             merged = scd2_merge(warehouse.read(table), assigned[dimension], dimension, run_time.date())
             warehouse.replace(table, merged, batch)
@@ -96,31 +95,31 @@ def _check_prices(items: DataFrame, rules: LoadRules) -> None:
 
 
 def load_date_dim(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Add the backlog's unseen sale dates to the date dimension, and return the whole dimension."""
-    return _load_alone(open_for_writing(spark, location, target), DATE, run_time)
+    return _load_alone(open_for_writing(spark, location, target), DATE, run_time or default_run_time(target))
 
 
 def load_store_dim(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Merge the backlog's stores, keeping the history of their addresses, and return all versions."""
-    return _load_alone(open_for_writing(spark, location, target), STORE, run_time)
+    return _load_alone(open_for_writing(spark, location, target), STORE, run_time or default_run_time(target))
 
 
 def load_item_dim(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Merge the backlog's items, keeping the history of category, packaging and prices, and return all versions."""
-    return _load_alone(open_for_writing(spark, location, target), ITEM, run_time)
+    return _load_alone(open_for_writing(spark, location, target), ITEM, run_time or default_run_time(target))
 
 
 def load_vendor_dim(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime = TRIAL_RUN_TIME
+    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
     """Merge the backlog's vendors, keeping the history of their names, and return all versions."""
-    return _load_alone(open_for_writing(spark, location, target), VENDOR, run_time)
+    return _load_alone(open_for_writing(spark, location, target), VENDOR, run_time or default_run_time(target))
 
 
 def _load_alone(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> DataFrame:

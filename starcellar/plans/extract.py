@@ -48,7 +48,7 @@ def extract(warehouse: Warehouse, landing: str, run_time: datetime, listing: Dat
     if unstaged:
         _stage_files(warehouse, landing, unstaged, run_time)
     entries = text_column(warehouse.spark, "file_name", names).withColumn("processed_timestamp", wall_time(run_time))
-    warehouse.append(PROCESSED_FILES, entries.coalesce(1), batch)
+    warehouse.append_small(PROCESSED_FILES, entries, batch)
     logger.info("Staged %d files from %s", len(names), landing)
     return names
 

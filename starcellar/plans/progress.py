@@ -74,7 +74,7 @@ def log_load(
         *(F.greatest(F.max(key), F.lit(greatest)).alias(key) for key, greatest in before.greatest_keys.items()),
         *(F.lit(counts[metric]).cast("bigint").alias(metric) for metric in METRICS),
     )
-    warehouse.append(LOAD_LOG, entry, batch_of(run_time))
+    warehouse.append_small(LOAD_LOG, entry, batch_of(run_time))
 
 
 def _fact_version(warehouse: Warehouse) -> str:

@@ -1,19 +1,23 @@
 """The choices that a load can be configured with."""
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from typing import Literal
 
 from starcellar.operators.scd2 import Match
 from starcellar.schemas import MISSING
 
 TRIAL_RUN_TIME = datetime(2024, 2, 1)
-"""The run time of a job that is given none. It is fixed so that trial runs can be compared with each other."""
 
 
 def now() -> datetime:
     """The run time of a real load: UTC, so that it never repeats an hour, and without a zone, as the tables are."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
+def default_run_time(target: str | None) -> datetime:
+    """Now for a job that has a target. Trial runs all get the same time, so that they can be compared."""
+    return now() if target else TRIAL_RUN_TIME
 
 
 @dataclass(frozen=True)

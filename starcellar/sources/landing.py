@@ -2,8 +2,8 @@
 
 Quoted fields may hold line breaks, and each file may order its columns differently. Spark's CSV source handles
 the first only by giving each file to one task, and the second not at all. So files are scanned as splittable
-text, lines are joined into records by window functions, and ``from_csv`` parses the records. No task sees more
-than one split, however large a file is.
+text, window functions over blocks of lines find the records, and ``from_csv`` parses them. A large file is thus
+shared by many tasks.
 """
 
 import re
@@ -19,7 +19,8 @@ from starcellar.operators.joins import lookup
 from starcellar.sources.folders import Folder, literal_path
 from starcellar.sources.scratch import checkpoint
 
-_SPLIT = ("path", "split_start")
+_BLOCK = ("path", "split_start", "block")
+_LINES_PER_BLOCK = 16_384
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
 
 
@@ -67,14 +68,12 @@ def read_csv_files(
     """The headers and non-blank records of some files in ``folder``.
 
     ``record_no`` counts each file's records from 1, and ``files`` has their number as ``record_count``. Empty
-    files give nothing. ``hold`` keeps the scan, so that every step sees the files cut into the same splits.
+    files give nothing. ``hold`` keeps the scan, so that every step sees the files cut into the same blocks.
     """
     lines = hold(_scan_lines(spark, [literal_path(f"{folder}/{name}") for name in file_names]))
-    splits = hold(_chain_splits(lines).withColumn("file_name", relative_path(spark, folder, F.col("path"))))
-    files = splits.groupBy("file_name").agg(
-        F.max("header").alias("header"), (F.sum("records") - 1).alias("record_count")
-    )
-    return CsvFiles(files, _join_lines(lines, splits))
+    blocks = hold(_chain_blocks(lines).withColumn("file_name", relative_path(spark, folder, F.col("path"))))
+    files = blocks.groupBy("file_name").agg(F.max("header").alias("header"), F.max("last_record").alias("record_count"))
+    return CsvFiles(files, _join_lines(lines, blocks))
 
 
 def bind_columns(csv: CsvFiles, columns: Sequence[str]) -> DataFrame:
@@ -107,13 +106,13 @@ def with_fields(rows: DataFrame, record: Column, width: int, name: str) -> DataF
 
 
 def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line, with the number of records that its split has begun so far.
+    """Every line, with the number of records that its block has begun so far.
 
-    Whether a split starts inside a quoted field depends on the splits before it, so each line is judged for
+    Whether a block starts inside a quoted field depends on the blocks before it, so each line is judged for
     both cases. The columns that end in ``_0`` hold if it doesn't, those in ``_1`` if it does.
     """
     text = F.col("value")
-    in_split = Window.partitionBy(*_SPLIT).orderBy("line_id")
+    in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
     lines = spark.read.text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
@@ -122,14 +121,14 @@ def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         ends_inside_quotes(text, starts_inside=False).alias("open_0"),
         ends_inside_quotes(text, starts_inside=True).alias("open_1"),
     )
-    is_header = (F.col("split_start") == 0) & (F.row_number().over(in_split) == 1)
-    lines = _follow_quotes(lines, in_split).withColumns(
+    lines = lines.withColumn("block", F.expr(f"line_id DIV {_LINES_PER_BLOCK}"))
+    lines = _follow_quotes(lines, in_block).withColumns(
         {
-            "header": F.when(is_header, _without_carriage_return(text)),
-            "filled": is_header | ~is_blank(_without_carriage_return(text)),
+            "first_line": F.when(F.row_number().over(in_block) == 1, _without_carriage_return(text)),
+            "filled": ~is_blank(_without_carriage_return(text)),
         }
     )
-    so_far = in_split.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return lines.withColumns(
         {f"records_{case}": F.count_if(F.col("filled") & ~F.col(f"inside_{case}")).over(so_far) for case in (0, 1)}
     )
@@ -157,34 +156,38 @@ def _for_case(name: str, inside: Column) -> Column:
     return F.when(inside, F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
 
 
-def _chain_splits(lines: DataFrame) -> DataFrame:
-    """One row per split: whether it starts inside a quoted field, and how many records begin in and before it."""
-    splits = lines.groupBy(*_SPLIT).agg(
-        F.max("header").alias("header"),
+def _chain_blocks(lines: DataFrame) -> DataFrame:
+    """One row per block: whether it starts inside a quoted field, and the numbers of the records that begin in it.
+
+    The header, which is a file's first line, counts as record 0.
+    """
+    blocks = lines.groupBy(*_BLOCK).agg(
+        F.max("first_line").alias("first_line"),
         *(F.max(f"records_{case}").alias(f"records_{case}") for case in (0, 1)),
         *(F.max_by(_for_case("open", F.col(f"inside_{case}")), "line_id").alias(f"open_{case}") for case in (0, 1)),
     )
-    in_file = Window.partitionBy("path").orderBy("split_start")
-    records = _for_case("records", F.col("inside_0"))
-    return _follow_quotes(splits, in_file).select(
-        *_SPLIT,
-        "header",
-        F.col("inside_0").alias("split_inside"),
-        records.alias("records"),
-        (F.sum(records).over(in_file) - records).alias("records_before"),
+    in_file = Window.partitionBy("path").orderBy("split_start", "block")
+    header, records = F.first("first_line").over(in_file), _for_case("records", F.col("inside_0"))
+    last_record = F.sum(records).over(in_file) - F.when(is_blank(header), 0).otherwise(1)
+    return _follow_quotes(blocks, in_file).select(
+        *_BLOCK,
+        F.when(F.row_number().over(in_file) == 1, header).alias("header"),
+        F.col("inside_0").alias("block_inside"),
+        (last_record - records).alias("record_before"),
+        last_record.alias("last_record"),
     )
 
 
-def _join_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
     """The records after the header. Only the lines of records that have several are shuffled."""
-    split_inside = F.col("split_inside")
-    inside = _for_case("inside", split_inside)
+    block_inside = F.col("block_inside")
+    inside = _for_case("inside", block_inside)
     lines = (
-        lookup(lines.drop("header"), splits.drop("header", "records"), _SPLIT, "inner")
+        lookup(lines, blocks, _BLOCK, "inner")
         .where(inside | F.col("filled"))
         .select(
             "file_name",
-            (F.col("records_before") + _for_case("records", split_inside) - 1).alias("record_no"),
+            (F.col("record_before") + _for_case("records", block_inside)).alias("record_no"),
             F.struct("split_start", "line_id").alias("position"),
             "value",
             (inside | F.col("open_0")).alias("partial"),

@@ -1,5 +1,6 @@
 """Intermediate results, kept in the cluster's shared folder so that losing an executor loses none of them."""
 
+import logging
 import tempfile
 from contextlib import ExitStack
 from uuid import uuid4
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starcellar.sources.folders import TemporaryFolder, literal_path
 
+logger = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -25,7 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    path = f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
+    logger.info("Writing to %s", path)
+    return path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from starcellar.sources.scratch import fresh_path
 _FINISHED = "_SUCCESS"
 _REWRITTEN_FILES = "_REWRITTEN_FILES"
 NO_BATCH = -1
+MAX_SMALL_WRITES = 32
 
 
 class Write(NamedTuple):
@@ -108,6 +109,14 @@ class Warehouse:
         newest = self.newest_write(table)
         return self._store(table, rows, self._new_write(table, newest.generation, newest.number + 1, batch))
 
+    def append_small(self, table: Table, rows: DataFrame, batch: int = NO_BATCH) -> None:
+        """Append to a table of one row per day, file or run, and keep it from scattering over thousands of files."""
+        writes = self.writes(table)
+        if len(writes) < MAX_SMALL_WRITES:
+            self.append(table, rows.coalesce(1), batch)
+        else:
+            self.replace(table, self.read(table, writes).union(conform(rows, table)).hint("rebalance"), batch)
+
     def replace(self, table: Table, rows: DataFrame, batch: int = NO_BATCH) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
         return self._store(table, rows, self._new_write(table, self.newest_write(table).generation + 1, 0, batch))

@@ -17,7 +17,8 @@ MARK = datetime(2023, 3, 12, 2, 30)
 DAYS = [date(2021, 12, 31) + timedelta(days) for days in (0, 1, 27, 28, 55, 56, 57, 112, 365, 366, 400, 700)]
 NUMBERS = ["0", "1", "-2", " 3 ", "5.", ".5", "+7", "1.2e1", "0.125", "1.015", "2.675", "9.5", "9.50", "0.001"]
 JUNK = ["", " ", "NaN", "inf", "7d", "0x1F", "1e999", "1,204.50", "$9", "１２", "12\n", "\t4", "1-2", "-", "1.2.3", "e"]
-TEXTS = ["", " ", "Unknown", " unknown", "NA", "ÉCLAIR", "éclair ", 'A "B", C', "TWO\nLINES", "C:\\", "😀", "\uff5e"]
+TEXTS = ["", " ", "Unknown", " unknown", "NA", "ÉCLAIR", "éclair ", 'A "B", C', "C:\\", "😀", "\uff5e"]
+TEXTS += ["TWO\nLINES", "TWO\r\nLINES", "TWO\rLINES"]
 VARIANTS = {
     "date": [
         *("1/5/2024", "2024-01-05", "2024-01-05T10:00", "2024-01-05 x\ny", " 2/29/2024 ", "12/31/2021", "1/1/1500"),

@@ -64,14 +64,15 @@ def test_a_live_folder_is_checked_like_its_copy_in_tables(spark, odd, landing, o
     assert values(job(spark, odd, landing=str(landing))) == values(job(spark, odd))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_records_survive_being_cut_into_splits_anywhere(session_with, tmp_path, line_end):
+@pytest.mark.parametrize(("line_end", "split_bytes"), [("\n", "37"), ("\r\n", "301")])
+def test_records_survive_being_cut_anywhere(session_with, tmp_path, monkeypatch, line_end, split_bytes):
+    monkeypatch.setattr("starcellar.sources.landing._LINES_PER_BLOCK", 3)
     chance = random.Random(11)
     pieces = ["\n", "\n", "\r\n", '"', ",", " ", "é", "\\", "plain text", '\n"', "\n" * 40]
     records = [[str(n), *("".join(chance.choices(pieces, k=chance.randrange(1, 6))) for _ in "bc")] for n in range(120)]
     with (tmp_path / "big.csv").open("w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([["a", "b", "c"], *records])
-    session = session_with({"spark.sql.files.maxPartitionBytes": "37"})
+    session = session_with({"spark.sql.files.maxPartitionBytes": split_bytes})
     rows = bind_columns(read_csv_files(session, str(tmp_path), ["big.csv"]), ["a", "b", "c"])
     assert values(rows, "record_no", "a", "b", "c") == [(n, *record) for n, record in enumerate(records, 1)]
 

@@ -196,7 +196,8 @@ def test_an_unreadable_price_is_stored_as_minus_one_with_a_warning(spark, tables
 
 def test_a_repeated_merge_opens_no_further_version(spark, tables):
     location = tables(staging_sales=staged(line(city="ORVBY")), store_dim=[store_version(1)])
-    trial, merged, merged_again = (values(load_store_dim(spark, location, to)) for to in (None, location, location))
+    trial = values(load_store_dim(spark, location))
+    merged, merged_again = (values(load_store_dim(spark, location, location, time)) for time in (RUN, None))
     assert len(merged) == 2 and trial == merged == merged_again
 
 

@@ -31,6 +31,14 @@ def test_appends_add_and_a_replacement_may_read_its_own_table(spark, warehouse):
     assert warehouse.read(NUMBERS).isEmpty()
 
 
+def test_a_small_table_is_folded_back_into_few_files(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starcellar.sources.warehouse.MAX_SMALL_WRITES", 2)
+    for batch in (8, 9):
+        warehouse.append_small(NUMBERS, spark.range(batch, batch + 1), batch)
+    assert values(warehouse.read(NUMBERS), "id") == [0, 1, 8, 9]
+    assert [write.batch for write in warehouse.writes(NUMBERS)] == [9]
+
+
 def test_a_rewrite_touches_only_the_files_that_have_the_keys(spark, warehouse):
     for start in (10, 20):
         warehouse.append(NUMBERS, spark.range(start, start + 2, numPartitions=1))
