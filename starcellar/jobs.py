@@ -47,6 +47,7 @@ JOBS = {
         dimension_checks.unmatched_dimension_keys,
         dimension_checks.join_fanout_check,
         dimension_checks.store_change_preview,
+        fact_checks.warehouse_totals,
         fact_checks.find_skipped_rows,
         fact_checks.duplicate_fact_lines,
         fact_checks.find_value_in_facts,

@@ -119,15 +119,19 @@ def add_missing_stores(
     stores = fill_unknown(missing.join(addresses, "store_id", "left"), ADDRESS_COLUMNS)
     keys_above = read_progress(warehouse).greatest_keys["store_key"]
     added = checkpoint(scd2_open(with_new_keys(stores, versions, STORE, keys_above), run_time.date()))
-    new_keys = added.select(F.col("store_id").alias("store"), F.col("store_key").alias("new_key"))
-
-    def rekey(rows: DataFrame) -> DataFrame:
-        return lookup(rows, new_keys, ["store"]).withColumn("store_key", F.coalesce("new_key", "store_key"))
-
     if not added.isEmpty():
         # The facts go first: until the dimension is written too the stores count as missing, so a retry finds them.
-        with Scratch() as scratch:
-            warehouse.rewrite(SALES_FACT, scratch.measured(new_keys).select("store"), rekey)
+        _point_facts_at(warehouse, added)
         warehouse.append(STORE_DIM, added)
     validity = ("start_date", "end_date", "is_active")
     return added.select("store_id", "store_key", *ADDRESS_COLUMNS, *validity, "rekeyed_facts")
+
+
+def _point_facts_at(warehouse: Warehouse, stores: DataFrame) -> None:
+    with Scratch() as scratch:
+        new_keys = scratch.table(stores.selectExpr("store_id AS store", "store_key AS new_key"))
+
+        def rekey(facts: DataFrame) -> DataFrame:
+            return lookup(facts, new_keys, ["store"]).withColumn("store_key", F.coalesce("new_key", "store_key"))
+
+        warehouse.rewrite(SALES_FACT, new_keys.select("store"), rekey)

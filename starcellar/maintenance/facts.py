@@ -14,7 +14,7 @@ from starcellar.operators.joins import lookup
 from starcellar.operators.scd2 import active_keys
 from starcellar.plans.facts import accepted_sales, append_facts, to_facts, with_version_starts
 from starcellar.plans.load import load_backlog, prepare_load
-from starcellar.plans.progress import read_progress
+from starcellar.plans.progress import log_load, read_progress
 from starcellar.plans.rules import DEFAULT_RULES, default_run_time
 from starcellar.plans.star import with_sale_date, with_version
 from starcellar.plans.transform import parse_lines, to_sales
@@ -60,6 +60,7 @@ def upsert_fact_corrections(
             incoming = scratch.table(to_facts(latest, run_time, load.mark, before.greatest_keys["sales_key"]))
             lines = incoming.select(*LINE_KEY)
             warehouse.rewrite(SALES_FACT, lines, lambda facts: upsert_facts(facts, incoming), batch_of(run_time))
+            log_load(warehouse, run_time, before, load.mark, incoming, load.counts)
     inserted = F.col("sales_key") > before.greatest_keys["sales_key"]
     action = first_label({"inserted": inserted, "updated": F.col("staged_through") > wall_time(before.mark)}, "kept")
     return warehouse.read(SALES_FACT).select(

@@ -49,7 +49,7 @@ def load_dimensions(
     assigned, counts = {}, {}
 
     def compare(dimension: Dimension) -> None:
-        rows = scratch.cache(_assign(incoming[dimension], warehouse.read(dimension.table), dimension, progress, rules))
+        rows = scratch.table(_assign(incoming[dimension], warehouse.read(dimension.table), dimension, progress, rules))
         changes = (F.count_if(F.col("status") == kind).alias(f"{kind}_{dimension.name}s") for kind in _CHANGES)
         assigned[dimension], counts[dimension] = rows, Counter(rows.agg(*changes).first().asDict())
         if dimension is ITEM:

@@ -56,7 +56,7 @@ def extract(warehouse: Warehouse, landing: str, run_time: datetime, listing: Dat
 def _stage_files(warehouse: Warehouse, landing: str, names: Sequence[str], run_time: datetime) -> None:
     """Append the files' rows to staging, stamped with their file, their place in it and the run time."""
     with Scratch() as scratch:
-        files, records = read_csv_files(warehouse.spark, landing, names, scratch.cache)
+        files, records = read_csv_files(warehouse.spark, landing, names, scratch.table)
         # This window has one row per file.
         rows_through_file = F.sum("record_count").over(Window.orderBy("file_name")) + _greatest_source_row(warehouse)
         files = files.withColumn("rows_before", rows_through_file - F.col("record_count"))

@@ -1,4 +1,4 @@
-"""Checks of the fact table."""
+"""Checks of the fact table, and control totals for the whole warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,13 @@ from starcellar.schemas import (
 from starcellar.sources.warehouse import Warehouse, open_warehouse
 
 
+def warehouse_totals(spark: SparkSession, location: str) -> DataFrame:
+    """Control totals, for telling whether a load, a restart or a copy has left the tables as expected."""
+    return table_totals(open_warehouse(spark, location))
+
+
 def table_totals(warehouse: Warehouse) -> DataFrame:
-    """Control totals for comparing warehouses: each table's rows and, where it has them, active rows and revenue."""
+    """Each table's rows and, where it has them, active rows and revenue."""
 
     def totals(table: Table) -> DataFrame:
         return warehouse.read(table).agg(

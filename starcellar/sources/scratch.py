@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcellar.sources.folders import TemporaryFolder, literal_path
+from starcellar.sources.folders import Folder, TemporaryFolder, literal_path
 
 logger = logging.getLogger(__name__)
 
@@ -36,29 +36,23 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, for results that are used again after the function returns."""
     spark = rows.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    shared = Folder(spark, shared_folder(spark)).path
+    if not (spark.sparkContext.getCheckpointDir() or "").startswith(shared):
+        spark.sparkContext.setCheckpointDir(shared)
     return rows.checkpoint()
 
 
 class Scratch(ExitStack):
-    """Holds intermediate results for the length of a ``with`` block and releases them afterwards."""
+    """Holds intermediate results for the length of a ``with`` block and removes them afterwards."""
 
     def table(self, rows: DataFrame) -> DataFrame:
-        """Write wide rows as Parquet now, so that each later step reads only the columns it needs."""
+        """Write rows as Parquet now.
+
+        Each later step then reads only the columns that it needs, and a join knows the rows' true size when it
+        decides whether to broadcast them.
+        """
         spark = rows.sparkSession
         folder = TemporaryFolder(spark, shared_folder(spark))
         self.callback(folder.remove)
         rows.write.parquet(folder.path)
         return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
-
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows on the executors from their first use on. Lost blocks are recomputed."""
-        self.callback(rows.unpersist)
-        return rows.persist()
-
-    def measured(self, rows: DataFrame) -> DataFrame:
-        """Cache rows now, so that joins are planned with their true size and broadcast them if they are small."""
-        cached = self.cache(rows)
-        cached.count()
-        return cached

@@ -56,7 +56,7 @@ class Warehouse:
     """The tables at one location.
 
     With a ``base``, this warehouse is a branch: it starts from the base's tables without copying them, and its
-    writes leave the base as it is.
+    writes leave the base as it is. A branch is valid until its base is next written.
     """
 
     def __init__(self, spark: SparkSession, location: str, base: Warehouse | None = None):

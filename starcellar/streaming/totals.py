@@ -51,7 +51,8 @@ def stream_daily_county_sales(
 ) -> DataFrame:
     """Keep a table of lines, revenue and liters per sale date and county, and return it.
 
-    The stream's state is that table itself, so it grows with the calendar and not with the sales.
+    A line's county is that of its store's version that is active when the stream starts. The stream's state is the
+    table itself, so it grows with the calendar and not with the sales.
     """
     staged, output = open_stream(spark, location, STAGING_SALES, target)
     # A stateful stream runs without adaptive execution, so the busiest store's rows are spread by a salt.
@@ -115,10 +116,10 @@ def _correct(output: Warehouse, batch: DataFrame, batch_id: int) -> None:
     if output.last_batch(SEEN_LINES) >= batch_id:
         return
     with Scratch() as scratch:
-        arrived = scratch.cache(_last_copies(batch))
+        arrived = scratch.table(_last_copies(batch))
         if output.last_batch(STORE_TOTALS) < batch_id:
             seen = within_range_of(output.read(SEEN_LINES), arrived, "invoice_line_no")
-            earlier = scratch.cache(_last_copies(seen.join(arrived, _LINE, "left_semi")))
+            earlier = scratch.table(_last_copies(seen.join(arrived, _LINE, "left_semi")))
             current = _last_copies(earlier.unionByName(arrived))
             totals = (
                 union_all([output.read(STORE_TOTALS), _contribution(earlier, -1), _contribution(current, 1)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starcellar.functions.events import notification_field, parse_notification
 from starcellar.functions.logic import any_null, first_label
+from starcellar.operators.cleaning import select_once
 from starcellar.schemas import UPLOAD_EVENTS, Table
 from starcellar.sources.scratch import Scratch
 from starcellar.streaming.runner import open_stream, run_stream, within_range_of
@@ -35,7 +36,8 @@ COUNTED_EVENTS = Table("counted_events", {"event_id": "bigint"})
 def decide(events: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     """Decode notifications and give each an ``action``: 'run' for the landing bucket, else 'skip' or 'invalid'."""
     notification = F.col("notification")
-    decoded = events.withColumn("notification", parse_notification(F.col("payload"))).select(
+    decoded = select_once(
+        events.withColumn("notification", parse_notification(F.col("payload"))),
         "event_id",
         "event_time",
         notification_field(notification, "bucket").alias("bucket"),
@@ -75,7 +77,7 @@ def stream_upload_bursts(
 
     def add_events(batch: DataFrame, batch_id: int) -> None:
         with Scratch() as scratch:
-            uploads = scratch.cache(decide(_unseen(batch, output.read(COUNTED_EVENTS)), bucket)).where("action = 'run'")
+            uploads = scratch.table(decide(_unseen(batch, output.read(COUNTED_EVENTS)), bucket).where("action = 'run'"))
             # The bursts are written first, so a repeated batch can tell that they include it already.
             if output.last_batch(UPLOAD_BURSTS) < batch_id:
                 objects = uploads.select("object_name").distinct()
@@ -88,7 +90,9 @@ def stream_upload_bursts(
 
 def add_to_bursts(bursts: DataFrame, events: DataFrame, gap_seconds: int) -> DataFrame:
     """Add each event as a burst of its own, then join an object's bursts that are at most ``gap_seconds`` apart."""
-    singles = events.selectExpr("object_name", "event_time first_event", "event_time last_event", "1 event_count")
+    singles = events.selectExpr(
+        "object_name", "event_time AS first_event", "event_time AS last_event", "1 AS event_count"
+    )
     merged = (
         F.min("first_event").alias("first_event"),
         F.max("last_event").alias("last_event"),

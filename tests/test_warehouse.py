@@ -50,6 +50,14 @@ def test_a_rewrite_touches_only_the_files_that_have_the_keys(spark, warehouse):
     assert values(warehouse.read(NUMBERS), "id") == [-110, -100, 0, 1, 5, 20, 21]
 
 
+def test_a_rewritten_file_is_never_opened_again(spark, warehouse):
+    warehouse.append(NUMBERS, spark.range(7, 8, numPartitions=1))
+    (outdated,) = Path(warehouse.newest_write(NUMBERS).path.removeprefix("file:")).glob("*.parquet")
+    warehouse.rewrite(NUMBERS, spark.range(7, 8), lambda rows: rows)
+    outdated.write_text("no longer Parquet")
+    assert values(warehouse.read(NUMBERS), "id") == [0, 1, 7]
+
+
 def test_a_null_in_a_required_column_is_refused_and_loses_no_rows(spark, warehouse):
     with pytest.raises(Exception, match="numbers.id must not be null"):
         warehouse.replace(NUMBERS, spark.range(9).select(F.nullif("id", F.lit(8)).alias("id")))
@@ -106,10 +114,9 @@ def test_creation_refuses_a_fact_without_a_key(spark, tables):
 
 def test_scratch_space_is_in_the_shared_folder_and_is_released(spark):
     with Scratch() as scratch:
-        written, cached = scratch.table(spark.range(3)), scratch.measured(spark.range(4))
-        file = Path(written.inputFiles()[0].removeprefix("file://"))
-        assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists() and cached.is_cached
-    assert not file.exists() and not cached.is_cached
+        file = Path(scratch.table(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert file.is_relative_to(spark.conf.get("spark.checkpoint.dir")) and file.exists()
+    assert not file.exists()
 
 
 def test_a_cluster_must_name_its_shared_folder():
