@@ -1,4 +1,4 @@
-"""The command line: ``load``, ``watch``, and one command for each job."""
+"""The command line: ``load``, ``extract``, ``watch``, and one command for each job."""
 
 import argparse
 import inspect
@@ -9,11 +9,13 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from starcellar.jobs import JOBS
+from starcellar.plans.extract import extract
 from starcellar.plans.load import run_load
 from starcellar.plans.progress import METRICS
 from starcellar.plans.rules import DEFAULT_RULES, LoadRules, now
 from starcellar.schemas import MISSING
 from starcellar.session import build_session
+from starcellar.sources.warehouse import Warehouse
 from starcellar.streaming.landing import watch_landing
 
 _HELP = {
@@ -46,8 +48,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     load = add_command("load", run_load, _load, "landing", "location")
-    load.add_argument("--run-time", type=_run_time, default=now(), help=_HELP["run_time"])
     _add_rule_options(load)
+    for command in (load, add_command("extract", extract, _extract, "landing", "location")):
+        command.add_argument("--run-time", type=_run_time, default=now(), help=_HELP["run_time"])
 
     watch = add_command("watch", watch_landing, _watch, "landing", "location")
     watch.add_argument("--archive", help="the folder to move loaded files to")
@@ -105,6 +108,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{metric}: {counts[metric]}")
 
 
+def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in extract(Warehouse(spark, options.location), options.landing, options.run_time):
+        print(name)
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     watch_landing(spark, options.landing, options.location, options.archive, _rules(options), options.every)
 

@@ -1,5 +1,7 @@
 """Rounding to cents, and fitting doubles into the stored decimal types."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,15 +24,20 @@ def exceeds_money(value: Column, limit: float = MONEY_LIMIT) -> Column:
 
 def to_money(value: Column, placeholder: float | None = MISSING) -> Column:
     """A double as stored money. Null becomes ``placeholder``, and a value that doesn't fit becomes null."""
-    return round_cents(F.coalesce(value, F.lit(placeholder))).try_cast(MONEY)
+    return _to_decimal(F.coalesce(value, F.lit(placeholder)), MONEY)
 
 
 def clamp_margin(margin: Column, placeholder: float | None = MISSING) -> Column:
     """A margin in percent, clipped to what its stored type holds. Null becomes ``placeholder``."""
     clipped = F.when(margin > MARGIN_LIMIT, MARGIN_LIMIT).when(margin < -MARGIN_LIMIT, -MARGIN_LIMIT).otherwise(margin)
-    return round_cents(F.coalesce(clipped, F.lit(placeholder))).cast(MEASURE_TYPES["profit_margin"])
+    return _to_decimal(F.coalesce(clipped, F.lit(placeholder)), MEASURE_TYPES["profit_margin"])
 
 
 def money_total(amount: Column | str) -> Column:
     """The exact sum of a money column, in which nulls count as 0."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY_TOTAL)
+
+
+def _to_decimal(value: Column, sql_type: str) -> Column:
+    """Round like ``round_cents``. Counting whole cents is faster than Spark's cast, which goes through text."""
+    return (F.rint(value * 100).try_cast("bigint") * F.lit(Decimal("0.01"))).try_cast(sql_type)

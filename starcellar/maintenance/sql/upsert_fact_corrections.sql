@@ -1,6 +1,6 @@
 WITH
 incoming AS (
-    SELECT * FROM ${judged_increment}
+    SELECT * FROM ${resolved_increment}
     WHERE reason IS NULL
     QUALIFY row_number() OVER (
         PARTITION BY invoice_line_no, store ORDER BY staged_at DESC, file_name DESC, source_row DESC

@@ -28,7 +28,8 @@ ABBREVIATIONS = {
 }
 
 # Numbers and short words must match exactly: 12 N MAIN is neither 13 N MAIN nor 12 S MAIN.
-_WORD_THAT_MAY_BE_MISSPELLED = r"\A\p{L}{4,}\z"
+_WORD_THAT_MAY_BE_MISSPELLED = r"\A\p{L}{4,40}\z"
+_FORM = ["store_id", "form_id"]
 
 
 def normal_form(address: Column) -> Column:
@@ -44,16 +45,15 @@ def with_standard_address(spellings: DataFrame) -> DataFrame:
     A store's normal forms are one address if they differ by a slip in a single word: a letter dropped, added,
     changed or swapped. The form with the most weight is the standard.
     """
-    normalized = checkpoint(spellings.withColumn("form", normal_form(F.col("address"))))
-    # A group's least node is its root, so nodes sort by preference.
-    node = F.struct((-F.sum("weight")).alias("rank"), "form", "store_id")
-    forms = normalized.groupBy("store_id", "form").agg(node.alias("node"))
-    respelled = linked_groups(_spelling_links(forms)).select(
-        "node.store_id", "node.form", F.col("root.form").alias("standard_address")
-    )
-    return lookup(normalized, respelled, ["store_id", "form"]).select(
-        *spellings.columns, F.coalesce("standard_address", "form").alias("standard_address")
-    )
+    normalized = spellings.withColumn("form", normal_form(F.col("address")))
+    normalized = checkpoint(normalized.withColumn("form_id", F.xxhash64("form")))
+    # A group's least node is its root, so nodes sort by preference. Letters are dropped more often than added.
+    node = F.struct((-F.sum("weight")).alias("lightness"), (-F.max(F.length("form"))).alias("brevity"), *_FORM)
+    forms = normalized.groupBy(*_FORM).agg(node.alias("node"), F.max("form").alias("form"))
+    standards = forms.select(F.col("node").alias("root"), F.col("form").alias("standard"))
+    respelled = lookup(linked_groups(_spelling_links(forms)), standards, ["root"]).select("node.*", "standard")
+    standard = F.coalesce("standard", "form").alias("standard_address")
+    return lookup(normalized, respelled, _FORM).select(*spellings.columns, standard)
 
 
 def keep_stored_spelling(incoming: DataFrame, versions: DataFrame) -> DataFrame:
@@ -78,14 +78,16 @@ def _spelling_links(forms: DataFrame) -> DataFrame:
 
     Matching on these keys finds the near spellings without comparing a store's addresses pair by pair.
     """
-    words, place, word = F.col("words"), F.col("place"), F.col("word")
-    context = F.xxhash64("node.store_id", place, F.slice(words, 1, place), F.slice(words, place + 2, F.size(words)))
+    # A form's hash is the XOR of its words' hashes, so that one word can be swapped without hashing all again.
+    words = F.split("form", " ")
+    hashes = F.transform(words, lambda word, place: F.xxhash64(place, word))
+    form_hash = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, hashed: so_far.bitwiseXOR(hashed))
+    other_words = F.col("form_hash").bitwiseXOR(F.xxhash64("place", "word"))
+    shortened = F.overlay("word", F.lit(""), "gap", 1)
     return (
-        forms.select("node", F.split("form", " ").alias("words"))
-        .select("node", words, F.posexplode(words).alias("place", "word"))
-        .where(word.rlike(_WORD_THAT_MAY_BE_MISSPELLED))
-        .select("node", word, context.alias("context"))
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(word) + 1)))
-        .withColumn("shortened", F.xxhash64("context", F.overlay(word, F.lit(""), "gap", 1)))
-        .select("node", F.struct("node.store_id", "shortened").alias("link"))
+        forms.withColumn("form_hash", form_hash)
+        .select("node", "form_hash", F.posexplode(words).alias("place", "word"))
+        .where(F.col("word").rlike(_WORD_THAT_MAY_BE_MISSPELLED))
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("word") + 1)))
+        .select("node", F.struct("node.store_id", F.xxhash64(other_words, "place", shortened)).alias("link"))
     )

@@ -8,5 +8,5 @@ SELECT * FROM (
     WITH
     date_dim AS (FROM no_dates), store_dim AS (FROM no_stores), item_dim AS (FROM no_items),
     vendor_dim AS (FROM no_vendors), sales AS ${cleaned_batch}
-    SELECT * FROM ${judged_sales} WHERE reason IS NULL
+    SELECT * FROM ${resolved_sales} WHERE reason IS NULL
 )

@@ -1,7 +1,7 @@
 WITH
 batch AS (SELECT *, 0 AS scope FROM ${parsed_feed} WHERE processed_timestamp > ${high_water_mark}),
 sales AS ${cleaned_batch},
-judged AS ${judged_sales},
+resolved AS ${resolved_sales},
 opened AS (
     SELECT 'stores' AS dimension, store_id IN (SELECT store_id FROM store_dim WHERE is_active) AS changed
     FROM ${merged_stores} WHERE store_key IS NULL
@@ -21,8 +21,8 @@ SELECT 'read' AS metric, staged AS total FROM sizes
 UNION ALL SELECT 'dropped_duplicate', staged - deduplicated FROM sizes
 UNION ALL SELECT 'dropped_incomplete', deduplicated - cleaned FROM sizes
 UNION ALL SELECT 'transformed', cleaned FROM sizes
-UNION ALL SELECT 'rejected', count(reason) FROM judged
-UNION ALL SELECT 'loaded', count(*) - count(reason) FROM judged
+UNION ALL SELECT 'rejected', count(reason) FROM resolved
+UNION ALL SELECT 'loaded', count(*) - count(reason) FROM resolved
 UNION ALL SELECT 'new_dates', count(*) - (SELECT count(*) FROM date_dim) FROM ${merged_dates}
 UNION ALL
 SELECT if(kinds.changed, 'changed_', 'new_') || kinds.dimension, count(opened.dimension)

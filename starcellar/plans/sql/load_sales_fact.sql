@@ -2,5 +2,5 @@
 SELECT
     source_row, NULL::BIGINT AS sales_key, invoice_line_no, store, date_key, store_key, item_key, vendor_key,
     store_since, item_since, vendor_since, measures.*, processed_timestamp
-FROM ${judged_increment}
+FROM ${resolved_increment}
 WHERE reason IS NULL

@@ -58,7 +58,7 @@ def parsed_values() -> dict[str, Column]:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Drop incomplete lines, and add the ``parsed`` values of the others beside their raw text.
 
-    Completeness is judged on the raw text, so a line with an unreadable date or number stays and has a null there.
+    Completeness is checked on the raw text, so a line with an unreadable date or number stays and has a null there.
     """
     parsed = F.struct(*(value.alias(name) for name, value in parsed_values().items()))
     return drop_incomplete(lines, ESSENTIAL_COLUMNS).withColumn("parsed", parsed)

@@ -108,7 +108,7 @@ def with_fields(rows: DataFrame, record: Column, width: int, name: str) -> DataF
 def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Every line, with the number of records that its block has begun so far.
 
-    Whether a block starts inside a quoted field depends on the blocks before it, so each line is judged for
+    Whether a block starts inside a quoted field depends on the blocks before it, so each line is counted for
     both cases. The columns that end in ``_0`` hold if it doesn't, those in ``_1`` if it does.
     """
     text = F.col("value")

@@ -13,6 +13,9 @@ logger = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Scratch tables are read whole, so keeping statistics for skipping parts of them would only slow their writing.
+_WITHOUT_STATISTICS = {"parquet.column.statistics.enabled": "false", "parquet.size.statistics.enabled": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a one-machine session may fall back on a local one."""
@@ -54,5 +57,5 @@ class Scratch(ExitStack):
         spark = rows.sparkSession
         folder = TemporaryFolder(spark, shared_folder(spark))
         self.callback(folder.remove)
-        rows.write.parquet(folder.path)
+        rows.write.options(**_WITHOUT_STATISTICS).parquet(folder.path)
         return spark.read.schema(rows.schema).parquet(literal_path(folder.path))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -76,7 +77,11 @@ class Warehouse:
             rewrites = table_folder.read(f"{name}/{_REWRITTEN_FILES}").splitlines() if name in rewriting else ()
             found.append(Write(int(generation), int(number), int(batch), table_folder / name, rewrites))
         found.sort()
-        return [write for write in found if write.generation == found[-1].generation]
+        current = [write for write in found if write.generation == found[-1].generation]
+        for one, other in pairwise(current):
+            if one.number == other.number:
+                raise RuntimeError(f"Two jobs wrote {table.name} at once. Keep either {one.path} or {other.path}")
+        return current
 
     def newest_write(self, table: Table) -> Write:
         """The table's last write, or one without a path if it has none."""

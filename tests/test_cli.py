@@ -2,6 +2,7 @@ import pytest
 
 from starcellar.cli import main
 from starcellar.jobs import JOBS
+from starcellar.operators.checks import DataQualityError
 from tests.support.tables import line, values, write_csv
 
 
@@ -17,6 +18,14 @@ def test_load_into_a_new_warehouse_and_report_on_it(spark, tmp_path, capsys):
     assert "2024-Q1" in capsys.readouterr().out
 
 
+def test_extract_stages_files_for_checking_without_loading_them(spark, tmp_path, capsys):
+    write_csv(tmp_path / "landing/a.csv", line(state_bottle_cost="4e11"))
+    main(["extract", str(tmp_path / "landing"), str(tmp_path / "warehouse")])
+    assert capsys.readouterr().out == "a.csv\n"
+    with pytest.raises(DataQualityError):
+        main(["price_range_check", str(tmp_path / "warehouse"), "--fail"])
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -83,6 +83,14 @@ def test_an_inch_mark_does_not_swallow_the_following_lines(spark, tmp_path):
     assert values(rows, "a", "b") == [("1", 'BOX 12"'), ("2", "two\nlines"), ("3", '7" LID'), ("4", "no line end")]
 
 
+def test_very_long_fields_and_records_stay_whole(spark, tmp_path):
+    records = [["1", 'a"b,\n' * 50_000], ["2", 'x"' * 400_000], ["3", "y", *["surplus"] * 3000], ["4", "end"]]
+    with (tmp_path / "a.csv").open("w", newline="") as file:
+        csv.writer(file).writerows([["a", "b"], *records])
+    rows = bind_columns(read_csv_files(spark, str(tmp_path), ["a.csv"]), ["a", "b"])
+    assert values(rows, "a", "b") == [tuple(record[:2]) for record in records]
+
+
 def test_a_rerun_writes_nothing(warehouse, landing, tmp_path):
     write_csv(landing / "a.csv", line())
     extract(warehouse, str(landing), RUN)

@@ -32,6 +32,13 @@ def test_frequent_sets_are_exact_however_large_baskets_are_treated(spark, min_ba
     )
 
 
+def test_a_slip_at_the_end_of_a_very_long_address_is_found(spark, tables):
+    start = "12 HARBOR ST " + "KEEP PALLETS UPRIGHT " * 5000
+    lines = [line(address=start + ending) for ending in ("REAR DOOR", "REAR DOOR", "RAER DOOR", "FRONT DOOR")]
+    standards = values(standardize_store_addresses(spark, tables(staging_sales=staged(*lines))), "standard_address")
+    assert [text.removeprefix(start) for text in standards] == ["FRONT DOOR", "REAR DOOR", "REAR DOOR"]
+
+
 def test_respellings_share_a_standard_address_and_other_addresses_do_not(spark, tables):
     # Addresses misspelled on purpose, made up for the test.
     same = ["12 north Harbor Street", " 12 N. HARBOR ST.\n", "12 N HABOR ST", "12 N HARBRO ST", "12 N HARBOUR STREET"]

@@ -77,6 +77,15 @@ def test_an_unfinished_write_is_ignored_and_does_not_block_its_retry(spark, ware
     assert values(warehouse.read(NUMBERS), "id") == [0, 1, 5]
 
 
+def test_two_simultaneous_writes_are_reported_rather_than_both_counted(spark, warehouse, monkeypatch):
+    seen_by_both = warehouse.newest_write(NUMBERS)
+    monkeypatch.setattr(warehouse, "newest_write", lambda table: seen_by_both)
+    for _ in range(2):
+        warehouse.append(NUMBERS, spark.range(1))
+    with pytest.raises(RuntimeError, match="Two jobs wrote numbers at once"):
+        warehouse.read(NUMBERS)
+
+
 def test_a_trial_run_leaves_the_warehouse_alone_unless_it_is_the_target(spark, warehouse):
     location = warehouse.folder.path
     trial = open_for_writing(spark, location, None)
