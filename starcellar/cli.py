@@ -67,6 +67,7 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--match", choices=("any", "all"), default=DEFAULT_RULES.match)
     command.add_argument("--ignore-respellings", action="store_true", help="open no version for a respelled address")
     command.add_argument("--keep-nulls", action="store_true", help="store unreadable measures as null instead of -1")
+    command.add_argument("--allow-oversized-prices", action="store_true", help="count such prices as unreadable")
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
@@ -99,6 +100,7 @@ def _rules(options: argparse.Namespace) -> LoadRules:
         match=options.match,
         ignore_respellings=options.ignore_respellings,
         placeholder=None if options.keep_nulls else MISSING,
+        fail_on_oversized_price=not options.allow_oversized_prices,
     )
 
 

@@ -117,7 +117,7 @@ def add_missing_stores(
     )
     addresses = last_states(warehouse.read(STAGING_SALES).withColumn("store_id", store_id()), STORE)
     stores = fill_unknown(missing.join(addresses, "store_id", "left"), ADDRESS_COLUMNS)
-    keys_above = read_progress(warehouse).greatest_keys["store_key"]
+    keys_above = read_progress(warehouse, ["store_key"]).greatest_keys["store_key"]
     added = checkpoint(scd2_open(with_new_keys(stores, versions, STORE, keys_above), run_time.date()))
     if not added.isEmpty():
         # The facts go first: until the dimension is written too the stores count as missing, so a retry finds them.

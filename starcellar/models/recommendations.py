@@ -24,6 +24,7 @@ PRIOR_ITEMS = 100
 """Every store is assumed to have also bought this many items in the average mix, which steadies the small ones."""
 
 _PAIR = ["store", "itemno"]
+_RANKS_PER_RUN = 10_000
 
 
 def recommend_store_items(spark: SparkSession, location: str, places: int = 5) -> DataFrame:
@@ -70,5 +71,10 @@ def recommend(bought: DataFrame, categories: DataFrame, places: int) -> DataFram
 
 def _first_ranks(owners: DataFrame, ranked: DataFrame, keys: Sequence[str], places: int) -> DataFrame:
     """For each store, so many of the top items that ``places`` remain even if all it owns are among them."""
-    ranks = owners.select("store", *keys, F.explode(F.sequence(F.lit(1), F.col("owned") + places)).alias("rank"))
+    first, depth = F.col("first"), F.col("owned") + places
+    # A store may own most of the catalogue, so its ranks are dealt out in runs before they are spelled out.
+    runs = owners.withColumn("first", F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_RUN))))
+    runs = runs.repartition(int(owners.sparkSession.conf.get("spark.sql.shuffle.partitions")), "store", *keys, first)
+    last = F.least(first + _RANKS_PER_RUN - 1, depth)
+    ranks = runs.select("store", *keys, F.explode(F.sequence(first, last)).alias("rank"))
     return lookup(ranks, ranked, [*keys, "rank"], "inner").select(*_PAIR, "category", "buyers")

@@ -24,8 +24,6 @@ from starcellar.sources.warehouse import Warehouse, batch_of, open_for_writing
 
 logger = logging.getLogger(__name__)
 
-_CHANGES = ("new", "changed")
-
 
 class LoadedDimensions(NamedTuple):
     """The counts of new and changed keys, and each versioned dimension's ``active_keys`` for the batch's ids."""
@@ -34,6 +32,12 @@ class LoadedDimensions(NamedTuple):
     key_maps: dict[Dimension, DataFrame]
 
 
+class _Merge(NamedTuple):
+    dimension: Dimension
+    rows: DataFrame
+    counts: Counter
+
+
 def load_dimensions(
     warehouse: Warehouse,
     incoming: Mapping[Dimension, DataFrame],
@@ -46,27 +50,21 @@ def load_dimensions(
 
     All changes are worked out, and all prices checked, before the first write. An unchanged dimension isn't written.
     """
-    assigned, counts = {}, {}
 
-    def compare(dimension: Dimension) -> None:
+    def compare(dimension: Dimension) -> _Merge:
         rows = scratch.table(_assign(incoming[dimension], warehouse.read(dimension.table), dimension, progress, rules))
-        changes = (F.count_if(F.col("status") == kind).alias(f"{kind}_{dimension.name}s") for kind in _CHANGES)
-        assigned[dimension], counts[dimension] = rows, Counter(rows.agg(*changes).first().asDict())
         if dimension is ITEM:
             _check_prices(rows.select("itemno", "stated_prices.*"), rules)
+        counts = (F.count_if(F.col("status") == kind).alias(f"{kind}_{dimension.name}s") for kind in ("new", "changed"))
+        return _Merge(dimension, rows, Counter(rows.agg(*counts).first().asDict()))
 
-    def store(dimension: Dimension) -> None:
-        table, batch = dimension.table, batch_of(run_time)
-        if dimension is DATE:
-            warehouse.append_small(table, assigned[DATE], batch)
-        else:
-            merged = scd2_merge(warehouse.read(table), assigned[dimension], dimension, run_time.date())
-            warehouse.replace(table, merged, batch)
-
-    side_by_side(warehouse.spark, compare, incoming)
-    side_by_side(warehouse.spark, store, [dimension for dimension in incoming if counts[dimension].total()])
-    key_maps = {dimension: assigned[dimension] for dimension in incoming if dimension is not DATE}
-    return LoadedDimensions(sum(counts.values(), Counter()), key_maps)
+    merges = side_by_side(warehouse.spark, compare, incoming)
+    with_changes = [merge for merge in merges if merge.counts.total()]
+    side_by_side(warehouse.spark, lambda merge: _store(warehouse, merge, run_time), with_changes)
+    return LoadedDimensions(
+        counts=sum((merge.counts for merge in merges), Counter()),
+        key_maps={merge.dimension: merge.rows for merge in merges if merge.dimension is not DATE},
+    )
 
 
 def _assign(
@@ -94,6 +92,14 @@ def _check_prices(items: DataFrame, rules: LoadRules) -> None:
         logger.warning("%d incoming items have an unreadable price, which is stored as -1", unusable)
 
 
+def _store(warehouse: Warehouse, merge: _Merge, run_time: datetime) -> None:
+    table, batch = merge.dimension.table, batch_of(run_time)
+    if merge.dimension is DATE:
+        warehouse.append_small(table, merge.rows, batch)
+    else:
+        warehouse.replace(table, scd2_merge(warehouse.read(table), merge.rows, merge.dimension, run_time.date()), batch)
+
+
 def load_date_dim(
     spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:
@@ -123,7 +129,7 @@ def load_vendor_dim(
 
 
 def _load_alone(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> DataFrame:
-    progress = read_progress(warehouse)
+    progress = read_progress(warehouse, [dimension.surrogate_key] if dimension is not DATE else [])
     sales = transform(incremental_scan(warehouse, progress.mark))
     with Scratch() as scratch:
         load_dimensions(warehouse, {dimension: split_star(sales)[dimension]}, run_time, progress, scratch)

@@ -1,6 +1,6 @@
 """How far the warehouse has been loaded, and the log of its loads."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -49,8 +49,13 @@ class Progress(NamedTuple):
     """The greatest of each generated key in the facts. A new version must not take a key that a fact names."""
 
 
-def read_progress(warehouse: Warehouse) -> Progress:
-    """The progress that the fact table stands for.
+def high_water_mark(warehouse: Warehouse) -> datetime:
+    """The time after which staged rows are still to be loaded."""
+    return read_progress(warehouse, keys=()).mark
+
+
+def read_progress(warehouse: Warehouse, keys: Sequence[str] = GENERATED_KEYS) -> Progress:
+    """The fact table's high-water mark, and the greatest of some of its keys.
 
     A fact counts up to the newest staging time of its load, not up to the load's own time, so rows that are
     staged while a load runs are not passed over. Imported facts only have the latter. The table is scanned only
@@ -58,9 +63,8 @@ def read_progress(warehouse: Warehouse) -> Progress:
     """
     logged = warehouse.read(LOAD_LOG).where(F.col("fact_version") == _fact_version(warehouse))
     mark = F.max(F.coalesce("staged_through", "processed_timestamp")).alias("mark")
-    row = logged.first() or warehouse.read(SALES_FACT).agg(mark, *(F.max(k).alias(k) for k in GENERATED_KEYS)).first()
-    keys = {key: MISSING if row[key] is None else row[key] for key in GENERATED_KEYS}
-    return Progress(row["mark"] or EARLIEST_MARK, keys)
+    row = logged.first() or warehouse.read(SALES_FACT).agg(mark, *(F.max(key).alias(key) for key in keys)).first()
+    return Progress(row["mark"] or EARLIEST_MARK, {key: MISSING if row[key] is None else row[key] for key in keys})
 
 
 def log_load(

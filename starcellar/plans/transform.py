@@ -11,7 +11,7 @@ from starcellar.functions.money import round_cents
 from starcellar.functions.parsing import calendar_date, number, store_id, text_id
 from starcellar.operators.cleaning import drop_incomplete, fill_unknown
 from starcellar.operators.dedup import dedup_drop_first, dedup_keep_last
-from starcellar.plans.progress import read_progress
+from starcellar.plans.progress import high_water_mark
 from starcellar.plans.rules import DEFAULT_RULES, LoadRules
 from starcellar.schemas import (
     ARRIVAL_ORDER,
@@ -78,7 +78,7 @@ def transform(staged: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
 
 def transformed_backlog(warehouse: Warehouse, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """The sales that the next load will see."""
-    return transform(incremental_scan(warehouse, read_progress(warehouse).mark), rules)
+    return transform(incremental_scan(warehouse, high_water_mark(warehouse)), rules)
 
 
 def split_star(sales: DataFrame) -> dict[Dimension, DataFrame]:

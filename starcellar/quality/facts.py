@@ -7,7 +7,7 @@ from starcellar.functions.dates import wall_time
 from starcellar.functions.money import money_total
 from starcellar.operators.checks import find_value
 from starcellar.operators.joins import lookup, union_all
-from starcellar.plans.progress import read_progress
+from starcellar.plans.progress import high_water_mark
 from starcellar.plans.transform import transform
 from starcellar.schemas import (
     DIMENSION_KEYS,
@@ -47,7 +47,7 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
 def find_skipped_rows(spark: SparkSession, location: str) -> DataFrame:
     """Loadable staged sales that the high-water mark has passed although no fact has their line."""
     warehouse = open_warehouse(spark, location)
-    passed = F.col("processed_timestamp") <= wall_time(read_progress(warehouse).mark)
+    passed = F.col("processed_timestamp") <= wall_time(high_water_mark(warehouse))
     sales = transform(warehouse.read(STAGING_SALES).where(passed)).select(
         "source_row",
         "file_name",

@@ -9,7 +9,7 @@ from starcellar.operators.checks import check_decimal_range, flagged_values, req
 from starcellar.operators.cleaning import coerce_numeric
 from starcellar.operators.dedup import first_of_repeats
 from starcellar.operators.profiling import count_nulls, estimate_cardinality, estimate_frequent_values
-from starcellar.plans.progress import read_progress
+from starcellar.plans.progress import high_water_mark
 from starcellar.plans.transform import incremental_scan
 from starcellar.schemas import (
     ARRIVAL_ORDER,
@@ -90,7 +90,7 @@ def dropped_backlog_rows(spark: SparkSession, location: str) -> DataFrame:
     """
     warehouse = open_warehouse(spark, location)
     missing = all_labels({name: F.isnull(name) for name in ESSENTIAL_COLUMNS})
-    backlog = incremental_scan(warehouse, read_progress(warehouse).mark).withColumn("missing_columns", missing)
+    backlog = incremental_scan(warehouse, high_water_mark(warehouse)).withColumn("missing_columns", missing)
     superseded = first_of_repeats(backlog, LINE_KEY, ARRIVAL_ORDER).withColumn("superseded", F.lit(True))
     reason = first_label({"duplicate": F.col("superseded"), "incomplete": F.col("missing_columns") != ""})
     return (

@@ -95,8 +95,8 @@ class Warehouse:
         """The table's rows, or only those of some of its writes. A table that was never written is empty."""
         writes = self.writes(table) if writes is None else writes
         if not writes:
-            nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in table.stored_columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            # The limit lets the optimiser see that there are no rows.
+            return self.spark.createDataFrame([], table.ddl).limit(0)
         rows = self.spark.read.schema(table.ddl).parquet(*(literal_path(write.path) for write in writes))
         outdated = [name for write in writes for name in write.rewrites]
         return rows.where(~_in_files(outdated)) if outdated else rows

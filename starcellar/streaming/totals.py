@@ -12,7 +12,7 @@ from starcellar.functions.parsing import calendar_date, number, store_id
 from starcellar.operators.cleaning import select_once
 from starcellar.operators.joins import lookup, union_all
 from starcellar.schemas import ARRIVAL_ORDER, MONEY, MONEY_TOTAL, STAGING_SALES, STORE_DIM, UNKNOWN, Table
-from starcellar.sources.scratch import Scratch
+from starcellar.sources.scratch import Scratch, checkpoint
 from starcellar.sources.warehouse import Warehouse, open_warehouse
 from starcellar.streaming.runner import open_stream, run_stream, within_range_of
 
@@ -43,7 +43,8 @@ SEEN_LINES = Table(
 )
 
 _LINE = ["invoice_line_no", "store_id"]
-_STORE_SALTS = 16
+_MAX_BROADCAST_STORES = 500_000
+_STORE_SALTS = 32
 
 
 def stream_daily_county_sales(
@@ -55,25 +56,16 @@ def stream_daily_county_sales(
     table itself, so it grows with the calendar and not with the sales.
     """
     staged, output = open_stream(spark, location, STAGING_SALES, target)
-    # A stateful stream runs without adaptive execution, so the busiest store's rows are spread by a salt.
-    counties = (
-        open_warehouse(spark, location)
-        .read(STORE_DIM)
-        .where("is_active")
-        .groupBy("store_id")
-        .agg(F.max_by("county", "store_key").alias("county"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STORE_SALTS - 1))))
-    )
     lines = select_once(
         staged,
         store_id().alias("store_id"),
-        F.pmod(F.hash("source_row"), F.lit(_STORE_SALTS)).alias("salt"),
+        "source_row",
         calendar_date("date").alias("sale_date"),
         _amount("sale_dollars").alias("revenue"),
         _amount("sale_liters").alias("liters"),
     )
     totals = (
-        lookup(lines.where(F.isnotnull("sale_date")), counties, ["store_id", "salt"])
+        _with_county(lines.where(F.isnotnull("sale_date")), open_warehouse(spark, location).read(STORE_DIM))
         .fillna(UNKNOWN, ["county"])
         .groupBy("sale_date", "county")
         .agg(F.count("*").alias("line_count"), *(money_total(name).alias(name) for name in ("revenue", "liters")))
@@ -108,6 +100,21 @@ def stream_corrected_store_totals(
     return output.read(STORE_TOTALS)
 
 
+def _with_county(lines: DataFrame, versions: DataFrame) -> DataFrame:
+    """Join a stream to its stores' counties.
+
+    A stateful stream runs without adaptive execution. So the stores are counted here, and if they are too many to
+    broadcast, a salt spreads the lines of the busiest ones.
+    """
+    county = F.max_by("county", "store_key").alias("county")
+    counties = checkpoint(versions.where("is_active").groupBy("store_id").agg(county))
+    if counties.count() <= _MAX_BROADCAST_STORES:
+        return lookup(lines, F.broadcast(counties), ["store_id"])
+    salted = lines.withColumn("salt", F.pmod(F.hash("source_row"), F.lit(_STORE_SALTS)))
+    copied = counties.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STORE_SALTS - 1))))
+    return lookup(salted, copied.hint("merge"), ["store_id", "salt"])
+
+
 def _correct(output: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Take back what the batch's lines have counted so far, and add what they count now.
 

@@ -115,7 +115,8 @@ def test_rare_profiles_get_segments_of_their_own(spark, different):
     assert len({row.segment for row in rows}) == different and max(row.distance for row in rows) < 1e-9
 
 
-def test_recommendations_are_those_that_scoring_every_item_gives(spark, sample):
+def test_recommendations_are_those_that_scoring_every_item_gives(spark, sample, monkeypatch):
+    monkeypatch.setattr("starcellar.models.recommendations._RANKS_PER_RUN", 7)
     bought = purchases(sample) | {(-7, "only here")}
     buyers = Counter(item for _, item in bought)
     bought |= {(-8, item) for item in sorted(buyers)[2:]}

@@ -59,6 +59,12 @@ def test_result_does_not_depend_on_order_batches_or_stops(spark, odd, tables, tm
     assert_same_table(job(spark, location, str(target)).toArrow(), run_sql(read_sql(job.__name__), odd))
 
 
+def test_county_totals_are_the_same_with_too_many_stores_to_broadcast(spark, odd, monkeypatch):
+    monkeypatch.setattr("starcellar.streaming.totals._MAX_BROADCAST_STORES", 1)
+    totals = stream_daily_county_sales(spark, odd).toArrow()
+    assert_same_table(totals, run_sql(read_sql("stream_daily_county_sales"), odd))
+
+
 def test_arriving_files_are_loaded_once_and_archived(spark, tmp_path):
     landing, location, archive = (tmp_path / name for name in ("landing", "warehouse", "archive"))
 
