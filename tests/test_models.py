@@ -1,4 +1,4 @@
-"""The models, judged on held-out data and against brute force."""
+"""The models, tested on held-out data and against brute force."""
 
 from collections import Counter, defaultdict
 from datetime import date
@@ -14,7 +14,7 @@ from starcellar.models.recommendations import PRIOR_ITEMS, recommend, recommend_
 from starcellar.models.segments import cluster, segment_stores
 from starcellar.sql_files import read_sql
 from tests.support.compare import as_tuples, assert_same_rows, run_sql
-from tests.support.tables import line, staged, values
+from tests.support.tables import fact, item_version, line, staged, values
 
 
 def from_facts(columns, condition, folder):
@@ -108,6 +108,17 @@ def test_segments_are_tight_settled_and_the_same_on_any_layout(spark, session_wi
     assert values(again, "store", "segment") == list(result.segment.items())
 
 
+def test_segments_of_odd_facts(spark, tables):
+    # Stores 1 and 2 have the same mix, as a null category and a missing version are both unknown.
+    bought = {1: [1, 2], 2: [1, 1, -1, 99], 3: [1], -1: [2]}
+    lines = [(store, item_key) for store, item_keys in bought.items() for item_key in item_keys]
+    facts = [fact(key, store=store, item_key=item_key) for key, (store, item_key) in enumerate(lines)]
+    location = tables(sales_fact=facts, item_dim=[item_version(1), item_version(2, "21", category_name=None)])
+    first, second, third = segment_stores(spark, location).orderBy("store").collect()
+    assert [(row.line_count, row.distance) for row in (first, second, third)] == [(2, 0), (4, 0), (1, 0)]
+    assert first.segment == second.segment != third.segment
+
+
 @pytest.mark.parametrize("different", [1, 5])
 def test_rare_profiles_get_segments_of_their_own(spark, different):
     profiles = [[0.0, 1.0]] * 300 + [[10.0 ** (-2 * power), 1.0] for power in range(different - 1)]
@@ -137,6 +148,15 @@ def test_recommendations_are_those_that_scoring_every_item_gives(spark, sample,
     assert_same_rows(result.collect(), expected)
 
 
+def test_only_real_purchases_lead_to_recommendations(spark, tables):
+    items = [item_version(1), item_version(2, category_name=None), item_version(3, "21"), item_version(4, "22")]
+    facts = [fact(1, store=1, item_key=1), fact(2, store=2, item_key=2), fact(3, store=2, item_key=3)]
+    no_purchases = [fact(4, item_key=3, total_bottles_sold=-2), fact(5, store=-1, item_key=4), fact(6, item_key=-1)]
+    orders = staged(line(store=" 1.0", itemno="21.0"), line(store=None))
+    result = recommend_store_items(spark, tables(sales_fact=facts + no_purchases, item_dim=items, staging_sales=orders))
+    assert values(result.drop("score")) == [(1, 1, "21", True)]
+
+
 def test_recommendations_are_ordered_later_about_as_often_as_best_sellers(spark, sample):
     bought = purchases(sample)
     ordered = set(as_tuples(run_sql(f"SELECT store_id, item_id FROM ({read_sql('parsed_feed')})", sample)))
