@@ -71,14 +71,16 @@ def _add_rule_options(command: argparse.ArgumentParser) -> None:
 
 
 def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
-    """Offer each of the job's optional parameters that can be written as text."""
+    """Offer each of the job's optional parameters as an option."""
     command.add_argument("--output", help="a new folder for the whole result as Parquet; without it, a few rows print")
     readers = {int: int, float: float, str: str, str | None: str, datetime | None: _run_time}
     for parameter in _optional_parameters(job):
         flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
-        if kind is bool:
+        if kind is LoadRules:
+            _add_rule_options(command)
+        elif kind is bool:
             command.add_argument(flag, action="store_true")
-        elif kind in readers:
+        else:
             explanation = _HELP.get(parameter.name, "by default %(default)s")
             command.add_argument(flag, type=readers[kind], default=parameter.default, help=explanation)
 
@@ -121,7 +123,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.command]
-    given = {p.name: getattr(options, p.name, p.default) for p in _optional_parameters(job)}
+    given = {
+        parameter.name: _rules(options) if parameter.annotation is LoadRules else getattr(options, parameter.name)
+        for parameter in _optional_parameters(job)
+    }
     result = job(spark, options.location, **given)
     if options.output:
         result.write.parquet(options.output)

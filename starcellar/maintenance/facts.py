@@ -15,7 +15,7 @@ from starcellar.operators.scd2 import active_keys
 from starcellar.plans.facts import accepted_sales, append_facts, to_facts, with_version_starts
 from starcellar.plans.load import load_backlog, prepare_load
 from starcellar.plans.progress import log_load, read_progress
-from starcellar.plans.rules import DEFAULT_RULES, default_run_time
+from starcellar.plans.rules import DEFAULT_RULES, LoadRules, default_run_time
 from starcellar.plans.star import with_sale_date, with_version
 from starcellar.plans.transform import parse_lines, to_sales
 from starcellar.schemas import (
@@ -31,7 +31,7 @@ from starcellar.schemas import (
     STORE,
     VERSIONED_DIMENSIONS,
 )
-from starcellar.sources.scratch import Scratch, checkpoint
+from starcellar.sources.scratch import Scratch
 from starcellar.sources.warehouse import Warehouse, batch_of, open_for_writing, open_warehouse
 
 
@@ -45,7 +45,11 @@ def upsert_facts(facts: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def upsert_fact_corrections(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    run_time: datetime | None = None,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load the backlog so that a corrected line replaces its earlier facts instead of adding another.
 
@@ -53,11 +57,11 @@ def upsert_fact_corrections(
     """
     warehouse, run_time = open_for_writing(spark, location, target), run_time or default_run_time(target)
     with Scratch() as scratch:
-        load = prepare_load(warehouse, run_time, DEFAULT_RULES, scratch)
+        load = prepare_load(warehouse, run_time, rules, scratch)
         before = load.before if load else read_progress(warehouse)
         if load:
             latest = dedup_keep_last(load.accepted, LINE_KEY, ARRIVAL_ORDER)
-            incoming = scratch.table(to_facts(latest, run_time, load.mark, before.greatest_keys["sales_key"]))
+            incoming = scratch.table(to_facts(latest, run_time, load.mark, before.greatest_keys["sales_key"], rules))
             lines = incoming.select(*LINE_KEY)
             warehouse.rewrite(SALES_FACT, lines, lambda facts: upsert_facts(facts, incoming), batch_of(run_time))
             log_load(warehouse, run_time, before, load.mark, incoming, load.counts)
@@ -76,14 +80,16 @@ def compact_fact_table(spark: SparkSession, location: str, target: str | None =
     Returns the kept facts, each with the number of rows that it superseded.
     """
     warehouse = open_for_writing(spark, location, target)
-    kept = checkpoint(dedup_keep_last(warehouse.read(SALES_FACT), LINE_KEY, ["processed_timestamp", "sales_key"]))
+    facts = warehouse.read(SALES_FACT)
+    kept = dedup_keep_last(facts, LINE_KEY, ["processed_timestamp", "sales_key"])
     # The unique key at the end lets even one very frequent combination spread over several files.
     clustering = (*DIMENSION_KEYS, "sales_key")
-    warehouse.replace(SALES_FACT, kept.repartitionByRange(*clustering).sortWithinPartitions(*clustering))
-    return kept.select(*SALES_FACT.columns, (F.col("copies") - 1).alias("superseded_rows"))
+    stored = warehouse.replace(SALES_FACT, kept.repartitionByRange(*clustering).sortWithinPartitions(*clustering))
+    superseded = facts.groupBy(*LINE_KEY).agg((F.count("*") - 1).alias("superseded_rows")).where("superseded_rows > 0")
+    return lookup(stored.select(*SALES_FACT.columns), superseded, LINE_KEY).fillna(0, ["superseded_rows"])
 
 
-def reload_ambiguous(warehouse: Warehouse, run_time: datetime) -> DataFrame:
+def reload_ambiguous(warehouse: Warehouse, run_time: datetime, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
     """Load the quarantined sales whose ids are no longer ambiguous, release them, and return the new facts."""
     rejects, progress = warehouse.read(REJECTS), read_progress(warehouse)
     sales = to_sales(parse_lines(rejects.where("reason = 'ambiguous_key'").drop("reason")))
@@ -96,23 +102,27 @@ def reload_ambiguous(warehouse: Warehouse, run_time: datetime) -> DataFrame:
         identity = ["source_row", "invoice_line_no"]
         loaded = warehouse.read(SALES_FACT).join(recovered, identity, "left_semi")
         unloaded = recovered.join(loaded, identity, "left_anti")
-        facts = to_facts(unloaded, run_time, progress.mark, progress.greatest_keys["sales_key"])
+        facts = to_facts(unloaded, run_time, progress.mark, progress.greatest_keys["sales_key"], rules)
         stored = append_facts(warehouse, facts, run_time)
         warehouse.replace(REJECTS, rejects.join(recovered, list(ARRIVAL_ORDER), "left_anti"), batch_of(run_time))
     return stored
 
 
 def reload_rejected_sales(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    run_time: datetime | None = None,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Finish any backlog, repair duplicate active versions, and load the sales that were quarantined for them.
 
     Returns the recovered facts. Sales with other reasons stay in quarantine.
     """
     warehouse, run_time = open_for_writing(spark, location, target), run_time or default_run_time(target)
-    load_backlog(warehouse, run_time)
+    load_backlog(warehouse, run_time, rules)
     repair_duplicates(warehouse, VERSIONED_DIMENSIONS)
-    recovered = reload_ambiguous(warehouse, run_time)
+    recovered = reload_ambiguous(warehouse, run_time, rules)
     return with_version_starts(recovered, warehouse).drop("sales_key", "processed_timestamp")
 
 

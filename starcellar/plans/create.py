@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from starcellar.operators.joins import union_all
 from starcellar.operators.profiling import per_column
 from starcellar.plans.load import load_backlog
-from starcellar.plans.rules import default_run_time
+from starcellar.plans.rules import DEFAULT_RULES, LoadRules, default_run_time
 from starcellar.plans.star import with_attributes
 from starcellar.schemas import (
     DATE,
@@ -60,7 +60,11 @@ def describe_table(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def rebuild_warehouse(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    run_time: datetime | None = None,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Empty the star, load all of staging as one batch, and return the facts as read through their keys."""
     warehouse, run_time = open_for_writing(spark, location, target), run_time or default_run_time(target)
@@ -73,5 +77,5 @@ def rebuild_warehouse(
         ITEM: ("itemno", "im_desc", "state_bottle_retail"),
         VENDOR: ("vendor_no", "vendor_name"),
     }
-    facts = with_attributes(load_backlog(warehouse, run_time).facts, warehouse, shown)
+    facts = with_attributes(load_backlog(warehouse, run_time, rules).facts, warehouse, shown)
     return facts.select("source_row", *LINE_KEY, "sale_date", *chain(*shown.values()), *MEASURES)

@@ -101,36 +101,52 @@ def _store(warehouse: Warehouse, merge: _Merge, run_time: datetime) -> None:
 
 
 def load_date_dim(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    run_time: datetime | None = None,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Add the backlog's unseen sale dates to the date dimension, and return the whole dimension."""
-    return _load_alone(open_for_writing(spark, location, target), DATE, run_time or default_run_time(target))
+    return _load_alone(open_for_writing(spark, location, target), DATE, run_time or default_run_time(target), rules)
 
 
 def load_store_dim(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    run_time: datetime | None = None,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge the backlog's stores, keeping the history of their addresses, and return all versions."""
-    return _load_alone(open_for_writing(spark, location, target), STORE, run_time or default_run_time(target))
+    return _load_alone(open_for_writing(spark, location, target), STORE, run_time or default_run_time(target), rules)
 
 
 def load_item_dim(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    run_time: datetime | None = None,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge the backlog's items, keeping the history of category, packaging and prices, and return all versions."""
-    return _load_alone(open_for_writing(spark, location, target), ITEM, run_time or default_run_time(target))
+    return _load_alone(open_for_writing(spark, location, target), ITEM, run_time or default_run_time(target), rules)
 
 
 def load_vendor_dim(
-    spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
+    spark: SparkSession,
+    location: str,
+    target: str | None = None,
+    run_time: datetime | None = None,
+    rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Merge the backlog's vendors, keeping the history of their names, and return all versions."""
-    return _load_alone(open_for_writing(spark, location, target), VENDOR, run_time or default_run_time(target))
+    return _load_alone(open_for_writing(spark, location, target), VENDOR, run_time or default_run_time(target), rules)
 
 
-def _load_alone(warehouse: Warehouse, dimension: Dimension, run_time: datetime) -> DataFrame:
+def _load_alone(warehouse: Warehouse, dimension: Dimension, run_time: datetime, rules: LoadRules) -> DataFrame:
     progress = read_progress(warehouse, [dimension.surrogate_key] if dimension is not DATE else [])
-    sales = transform(incremental_scan(warehouse, progress.mark))
+    sales = transform(incremental_scan(warehouse, progress.mark), rules)
     with Scratch() as scratch:
-        load_dimensions(warehouse, {dimension: split_star(sales)[dimension]}, run_time, progress, scratch)
+        load_dimensions(warehouse, {dimension: split_star(sales)[dimension]}, run_time, progress, scratch, rules)
     return warehouse.read(dimension.table)

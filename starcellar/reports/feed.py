@@ -30,7 +30,8 @@ def plausible_sales(staged: DataFrame) -> DataFrame:
     This is stricter than the load: it also leaves out single bottles, miniatures and returns.
     """
     numbers = coerce_numeric(deduplicate(staged), NUMERIC_COLUMNS)
-    plausible = filter_all_above(numbers, NUMERIC_COLUMNS, PLAUSIBLE_ABOVE)
+    # Gallons rule out the most lines, so starting from that end saves parsing their other numbers.
+    plausible = filter_all_above(numbers, NUMERIC_COLUMNS[::-1], PLAUSIBLE_ABOVE)
     return coerce_date(fill_unknown(plausible, DESCRIPTIVE_COLUMNS), "date").withColumns(sales_measures())
 
 

@@ -1,9 +1,13 @@
+from datetime import date
+
 import pytest
 
 from starcellar.cli import main
 from starcellar.jobs import JOBS
 from starcellar.operators.checks import DataQualityError
-from tests.support.tables import line, values, write_csv
+from starcellar.schemas import STORE_DIM
+from starcellar.sources.warehouse import Warehouse
+from tests.support.tables import line, staged, store_version, values, write_csv
 
 
 def test_load_into_a_new_warehouse_and_report_on_it(spark, tmp_path, capsys):
@@ -26,6 +30,13 @@ def test_extract_stages_files_for_checking_without_loading_them(spark, tmp_path,
         main(["price_range_check", str(tmp_path / "warehouse"), "--fail"])
 
 
+def test_a_single_step_takes_the_rules_of_a_load(spark, tables):
+    location = tables(staging_sales=staged(line(city="ORVBY"), line(store="2")), store_dim=[store_version(1)])
+    main(["load_store_dim", location, "--target", location, "--run-time", "2025-03-04", "--match", "all"])
+    stores = Warehouse(spark, location).read(STORE_DIM)
+    assert values(stores, "store_id", "start_date") == [(1, date(2023, 1, 1)), (2, date(2025, 3, 4))]
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])
