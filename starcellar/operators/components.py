@@ -18,7 +18,13 @@ def linked_groups(links: DataFrame) -> DataFrame:
     the least node of each link rather than to each other, so a link that many share costs one edge for each.
     """
     hubs = links.groupBy("link").agg(F.min("node").alias("root"), F.count("*").alias("nodes")).where("nodes > 1")
-    edges = checkpoint(_distinct_edges(lookup(links, hubs, ["link"], "inner")))
+    return connected_components(lookup(links, hubs, ["link"], "inner"))
+
+
+def connected_components(pairs: DataFrame) -> DataFrame:
+    """Turn undirected (``node``, ``root``) pairs into one from every node to the least of its component, if another."""
+    ends = F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
+    edges = checkpoint(_distinct_edges(pairs.select(*ends)))
     while not _is_star_forest(edges):
         edges = checkpoint(_small_star(_large_star(edges)))
     return edges

@@ -85,7 +85,11 @@ def along_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     if keys and rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: column.in_slice(window) for name, column in columns.items()})
+    return along_slices(rows, keys, order, **columns)
 
+
+def along_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+    """Like ``along_groups``, for groups that are expected to be large: they are sliced without being counted."""
     sliced = checkpoint(_slice(rows, [*keys, *order])).withColumn("_group", F.struct(*keys) if keys else F.lit(0))
     window = Window.partitionBy("_slice", *keys).orderBy(*order)
     local = sliced.withColumns({f"_own_{name}": column.in_slice(window) for name, column in columns.items()})

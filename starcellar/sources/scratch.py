@@ -2,6 +2,7 @@
 
 import logging
 import tempfile
+from collections.abc import Mapping
 from contextlib import ExitStack
 from uuid import uuid4
 
@@ -48,8 +49,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 class Scratch(ExitStack):
     """Holds intermediate results for the length of a ``with`` block and removes them afterwards."""
 
-    def table(self, rows: DataFrame) -> DataFrame:
-        """Write rows as Parquet now.
+    def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Write rows as Parquet now, with any further ``options`` for the writer.
 
         Each later step then reads only the columns that it needs, and a join knows the rows' true size when it
         decides whether to broadcast them.
@@ -57,5 +58,5 @@ class Scratch(ExitStack):
         spark = rows.sparkSession
         folder = TemporaryFolder(spark, shared_folder(spark))
         self.callback(folder.remove)
-        rows.write.options(**_WITHOUT_STATISTICS).parquet(folder.path)
+        rows.write.options(**_WITHOUT_STATISTICS, **(options or {})).parquet(folder.path)
         return spark.read.schema(rows.schema).parquet(literal_path(folder.path))
