@@ -21,6 +21,18 @@ def date_attributes(day: Column | str) -> dict[str, Column]:
     }
 
 
+def date_of_key(name: str = "date_key") -> Column:
+    """The day that a key of exactly eight digits spells as yyyyMMdd, or null."""
+    spelled = F.regexp_replace(F.col(name).cast("string"), "(....)(..)(..)", "$1-$2-$3")
+    return F.when(F.col(name).between(10_000_000, 99_999_999), spelled.try_cast("date"))
+
+
+def wall_seconds(name: str) -> Column:
+    """The whole seconds from 1970 to a ``timestamp_ntz``. ``timestampdiff`` would count in the session's zone."""
+    days = F.unix_date(F.col(name).cast("date")).cast("bigint")
+    return ((days * 24 + F.hour(name)) * 60 + F.minute(name)) * 60 + F.second(name)
+
+
 def weekday_name(day: Column | str) -> Column:
     """The full English name of a day's weekday."""
     return F.get(F.lit(list(WEEKDAYS)), F.weekday(day))

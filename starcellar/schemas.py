@@ -87,6 +87,12 @@ class Table:
     columns: dict[str, str]
     required: tuple[str, ...] = ()
     lineage: dict[str, str] = field(default_factory=dict)
+    clustering: tuple[str, ...] = ()
+    """Each write is cut into sorted files by ranges of these columns, so that readers can skip most of them."""
+    is_log: bool = False
+    """Whether the table gets so many appends that they are merged as they pile up."""
+    is_streamed: bool = False
+    """Whether finished appends are announced to streams."""
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -125,6 +131,7 @@ STAGING_SALES = Table(
     },
     required=("file_name", "processed_timestamp"),
     lineage={"row_in_file": "bigint"},
+    is_streamed=True,
 )
 PROCESSED_FILES = Table(
     "processed_files",
@@ -172,7 +179,9 @@ SALES_FACT = Table(
         "processed_timestamp": "timestamp_ntz",
     },
     required=LINE_KEY + DIMENSION_KEYS,
-    lineage={"source_row": "bigint", "staged_through": "timestamp_ntz"},
+    lineage={"source_row": "bigint", "staged_through": "timestamp_ntz", "superseded_rows": "bigint"},
+    # The unique key at the end lets even one very frequent combination spread over several files.
+    clustering=(*DIMENSION_KEYS, "sales_key"),
 )
 REJECTS = Table(
     "rejects",
@@ -185,7 +194,9 @@ WAREHOUSE_TABLES = (STAGING_SALES, PROCESSED_FILES, DATE_DIM, STORE_DIM, ITEM_DI
 
 LANDING_FILES = Table("landing_files", {"file_name": "string", "uploaded_at": "timestamp_ntz", "header": "string"})
 LANDING_RECORDS = Table("landing_records", {"record_no": "bigint", "file_name": "string", "csv_text": "string"})
-UPLOAD_EVENTS = Table("upload_events", {"event_id": "bigint", "event_time": "timestamp_ntz", "payload": "string"})
+UPLOAD_EVENTS = Table(
+    "upload_events", {"event_id": "bigint", "event_time": "timestamp_ntz", "payload": "string"}, is_streamed=True
+)
 
 DATE = Dimension("date", DATE_DIM, "date_key", "date")
 STORE = Dimension("store", STORE_DIM, "store_key", "store_id", tracked=ADDRESS_COLUMNS)

@@ -1,6 +1,7 @@
 """Folders on whichever file system the session's Hadoop configuration reaches."""
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
 from uuid import uuid4
 
@@ -16,7 +17,8 @@ class Folder:
     """The few file operations that DataFrame readers and writers don't offer. Names are relative to the folder."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._hadoop_path = getattr(self._java, "org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._file_system.makeQualified(given).toString().rstrip("/")
@@ -27,30 +29,65 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._file_system.exists(self._hadoop_path(self / name))
 
-    def subfolders_holding(self, file_name: str) -> list[str]:
-        """The names of the subfolders that have a file of this name."""
-        found = self._file_system.globStatus(self._hadoop_path(f"{literal_path(self.path)}/*/{file_name}"))
-        return [status.getPath().getParent().getName() for status in found or ()]
+    def uri(self, name: str) -> str:
+        """A file's path with its special characters escaped."""
+        return self._hadoop_path(self / name).toUri().toString()
+
+    def modified(self, name: str) -> int:
+        """When a file was last changed, in milliseconds."""
+        return self._file_system.getFileStatus(self._hadoop_path(self / name)).getModificationTime()
+
+    def names_in(self, subfolder: str) -> list[str]:
+        """The names directly in a subfolder, if it exists. They are fetched in one piece however many they are."""
+        if not self.exists(subfolder):
+            return []
+        listed = self._file_system.listStatus(self._hadoop_path(self / subfolder))
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(listed)
+        joined = getattr(self._java, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def files(self, below: str = "") -> Iterator[tuple[str, int]]:
+        """The name and ``modified`` time of every file at any depth, also of those that Spark takes for hidden."""
+        for status in self._file_system.listStatus(self._hadoop_path(self / below)):
+            name = below + status.getPath().getName()
+            if status.isDirectory():
+                yield from self.files(f"{name}/")
+            else:
+                yield name, status.getModificationTime()
+
+    def make(self) -> None:
+        """Create the folder itself."""
+        self._file_system.mkdirs(self._hadoop_path(self.path))
 
     def create(self, name: str, text: str = "") -> None:
         """Create a small file, and any folders above it."""
-        with closing(self._file_system.create(self._hadoop_path(self / name), False)) as file:
+        with closing(self._system_for(name).create(self._hadoop_path(self / name), False)) as file:
             file.write(text.encode())
 
     def read(self, name: str) -> str:
         """The text of a small file."""
-        with closing(self._file_system.open(self._hadoop_path(self / name))) as file:
+        with closing(self._system_for(name).open(self._hadoop_path(self / name))) as file:
             return file.readAllBytes().decode()
 
+    def head(self, name: str, size: int) -> bytes:
+        """The first bytes of a file."""
+        with closing(self._system_for(name).open(self._hadoop_path(self / name))) as file:
+            return bytes(file.readNBytes(size))
+
     def move(self, name: str, destination: str) -> None:
-        """Move a file to a path on the same file system. An existing file is never replaced."""
+        """Move a file or folder to a path on the same file system. An existing one is never replaced."""
         target = self._hadoop_path(destination)
         if self._file_system.exists(target):
             raise FileExistsError(destination)
         self._file_system.mkdirs(target.getParent())
-        if not self._file_system.rename(self._hadoop_path(self / name), target):
+        if not self._system_for(name + target.getName()).rename(self._hadoop_path(self / name), target):
             raise OSError(f"Could not move {self / name} to {destination}")
 
+    def _system_for(self, name: str):
+        """The local file system can't name the checksum file of a name with a colon, so that goes without one."""
+        without_checksum = ":" in name and self.path.startswith("file:")
+        return self._file_system.getRawFileSystem() if without_checksum else self._file_system
+
 
 class TemporaryFolder(Folder):
     """A new folder of a unique name. It is the only kind of folder that the library ever removes."""

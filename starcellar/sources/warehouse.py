@@ -8,9 +8,10 @@ a time.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import suppress
 from datetime import datetime, timedelta
-from itertools import pairwise
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -25,23 +26,33 @@ from starcellar.sources.scratch import fresh_path
 
 _FINISHED = "_SUCCESS"
 _REWRITTEN_FILES = "_REWRITTEN_FILES"
+_NOTE = "_NOTE"
+_AWAITS = "_AWAITS"
 NO_BATCH = -1
 MAX_SMALL_WRITES = 32
+LOG_FAN_IN = 8
+
+Change = Callable[[DataFrame], DataFrame]
 
 
 class Write(NamedTuple):
     """One finished write.
 
-    Replacing a table starts a new ``generation``, and ``number`` counts the writes since. ``rewrites`` names the
-    earlier data files whose place this write takes.
+    Replacing a table starts a new ``generation``, and ``number`` counts the writes since. A write takes the place
+    of the earlier data files that it ``rewrites``, and of the ``merged`` writes numbered just before it.
     """
 
     generation: int
     number: int
     batch: int
     path: str
+    merged: int = 0
     rewrites: Sequence[str] = ()
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
 
 def batch_of(run_time: datetime) -> int:
     """The batch number of a run: its time in microseconds, so that later runs have greater numbers."""
@@ -66,22 +77,25 @@ class Warehouse:
         self.base = base
 
     def writes(self, table: Table) -> list[Write]:
-        """The writes that make up the table now, oldest first."""
-        found = self.base.writes(table) if self.base else []
+        """The writes that make up the table now, oldest first. Superseded folders aren't looked into."""
+        inherited = self.base.writes(table) if self.base else []
         if self.folder.exists(f"{table.name}.parquet"):
-            found.append(Write(0, 0, NO_BATCH, self.folder / f"{table.name}.parquet"))
-        table_folder = Folder(self.spark, self.folder / table.name)
-        rewriting = table_folder.subfolders_holding(_REWRITTEN_FILES)
-        for name in table_folder.subfolders_holding(_FINISHED):
-            generation, number, batch, _ = name.split("_")
-            rewrites = table_folder.read(f"{name}/{_REWRITTEN_FILES}").splitlines() if name in rewriting else ()
-            found.append(Write(int(generation), int(number), int(batch), table_folder / name, rewrites))
-        found.sort()
-        current = [write for write in found if write.generation == found[-1].generation]
-        for one, other in pairwise(current):
-            if one.number == other.number:
-                raise RuntimeError(f"Two jobs wrote {table.name} at once. Keep either {one.path} or {other.path}")
-        return current
+            inherited.append(Write(0, 0, NO_BATCH, self.folder / f"{table.name}.parquet"))
+        attempts, current = set(self._attempts(table)), []
+        for write in sorted([*inherited, *attempts], reverse=True):
+            newer = current[-1] if current else write
+            if write.generation < newer.generation:
+                break
+            if 0 < newer.number - write.number <= newer.merged:
+                continue
+            if write in attempts:
+                if not self._is_finished(table, write):
+                    continue
+                write = write._replace(rewrites=tuple(self._marker(table, write, _REWRITTEN_FILES).splitlines()))
+            if current and write.number == newer.number:
+                raise RuntimeError(f"Two jobs wrote {table.name} at once. Keep either {write.path} or {newer.path}")
+            current.append(write)
+        return current[::-1]
 
     def newest_write(self, table: Table) -> Write:
         """The table's last write, or one without a path if it has none."""
@@ -101,33 +115,54 @@ class Warehouse:
         outdated = [name for write in writes for name in write.rewrites]
         return rows.where(~_in_files(outdated)) if outdated else rows
 
-    def read_stream(self, table: Table, **options: str) -> DataFrame:
-        """A table that is only ever appended to, as a stream of the rows stored at this location now and later."""
+    def note(self, table: Table) -> dict:
+        """What the job that made the table's last write noted with it. Both count from the same moment."""
+        path = self.newest_write(table).path
+        is_noted = path and not path.endswith(".parquet") and Folder(self.spark, path).exists(_NOTE)
+        return json.loads(Folder(self.spark, path).read(_NOTE)) if is_noted else {}
+
+    def commit_pattern(self, table: Table) -> str:
+        """A pattern for the files that stand for a streamed table's rows: its imported data, and one per append."""
         generation = self.newest_write(table).generation
-        appends = f"{table.name}/{generation:06d}_*"
-        pattern = appends if generation else f"{{{table.name}.parquet,{appends}}}"
-        reader = self.spark.readStream.schema(table.ddl).options(**options)
-        return reader.parquet(f"{literal_path(self.folder.path)}/{pattern}")
+        self._announce(table)
+        commits = f"commits/{table.name}/{generation:06d}_*"
+        return f"{literal_path(self.folder.path)}/" + (commits if generation else f"{{{table.name}.parquet,{commits}}}")
 
-    def append(self, table: Table, rows: DataFrame, batch: int = NO_BATCH) -> DataFrame:
-        """Add rows to the table, all or none, and return them as stored."""
-        newest = self.newest_write(table)
-        return self._store(table, rows, self._new_write(table, newest.generation, newest.number + 1, batch))
+    def read_commits(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows that some files of ``commit_pattern`` stand for."""
+        names = {path.rpartition("/")[2] for path in paths}
+        imported = [Write(0, 0, NO_BATCH, path) for path in paths if f"/{table.name}.parquet" in path]
+        return self.read(table, imported + [w for w in self.writes(table) if w.name in names and w[:2] != (0, 0)])
+
+    def append(self, table: Table, rows: DataFrame, batch: int = NO_BATCH, note: Mapping | None = None) -> DataFrame:
+        """Add rows to the table, all or none, and return what this write has stored.
 
-    def append_small(self, table: Table, rows: DataFrame, batch: int = NO_BATCH) -> None:
+        Every ``LOG_FAN_IN`` appends to a log are merged into one, as many of those into one again, and so on. Both the
+        folders to read and the times that a row is copied thus grow only with the logarithm of the appends.
+        """
+        newest = self.newest_write(table)
+        number, span = newest.number + 1, 1
+        while table.is_log and number % (span * LOG_FAN_IN) == 0:
+            span *= LOG_FAN_IN
+        if span > 1:
+            recent = [write for write in self.writes(table) if write.number > number - span]
+            rows = self.read(table, recent).union(conform(rows, table))
+        return self._store(table, rows, self._new_write(table, newest.generation, number, batch, span - 1), note)
+
+    def append_small(self, table: Table, rows: DataFrame, batch: int = NO_BATCH, note: Mapping | None = None) -> None:
         """Append to a table of one row per day, file or run, and keep it from scattering over thousands of files."""
         writes = self.writes(table)
         if len(writes) < MAX_SMALL_WRITES:
-            self.append(table, rows.coalesce(1), batch)
+            self.append(table, rows.coalesce(1), batch, note)
         else:
-            self.replace(table, self.read(table, writes).union(conform(rows, table)).hint("rebalance"), batch)
+            self.replace(table, self.read(table, writes).union(conform(rows, table)).hint("rebalance"), batch, note)
 
-    def replace(self, table: Table, rows: DataFrame, batch: int = NO_BATCH) -> DataFrame:
+    def replace(self, table: Table, rows: DataFrame, batch: int = NO_BATCH, note: Mapping | None = None) -> DataFrame:
         """Make ``rows`` the table's whole content, and return them as stored."""
-        return self._store(table, rows, self._new_write(table, self.newest_write(table).generation + 1, 0, batch))
+        return self._store(table, rows, self._new_write(table, self.newest_write(table).generation + 1, 0, batch), note)
 
     def rewrite(
-        self, table: Table, keys: DataFrame, change: Callable[[DataFrame], DataFrame], batch: int = NO_BATCH
+        self, table: Table, keys: DataFrame, change: Change, batch: int = NO_BATCH, note: Mapping | None = None
     ) -> None:
         """Replace the files that have any of the distinct ``keys`` with what ``change`` makes of all their rows.
 
@@ -140,23 +175,77 @@ class Warehouse:
             names = [name for (name,) in files.collect()]
         write = self._new_write(table, newest.generation, newest.number + 1, batch)
         Folder(self.spark, write.path).create(_REWRITTEN_FILES, "\n".join(names))
-        self._store(table, change(stored.where(_in_files(names)) if names else stored.limit(0)), write)
+        self._store(table, change(stored.where(_in_files(names)) if names else stored.limit(0)), write, note)
+
+    def rewrite_often(self, table: Table, keys: DataFrame, change: Change, batch: int) -> None:
+        """``rewrite`` for a table that changes with every batch. Now and then it is folded into a single write."""
+        if len(self.writes(table)) < MAX_SMALL_WRITES:
+            self.rewrite(table, keys, change, batch)
+        else:
+            self.replace(table, change(self.read(table)), batch)
 
     def clear(self, table: Table) -> None:
         """Replace the table with an empty one."""
         write = self._new_write(table, self.newest_write(table).generation + 1, 0, NO_BATCH)
         Folder(self.spark, write.path).create(_FINISHED)
 
-    def _new_write(self, table: Table, generation: int, number: int, batch: int) -> Write:
-        # The random ending keeps a retry clear of whatever a failed attempt has left behind.
-        name = f"{generation:06d}_{number:06d}_{batch}_{uuid4().hex[:8]}"
-        return Write(generation, number, batch, self.folder / f"{table.name}/{name}")
-
-    def _store(self, table: Table, rows: DataFrame, write: Write) -> DataFrame:
-        writer = conform(rows, table).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(write.path, mode="append")
+    def draft(self) -> Warehouse:
+        """A branch on the same file system, on which to prepare changes for ``publish``."""
+        return Warehouse(self.spark, self.folder / f"drafts/{uuid4().hex}", base=self)
+
+    def publish(self, draft: Warehouse, tables: Iterable[Table]) -> None:
+        """Take over a draft's writes of some tables. They all count from one moment, or none does."""
+        signal = f"{draft.folder.path.removeprefix(self.folder / '')}/_PUBLISHED"
+        for table in tables:
+            for write in draft._attempts(table):
+                name = f"{table.name}/{write.name}"
+                draft.folder.create(f"{name}/{_AWAITS}", signal)
+                draft.folder.move(name, self.folder / name)
+        self.folder.create(signal)
+
+    def _new_write(self, table: Table, generation: int, number: int, batch: int, merged: int = 0) -> Write:
+        # The random part keeps a retry clear of whatever a failed attempt has left behind.
+        name = f"{generation:06d}_{number:06d}_{batch}_{uuid4().hex[:8]}" + (f"_{merged}" if merged else "")
+        return Write(generation, number, batch, self.folder / f"{table.name}/{name}", merged)
+
+    def _attempts(self, table: Table) -> Iterable[Write]:
+        """All writes that were ever begun at this location, as their folders' names describe them."""
+        for name in self.folder.names_in(table.name):
+            if name[0].isdigit():
+                generation, number, batch, _, *merged = name.split("_")
+                path = self.folder / f"{table.name}/{name}"
+                yield Write(int(generation), int(number), int(batch), path, *map(int, merged))
+
+    def _is_finished(self, table: Table, write: Write) -> bool:
+        signals = f"{table.name}/{write.name}/{_FINISHED}", self._marker(table, write, _AWAITS)
+        return all(self.folder.exists(signal) for signal in signals if signal)
+
+    def _marker(self, table: Table, write: Write, marker: str) -> str:
+        name = f"{table.name}/{write.name}/{marker}"
+        return self.folder.read(name) if self.folder.exists(name) else ""
+
+    def _store(self, table: Table, rows: DataFrame, write: Write, note: Mapping | None) -> DataFrame:
+        rows = conform(rows, table)
+        if table.clustering:
+            rows = rows.repartitionByRange(*table.clustering).sortWithinPartitions(*table.clustering)
+        if note:
+            Folder(self.spark, write.path).create(_NOTE, json.dumps(note))
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(write.path, mode="append")
+        if table.is_streamed:
+            self._announce(table)
         return self.read(table, [write])
 
+    def _announce(self, table: Table) -> None:
+        """Give each finished write a commit file, also one whose job died just before it could."""
+        announced = set(self.folder.names_in(f"commits/{table.name}"))
+        for write in self._attempts(table):
+            if write.name not in announced and self._is_finished(table, write):
+                # A stream passes over a file that it finds still empty, so this one appears whole.
+                unfinished = f"commits/{table.name}/_{uuid4().hex}"
+                self.folder.create(unfinished, write.name)
+                with suppress(FileExistsError):
+                    self.folder.move(unfinished, self.folder / f"commits/{table.name}/{write.name}")
+
 
 def _in_files(names: Sequence[str]) -> Column:
     """Whether a row comes from one of some data files. Spark applies this to its file list, before it reads any."""
