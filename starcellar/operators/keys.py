@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LANES = 65_536
+_HALF_OF_ALL_KEYS = 2**62
 
 
 def surrogate_keys(rows: DataFrame, name: str, identity: Sequence[str], above: Column | int) -> DataFrame:
@@ -25,3 +26,14 @@ def surrogate_keys(rows: DataFrame, name: str, identity: Sequence[str], above: C
     repeated = F.raise_error(f"Several rows have the same {' and '.join(identity)}")
     checked = F.when(F.col("_place") == F.col("_rank"), key).otherwise(repeated)
     return counted.withColumn(name, checked).drop("_lane", "_place", "_rank")
+
+
+def keys_from_ids(rows: DataFrame, name: str, row_id: str, id_range: Sequence[int], above: int) -> DataFrame:
+    """Like ``surrogate_keys`` for rows with a unique integer id, which is simply shifted. That needs no shuffle.
+
+    ``id_range`` holds the least and the greatest id. Ids so far apart that they would use up the keys are counted.
+    """
+    (least, greatest), first_key = id_range, max(above + 1, 0)
+    if first_key + greatest - least >= _HALF_OF_ALL_KEYS:
+        return surrogate_keys(rows, name, [row_id], above)
+    return rows.withColumn(name, F.col(row_id) - least + first_key)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starcellar.operators.joins import union_all
 from starcellar.operators.profiling import per_column
 from starcellar.plans.load import load_backlog
+from starcellar.plans.progress import LOAD_LOG
 from starcellar.plans.rules import DEFAULT_RULES, LoadRules, default_run_time
 from starcellar.plans.star import with_attributes
 from starcellar.schemas import (
@@ -66,16 +67,21 @@ def rebuild_warehouse(
     run_time: datetime | None = None,
     rules: LoadRules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Empty the star, load all of staging as one batch, and return the facts as read through their keys."""
+    """Make the star anew from all of staging as one batch, and return the facts as read through their keys.
+
+    The new star is built on a draft and replaces the old one in a single step, so a failure changes nothing.
+    """
     warehouse, run_time = open_for_writing(spark, location, target), run_time or default_run_time(target)
-    # The facts go first, so that none is ever left naming an emptied dimension.
-    for table in (SALES_FACT, REJECTS, *(dimension.table for dimension in DIMENSIONS)):
-        warehouse.clear(table)
+    star, draft = (SALES_FACT, REJECTS, *(dimension.table for dimension in DIMENSIONS)), warehouse.draft()
+    for table in star:
+        draft.clear(table)
+    load_backlog(draft, run_time, rules)
+    warehouse.publish(draft, (*star, LOAD_LOG))
     shown = {
         DATE: ("weekday",),
         STORE: ("address", "county"),
         ITEM: ("itemno", "im_desc", "state_bottle_retail"),
         VENDOR: ("vendor_no", "vendor_name"),
     }
-    facts = with_attributes(load_backlog(warehouse, run_time, rules).facts, warehouse, shown)
+    facts = with_attributes(warehouse.read(SALES_FACT), warehouse, shown)
     return facts.select("source_row", *LINE_KEY, "sale_date", *chain(*shown.values()), *MEASURES)

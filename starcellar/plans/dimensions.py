@@ -14,7 +14,7 @@ from starcellar.functions.money import exceeds_money, to_money
 from starcellar.operators.addresses import keep_stored_spelling
 from starcellar.operators.checks import check_decimal_range, require_none
 from starcellar.operators.scd2 import scd2_assign, scd2_merge
-from starcellar.plans.progress import Progress, read_progress
+from starcellar.plans.progress import Progress, fact_version, read_progress
 from starcellar.plans.rules import DEFAULT_RULES, LoadRules, default_run_time
 from starcellar.plans.transform import incremental_scan, split_star, transform
 from starcellar.schemas import DATE, ITEM, PRICE_COLUMNS, STORE, VENDOR, Dimension
@@ -36,6 +36,7 @@ class _Merge(NamedTuple):
     dimension: Dimension
     rows: DataFrame
     counts: Counter
+    has_changes: bool
 
 
 def load_dimensions(
@@ -49,18 +50,22 @@ def load_dimensions(
     """Merge the incoming rows of some dimensions.
 
     All changes are worked out, and all prices checked, before the first write. An unchanged dimension isn't written.
+    Each write notes its counts, so that they still count after a stop between the dimensions and the facts.
     """
+    version = fact_version(warehouse)
 
     def compare(dimension: Dimension) -> _Merge:
         rows = scratch.table(_assign(incoming[dimension], warehouse.read(dimension.table), dimension, progress, rules))
         if dimension is ITEM:
             _check_prices(rows.select("itemno", "stated_prices.*"), rules)
         counts = (F.count_if(F.col("status") == kind).alias(f"{kind}_{dimension.name}s") for kind in ("new", "changed"))
-        return _Merge(dimension, rows, Counter(rows.agg(*counts).first().asDict()))
+        counts, note = Counter(rows.agg(*counts).first().asDict()), warehouse.note(dimension.table)
+        before_stop = Counter(note["counts"] if note.get("fact_version") == version else {})
+        return _Merge(dimension, rows, counts + before_stop, has_changes=counts.total() > 0)
 
     merges = side_by_side(warehouse.spark, compare, incoming)
-    with_changes = [merge for merge in merges if merge.counts.total()]
-    side_by_side(warehouse.spark, lambda merge: _store(warehouse, merge, run_time), with_changes)
+    with_changes = [merge for merge in merges if merge.has_changes]
+    side_by_side(warehouse.spark, lambda merge: _store(warehouse, merge, run_time, version), with_changes)
     return LoadedDimensions(
         counts=sum((merge.counts for merge in merges), Counter()),
         key_maps={merge.dimension: merge.rows for merge in merges if merge.dimension is not DATE},
@@ -92,12 +97,13 @@ def _check_prices(items: DataFrame, rules: LoadRules) -> None:
         logger.warning("%d incoming items have an unreadable price, which is stored as -1", unusable)
 
 
-def _store(warehouse: Warehouse, merge: _Merge, run_time: datetime) -> None:
-    table, batch = merge.dimension.table, batch_of(run_time)
+def _store(warehouse: Warehouse, merge: _Merge, run_time: datetime, version: str) -> None:
+    table, note = merge.dimension.table, {"fact_version": version, "counts": merge.counts}
     if merge.dimension is DATE:
-        warehouse.append_small(table, merge.rows, batch)
+        warehouse.append_small(table, merge.rows, batch_of(run_time), note)
     else:
-        warehouse.replace(table, scd2_merge(warehouse.read(table), merge.rows, merge.dimension, run_time.date()), batch)
+        merged = scd2_merge(warehouse.read(table), merge.rows, merge.dimension, run_time.date())
+        warehouse.replace(table, merged, batch_of(run_time), note)
 
 
 def load_date_dim(

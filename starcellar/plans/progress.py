@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcellar.functions.dates import wall_time
 from starcellar.schemas import MISSING, SALES_FACT, Table
-from starcellar.sources.warehouse import Warehouse, batch_of
+from starcellar.sources.warehouse import Warehouse, time_of
 
 EARLIEST_MARK = datetime(1900, 1, 1)
 GENERATED_KEYS = ("sales_key", "store_key", "item_key", "vendor_key")
@@ -61,25 +61,39 @@ def read_progress(warehouse: Warehouse, keys: Sequence[str] = GENERATED_KEYS) ->
     staged while a load runs are not passed over. Imported facts only have the latter. The table is scanned only
     if it has changed since the last load was logged.
     """
-    logged = warehouse.read(LOAD_LOG).where(F.col("fact_version") == _fact_version(warehouse))
-    mark = F.max(F.coalesce("staged_through", "processed_timestamp")).alias("mark")
-    row = logged.first() or warehouse.read(SALES_FACT).agg(mark, *(F.max(key).alias(key) for key in keys)).first()
+    version, row = fact_version(warehouse), dict.fromkeys(["mark", *keys])
+    if _is_logged(warehouse, version):
+        row = warehouse.read(LOAD_LOG).where(F.col("fact_version") == version).first()
+    elif version:
+        mark = F.max(F.coalesce("staged_through", "processed_timestamp")).alias("mark")
+        row = warehouse.read(SALES_FACT).agg(mark, *(F.max(key).alias(key) for key in keys)).first()
     return Progress(row["mark"] or EARLIEST_MARK, {key: MISSING if row[key] is None else row[key] for key in keys})
 
 
-def log_load(
-    warehouse: Warehouse, run_time: datetime, before: Progress, mark: datetime, facts: DataFrame, counts: Mapping
-) -> None:
-    """Record the counts of a load that has just stored ``facts``, and the progress that it leaves."""
-    entry = facts.agg(
-        wall_time(run_time).alias("run_time"),
-        F.lit(_fact_version(warehouse)).alias("fact_version"),
-        wall_time(mark).alias("mark"),
-        *(F.greatest(F.max(key), F.lit(greatest)).alias(key) for key, greatest in before.greatest_keys.items()),
-        *(F.lit(counts[metric]).cast("bigint").alias(metric) for metric in METRICS),
+def load_note(before: Progress, mark: datetime, counts: Mapping[str, int]) -> dict:
+    """What a load notes with its facts, so that it can be logged even if it stops right after writing them."""
+    return {"mark": mark.isoformat(), "keys_before": before.greatest_keys, "counts": counts}
+
+
+def log_load(warehouse: Warehouse) -> None:
+    """Record the counts of the load that last wrote facts, and the progress that it left, unless that is done."""
+    write, note = warehouse.newest_write(SALES_FACT), warehouse.note(SALES_FACT)
+    if not note or _is_logged(warehouse, write.name):
+        return
+    entry = warehouse.read(SALES_FACT, [write]).agg(
+        wall_time(time_of(write.batch)).alias("run_time"),
+        F.lit(write.name).alias("fact_version"),
+        wall_time(datetime.fromisoformat(note["mark"])).alias("mark"),
+        *(F.greatest(F.max(key), F.lit(greatest)).alias(key) for key, greatest in note["keys_before"].items()),
+        *(F.lit(note["counts"].get(metric, 0)).cast("bigint").alias(metric) for metric in METRICS),
     )
-    warehouse.append_small(LOAD_LOG, entry, batch_of(run_time))
+    warehouse.append_small(LOAD_LOG, entry, write.batch, {"fact_version": write.name})
+
+
+def fact_version(warehouse: Warehouse) -> str:
+    """A name for the present state of the fact table; empty if there is none."""
+    return warehouse.newest_write(SALES_FACT).name
 
 
-def _fact_version(warehouse: Warehouse) -> str:
-    return warehouse.newest_write(SALES_FACT).path
+def _is_logged(warehouse: Warehouse, version: str) -> bool:
+    return warehouse.note(LOAD_LOG).get("fact_version") == version

@@ -4,16 +4,19 @@ from decimal import Decimal
 import pytest
 
 from starcellar.operators.checks import DataQualityError
+from starcellar.plans.create import rebuild_warehouse
 from starcellar.plans.dimensions import load_item_dim, load_store_dim
-from starcellar.plans.load import load_backlog, run_load
+from starcellar.plans.facts import accepted_sales
+from starcellar.plans.load import load_backlog, load_id_warnings, run_load
 from starcellar.plans.progress import LOAD_LOG, read_progress
 from starcellar.plans.rules import LoadRules
 from starcellar.plans.star import with_attributes
-from starcellar.plans.transform import incremental_scan, transform_increment
+from starcellar.plans.transform import incremental_scan, transform, transform_increment
 from starcellar.quality.dimensions import join_fanout_check
 from starcellar.quality.facts import table_totals
 from starcellar.quality.feed import price_range_check
 from starcellar.schemas import (
+    DATE_DIM,
     ITEM,
     ITEM_DIM,
     PROCESSED_FILES,
@@ -22,8 +25,10 @@ from starcellar.schemas import (
     STAGING_SALES,
     STORE,
     STORE_DIM,
+    VERSIONED_DIMENSIONS,
     WAREHOUSE_TABLES,
 )
+from starcellar.sources.folders import Folder
 from starcellar.sources.warehouse import Warehouse
 from tests.support.failures import dying_before_write_to
 from tests.support.tables import (
@@ -70,7 +75,8 @@ def set_up(folder):
 
 
 def contents(warehouse):
-    return {table.name: values(warehouse.read(table)) for table in (*WAREHOUSE_TABLES, REJECTS)}
+    tables = (*WAREHOUSE_TABLES, REJECTS, LOAD_LOG)
+    return {table.name: values(warehouse.read(table).drop("fact_version")) for table in tables}
 
 
 @pytest.fixture(scope="module")
@@ -205,3 +211,44 @@ def test_the_fan_out_guard(spark, tables):
     location = tables(staging_sales=staged(line()), store_dim=[store_version(1), store_version(2)])
     with pytest.raises(DataQualityError, match="multiply rows"):
         join_fanout_check(spark, location, fail=True)
+
+
+def test_a_key_map_that_would_multiply_sales_fails_the_load(spark, tables):
+    warehouse = Warehouse(spark, tables(staging_sales=staged(line()), store_dim=[store_version(1), store_version(2)]))
+    key_maps = {dim: warehouse.read(dim.table).selectExpr("*", "1 AS active_rows") for dim in VERSIONED_DIMENSIONS}
+    with pytest.raises(Exception, match="store_id would multiply rows"):
+        accepted_sales(transform(warehouse.read(STAGING_SALES)), key_maps, warehouse.read(DATE_DIM)).collect()
+
+
+def test_a_load_warns_of_malformed_ids_and_still_loads_them(spark, tables, caplog):
+    lines = [line("A", store="7.0"), line("B", store="7.0", date="soon"), line("C", store="9" * 30, itemno=" 20.0")]
+    location = tables(staging_sales=staged(*lines, line("D", vendor_no="3-0"), line("E", store="x", name=None)))
+    assert values(load_id_warnings(spark, location, location)) == [
+        ("itemno", " 20.0", "20", 1, 1, 180),
+        ("store", "7.0", "7", 2, 1, 180),
+        ("store", "9" * 30, "-1", 1, 1, 180),
+    ]
+    assert "3 rows have a malformed store" in caplog.text and "1 rows have an unreadable store" in caplog.text
+    assert load_id_warnings(spark, location, location).isEmpty()
+    assert values(Warehouse(spark, location).read(SALES_FACT), "invoice_line_no") == ["A", "C", "D"]
+
+
+def test_a_rebuild_in_place_changes_all_tables_or_none(spark, tables, monkeypatch):
+    old_star = {"sales_fact": [fact(1, "OLD")], "store_dim": [store_version(1, 5)], "item_dim": [item_version(1)]}
+    location = tables(staging_sales=staged(line("NEW"), line(itemno="21", state_bottle_cost="4e11")), **old_star)
+    warehouse, lenient = Warehouse(spark, location), LoadRules(fail_on_oversized_price=False)
+    before, move = contents(warehouse), Folder.move
+
+    def move_until_items(folder, name, destination):
+        if name.startswith(ITEM_DIM.name):
+            raise OSError("stopped by the test")
+        move(folder, name, destination)
+
+    with pytest.raises(DataQualityError):
+        rebuild_warehouse(spark, location, location)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped by the test"):
+        patch.setattr(Folder, "move", move_until_items)
+        rebuild_warehouse(spark, location, location, rules=lenient)
+    assert contents(warehouse) == before
+    assert values(rebuild_warehouse(spark, location, location, rules=lenient), "invoice_line_no") == ["NEW"]
+    assert values(warehouse.read(STORE_DIM), "store_id") == [1]

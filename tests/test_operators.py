@@ -11,7 +11,7 @@ from starcellar.operators.batches import preview_rows, split_batches
 from starcellar.operators.checks import DataQualityError, require_columns, require_none
 from starcellar.operators.dedup import dedup_drop_first, dedup_keep_first, dedup_keep_last, number_copies, repeated_rows
 from starcellar.operators.joins import lookup
-from starcellar.operators.keys import surrogate_keys
+from starcellar.operators.keys import keys_from_ids, surrogate_keys
 from starcellar.operators.windows import (
     GROUP_LIMIT_SETTING,
     along_groups,
@@ -128,6 +128,13 @@ def test_a_multiplied_row_gets_no_key(spark):
         surrogate_keys(spark.range(5).union(spark.range(1)), "key", ["id"], above=0).collect()
 
 
+def test_ids_become_keys_unless_they_are_too_far_apart(spark):
+    assert values(keys_from_ids(spark.range(-3, 4, 3), "key", "id", (-3, 3), above=41), "key") == [42, 45, 48]
+    far_apart = spark.range(-1, 2).select((F.col("id") * (2**63 - 1)).alias("id"))
+    keys = values(keys_from_ids(far_apart, "key", "id", (1 - 2**63, 2**63 - 1), above=41), "key")
+    assert len(set(keys)) == 3 and 41 < min(keys) and max(keys) < 10**6
+
+
 def test_split_batches(spark):
     batches = split_batches(spark.range(8), ["id"], first_size=3, size=2).orderBy("id")
     assert batches.drop("id").collect() == [(0, 1), (0, 2), (0, 3), (1, 1), (1, 2), (2, 1), (2, 2), (3, 1)]
