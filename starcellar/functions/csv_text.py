@@ -36,6 +36,9 @@ MISSING_VALUE_MARKS = (
 _OPENED_FIELD = r'"(?:[^"]++|"")*+'
 _WHOLE_FIELD = rf'(?:{_OPENED_FIELD}"|(?!"))[^,]*+'
 
+# The parser needs a limit on fields. A record that is long enough to exceed it has its surplus cut off beforehand.
+_SPARE_COLUMNS = 4096
+
 
 def is_blank(record: Column) -> Column:
     """Whether a record is empty or only spaces."""
@@ -48,6 +51,11 @@ def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
     return F.when(line.contains('"'), text.rlike(rf"\A(?:{_WHOLE_FIELD},)*+{_OPENED_FIELD}\z")).otherwise(starts_inside)
 
 
+def closes_quotes_mid_field(line: Column) -> Column:
+    """Whether a line, if it continued a quoted field, would close it anywhere but at the field's end."""
+    return line.contains('"') & line.rlike(r'\A(?:[^"]++|"")*+"[^,]')
+
+
 def field_count(record: Column) -> Column:
     """The number of fields in a record. Quoted commas separate nothing."""
     unquoted = F.regexp_replace(record, rf'(?<![^,]){_OPENED_FIELD}"', "")
@@ -56,7 +64,10 @@ def field_count(record: Column) -> Column:
 
 def fields(record: Column, width: int) -> Column:
     """A record parsed as a struct of ``width`` text fields. Absent fields are null and surplus ones are ignored."""
-    return F.from_csv(record, ", ".join(f"field_{position} string" for position in range(width)), CSV_OPTIONS)
+    without_surplus = F.regexp_replace(record, rf"(?s)\A((?:{_WHOLE_FIELD},){{{width}}}+).*", "$1")
+    parsable = F.when(F.octet_length(record) < _SPARE_COLUMNS, record).otherwise(without_surplus)
+    schema = ", ".join(f"field_{position} string" for position in range(width))
+    return F.from_csv(parsable, schema, CSV_OPTIONS | {"maxColumns": str(width + _SPARE_COLUMNS)})
 
 
 def null_if_missing(field: Column) -> Column:

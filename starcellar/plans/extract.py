@@ -1,32 +1,56 @@
 """Extract: copy new CSV files into staging as raw text, and record them in the ledger."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcellar.functions.dates import wall_time
-from starcellar.schemas import FEED_COLUMNS, PROCESSED_FILES, STAGING_SALES
-from starcellar.sources.landing import CsvFiles, bind_columns, is_csv, list_files, read_csv_files, text_column
+from starcellar.plans.progress import high_water_mark
+from starcellar.schemas import FEED_COLUMNS, PROCESSED_FILES, STAGING_SALES, Table
+from starcellar.sources.landing import (
+    CsvFiles,
+    bind_columns,
+    is_csv,
+    list_files,
+    read_csv_files,
+    steady_splits,
+    text_columns,
+)
 from starcellar.sources.scratch import Scratch
 from starcellar.sources.warehouse import Warehouse, batch_of
 
 logger = logging.getLogger(__name__)
 
+REFUSED_FILES = Table("refused_files", {"file_name": "string", "reason": "string", "refused_at": "timestamp_ntz"})
+
+Screen = Callable[[DataFrame], Mapping[str, str]]
+"""Looks at rows that are about to be staged, and gives the files to refuse, each with its reason."""
+
 
 def discover_new_files(listing: DataFrame, ledger: DataFrame) -> DataFrame:
     """The listed CSV files whose relative path is not in the ledger."""
     return listing.where(is_csv()).join(ledger, "file_name", "left_anti")
 
 
-def extract(warehouse: Warehouse, landing: str, run_time: datetime, listing: DataFrame | None = None) -> list[str]:
+def extract(
+    warehouse: Warehouse,
+    landing: str,
+    run_time: datetime,
+    listing: DataFrame | None = None,
+    screen: Screen | None = None,
+) -> list[str]:
     """Stage the new files of a landing folder, or those among ``listing``, and return the names now recorded.
 
     Staging is written before the ledger. If an earlier run stopped between the two, its files are recorded now
     without being staged again. Rows staged under a time that the warehouse has already passed would never be
     loaded, so in that case the files are left for a later run.
+
+    A file with an unclosed quote, or one that ``screen`` objects to, is refused whole while the others are staged. It
+    is logged as an error, listed in ``refused_files`` and kept out of the ledger, so that it can be sent again.
     """
     batch = batch_of(run_time)
     last_recorded = warehouse.last_batch(PROCESSED_FILES)
@@ -37,37 +61,60 @@ def extract(warehouse: Warehouse, landing: str, run_time: datetime, listing: Dat
     )
     # Spark's readers take their paths as a list, so the names, and nothing else, are collected.
     new_files = discover_new_files(candidates, warehouse.read(PROCESSED_FILES)).collect()
-    names = sorted({file.file_name for file in new_files})
+    names = {file.file_name for file in new_files}
     if not names:
         return []
-    if batch <= last_recorded or any(batch < write.batch for write in unrecorded):
+    passed = max(last_recorded, batch_of(high_water_mark(warehouse)))
+    if batch <= passed or any(batch < write.batch for write in unrecorded):
         logger.warning("%d new files wait for a run time later than %s", len(names), run_time)
         return []
 
-    unstaged = sorted(set(names) - {file.file_name for file in new_files if file.staged})
-    if unstaged:
-        _stage_files(warehouse, landing, unstaged, run_time)
-    entries = text_column(warehouse.spark, "file_name", names).withColumn("processed_timestamp", wall_time(run_time))
-    warehouse.append_small(PROCESSED_FILES, entries, batch)
-    logger.info("Staged %d files from %s", len(names), landing)
-    return names
-
-
-def _stage_files(warehouse: Warehouse, landing: str, names: Sequence[str], run_time: datetime) -> None:
-    """Append the files' rows to staging, stamped with their file, their place in it and the run time."""
-    with Scratch() as scratch:
-        files, records = read_csv_files(warehouse.spark, landing, names, scratch.table)
-        # This window has one row per file.
-        rows_through_file = F.sum("record_count").over(Window.orderBy("file_name")) + _greatest_source_row(warehouse)
-        files = files.withColumn("rows_before", rows_through_file - F.col("record_count"))
-        rows = bind_columns(CsvFiles(files, records), FEED_COLUMNS).withColumns(
+    unstaged = sorted(names - {file.file_name for file in new_files if file.staged})
+    refused = _stage_files(warehouse, landing, unstaged, run_time, screen) if unstaged else {}
+    if refused:
+        _report(warehouse, refused, run_time)
+    recorded = sorted(names - refused.keys())
+    if recorded:
+        entries = text_columns(warehouse.spark, file_name=recorded)
+        warehouse.append_small(PROCESSED_FILES, entries.withColumn("processed_timestamp", wall_time(run_time)), batch)
+    logger.info("Staged %d files from %s", len(recorded), landing)
+    return recorded
+
+
+def _stage_files(
+    warehouse: Warehouse, landing: str, names: Sequence[str], run_time: datetime, screen: Screen | None
+) -> dict[str, str]:
+    """Stage the files' rows, stamped with their file, their place in it and the run time. Returns those refused."""
+    spark = warehouse.spark
+    with Scratch() as scratch, steady_splits(spark):
+        files, records = read_csv_files(spark, landing, names, scratch.table)
+        files = files.toArrow().sort_by("file_name")
+        refused = dict.fromkeys(files.filter(files["broken"])["file_name"].to_pylist(), "unclosed_quote")
+        files = files.append_column("rows_through", pyarrow.compute.cumulative_sum(files["record_count"]))
+        rows_before = _greatest_source_row(warehouse) + F.col("rows_through") - F.col("record_count")
+        rows = bind_columns(CsvFiles(spark.createDataFrame(files), records), FEED_COLUMNS).withColumns(
             {
-                "source_row": F.col("rows_before") + F.col("record_no"),
+                "source_row": rows_before + F.col("record_no"),
                 "row_in_file": F.col("record_no"),
                 "processed_timestamp": wall_time(run_time),
             }
         )
-        warehouse.append(STAGING_SALES, rows, batch_of(run_time))
+        if screen:
+            rows = scratch.table(rows)
+            refused |= screen(rows)
+            rows = rows.where(~F.col("file_name").isin(*refused))
+        if len(refused) < len(names):
+            warehouse.append(STAGING_SALES, rows, batch_of(run_time))
+    return refused
+
+
+def _report(warehouse: Warehouse, refused: Mapping[str, str], run_time: datetime) -> None:
+    for name, reason in refused.items():
+        logger.error("%s is refused and stays in the landing folder: %s", name, reason)
+    entries = text_columns(warehouse.spark, file_name=list(refused), reason=list(refused.values()))
+    unreported = entries.join(warehouse.read(REFUSED_FILES), entries.columns, "left_anti")
+    if not unreported.isEmpty():
+        warehouse.append_small(REFUSED_FILES, unreported.withColumn("refused_at", wall_time(run_time)))
 
 
 def _greatest_source_row(warehouse: Warehouse) -> int:

@@ -4,6 +4,9 @@ The file checks read a live folder if given one as ``landing``. Otherwise they r
 tables ``landing_files`` and ``landing_records`` hold.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +22,27 @@ from starcellar.schemas import (
     PROCESSED_FILES,
     STAGING_SALES,
 )
-from starcellar.sources.landing import CsvFiles, is_csv, list_files, read_csv_files, widest_header, with_fields
+from starcellar.sources.landing import (
+    CsvFiles,
+    is_csv,
+    list_files,
+    read_csv_files,
+    read_csv_heads,
+    steady_splits,
+    widest_header,
+    with_fields,
+)
+from starcellar.sources.scratch import Scratch, checkpoint
 from starcellar.sources.warehouse import Warehouse, open_warehouse
 
 
 def landing_file_check(spark: SparkSession, location: str, landing: str | None = None) -> DataFrame:
     """Which landing files are new, which lack required columns, and which have records of the wrong length."""
     warehouse = open_warehouse(spark, location)
-    files, records = _landing_content(warehouse, landing)
+    return _inspect(warehouse, landing, read_csv_files, partial(_check_files, warehouse))
+
+
+def _check_files(warehouse: Warehouse, files: DataFrame, records: DataFrame) -> DataFrame:
     shapes = records.groupBy("file_name", field_count(F.col("csv_text")).alias("width")).count()
     csv_files = files.where(is_csv())
     headers = with_fields(csv_files, F.col("header"), widest_header(csv_files), "names").select(
@@ -53,7 +69,11 @@ def preview_landing_files(
     spark: SparkSession, location: str, landing: str | None = None, rows: int = 5, columns: int = len(FEED_COLUMNS)
 ) -> DataFrame:
     """The first fields of the first records of every CSV file, each beside its header name."""
-    files, records = _landing_content(open_warehouse(spark, location), landing)
+    read_heads = partial(read_csv_heads, records=rows)
+    return _inspect(open_warehouse(spark, location), landing, read_heads, partial(_preview, rows, columns))
+
+
+def _preview(rows: int, columns: int, files: DataFrame, records: DataFrame) -> DataFrame:
     headers = with_fields(files.where(is_csv()), F.col("header"), columns, "names")
     first_records = top_per_group(records, ["file_name"], ["record_no"], rows, "row_in_file")
     return (
@@ -92,11 +112,17 @@ def ledger_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     return staged.join(recorded, "file_name", "full").fillna(0).withColumn("status", first_label(problems, "ok"))
 
 
-def _landing_content(warehouse: Warehouse, landing: str | None) -> CsvFiles:
-    """All landing files, and the non-blank records of the CSV files among them."""
+def _inspect(
+    warehouse: Warehouse,
+    landing: str | None,
+    read: Callable[..., CsvFiles],
+    report: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Report on all landing files and the non-blank records of the CSV files among them."""
     if landing is None:
         records = warehouse.read(LANDING_RECORDS).where(is_csv() & ~is_blank(F.col("csv_text")))
-        return CsvFiles(warehouse.read(LANDING_FILES), records)
+        return report(warehouse.read(LANDING_FILES), records)
     listing = list_files(warehouse.spark, landing)
-    csv = read_csv_files(warehouse.spark, landing, [file.file_name for file in listing.where(is_csv()).collect()])
-    return CsvFiles(listing.join(csv.files, "file_name", "left"), csv.records)
+    with Scratch() as scratch, steady_splits(warehouse.spark):
+        csv = read(warehouse.spark, landing, [name for (name,) in listing.where(is_csv()).collect()], scratch.table)
+        return checkpoint(report(listing.join(csv.files, "file_name", "left"), csv.records))

@@ -2,26 +2,34 @@
 
 Quoted fields may hold line breaks, and each file may order its columns differently. Spark's CSV source handles
 the first only by giving each file to one task, and the second not at all. So files are scanned as splittable
-text, window functions over blocks of lines find the records, and ``from_csv`` parses them. A large file is thus
-shared by many tasks.
+text, ``csv_records`` finds the records, and ``from_csv`` parses them. A large file is thus shared by many tasks.
 """
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from typing import NamedTuple
+from uuid import uuid4
 
 import pyarrow
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcellar.functions.csv_text import ends_inside_quotes, field_count, fields, is_blank, null_if_missing
+from starcellar.functions.csv_text import field_count, fields, null_if_missing
 from starcellar.operators.joins import lookup
+from starcellar.session import setting, side_by_side
+from starcellar.sources.csv_records import chain_blocks, describe_files, join_lines
 from starcellar.sources.folders import Folder, literal_path
 from starcellar.sources.scratch import checkpoint
 
-_BLOCK = ("path", "split_start", "block")
-_LINES_PER_BLOCK = 16_384
+_LINES_PER_BLOCK = 1024
+_HEAD_BYTES_PER_RECORD = 2048
 _SCHEME_AND_HOST = r"\A[^:/]+:(?://[^/]*)?"
+# Spark's readers skip a file whose name starts with . or _, and can't open one with a colon in its path.
+_NEEDS_ALIAS = re.compile(r"(?:\A|/)[._][^/]*\Z|:")
+_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
+Hold = Callable[[DataFrame], DataFrame]
 
 
 class CsvFiles(NamedTuple):
@@ -31,19 +39,14 @@ class CsvFiles(NamedTuple):
     records: DataFrame
 
 
-def text_column(spark: SparkSession, name: str, values: Sequence[str]) -> DataFrame:
-    """A list of paths or names as a DataFrame. Going through Arrow spares Spark from starting Python workers."""
-    return spark.createDataFrame(pyarrow.table({name: pyarrow.array(values, pyarrow.string())}))
+def text_columns(spark: SparkSession, **columns: Sequence[str]) -> DataFrame:
+    """Lists of names as a DataFrame. Going through Arrow spares Spark from starting Python workers."""
+    return spark.createDataFrame(pyarrow.table(columns, pyarrow.schema(dict.fromkeys(columns, pyarrow.string()))))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative path of every file below ``folder``, empty ones included, as ``file_name``.
-
-    As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
-    """
-    listing = spark.read.format("binaryFile").load(literal_path(folder), recursiveFileLookup=True)
-    paths = text_column(spark, "path", listing.inputFiles())
-    return paths.select(relative_path(spark, folder, F.col("path")).alias("file_name"))
+    """The relative path of every file below ``folder``, empty and hidden ones included, as ``file_name``."""
+    return text_columns(spark, file_name=[name for name, _ in Folder(spark, folder).files()])
 
 
 def relative_path(spark: SparkSession, folder: str, uri: Column) -> Column:
@@ -59,21 +62,48 @@ def is_csv(file_name: str = "file_name") -> Column:
     return F.col(file_name).endswith(".csv")
 
 
-def read_csv_files(
-    spark: SparkSession,
-    folder: str,
-    file_names: Sequence[str],
-    hold: Callable[[DataFrame], DataFrame] = checkpoint,
-) -> CsvFiles:
+def steady_splits(spark: SparkSession) -> AbstractContextManager:
+    """Within this block, files are cut into the same splits even if executors come and go."""
+    return setting(spark, _SPLITS_SETTING, spark.conf.get(_SPLITS_SETTING, str(spark.sparkContext.defaultParallelism)))
+
+
+def read_csv_files(spark: SparkSession, folder: str, file_names: Sequence[str], hold: Hold = checkpoint) -> CsvFiles:
     """The headers and non-blank records of some files in ``folder``.
 
-    ``record_no`` counts each file's records from 1, and ``files`` has their number as ``record_count``. Empty
-    files give nothing. ``hold`` keeps the scan, so that every step sees the files cut into the same blocks.
+    ``record_no`` counts each file's records from 1, and ``files`` has their number as ``record_count``. A file with
+    an unclosed quote is marked as ``broken`` and gives no records. Empty files give nothing.
+
+    The files are scanned now for a summary, which ``hold`` keeps, and again when the records are read. That fails if
+    they have changed or are split differently, so both should happen under ``steady_splits``.
     """
-    lines = hold(_scan_lines(spark, [literal_path(f"{folder}/{name}") for name in file_names]))
-    blocks = hold(_chain_blocks(lines).withColumn("file_name", relative_path(spark, folder, F.col("path"))))
-    files = blocks.groupBy("file_name").agg(F.max("header").alias("header"), F.max("last_record").alias("record_count"))
-    return CsvFiles(files, _join_lines(lines, blocks))
+    lines, file_name = _scan_lines(spark, Folder(spark, folder), file_names)
+    blocks = hold(chain_blocks(lines).withColumn("file_name", file_name))
+    return CsvFiles(describe_files(blocks), join_lines(lines, blocks))
+
+
+def read_csv_heads(spark: SparkSession, folder: str, file_names: Sequence[str], hold: Hold, records: int) -> CsvFiles:
+    """Like ``read_csv_files``, but with only the first ``records`` of each file for certain.
+
+    A few kilobytes of each file are fetched. Only a file whose first records aren't whole in those is scanned.
+    """
+    source, size = Folder(spark, folder), (records + 1) * _HEAD_BYTES_PER_RECORD
+    names, texts, cut = [], [], []
+    for name, head in side_by_side(spark, lambda name: (name, source.head(name, size)), file_names):
+        if len(head) == size:
+            head = head.rpartition(b"\n")[0]
+            cut.append(name)
+        if head or name in cut:
+            names.append(name)
+            texts.append(head.decode("utf-8-sig", "replace"))
+    lines = text_columns(spark, path=names, head=texts).selectExpr(
+        "path", "0 AS split_start", "0 AS block", r"posexplode(split(head, '\n')) AS (line_id, value)"
+    )
+    blocks = hold(chain_blocks(lines).withColumn("file_name", F.col("path")))
+    too_short = F.col("file_name").isin(*cut) & (F.col("broken") | (F.col("record_count") < records))
+    longer = [file.file_name for file in describe_files(blocks).where(too_short).collect()]
+    whole = ~F.col("file_name").isin(*longer)
+    heads = describe_files(blocks).where(whole), join_lines(lines, blocks).where(whole)
+    return CsvFiles(*(map(DataFrame.union, heads, read_csv_files(spark, folder, longer, hold)) if longer else heads))
 
 
 def bind_columns(csv: CsvFiles, columns: Sequence[str]) -> DataFrame:
@@ -105,103 +135,27 @@ def with_fields(rows: DataFrame, record: Column, width: int, name: str) -> DataF
     return rows.withColumn(name, fields(record, width)).withColumn(name, F.array(f"{name}.*"))
 
 
-def _scan_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line, with the number of records that its block has begun so far.
+def _scan_lines(spark: SparkSession, folder: Folder, names: Sequence[str]) -> tuple[DataFrame, Column]:
+    """Every line of the files with its place, and the file name that a line's ``path`` stands for.
 
-    Whether a block starts inside a quoted field depends on the blocks before it, so each line is counted for
-    both cases. The columns that end in ``_0`` hold if it doesn't, those in ``_1`` if it does.
+    A file that Spark can't read by its name is mounted under an alias in a view file system, which copies nothing.
     """
-    text = F.col("value")
-    in_block = Window.partitionBy(*_BLOCK).orderBy("line_id")
-    lines = spark.read.text(paths, lineSep="\n").select(
+    view, paths, mounts = uuid4().hex, [], {}
+    for name in names:
+        if _NEEDS_ALIAS.search(name):
+            paths.append(f"viewfs://{view}/{name.encode().hex()}")
+            mounts[f"fs.viewfs.mounttable.{view}.link./{name.encode().hex()}"] = folder.uri(name)
+            mounts["fs.file.impl"] = "org.apache.hadoop.fs.RawLocalFileSystem"
+            mounts["fs.file.impl.disable.cache"] = "true"
+        else:
+            paths.append(literal_path(folder / name))
+    lines = spark.read.options(**mounts).text(paths, lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.monotonically_increasing_id().alias("line_id"),
-        text,
-        ends_inside_quotes(text, starts_inside=False).alias("open_0"),
-        ends_inside_quotes(text, starts_inside=True).alias("open_1"),
-    )
-    lines = lines.withColumn("block", F.expr(f"line_id DIV {_LINES_PER_BLOCK}"))
-    lines = _follow_quotes(lines, in_block).withColumns(
-        {
-            "first_line": F.when(F.row_number().over(in_block) == 1, _without_carriage_return(text)),
-            "filled": ~is_blank(_without_carriage_return(text)),
-        }
-    )
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return lines.withColumns(
-        {f"records_{case}": F.count_if(F.col("filled") & ~F.col(f"inside_{case}")).over(so_far) for case in (0, 1)}
+        "value",
     )
-
-
-def _follow_quotes(pieces: DataFrame, in_order: WindowSpec) -> DataFrame:
-    """Work out which consecutive pieces of text start inside a quoted field.
-
-    ``open_0`` and ``open_1`` say whether a piece ends inside one if it starts outside or inside. A piece thus
-    keeps the state, flips it, or settles it whatever it was. The state before a piece is the last settled one
-    (or the first piece's, 0 or 1, giving ``inside_0`` and ``inside_1``), flipped as often as it has been since.
-    """
-    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    open_0, open_1, flipped = F.col("open_0"), F.col("open_1"), F.col("flipped")
-    pieces = pieces.withColumn("flipped", F.count_if(open_0 & ~open_1).over(before) % 2 == 1)
-    settled = F.last(F.when(open_0 == open_1, open_0 != flipped), ignorenulls=True).over(before)
-    return (
-        pieces.withColumn("settled", settled)
-        .withColumns({f"inside_{case}": F.coalesce("settled", F.lit(bool(case))) != flipped for case in (0, 1)})
-        .drop("flipped", "settled")
-    )
-
-
-def _for_case(name: str, inside: Column) -> Column:
-    return F.when(inside, F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
-
-
-def _chain_blocks(lines: DataFrame) -> DataFrame:
-    """One row per block: whether it starts inside a quoted field, and the numbers of the records that begin in it.
-
-    The header, which is a file's first line, counts as record 0.
-    """
-    blocks = lines.groupBy(*_BLOCK).agg(
-        F.max("first_line").alias("first_line"),
-        *(F.max(f"records_{case}").alias(f"records_{case}") for case in (0, 1)),
-        *(F.max_by(_for_case("open", F.col(f"inside_{case}")), "line_id").alias(f"open_{case}") for case in (0, 1)),
-    )
-    in_file = Window.partitionBy("path").orderBy("split_start", "block")
-    header, records = F.first("first_line").over(in_file), _for_case("records", F.col("inside_0"))
-    last_record = F.sum(records).over(in_file) - F.when(is_blank(header), 0).otherwise(1)
-    return _follow_quotes(blocks, in_file).select(
-        *_BLOCK,
-        F.when(F.row_number().over(in_file) == 1, header).alias("header"),
-        F.col("inside_0").alias("block_inside"),
-        (last_record - records).alias("record_before"),
-        last_record.alias("last_record"),
-    )
-
-
-def _join_lines(lines: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The records after the header. Only the lines of records that have several are shuffled."""
-    block_inside = F.col("block_inside")
-    inside = _for_case("inside", block_inside)
-    lines = (
-        lookup(lines, blocks, _BLOCK, "inner")
-        .where(inside | F.col("filled"))
-        .select(
-            "file_name",
-            (F.col("record_before") + _for_case("records", block_inside)).alias("record_no"),
-            F.struct("split_start", "line_id").alias("position"),
-            "value",
-            (inside | F.col("open_0")).alias("partial"),
-        )
-        .where("record_no > 0")
-    )
-    joined = (
-        lines.where("partial")
-        .groupBy("file_name", "record_no")
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n").alias("value"))
-    )
-    records = lines.where("NOT partial").select(*joined.columns).unionByName(joined)
-    return records.select("file_name", "record_no", _without_carriage_return(F.col("value")).alias("csv_text"))
-
-
-def _without_carriage_return(text: Column) -> Column:
-    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    path = F.col("path")
+    unaliased = F.when(path.startswith(f"viewfs://{view}/"), F.unhex(F.substring_index(path, "/", -1)).cast("string"))
+    file_name = unaliased.otherwise(relative_path(spark, folder.path, path))
+    return lines.withColumn("block", F.expr(f"line_id DIV {_LINES_PER_BLOCK}")), file_name

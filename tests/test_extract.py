@@ -1,18 +1,20 @@
 import csv
 import random
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
 from starcellar.functions.csv_text import MISSING_VALUE_MARKS
-from starcellar.plans.extract import extract
+from starcellar.plans.extract import REFUSED_FILES, extract
 from starcellar.quality.landing import landing_file_check, preview_landing_files
 from starcellar.schemas import FEED_COLUMNS, PROCESSED_FILES, STAGING_SALES
 from starcellar.sources.landing import bind_columns, read_csv_files
+from starcellar.sources.scratch import Scratch
 from starcellar.sources.warehouse import Warehouse
 from tests.support.failures import dying_before_write_to
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import files_below, line, staged, values, write_csv
+from tests.support.tables import fact, files_below, line, staged, values, write_csv
 
 RUN = datetime(2024, 2, 1)
 LATER = RUN + timedelta(hours=1)
@@ -127,3 +129,60 @@ def test_row_ids_go_on_after_a_run_of_only_empty_files(spark, tables, landing):
     write_csv(landing / "b.csv", line())
     extract(warehouse, str(landing), LATER)
     assert values(warehouse.read(STAGING_SALES), "source_row") == [90, 91]
+
+
+def test_files_that_spark_takes_for_hidden_are_staged_too(warehouse, landing):
+    names = [".d.csv", "_b é.csv", "_late/c.csv", "a.csv", "sales 2024-01-05T10:30.csv"]
+    for name in names:
+        write_csv(landing / name, line(name))
+    assert extract(warehouse, str(landing), RUN) == names
+    assert values(warehouse.read(STAGING_SALES), "file_name", "invoice_line_no") == [(name, name) for name in names]
+
+
+def test_a_record_with_very_many_surplus_fields_is_staged_and_previewed(spark, warehouse, landing):
+    landing.mkdir()
+    (landing / "a.csv").write_text('store,name\n1,"a, b"' + ',"x"' * 21_000 + "\n2,c\n")
+    extract(warehouse, str(landing), RUN)
+    assert values(warehouse.read(STAGING_SALES), "store", "name") == [("1", "a, b"), ("2", "c")]
+    preview = preview_landing_files(spark, warehouse.folder.path, str(landing))
+    assert values(preview, "field_value") == ["1", "2", "a, b", "c"]
+
+
+def test_a_preview_reads_only_the_beginning_of_a_file(spark, empty, landing, monkeypatch):
+    write_csv(landing / "a.csv", *(line(f"L{number}") for number in range(1000)))
+    monkeypatch.delattr("starcellar.sources.landing._scan_lines")
+    assert values(preview_landing_files(spark, empty, str(landing), rows=2, columns=1), "field_value") == ["L0", "L1"]
+
+
+def test_files_wait_until_the_run_time_is_after_the_mark(spark, tables, landing):
+    warehouse = Warehouse(spark, tables(sales_fact=[fact(1, processed_timestamp=LATER)]))
+    write_csv(landing / "a.csv", line())
+    staged_at = [extract(warehouse, str(landing), time) for time in (RUN, LATER, LATER + timedelta(seconds=1))]
+    assert staged_at == [[], [], ["a.csv"]]
+
+
+def test_a_file_with_an_unclosed_quote_is_refused_by_name(warehouse, landing, caplog):
+    # The quoting is broken on purpose.
+    write_csv(landing / "fine.csv", line())
+    (landing / "open.csv").write_text('store,name\n1,"SHOP\n' + "2,OTHER\n" * 3000)
+    (landing / "runs on.csv").write_text('store,name\n1,"SHOP\n2,OTHER\n3,"A, B"\n')
+    assert extract(warehouse, str(landing), RUN) == ["fine.csv"]
+    assert values(warehouse.read(STAGING_SALES), "file_name") == ["fine.csv"]
+    assert "open.csv is refused" in caplog.text
+
+    write_csv(landing / "open.csv", line())
+    assert extract(warehouse, str(landing), LATER) == ["open.csv"]
+    assert values(warehouse.read(PROCESSED_FILES), "file_name") == ["fine.csv", "open.csv"]
+    refused = [(name, "unclosed_quote", RUN) for name in ("open.csv", "runs on.csv")]
+    assert values(warehouse.read(REFUSED_FILES)) == refused
+
+
+def test_only_records_of_several_lines_are_shuffled_and_a_changed_file_is_noticed(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text('a\n111\n"2\n2"\n')
+    with Scratch() as scratch:
+        records = read_csv_files(spark, str(tmp_path), ["a.csv"], scratch.table).records
+        records.explain()
+        assert re.findall(r"\bExchange \w+\((\w+)\S+ (\w+)", capsys.readouterr().out) == [("file_name", "record_no")]
+        (tmp_path / "a.csv").write_text('a\n1\n1\n"2\n2"\n')
+        with pytest.raises(Exception, match="while it was being read"):
+            records.collect()
