@@ -1,4 +1,4 @@
-"""The command line: ``load``, ``extract``, ``watch``, and one command for each job."""
+"""The command line: ``load``, ``extract``, ``watch``, ``follow``, and one command for each job."""
 
 import argparse
 import inspect
@@ -17,10 +17,13 @@ from starcellar.schemas import MISSING
 from starcellar.session import build_session
 from starcellar.sources.warehouse import Warehouse
 from starcellar.streaming.landing import watch_landing
+from starcellar.streaming.triggered import load_notified_files
 
 _HELP = {
     "location": "the warehouse's folder",
     "landing": "the folder that the CSV files arrive in",
+    "events": "the folder that holds the table upload_events",
+    "cut_off": "the time from which on loads are undone, in ISO format without a zone",
     "target": "where to write; by default a new folder below spark.checkpoint.dir",
     "every": "keep running at this interval, such as '5 seconds', instead of stopping once caught up",
     "run_time": "the time to stamp on new rows, in ISO format without a zone; a real run defaults to now, in UTC",
@@ -54,8 +57,9 @@ def _parser() -> argparse.ArgumentParser:
 
     watch = add_command("watch", watch_landing, _watch, "landing", "location")
     watch.add_argument("--archive", help="the folder to move loaded files to")
-    watch.add_argument("--every", help=_HELP["every"])
-    _add_rule_options(watch)
+    for command in (watch, add_command("follow", load_notified_files, _follow, "events", "landing", "location")):
+        command.add_argument("--every", help=_HELP["every"])
+        _add_rule_options(command)
 
     for name, job in JOBS.items():
         _add_job_options(add_command(name, job, _run_job, "location"), job)
@@ -121,6 +125,10 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
     watch_landing(spark, options.landing, options.location, options.archive, _rules(options), options.every)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    load_notified_files(spark, options.events, options.landing, options.location, _rules(options), options.every).show()
+
+
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     job = JOBS[options.command]
     given = {

@@ -1,21 +1,16 @@
 """Loading landing files as they arrive."""
 
-from dataclasses import replace
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcellar.plans.extract import extract
-from starcellar.plans.load import load_backlog
-from starcellar.plans.rules import DEFAULT_RULES, LoadRules, now
-from starcellar.schemas import PROCESSED_FILES, STAGING_SALES
+from starcellar.plans.arrivals import load_arrivals
+from starcellar.plans.rules import DEFAULT_RULES, LoadRules
+from starcellar.schemas import PROCESSED_FILES
+from starcellar.session import side_by_side
 from starcellar.sources.folders import Folder, literal_path
-from starcellar.sources.landing import relative_path
-from starcellar.sources.warehouse import Warehouse, batch_of, time_of
-from starcellar.streaming.runner import MAX_FILES_PER_BATCH, run_stream
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from starcellar.sources.landing import relative_path, text_columns
+from starcellar.sources.warehouse import Warehouse
+from starcellar.streaming.runner import MAX_FILES_PER_BATCH, run_stream, stream_paths
 
 
 def watch_landing(
@@ -29,39 +24,47 @@ def watch_landing(
 ) -> None:
     """Load each CSV file that arrives in ``landing`` into the warehouse at ``location``, exactly once.
 
-    The stream notices the files, and each micro-batch runs the ordinary load on them. The ledger and the
-    high-water mark make a repeated batch harmless. Loaded files are then moved below ``archive``, if there is one.
+    Each micro-batch loads the files that the stream has noticed, and then moves them below ``archive``, if there is
+    one. A file with an unclosed quote or an oversized item price is refused: it is named in the log and in
+    ``refused_files``, changes nothing else, and stays where it is until a corrected one takes its place.
 
-    How files happen to be grouped into batches must not change the facts. So lines are de-duplicated per file,
-    and an oversized price counts as unreadable instead of stopping the stream.
+    Spark's file source overlooks such replacements, empty files and names that start with ``.`` or ``_``. So whenever
+    it has caught up, the folder is swept for files that haven't been tried in their present state.
     """
     warehouse, source = Warehouse(spark, location), Folder(spark, landing)
     if archive and (Folder(spark, archive) / "").startswith(source / ""):
         raise ValueError("The archive must lie outside the landing folder, or its files would be loaded again")
-    rules = replace(rules, dedup_per_file=True, fail_on_oversized_price=False)
+    tried: dict[str, int] = {}
 
-    def load_files(arrivals: DataFrame, batch_id: int) -> None:
-        run_time = _next_run_time(warehouse)
-        extract(warehouse, landing, run_time, listing=arrivals)
-        load_backlog(warehouse, run_time, rules)
+    def load(modified: dict[str, int]) -> None:
+        arrivals = text_columns(spark, file_name=list(modified))
+        run_time = load_arrivals(warehouse, landing, arrivals, rules)
+        tried.update(modified)
         if archive:
-            for (name,) in arrivals.collect():
-                # A folder per run keeps apart the files that are uploaded again under the same name.
-                source.move(name, f"{archive}/{run_time:%Y%m%dT%H%M%S%f}/{name}")
+            # A folder per run keeps apart the files that are uploaded again under the same name.
+            folder = f"{archive}/{run_time:%Y%m%dT%H%M%S%f}"
+            finished = [name for (name,) in arrivals.join(warehouse.read(PROCESSED_FILES), "file_name", "semi").collect()]
+            side_by_side(spark, lambda name: source.move(name, f"{folder}/{name}"), finished)
+            for name in finished:
+                del tried[name]
 
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch)
-        # An upload may keep an old modification time, which must not hide it.
-        .option("maxFileAge", "36500d")
-        .load(literal_path(landing))
-    )
-    arrivals = files.select(relative_path(spark, landing, F.col("_metadata.file_path")).alias("file_name"))
-    run_stream(arrivals, "landing", warehouse, load_files, every)
+    def sweep() -> None:
+        untried = [(name, time) for name, time in source.files() if name.endswith(".csv") and tried.get(name) != time]
+        for start in range(0, len(untried), files_per_batch):
+            load(dict(untried[start : start + files_per_batch]))
 
+    def load_batch(arrivals: DataFrame, batch_id: int) -> None:
+        names = [name for (name,) in arrivals.dropna().collect() if source.exists(name)]
+        if names:
+            load({name: source.modified(name) for name in names})
+        else:
+            sweep()
 
-def _next_run_time(warehouse: Warehouse) -> datetime:
-    """The time now, but after every earlier run even if the clock has been set back."""
-    last = max(warehouse.last_batch(STAGING_SALES), warehouse.last_batch(PROCESSED_FILES))
-    return time_of(max(batch_of(now()), last + 1))
+    paths = stream_paths(spark, literal_path(landing), files_per_batch, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    arrivals = paths.select(relative_path(spark, landing, F.col("path")).alias("file_name"))
+    if every:
+        ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        arrivals = arrivals.union(ticks.select(F.lit(None)))
+    run_stream(arrivals, "landing", warehouse, load_batch, every)
+    if not every:
+        sweep()

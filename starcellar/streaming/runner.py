@@ -1,47 +1,76 @@
 """Running a stream whose micro-batches write to warehouse tables."""
 
 from collections.abc import Callable
+from itertools import count
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starcellar.functions.logic import any_of
 from starcellar.schemas import Table
 from starcellar.sources.scratch import fresh_path
-from starcellar.sources.warehouse import Warehouse, open_warehouse
+from starcellar.sources.warehouse import Warehouse
 
 MAX_FILES_PER_BATCH = 10_000
+MAX_KEY_RANGES = 64
 
+WriteBatch = Callable[[DataFrame, int], object]
 
-def open_stream(spark: SparkSession, location: str, table: Table, target: str | None) -> tuple[DataFrame, Warehouse]:
-    """A table's rows as a stream, and the place for what is made of them.
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def stream_output(spark: SparkSession, target: str | None) -> Warehouse:
+    """The place for a stream's tables. A stream resumes if it is given the same ``target`` again."""
+    return Warehouse(spark, target or fresh_path(spark, "stream"))
 
-    A stream resumes where it stopped if it is given the same ``target`` again. Without one it starts afresh.
-    """
-    rows = open_warehouse(spark, location).read_stream(table, maxFilesPerTrigger=str(MAX_FILES_PER_BATCH))
-    return rows, Warehouse(spark, target or fresh_path(spark, "stream"))
 
+def stream_paths(spark: SparkSession, pattern: str, files_per_batch: int, **options: str | bool) -> DataFrame:
+    """A stream of the URI, as ``path``, of each file that matches a pattern now or later. No file is opened."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    # An upload may keep an old modification time, which must not hide it.
+    files = reader.load(pattern, maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **options)
+    return files.select(F.col("_metadata.file_path").alias("path"))
 
-def run_stream(
-    rows: DataFrame,
-    name: str,
-    output: Warehouse,
-    write_batch: Callable[[DataFrame, int], object],
-    every: str | None = None,
-    mode: str = "append",
+
+def follow_table(
+    source: Warehouse, table: Table, name: str, output: Warehouse, write_batch: WriteBatch, every: str | None
 ) -> None:
+    """Run a stream over the rows of an append-only table.
+
+    What is streamed are the table's commits, so the files of a write that never finished are never read.
+    """
+
+    def read_and_write(commits: DataFrame, batch_id: int) -> None:
+        write_batch(source.read_commits(table, [unquote(uri) for (uri,) in commits.collect()]), batch_id)
+
+    commits = stream_paths(source.spark, source.commit_pattern(table), MAX_FILES_PER_BATCH)
+    run_stream(commits, name, output, read_and_write, every)
+
+
+def run_stream(rows: DataFrame, name: str, output: Warehouse, write_batch: WriteBatch, every: str | None) -> None:
     """Process what has arrived and return, or with an interval such as '5 seconds' go on until the query is stopped.
 
     The checkpoint is kept beside the output tables, so that batch numbers and stored rows can't part ways. After a
     failure Spark delivers the last batch again, which ``write_batch`` must allow for.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = rows.writeStream.outputMode(mode).foreachBatch(write_batch).trigger(**trigger)
+    writer = rows.writeStream.foreachBatch(write_batch).trigger(**trigger)
     writer.option("checkpointLocation", output.folder / f"checkpoints/{name}").start().awaitTermination()
 
 
-def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key lies between the batch's least and greatest.
+def read_near(warehouse: Warehouse, log: Table, batch: DataFrame) -> DataFrame:
+    """The rows of a log that lie in a few ranges of its first clustering key, which cover those of the batch.
 
-    Invoice numbers and event ids rise over time, so this lets the scan skip most of a long history.
+    Keys that agree in all but their last characters share a range. A late row thus adds a narrow range of its own
+    rather than all the history since, and the scan skips the row groups in between.
     """
-    least, greatest = batch.selectExpr(f"min({key})", f"max({key})").first()
-    return stored.where(stored[key].between(least, greatest))
+    key, stored = log.clustering[0], warehouse.read(log)
+    if not warehouse.writes(log):
+        return stored
+    text = F.col(key).cast("string")
+    for coarseness in count():
+        zones = batch.groupBy(F.left(text, F.length(text) - 3 - 2**coarseness)).agg(F.min(key), F.max(key))
+        ranges = zones.take(MAX_KEY_RANGES + 1)
+        if len(ranges) <= MAX_KEY_RANGES:
+            return stored.where(any_of([F.lit(False), *(F.col(key).between(low, high) for _, low, high in ranges)]))

@@ -3,6 +3,8 @@
 Invoices and their corrections arrive months late, so there is no watermark: every row counts whenever it comes.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ from starcellar.functions.parsing import calendar_date, number, store_id
 from starcellar.operators.cleaning import select_once
 from starcellar.operators.joins import lookup, union_all
 from starcellar.schemas import ARRIVAL_ORDER, MONEY, MONEY_TOTAL, STAGING_SALES, STORE_DIM, UNKNOWN, Table
-from starcellar.sources.scratch import Scratch, checkpoint
+from starcellar.sources.scratch import Scratch
 from starcellar.sources.warehouse import Warehouse, open_warehouse
-from starcellar.streaming.runner import open_stream, run_stream, within_range_of
+from starcellar.streaming.runner import follow_table, read_near, stream_output
 
 DAILY_COUNTY_SALES = Table(
     "daily_county_sales",
@@ -29,6 +31,7 @@ STORE_TOTALS = Table(
         "resent_lines": "bigint",
         "revenue": MONEY_TOTAL,
     },
+    clustering=("sale_month", "store_id"),
 )
 SEEN_LINES = Table(
     "seen_lines",
@@ -40,11 +43,11 @@ SEEN_LINES = Table(
         "revenue": MONEY,
         "copies": "bigint",
     },
+    clustering=("invoice_line_no", "store_id"),
+    is_log=True,
 )
 
 _LINE = ["invoice_line_no", "store_id"]
-_MAX_BROADCAST_STORES = 500_000
-_STORE_SALTS = 32
 
 
 def stream_daily_county_sales(
@@ -52,29 +55,24 @@ def stream_daily_county_sales(
 ) -> DataFrame:
     """Keep a table of lines, revenue and liters per sale date and county, and return it.
 
-    A line's county is that of its store's version that is active when the stream starts. The stream's state is the
-    table itself, so it grows with the calendar and not with the sales.
+    A line's county is that of its store's version that is active when the stream starts. Each batch is added to the
+    table itself, which grows with the calendar and not with the sales.
     """
-    staged, output = open_stream(spark, location, STAGING_SALES, target)
-    lines = select_once(
-        staged,
-        store_id().alias("store_id"),
-        "source_row",
-        calendar_date("date").alias("sale_date"),
-        _amount("sale_dollars").alias("revenue"),
-        _amount("sale_liters").alias("liters"),
-    )
-    totals = (
-        _with_county(lines.where(F.isnotnull("sale_date")), open_warehouse(spark, location).read(STORE_DIM))
-        .fillna(UNKNOWN, ["county"])
-        .groupBy("sale_date", "county")
-        .agg(F.count("*").alias("line_count"), *(money_total(name).alias(name) for name in ("revenue", "liters")))
-    )
+    source, output = open_warehouse(spark, location), stream_output(spark, target)
+    county = F.max_by("county", "store_key").alias("county")
+    counties = source.read(STORE_DIM).where("is_active").groupBy("store_id").agg(county)
 
-    def store_totals(batch: DataFrame, batch_id: int) -> None:
-        output.replace(DAILY_COUNTY_SALES, batch, batch_id)
+    def add_batch(staged: DataFrame, batch_id: int) -> None:
+        if output.last_batch(DAILY_COUNTY_SALES) < batch_id:
+            totals = (
+                output.read(DAILY_COUNTY_SALES)
+                .unionByName(_county_lines(staged, counties))
+                .groupBy("sale_date", "county")
+                .agg(F.sum("line_count"), money_total("revenue"), money_total("liters"))
+            )
+            output.replace(DAILY_COUNTY_SALES, totals.toDF(*DAILY_COUNTY_SALES.columns), batch_id)
 
-    run_stream(totals, DAILY_COUNTY_SALES.name, output, store_totals, every, mode="complete")
+    follow_table(source, STAGING_SALES, DAILY_COUNTY_SALES.name, output, add_batch, every)
     return output.read(DAILY_COUNTY_SALES)
 
 
@@ -86,61 +84,61 @@ def stream_corrected_store_totals(
     Any line may be corrected at any time, and remembering all of them is too much for a stream's state. They are
     kept in a table instead, from which each batch reads back only the lines that it touches.
     """
-    staged, output = open_stream(spark, location, STAGING_SALES, target)
+    source, output = open_warehouse(spark, location), stream_output(spark, target)
+    follow_table(source, STAGING_SALES, STORE_TOTALS.name, output, partial(_correct, output), every)
+    return output.read(STORE_TOTALS)
+
+
+def _county_lines(staged: DataFrame, counties: DataFrame) -> DataFrame:
     lines = select_once(
         staged,
-        "invoice_line_no",
         store_id().alias("store_id"),
-        *ARRIVAL_ORDER,
-        month_label(calendar_date("date")).alias("sale_month"),
+        calendar_date("date").alias("sale_date"),
+        F.lit(1).alias("line_count"),
         _amount("sale_dollars").alias("revenue"),
-        F.lit(1).alias("copies"),
-    ).dropna(subset=_LINE)
-    run_stream(lines, STORE_TOTALS.name, output, lambda batch, batch_id: _correct(output, batch, batch_id), every)
-    return output.read(STORE_TOTALS)
-
-
-def _with_county(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Join a stream to its stores' counties.
-
-    A stateful stream runs without adaptive execution. So the stores are counted here, and if they are too many to
-    broadcast, a salt spreads the lines of the busiest ones.
-    """
-    county = F.max_by("county", "store_key").alias("county")
-    counties = checkpoint(versions.where("is_active").groupBy("store_id").agg(county))
-    if counties.count() <= _MAX_BROADCAST_STORES:
-        return lookup(lines, F.broadcast(counties), ["store_id"])
-    salted = lines.withColumn("salt", F.pmod(F.hash("source_row"), F.lit(_STORE_SALTS)))
-    copied = counties.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_STORE_SALTS - 1))))
-    return lookup(salted, copied.hint("merge"), ["store_id", "salt"])
+        _amount("sale_liters").alias("liters"),
+    )
+    located = lookup(lines.where(F.isnotnull("sale_date")), counties, ["store_id"])
+    return located.fillna(UNKNOWN, ["county"]).drop("store_id")
 
 
-def _correct(output: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def _correct(output: Warehouse, staged: DataFrame, batch_id: int) -> None:
     """Take back what the batch's lines have counted so far, and add what they count now.
 
     The totals are written before the lines, so a repeated batch never finds itself among the earlier lines.
     """
     if output.last_batch(SEEN_LINES) >= batch_id:
         return
+    lines = select_once(
+        staged,
+        "invoice_line_no",
+        store_id().alias("store_id"),
+        *ARRIVAL_ORDER,
+        month_label(calendar_date("date")).alias("sale_month"),
+        _amount("sale_dollars").alias("revenue"),
+        F.lit(1).alias("copies"),
+    )
     with Scratch() as scratch:
-        arrived = scratch.table(_last_copies(batch))
+        arrived = scratch.table(_last_copies(lines.dropna(subset=_LINE)))
         if output.last_batch(STORE_TOTALS) < batch_id:
-            seen = within_range_of(output.read(SEEN_LINES), arrived, "invoice_line_no")
+            seen = read_near(output, SEEN_LINES, arrived)
             earlier = scratch.table(_last_copies(seen.join(arrived, _LINE, "left_semi")))
             current = _last_copies(earlier.unionByName(arrived))
-            totals = (
-                union_all([output.read(STORE_TOTALS), _contribution(earlier, -1), _contribution(current, 1)])
-                .groupBy("store_id", "sale_month")
-                .agg(
-                    F.sum("line_count").alias("line_count"),
-                    F.sum("resent_lines").alias("resent_lines"),
-                    money_total("revenue").alias("revenue"),
-                )
+            changes = scratch.table(_summed(_contribution(earlier, -1), _contribution(current, 1)))
+            output.rewrite_often(
+                STORE_TOTALS,
+                changes.select(*STORE_TOTALS.clustering),
+                lambda totals: _summed(totals, changes).where("line_count > 0"),
+                batch_id,
             )
-            output.replace(STORE_TOTALS, totals.where("line_count > 0"), batch_id)
         output.append(SEEN_LINES, arrived, batch_id)
 
 
+def _summed(*parts: DataFrame) -> DataFrame:
+    sums = F.sum("line_count"), F.sum("resent_lines"), money_total("revenue")
+    return union_all(parts).groupBy("store_id", "sale_month").agg(*sums).toDF(*STORE_TOTALS.columns)
+
+
 def _last_copies(lines: DataFrame) -> DataFrame:
     last = F.max(F.struct(*ARRIVAL_ORDER, "sale_month", "revenue"))
     merged = lines.groupBy(*_LINE).agg(last.alias("last"), F.sum("copies").alias("copies"))

@@ -4,15 +4,19 @@ Notifications are delivered at least once and arbitrarily late. Since no waterma
 stream's state, the events already handled are remembered in a table.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starcellar.functions.dates import wall_seconds
 from starcellar.functions.events import notification_field, parse_notification
 from starcellar.functions.logic import any_null, first_label
 from starcellar.operators.cleaning import select_once
 from starcellar.schemas import UPLOAD_EVENTS, Table
 from starcellar.sources.scratch import Scratch
-from starcellar.streaming.runner import open_stream, run_stream, within_range_of
+from starcellar.sources.warehouse import Warehouse, open_warehouse
+from starcellar.streaming.runner import follow_table, read_near, stream_output
 
 LANDING_BUCKET = "feed-landing"
 
@@ -25,12 +29,15 @@ UPLOAD_DECISIONS = Table(
         "object_name": "string",
         "action": "string",
     },
+    clustering=("event_id",),
+    is_log=True,
 )
 UPLOAD_BURSTS = Table(
     "upload_bursts",
     {"object_name": "string", "first_event": "timestamp_ntz", "last_event": "timestamp_ntz", "event_count": "bigint"},
+    clustering=("object_name", "first_event"),
 )
-COUNTED_EVENTS = Table("counted_events", {"event_id": "bigint"})
+COUNTED_EVENTS = Table("counted_events", {"event_id": "bigint"}, clustering=("event_id",), is_log=True)
 
 
 def decide(events: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
@@ -47,6 +54,11 @@ def decide(events: DataFrame, bucket: str = LANDING_BUCKET) -> DataFrame:
     return decoded.withColumn("action", action)
 
 
+def log_decisions(output: Warehouse, bucket: str, events: DataFrame, batch_id: int) -> None:
+    """Add a decision to the log for each of the events that has none yet."""
+    output.append(UPLOAD_DECISIONS, decide(_unseen(events, output, UPLOAD_DECISIONS), bucket), batch_id)
+
+
 def route_upload_events(
     spark: SparkSession,
     location: str,
@@ -55,12 +67,8 @@ def route_upload_events(
     bucket: str = LANDING_BUCKET,
 ) -> DataFrame:
     """Decide once for each notification whether it starts a load, and return the log of decisions."""
-    events, output = open_stream(spark, location, UPLOAD_EVENTS, target)
-
-    def log_decisions(batch: DataFrame, batch_id: int) -> None:
-        output.append(UPLOAD_DECISIONS, decide(_unseen(batch, output.read(UPLOAD_DECISIONS)), bucket), batch_id)
-
-    run_stream(events, UPLOAD_DECISIONS.name, output, log_decisions, every)
+    source, output = open_warehouse(spark, location), stream_output(spark, target)
+    follow_table(source, UPLOAD_EVENTS, UPLOAD_DECISIONS.name, output, partial(log_decisions, output, bucket), every)
     return output.read(UPLOAD_DECISIONS)
 
 
@@ -73,18 +81,18 @@ def stream_upload_bursts(
     gap_seconds: int = 60,
 ) -> DataFrame:
     """Coalesce each landing object's notifications into bursts, which need one load each, and return the bursts."""
-    events, output = open_stream(spark, location, UPLOAD_EVENTS, target)
+    source, output = open_warehouse(spark, location), stream_output(spark, target)
 
     def add_events(batch: DataFrame, batch_id: int) -> None:
         with Scratch() as scratch:
-            uploads = scratch.table(decide(_unseen(batch, output.read(COUNTED_EVENTS)), bucket).where("action = 'run'"))
+            uploads = scratch.table(decide(_unseen(batch, output, COUNTED_EVENTS), bucket).where("action = 'run'"))
             # The bursts are written first, so a repeated batch can tell that they include it already.
             if output.last_batch(UPLOAD_BURSTS) < batch_id:
-                objects = uploads.select("object_name").distinct()
-                output.rewrite(UPLOAD_BURSTS, objects, lambda old: add_to_bursts(old, uploads, gap_seconds), batch_id)
+                add_uploads = partial(add_to_bursts, events=uploads, gap_seconds=gap_seconds)
+                output.rewrite_often(UPLOAD_BURSTS, uploads.select("object_name").distinct(), add_uploads, batch_id)
             output.append(COUNTED_EVENTS, uploads, batch_id)
 
-    run_stream(events, UPLOAD_BURSTS.name, output, add_events, every)
+    follow_table(source, UPLOAD_EVENTS, UPLOAD_BURSTS.name, output, add_events, every)
     return output.read(UPLOAD_BURSTS)
 
 
@@ -100,7 +108,7 @@ def add_to_bursts(bursts: DataFrame, events: DataFrame, gap_seconds: int) -> Dat
     )
     # Bursts that start in the same slot of one gap's length always join. Merging those first leaves the window
     # one row per slot, however many events an object has.
-    slot = F.floor(F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '0001-01-01', first_event)") / gap_seconds)
+    slot = F.floor(wall_seconds("first_event") / gap_seconds)
     slots = bursts.unionByName(singles).groupBy("object_name", slot.alias("slot")).agg(*merged)
     in_time = Window.partitionBy("object_name").orderBy("slot")
     quiet_since = F.max("last_event").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -113,6 +121,6 @@ def add_to_bursts(bursts: DataFrame, events: DataFrame, gap_seconds: int) -> Dat
     )
 
 
-def _unseen(batch: DataFrame, handled: DataFrame) -> DataFrame:
+def _unseen(batch: DataFrame, output: Warehouse, handled: Table) -> DataFrame:
     """One delivery of each of the batch's events that hasn't been handled before."""
-    return batch.dropDuplicates(["event_id"]).join(within_range_of(handled, batch, "event_id"), "event_id", "left_anti")
+    return batch.dropDuplicates(["event_id"]).join(read_near(output, handled, batch), "event_id", "left_anti")

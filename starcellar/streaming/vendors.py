@@ -8,12 +8,17 @@ from starcellar.operators.cleaning import drop_incomplete
 from starcellar.operators.dedup import dedup_keep_last
 from starcellar.operators.history import to_periods
 from starcellar.schemas import ARRIVAL_ORDER, STAGING_SALES, Table
-from starcellar.streaming.runner import open_stream, run_stream
+from starcellar.sources.warehouse import open_warehouse
+from starcellar.streaming.runner import follow_table, stream_output
 
 VENDOR_HISTORY = Table(
     "vendor_history",
     {"vendor_no": "string", "start_date": "date", "vendor_name": "string", "end_date": "date", "is_active": "boolean"},
 )
+DAILY_VENDOR_NAMES = Table(
+    "daily_vendor_names",
+    {"day": "date", **{name: STAGING_SALES.columns[name] for name in ("vendor_no", "vendor_name", *ARRIVAL_ORDER)}},
+)
 
 
 def stream_vendor_history(
@@ -21,20 +26,21 @@ def stream_vendor_history(
 ) -> DataFrame:
     """Keep a table with one row per name that a vendor has had, dated by staging day, and return it.
 
-    The stream's state is each vendor's last name of each day. The versions are derived from it anew for every
-    batch, because a late row can split a version or join two.
+    Each vendor's last name of each day is kept in a table. The versions are derived from it anew for every batch,
+    because a late row can split a version or join two. A repeated batch changes neither.
     """
-    staged, output = open_stream(spark, location, STAGING_SALES, target)
-    names = drop_incomplete(staged, ["vendor_no", "vendor_name"]).select(
-        text_id("vendor_no").alias("vendor_no"),
-        F.col("processed_timestamp").cast("date").alias("day"),
-        "vendor_name",
-        *ARRIVAL_ORDER,
-    )
-
-    def store_versions(daily_names: DataFrame, batch_id: int) -> None:
-        output.replace(VENDOR_HISTORY, to_periods(daily_names, "vendor_no", "day", ["vendor_name"]), batch_id)
-
-    daily_names = dedup_keep_last(names, ["vendor_no", "day"], ARRIVAL_ORDER)
-    run_stream(daily_names, VENDOR_HISTORY.name, output, store_versions, every, mode="complete")
+    source, output = open_warehouse(spark, location), stream_output(spark, target)
+
+    def add_names(staged: DataFrame, batch_id: int) -> None:
+        names = drop_incomplete(staged, ["vendor_no", "vendor_name"]).select(
+            text_id("vendor_no").alias("vendor_no"),
+            F.col("processed_timestamp").cast("date").alias("day"),
+            "vendor_name",
+            *ARRIVAL_ORDER,
+        )
+        daily = dedup_keep_last(output.read(DAILY_VENDOR_NAMES).unionByName(names), ["vendor_no", "day"], ARRIVAL_ORDER)
+        daily = output.replace(DAILY_VENDOR_NAMES, daily, batch_id)
+        output.replace(VENDOR_HISTORY, to_periods(daily, "vendor_no", "day", ["vendor_name"]), batch_id)
+
+    follow_table(source, STAGING_SALES, VENDOR_HISTORY.name, output, add_names, every)
     return output.read(VENDOR_HISTORY)

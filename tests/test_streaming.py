@@ -1,27 +1,41 @@
 """The streams across several deliveries, restarts and failures. A single delivery is compared with SQL elsewhere."""
 
+import json
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet
 import pytest
 
-from starcellar.schemas import PROCESSED_FILES, REJECTS, SALES_FACT, STAGING_SALES, UPLOAD_EVENTS
+from starcellar.plans.extract import REFUSED_FILES
+from starcellar.schemas import PROCESSED_FILES, REJECTS, SALES_FACT, STAGING_SALES, STORE_DIM, UPLOAD_EVENTS
 from starcellar.sources.warehouse import Warehouse
 from starcellar.sql_files import read_sql
 from starcellar.streaming.landing import watch_landing
+from starcellar.streaming.runner import read_near
 from starcellar.streaming.totals import (
     DAILY_COUNTY_SALES,
     SEEN_LINES,
+    STORE_TOTALS,
     stream_corrected_store_totals,
     stream_daily_county_sales,
 )
+from starcellar.streaming.triggered import load_notified_files
 from starcellar.streaming.uploads import COUNTED_EVENTS, UPLOAD_DECISIONS, route_upload_events, stream_upload_bursts
 from starcellar.streaming.vendors import VENDOR_HISTORY, stream_vendor_history
 from tests.support.compare import assert_same_table, run_sql
 from tests.support.failures import dying_before_write_to
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import files_below, frame, line, values, write_csv
+from tests.support.tables import files_below, frame, line, staged, values, write_csv, write_tables
+
+
+def upload(event_id, name, event_time=datetime(2024, 1, 5), bucket="feed-landing"):
+    payload = json.dumps({"data": {"bucket": bucket, "name": name}})
+    return {"event_id": event_id, "event_time": event_time, "payload": payload}
 
 
 def forget_last_commit(folder):
@@ -59,12 +73,44 @@ def test_result_does_not_depend_on_order_batches_or_stops(spark, odd, tables, tm
     assert_same_table(job(spark, location, str(target)).toArrow(), run_sql(read_sql(job.__name__), odd))
 
 
-def test_county_totals_are_the_same_with_too_many_stores_to_broadcast(spark, odd, monkeypatch):
-    monkeypatch.setattr("starcellar.streaming.totals._MAX_BROADCAST_STORES", 1)
-    totals = stream_daily_county_sales(spark, odd).toArrow()
+def test_county_totals_are_the_same_with_too_many_stores_to_broadcast(session_with, odd):
+    totals = stream_daily_county_sales(session_with({"spark.sql.autoBroadcastJoinThreshold": "1"}), odd).toArrow()
     assert_same_table(totals, run_sql(read_sql("stream_daily_county_sales"), odd))
 
 
+@pytest.mark.parametrize("job", [stream_daily_county_sales, stream_corrected_store_totals, stream_vendor_history])
+def test_the_files_of_an_unfinished_write_are_not_streamed(spark, tmp_path, job):
+    warehouse = Warehouse(spark, str(tmp_path / "ware house 100%"))
+    warehouse.append(STAGING_SALES, frame(spark, STAGING_SALES, staged(line(vendor_name="DEAD"), first_row=2)))
+    Path(warehouse.newest_write(STAGING_SALES).path.removeprefix("file:"), "_SUCCESS").unlink()
+    warehouse.append(STAGING_SALES, frame(spark, STAGING_SALES, staged(line())))
+    expected = run_sql(read_sql(job.__name__), write_tables(tmp_path / "plain", staging_sales=staged(line())))
+    assert_same_table(job(spark, warehouse.folder.path).toArrow(), expected)
+
+
+def test_bursts_ignore_a_change_to_summer_time(session_with, tables):
+    events = [upload(hour, "a.csv", datetime(2024, 3, 10, hour, 30)) for hour in (2, 3)]
+    session = session_with({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    assert values(stream_upload_bursts(session, tables(upload_events=events)), "event_count") == [1, 1]
+
+
+def test_many_small_batches_with_late_rows_leave_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starcellar.streaming.runner.MAX_FILES_PER_BATCH", 1)
+    monkeypatch.setattr("starcellar.sources.warehouse.LOG_FAN_IN", 3)
+    monkeypatch.setattr("starcellar.sources.warehouse.MAX_SMALL_WRITES", 4)
+    source, output, rows = Warehouse(spark, str(tmp_path / "source")), Warehouse(spark, str(tmp_path / "live")), []
+    for batch in range(10):
+        new = line(f"INV-{batch}00000001", date=f"{batch + 1}/1/2023")
+        rows += staged(new, line("INV-000000001", sale_dollars=str(batch)), first_row=2 * batch)
+        source.append(STAGING_SALES, frame(spark, STAGING_SALES, rows[-2:]))
+    totals = stream_corrected_store_totals(spark, source.folder.path, output.folder.path).toArrow()
+    plain = write_tables(tmp_path / "plain", staging_sales=rows)
+    assert_same_table(totals, run_sql(read_sql("stream_corrected_store_totals"), plain))
+    assert [len(output.read(table).inputFiles()) for table in (SEEN_LINES, STORE_TOTALS)] == [2, 2]
+    near = read_near(output, SEEN_LINES, frame(spark, STAGING_SALES, rows[-2:]))
+    assert set(values(near, "invoice_line_no")) == {"INV-000000001", "INV-900000001"}
+
+
 def test_arriving_files_are_loaded_once_and_archived(spark, tmp_path):
     landing, location, archive = (tmp_path / name for name in ("landing", "warehouse", "archive"))
 
@@ -72,7 +118,8 @@ def test_arriving_files_are_loaded_once_and_archived(spark, tmp_path):
         watch_landing(spark, str(landing), str(location), str(archive))
 
     write_csv(landing / "a [1].csv", line("A", sale_dollars="1"), line("A", sale_dollars="2"))
-    write_csv(landing / "late/a [1].csv", line("A", sale_dollars="3"), line("BAR CODE", state_bottle_cost="4e11"))
+    write_csv(landing / "late/a [1].csv", line("BAR CODE", state_bottle_cost="4e11"), line("A", sale_dollars="3"))
+    write_csv(landing / "refused.csv", line("FINE", store="9"), line("LAST", store="9", state_bottle_cost="4e11"))
     write_csv(landing / "b.csv.tmp", line("UNFINISHED"))
     with dying_before_write_to(SALES_FACT):
         watch()
@@ -86,10 +133,52 @@ def test_arriving_files_are_loaded_once_and_archived(spark, tmp_path):
     assert values(warehouse.read(SALES_FACT), "invoice_line_no", "revenue") == [("A", 2), ("A", 3), ("B", 180)]
     assert values(warehouse.read(REJECTS), "invoice_line_no", "reason") == [("BAR CODE", "overflow")]
     assert values(warehouse.read(PROCESSED_FILES), "file_name") == ["a [1].csv", "late/a [1].csv", "old.csv"]
-    assert [path.name for path in files_below(landing)] == ["b.csv.tmp"]
+    assert values(warehouse.read(REFUSED_FILES), "file_name", "reason") == [("refused.csv", "oversized_price")]
+    assert values(warehouse.read(STORE_DIM), "store_id") == [1]
+    assert [path.name for path in files_below(landing)] == ["b.csv.tmp", "refused.csv"]
     assert sorted(path.name for path in files_below(archive)) == ["a [1].csv", "a [1].csv", "old.csv"]
 
 
+def test_a_running_stream_also_loads_hidden_and_empty_files(spark, tmp_path):
+    landing, location, archive = (tmp_path / name for name in ("landing", "warehouse", "archive"))
+    names = [".d.csv", "_b.csv", "_late/c.csv", "at 10:30.csv"]
+    for name in names:
+        write_csv(landing / name, line(name))
+    (landing / "empty.csv").touch()
+    with ThreadPoolExecutor() as pool:
+        watching = pool.submit(watch_landing, spark, str(landing), str(location), str(archive), every="1 second")
+        deadline = time.monotonic() + 300
+        while files_below(landing) and not watching.done() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        for query in spark.streams.active:
+            query.stop()
+    assert not files_below(landing), watching.exception()
+    assert values(Warehouse(spark, str(location)).read(SALES_FACT), "invoice_line_no") == names
+
+
+def test_notified_files_are_loaded_once_across_a_stop(spark, tables, tmp_path):
+    landing = tmp_path / "landing"
+    write_csv(landing / "a.csv", line("A"), line("UNDATED", date="soon"), line("INCOMPLETE", name=""))
+    write_csv(landing / "huge.csv", line(state_bottle_retail="1e9"))
+    for name in ("known.csv", "unnamed.csv", "notes.txt"):
+        write_csv(landing / name, line())
+    write_csv(landing / "none.csv")
+    named = ["a.csv", "a.csv", "huge.csv", "known.csv", "notes.txt", "none.csv", "gone.csv"]
+    events = [*(upload(*event) for event in enumerate(named)), upload(0, "a.csv"), upload(9, "unnamed.csv", bucket="x")]
+    location = tables(upload_events=events, processed_files=[{"file_name": "known.csv"}])
+    with dying_before_write_to(SALES_FACT):
+        load_notified_files(spark, location, str(landing), location)
+    Warehouse(spark, location).append(UPLOAD_EVENTS, frame(spark, UPLOAD_EVENTS, [upload(10, "a.csv")]))
+    assert values(load_notified_files(spark, location, str(landing), location)) == [
+        ("a.csv", 3, "loaded", 3, 1, 1, 180),
+        ("gone.csv", 1, "missing", 0, 0, 0, 0),
+        ("huge.csv", 1, "refused", 0, 0, 0, 0),
+        ("known.csv", 1, "processed", 0, 0, 0, 0),
+        ("none.csv", 1, "loaded", 0, 0, 0, 0),
+        ("notes.txt", 1, "not_csv", 0, 0, 0, 0),
+    ]
+
+
 def test_an_archive_inside_the_landing_folder_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="outside the landing folder"):
         watch_landing(spark, str(tmp_path), str(tmp_path / "warehouse"), str(tmp_path / "done"))
