@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcellar.operators.components import linked_groups
 from starcellar.operators.joins import lookup
 from starcellar.sources.scratch import checkpoint
 
@@ -27,8 +26,13 @@ ABBREVIATIONS = {
     "WEST": "W",
 }
 
-# Numbers and short words must match exactly: 12 N MAIN is neither 13 N MAIN nor 12 S MAIN.
-_WORD_THAT_MAY_BE_MISSPELLED = r"\A\p{L}{4,40}\z"
+# Two of these are never respellings of each other: 12 NE MAIN ST is neither 12 NW MAIN ST nor 12 NE MAIN CT.
+POSTAL_WORDS = [*ABBREVIATIONS.values(), "NE", "NW", "SE", "SW"]
+
+# Numbers and single letters name a house, a unit or a street, and have no spelling to get wrong.
+_SPELLED_WORD = r"\A\p{L}\p{L}++\z"
+# Words one slip apart have beginnings one slip apart, so keys made of these letters miss no pair of any length.
+_KEYED_LETTERS = 16
 _FORM = ["store_id", "form_id"]
 
 
@@ -42,16 +46,18 @@ def normal_form(address: Column) -> Column:
 def with_standard_address(spellings: DataFrame) -> DataFrame:
     """Add ``standard_address`` to rows of (``store_id``, ``address``, ``weight``).
 
-    A store's normal forms are one address if they differ by a slip in a single word: a letter dropped, added,
-    changed or swapped. The form with the most weight is the standard.
+    A normal form gives way to one of more weight at the same store if a slip in a single word separates them: a letter
+    dropped, added, changed or swapped. That one must be a standard itself, so slips never add up along a chain.
     """
     normalized = spellings.withColumn("form", normal_form(F.col("address")))
     normalized = checkpoint(normalized.withColumn("form_id", F.xxhash64("form")))
-    # A group's least node is its root, so nodes sort by preference. Letters are dropped more often than added.
-    node = F.struct((-F.sum("weight")).alias("lightness"), (-F.max(F.length("form"))).alias("brevity"), *_FORM)
-    forms = normalized.groupBy(*_FORM).agg(node.alias("node"), F.max("form").alias("form"))
-    standards = forms.select(F.col("node").alias("root"), F.col("form").alias("standard"))
-    respelled = lookup(linked_groups(_spelling_links(forms)), standards, ["root"]).select("node.*", "standard")
+    # The least rank is preferred: by weight, then by postal words, then by length, as letters are more often dropped.
+    postal_words = F.size(F.filter(F.split("form", " "), lambda word: word.isin(POSTAL_WORDS)))
+    preferences = -F.sum("weight"), -F.max(postal_words), -F.max(F.length("form"))
+    rank = F.struct(F.array(*preferences).alias("preferences"), *_FORM)
+    forms = checkpoint(normalized.groupBy(*_FORM).agg(rank.alias("rank"), F.max("form").alias("form")))
+    standards = forms.select(F.col("rank").alias("better"), F.col("form").alias("standard"))
+    respelled = lookup(_choose_standards(_slips(forms)), standards, ["better"]).select("rank.*", "standard")
     standard = F.coalesce("standard", "form").alias("standard_address")
     return lookup(normalized, respelled, _FORM).select(*spellings.columns, standard)
 
@@ -73,21 +79,53 @@ def keep_stored_spelling(incoming: DataFrame, versions: DataFrame) -> DataFrame:
     return kept.withColumn("address", F.coalesce("stored", "address")).drop("stored")
 
 
-def _spelling_links(forms: DataFrame) -> DataFrame:
+def _choose_standards(slips: DataFrame) -> DataFrame:
+    """For each form that gives way, the best standard among its ``better`` forms. Each pass settles one more link."""
+    slips = checkpoint(slips)
+    chosen = slips.limit(0)
+    while not slips.isEmpty():
+        to_standards = lookup(slips, slips.select(F.col("rank").alias("better")), ["better"], "left_anti")
+        chosen = checkpoint(chosen.union(to_standards.groupBy("rank").agg(F.min("better"))))
+        for end in ("rank", "better"):
+            slips = lookup(slips, chosen.select(F.col("rank").alias(end)), [end], "left_anti")
+        slips = checkpoint(slips)
+    return chosen
+
+
+def _slips(forms: DataFrame) -> DataFrame:
+    """The ``rank`` of each form, with that of every ``better`` one that is one slip away."""
+    keyed = checkpoint(_candidate_keys(forms))
+    others = keyed.selectExpr("key", "rank AS better", "spelling AS other", "is_postal AS other_is_postal")
+    candidates = keyed.join(others, "key").where("better < rank AND NOT (is_postal AND other_is_postal)")
+    return candidates.where(_is_one_slip(F.col("spelling"), F.col("other"))).select("rank", "better").distinct()
+
+
+def _candidate_keys(forms: DataFrame) -> DataFrame:
     """Keys that two forms share if one slip separates them: each form with at most one letter left out.
 
-    Matching on these keys finds the near spellings without comparing a store's addresses pair by pair.
+    Matching on these finds the near spellings without comparing a store's addresses pair by pair. An abbreviated
+    word also takes part in its long spelling, which is the one that a typo is near to.
     """
     # A form's hash is the XOR of its words' hashes, so that one word can be swapped without hashing all again.
     words = F.split("form", " ")
     hashes = F.transform(words, lambda word, place: F.xxhash64(place, word))
     form_hash = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda so_far, hashed: so_far.bitwiseXOR(hashed))
     other_words = F.col("form_hash").bitwiseXOR(F.xxhash64("place", "word"))
-    shortened = F.overlay("word", F.lit(""), "gap", 1)
+    long_forms = F.map_from_arrays(F.lit(list(ABBREVIATIONS.values())), F.lit(list(ABBREVIATIONS)))
+    beginning = F.left("spelling", F.lit(_KEYED_LETTERS))
+    key = F.struct("rank.store_id", F.xxhash64(other_words, "place", F.overlay(beginning, F.lit(""), "gap", 1)))
     return (
         forms.withColumn("form_hash", form_hash)
-        .select("node", "form_hash", F.posexplode(words).alias("place", "word"))
-        .where(F.col("word").rlike(_WORD_THAT_MAY_BE_MISSPELLED))
-        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length("word") + 1)))
-        .select("node", F.struct("node.store_id", F.xxhash64(other_words, "place", shortened)).alias("link"))
+        .select("rank", "form_hash", F.posexplode(words).alias("place", "word"))
+        .withColumn("spelling", F.explode(F.array("word", long_forms[F.col("word")])))
+        .where(F.col("spelling").rlike(_SPELLED_WORD))
+        .withColumn("gap", F.explode(F.sequence(F.lit(1), F.length(beginning) + 1)))
+        .select(key.alias("key"), "rank", "spelling", F.col("word").isin(POSTAL_WORDS).alias("is_postal"))
     )
+
+
+def _is_one_slip(word: Column, other: Column) -> Column:
+    differs = F.zip_with(F.split(word, ""), F.split(other, ""), lambda letter, others: letter != others)
+    at = F.array_position(differs, True).cast("int")
+    swapped = F.overlay(word, F.reverse(F.substr(word, at, F.lit(2))), at, 2)
+    return (F.levenshtein(word, other, 1) == 1) | ((at > 0) & (swapped == other))

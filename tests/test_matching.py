@@ -52,3 +52,24 @@ def test_respellings_share_a_standard_address_and_other_addresses_do_not(spark,
         + [(1, address, address, False) for address in [*different, "12 N HARBOR ST"]]
         + [(2, "12 N HABOR ST", "12 N HABOR ST", False)]
     )
+
+
+def test_a_respelling_is_exactly_one_slip_from_its_standard(spark, tables):
+    # Each store's usual address, its respellings and its other addresses, made up for the test.
+    long_word = "LLANFAIRPWLLGWYNGYLL" * 50
+    stores = [
+        ("12 MAIN ST", ["12 MAIN STRET", "12 MAIN STREEET"], ["12 MAIN CT", "21 MAIN ST"]),
+        ("5 OAK AVE", ["5 OKA AVENUE", "5 OAK AVNUE", "5 OAK AV"], ["5A OAK AVE"]),
+        ("3 N ELM RD", ["3 NORHT ELM RD"], ["3 S ELM RD", "3 NE ELM RD"]),
+        ("9 PARK ST UNIT A", [], ["9 PEAR ST UNIT A", "9 PRKA ST UNIT A", "9 PARK ST UNIT B"]),
+        ("7 HILL RD", ["7 MILL RD"], ["7 MILE RD"]),
+        (f"1 {long_word}OG", [f"1 {long_word}GO", f"1 {long_word[1:]}OG"], [f"1 {long_word}AB"]),
+    ]
+    expected = [
+        (store, address, address if address in others else usual)
+        for store, (usual, respellings, others) in enumerate(stores)
+        for address in [usual, usual, *respellings, *others]
+    ]
+    location = tables(staging_sales=staged(*(line(store=str(store), address=text) for store, text, _ in expected)))
+    result = standardize_store_addresses(spark, location)
+    assert values(result, "store_id", "address", "standard_address") == sorted(set(expected))
