@@ -13,6 +13,8 @@ from starcellar.operators.joins import lookup
 from starcellar.operators.windows import along_groups, following, last_known
 from starcellar.schemas import Dimension
 
+_DAY_BITS = 32
+
 
 def to_periods(states: DataFrame, key: str, day: str, values: Sequence[str]) -> DataFrame:
     """Compress one state per key and day into periods in which the values stay the same.
@@ -71,31 +73,46 @@ def mend_history(versions: DataFrame, dimension: Dimension) -> DataFrame:
 
 
 def validity_timeline(versions: DataFrame, dimension: Dimension) -> DataFrame:
-    """Cut each key's history into disjoint spans (``valid_from``, ``valid_to``) with the version valid in each.
+    """Each day on which a key's versions start or end, as ``valid_from``, with the version valid from then, or null.
 
-    Where versions overlap, the one that started last wins, then the greatest surrogate key. Gaps have no span.
+    Where versions overlap, the one that started last wins, then the greatest surrogate key. Versions aren't compared
+    with each other: each is entered in the few nodes of a segment tree over days that cover it, and a day looks at
+    the nodes above it. So the work is linear in a key's versions, and spread over tasks.
     """
     key, surrogate = dimension.natural_key, dimension.surrogate_key
-    intervals = versions.groupBy(key, "start_date", "end_date").agg(F.max(surrogate).alias(surrogate))
-    spans = (
-        intervals.select(key, F.explode(F.array_compact(F.array("start_date", "end_date"))).alias("valid_from"))
-        .distinct()
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from")))
-    )
-    return (
-        lookup(intervals, spans, [key], "inner")
-        .where(_within("valid_from", "start_date", "end_date"))
-        .groupBy(key, "valid_from", "valid_to")
-        .agg(F.max_by(surrogate, F.struct("start_date", surrogate)).alias(surrogate))
+    every_level = F.explode(F.sequence(F.lit(0), F.lit(_DAY_BITS))).alias("level")
+
+    def node_of(day: Column) -> Column:
+        return F.call_function("shiftright", day, F.col("level"))
+
+    first, after = node_of(_day_number("start_date") - 1) + 1, node_of(_day_number("end_date"))
+    outermost = F.array_compact(F.array(F.when(first % 2 == 1, first), F.when(after % 2 == 1, after - 1)))
+    nodes = (
+        versions.select(key, surrogate, "start_date", "end_date", every_level)
+        .where(first < after)
+        .withColumn("node", F.explode(outermost))
+        .groupBy(key, "level", "node")
+        .agg(F.max(F.struct("start_date", surrogate)).alias("best"))
     )
+    days = versions.select(key, F.explode(F.array_compact(F.array("start_date", "end_date"))).alias("valid_from"))
+    paths = days.distinct().select("*", every_level).withColumn("node", node_of(_day_number("valid_from")))
+    found = lookup(paths, nodes, [key, "level", "node"])
+    return found.groupBy(key, "valid_from").agg(F.max("best")[surrogate].alias(surrogate))
 
 
-def with_key_as_of(rows: DataFrame, versions: DataFrame, dimension: Dimension, day: str, name: str) -> DataFrame:
-    """Add, as ``name``, the surrogate key of the version that was valid on each row's ``day``, if any was."""
-    timeline = validity_timeline(versions, dimension).withColumnRenamed(dimension.surrogate_key, name)
-    matched = lookup(rows, timeline, [dimension.natural_key], where=_within(day, "valid_from", "valid_to"))
-    return matched.drop("valid_from", "valid_to")
+def keys_as_of(rows: DataFrame, versions: DataFrame, dimension: Dimension, day: str, name: str) -> DataFrame:
+    """Each distinct natural key and ``day`` of the rows with, as ``name``, the version valid then, if any was.
+
+    The days are merged into the timeline, and one ordered sweep carries each version forward.
+    """
+    key = dimension.natural_key
+    change = F.struct(F.col(dimension.surrogate_key).alias(name)).alias("change")
+    changes = validity_timeline(versions, dimension).select(key, F.col("valid_from").alias(day), change)
+    merged = rows.select(key, day).dropna().distinct().unionByName(changes, allowMissingColumns=True)
+    in_force = F.last("change", ignorenulls=True).over(Window.partitionBy(key).orderBy(day, F.isnull("change")))
+    return merged.withColumn(name, in_force[name]).where(F.isnull("change")).drop("change")
 
 
-def _within(day: str, start: str, end: str) -> Column:
-    return (F.col(day) >= F.col(start)) & (F.isnull(end) | (F.col(day) < F.col(end)))
+def _day_number(name: str) -> Column:
+    """A date as a number from 0 to below 2 to the ``_DAY_BITS``, which stands for no end."""
+    return F.coalesce(F.unix_date(name).cast("bigint") + 2 ** (_DAY_BITS - 1), F.lit(2**_DAY_BITS))

@@ -27,13 +27,13 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int, large_bas
     ``members`` must be free of repeats. It is read several times.
     """
     pairs, pair_places = _frequent_pairs(_prune(members, min_baskets), min_baskets, large_basket)
+    pairs = checkpoint(pairs)
     levels = [pairs.select(F.array(*_PAIR).alias("items"), "baskets")]
     places = pair_places.select("basket", F.array(*_PAIR).alias("items"))
     for size in range(2, max_size):
-        levels[-1] = checkpoint(levels[-1])
-        places = _extend(checkpoint(lookup(places, levels[-1], ["items"], "left_semi")), size, levels[0])
+        places = _extend(checkpoint(lookup(places, levels[-1], ["items"], "left_semi")), size, pairs, large_basket)
         counts = places.groupBy("items").agg(F.count("*").alias("baskets"))
-        levels.append(counts.where(F.col("baskets") >= min_baskets))
+        levels.append(checkpoint(counts.where(F.col("baskets") >= min_baskets)))
     return union_all(levels)
 
 
@@ -56,7 +56,7 @@ def _frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int) ->
     deferred = checkpoint(top_per_group(large, ["item"], [F.desc("size"), "basket"], skipped, "rank"))
     any_deferred = not deferred.isEmpty()
     paired = members.join(deferred, ["basket", "item"], "left_anti") if any_deferred else members
-    places = _pair_up(paired, large_basket)
+    places = _pair_up(paired, ["basket"], large_basket)
     counts = places.groupBy(*_PAIR).agg(F.count("*").alias("baskets"))
     if any_deferred:
         counts = checkpoint(counts.where(F.col("baskets") >= min_baskets - skipped))
@@ -68,13 +68,13 @@ def _frequent_pairs(members: DataFrame, min_baskets: int, large_basket: int) ->
     return counts.where(F.col("baskets") >= min_baskets), places
 
 
-def _pair_up(members: DataFrame, lane_size: int) -> DataFrame:
-    """The co-occurrences of frequent items. A basket is split into lanes of bounded size, each its own join key."""
+def _pair_up(members: DataFrame, group: list[str], lane_size: int) -> DataFrame:
+    """The co-occurrences of items in groups of known ``size``. Each is split into bounded lanes, each a join key."""
     lanes = F.ceil(F.col("size") / lane_size)
     every_lane = F.explode(F.sequence(F.lit(0), lanes - 1))
-    left = members.select("basket", every_lane.alias("lane"), F.col("item").alias("item_a"))
-    right = members.select("basket", F.pmod(F.xxhash64("item"), lanes).alias("lane"), F.col("item").alias("item_b"))
-    return left.join(right.hint("merge"), ["basket", "lane"]).where("item_a < item_b").drop("lane")
+    left = members.select(*group, every_lane.alias("lane"), F.col("item").alias("item_a"))
+    right = members.select(*group, F.pmod(F.xxhash64("item"), lanes).alias("lane"), F.col("item").alias("item_b"))
+    return left.join(right.hint("merge"), [*group, "lane"]).where("item_a < item_b").drop("lane")
 
 
 def _look_up(candidates: DataFrame, deferred: DataFrame, large: DataFrame, one: str, other: str) -> DataFrame:
@@ -83,13 +83,11 @@ def _look_up(candidates: DataFrame, deferred: DataFrame, large: DataFrame, one:
     return lookup(probes, large.select("basket", F.col("item").alias(other)), ["basket", other], "left_semi")
 
 
-def _extend(places: DataFrame, size: int, pairs: DataFrame) -> DataFrame:
+def _extend(places: DataFrame, size: int, pairs: DataFrame, lane_size: int) -> DataFrame:
     """Join a basket's frequent sets that differ only in their last item, if those two items are a frequent pair."""
-    stems = places.select("basket", F.slice("items", 1, size - 1).alias("stem"), F.get("items", size - 1).alias("last"))
-    joined = (
-        stems.join(stems.withColumnRenamed("last", "next"), ["basket", "stem"])
-        .where("last < next")
-        .withColumn("ending", F.array("last", "next"))
-    )
-    candidates = lookup(joined, pairs.select(F.col("items").alias("ending")), ["ending"], "left_semi")
-    return candidates.select("basket", F.concat("stem", "ending").alias("items"))
+    group = ["basket", "stem"]
+    stems = places.select("basket", F.slice("items", 1, size - 1).alias("stem"), F.get("items", size - 1).alias("item"))
+    crowded = stems.groupBy(*group).agg(F.count("*").alias("size")).where(F.col("size") > lane_size)
+    sized = lookup(stems, checkpoint(crowded), group).fillna(1, ["size"])
+    candidates = lookup(_pair_up(sized, group, lane_size), pairs.select(*_PAIR), _PAIR, "left_semi")
+    return candidates.select("basket", F.concat("stem", F.array(*_PAIR)).alias("items"))

@@ -1,8 +1,9 @@
-from datetime import date
+import random
+from datetime import date, timedelta
 
 import pytest
 
-from starcellar.operators.history import to_periods, with_key_as_of
+from starcellar.operators.history import keys_as_of, to_periods
 from starcellar.operators.scd2 import scd2_assign, scd2_classify, scd2_merge
 from starcellar.schemas import STORE, STORE_DIM
 from tests.support.tables import PLACE, frame, store_version, values
@@ -81,5 +82,18 @@ def test_as_of_lookup_falls_back_to_an_overlapped_version(spark, stores):
         store_version(4, start_date=date(2023, 1, 7)),
     )
     sales = spark.createDataFrame([(1, date(2023, 1, day)) for day in range(1, 9)], "store_id bigint, day date")
-    found = with_key_as_of(sales, versions, STORE, "day", "key").orderBy("day").collect()
+    found = keys_as_of(sales, versions, STORE, "day", "key").orderBy("day").collect()
     assert [row.key for row in found] == [None, 1, 2, 1, 1, None, 4, 4]
+
+
+def test_as_of_lookup_among_thousands_of_overlapping_versions_of_one_key(spark, stores):
+    chance, days = random.Random(3), [date(1960, 1, 1) + timedelta(3 * step) for step in range(4000)]
+    starts = chance.choices(days, k=3000)
+    spans = [(start, key, start + timedelta(chance.choice([-1, 0, 1, 3, 9, 64]))) for key, start in enumerate(starts)]
+    spans.append((days[-300], -5, None))
+    versions = stores(*(store_version(key, start_date=start, end_date=end) for start, key, end in spans))
+    asked = stores(*(store_version(0, start_date=day) for day in days[::3])).selectExpr("store_id", "start_date AS day")
+    assert values(keys_as_of(asked, versions, STORE, "day", "key"), "day", "key") == [
+        (day, max((span for span in spans if span[0] <= day < (span[2] or date.max)), default=(None, None))[1])
+        for day in days[::3]
+    ]
