@@ -1,5 +1,6 @@
 """The jobs that take a session and a warehouse location and return a DataFrame, by name."""
 
+from starcellar.maintenance import backfill, rollback
 from starcellar.maintenance import dimensions as dimension_repairs
 from starcellar.maintenance import facts as fact_repairs
 from starcellar.models import categories, demand, elasticity, recommendations, segments
@@ -26,6 +27,7 @@ JOBS = {
         load.load_sales_fact,
         load.quarantine_rejected_sales,
         load.load_run_counts,
+        load.load_id_warnings,
         landing_checks.landing_file_check,
         landing_checks.preview_landing_files,
         landing_checks.ledger_reconciliation,
@@ -55,7 +57,10 @@ JOBS = {
         dimension_repairs.repair_dimension_duplicates,
         dimension_repairs.repair_item_history,
         dimension_repairs.replay_store_history,
+        dimension_repairs.add_missing_dates,
         dimension_repairs.add_missing_stores,
+        backfill.backfill_skipped_sales,
+        rollback.roll_back_loads,
         fact_repairs.upsert_fact_corrections,
         fact_repairs.compact_fact_table,
         fact_repairs.reload_rejected_sales,

@@ -6,8 +6,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcellar.functions.dates import date_attributes, date_of_key
+from starcellar.functions.money import money_total
 from starcellar.functions.parsing import store_id
-from starcellar.operators.cleaning import fill_unknown
+from starcellar.operators.cleaning import fill_unknown, select_once
 from starcellar.operators.dedup import dedup_drop_first, dedup_keep_first, dedup_keep_last
 from starcellar.operators.history import mend_history, to_periods
 from starcellar.operators.joins import lookup
@@ -21,6 +23,7 @@ from starcellar.schemas import (
     ADDRESS_COLUMNS,
     ARRIVAL_ORDER,
     DATE,
+    DATE_DIM,
     DIMENSIONS,
     ITEM,
     ITEM_DIM,
@@ -100,6 +103,26 @@ def replay_store_history(spark: SparkSession, location: str, target: str | None
     return rebuilt.replace(STORE_DIM, keyed).select("store_id", "start_date", *ADDRESS_COLUMNS, "end_date", "is_active")
 
 
+def add_missing_dates(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
+    """Add the days that facts name but the date dimension lacks, so that dated reports count those facts again.
+
+    Returns the added days with the facts and revenue that each brings back. Keys that spell no day are left alone.
+    """
+    warehouse = open_for_writing(spark, location, target)
+    added = checkpoint(
+        warehouse.read(SALES_FACT)
+        .groupBy("date_key")
+        .agg(F.count("*").alias("recovered_facts"), money_total("revenue").alias("recovered_revenue"))
+        .join(warehouse.read(DATE_DIM), "date_key", "left_anti")
+        .transform(select_once, "date_key", "recovered_facts", "recovered_revenue", date_of_key().alias("date"))
+        .where(F.isnotnull("date"))
+        .withColumns(date_attributes("date"))
+    )
+    if not added.isEmpty():
+        warehouse.append_small(DATE_DIM, added)
+    return added.select(*DATE_DIM.columns, "recovered_facts", "recovered_revenue")
+
+
 def add_missing_stores(
     spark: SparkSession, location: str, target: str | None = None, run_time: datetime | None = None
 ) -> DataFrame:

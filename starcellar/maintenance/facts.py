@@ -1,6 +1,7 @@
 """Corrections to the fact table."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from starcellar.functions.dates import wall_time
 from starcellar.functions.logic import first_label
 from starcellar.maintenance.dimensions import repair_duplicates
 from starcellar.operators.dedup import dedup_keep_last
-from starcellar.operators.history import with_key_as_of
+from starcellar.operators.history import keys_as_of
 from starcellar.operators.joins import lookup
 from starcellar.operators.scd2 import active_keys
 from starcellar.plans.facts import accepted_sales, append_facts, to_facts, with_version_starts
@@ -21,7 +22,6 @@ from starcellar.plans.transform import parse_lines, to_sales
 from starcellar.schemas import (
     ARRIVAL_ORDER,
     DATE_DIM,
-    DIMENSION_KEYS,
     ITEM,
     LINE_KEY,
     MEASURES,
@@ -31,7 +31,7 @@ from starcellar.schemas import (
     STORE,
     VERSIONED_DIMENSIONS,
 )
-from starcellar.sources.scratch import Scratch
+from starcellar.sources.scratch import Scratch, checkpoint
 from starcellar.sources.warehouse import Warehouse, batch_of, open_for_writing, open_warehouse
 
 
@@ -61,10 +61,10 @@ def upsert_fact_corrections(
         before = load.before if load else read_progress(warehouse)
         if load:
             latest = dedup_keep_last(load.accepted, LINE_KEY, ARRIVAL_ORDER)
-            incoming = scratch.table(to_facts(latest, run_time, load.mark, before.greatest_keys["sales_key"], rules))
-            lines = incoming.select(*LINE_KEY)
-            warehouse.rewrite(SALES_FACT, lines, lambda facts: upsert_facts(facts, incoming), batch_of(run_time))
-            log_load(warehouse, run_time, before, load.mark, incoming, load.counts)
+            incoming = scratch.table(load.facts_of(latest, run_time, rules))
+            upsert = partial(upsert_facts, incoming=incoming)
+            warehouse.rewrite(SALES_FACT, incoming.select(*LINE_KEY), upsert, batch_of(run_time), load.note())
+            log_load(warehouse)
     inserted = F.col("sales_key") > before.greatest_keys["sales_key"]
     action = first_label({"inserted": inserted, "updated": F.col("staged_through") > wall_time(before.mark)}, "kept")
     return warehouse.read(SALES_FACT).select(
@@ -80,13 +80,9 @@ def compact_fact_table(spark: SparkSession, location: str, target: str | None =
     Returns the kept facts, each with the number of rows that it superseded.
     """
     warehouse = open_for_writing(spark, location, target)
-    facts = warehouse.read(SALES_FACT)
-    kept = dedup_keep_last(facts, LINE_KEY, ["processed_timestamp", "sales_key"])
-    # The unique key at the end lets even one very frequent combination spread over several files.
-    clustering = (*DIMENSION_KEYS, "sales_key")
-    stored = warehouse.replace(SALES_FACT, kept.repartitionByRange(*clustering).sortWithinPartitions(*clustering))
-    superseded = facts.groupBy(*LINE_KEY).agg((F.count("*") - 1).alias("superseded_rows")).where("superseded_rows > 0")
-    return lookup(stored.select(*SALES_FACT.columns), superseded, LINE_KEY).fillna(0, ["superseded_rows"])
+    kept = dedup_keep_last(warehouse.read(SALES_FACT), LINE_KEY, ["processed_timestamp", "sales_key"])
+    stored = warehouse.replace(SALES_FACT, kept.withColumn("superseded_rows", F.col("copies") - 1))
+    return stored.select(*SALES_FACT.columns, "superseded_rows")
 
 
 def reload_ambiguous(warehouse: Warehouse, run_time: datetime, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -129,11 +125,11 @@ def reload_rejected_sales(
 def rekey_facts_as_of_sale(spark: SparkSession, location: str) -> DataFrame:
     """The store and item versions that were valid on each fact's sale date, rather than on its load day."""
     warehouse = open_warehouse(spark, location)
-    facts = with_sale_date(warehouse.read(SALES_FACT), warehouse, how="left")
-    facts = with_version(facts, warehouse, ITEM, "itemno").withColumnRenamed("store", "store_id")
-    for dimension in (STORE, ITEM):
+    dated = with_sale_date(warehouse.read(SALES_FACT), warehouse, how="left").withColumnRenamed("store", "store_id")
+    facts = with_version(dated, warehouse, ITEM, "itemno")
+    for dimension, sales in {STORE: dated, ITEM: facts}.items():
         name = f"{dimension.surrogate_key}_at_sale"
-        versions = warehouse.read(dimension.table)
-        facts = with_key_as_of(facts, versions, dimension, "sale_date", name).fillna(MISSING, [name])
+        keys = checkpoint(keys_as_of(sales, warehouse.read(dimension.table), dimension, "sale_date", name))
+        facts = lookup(facts, keys, [dimension.natural_key, "sale_date"]).fillna(MISSING, [name])
     moved = (F.col("store_key_at_sale") != F.col("store_key")) | (F.col("item_key_at_sale") != F.col("item_key"))
     return facts.select("sales_key", "sale_date", "store_key_at_sale", "item_key_at_sale", moved.alias("moved"))

@@ -1,5 +1,7 @@
 """Checks of the fact table, and control totals for the whole warehouse."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from starcellar.functions.money import money_total
 from starcellar.operators.checks import find_value
 from starcellar.operators.joins import lookup, union_all
 from starcellar.plans.progress import high_water_mark
+from starcellar.plans.rules import DEFAULT_RULES, LoadRules
 from starcellar.plans.transform import transform
 from starcellar.schemas import (
     DIMENSION_KEYS,
@@ -44,20 +47,18 @@ def table_totals(warehouse: Warehouse) -> DataFrame:
     return union_all(totals(table) for table in (*WAREHOUSE_TABLES, REJECTS))
 
 
+def skipped_sales(warehouse: Warehouse, mark: datetime, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The dated sales staged up to ``mark`` whose line no fact has, with ``store`` as a fact would have it."""
+    sales = transform(warehouse.read(STAGING_SALES).where(F.col("processed_timestamp") <= wall_time(mark)), rules)
+    dated = sales.where(F.isnotnull("date")).withColumn("store", F.coalesce("store_id", F.lit(MISSING)))
+    return lookup(dated, warehouse.read(SALES_FACT).select(*LINE_KEY).distinct(), LINE_KEY, "left_anti")
+
+
 def find_skipped_rows(spark: SparkSession, location: str) -> DataFrame:
     """Loadable staged sales that the high-water mark has passed although no fact has their line."""
     warehouse = open_warehouse(spark, location)
-    passed = F.col("processed_timestamp") <= wall_time(high_water_mark(warehouse))
-    sales = transform(warehouse.read(STAGING_SALES).where(passed)).select(
-        "source_row",
-        "file_name",
-        "invoice_line_no",
-        F.coalesce("store_id", F.lit(MISSING)).alias("store"),
-        F.col("date").alias("sale_date"),
-        "revenue",
-    )
-    loaded = warehouse.read(SALES_FACT).select(*LINE_KEY).distinct()
-    return lookup(sales.where(F.isnotnull("sale_date")), loaded, LINE_KEY, "left_anti")
+    skipped = skipped_sales(warehouse, high_water_mark(warehouse))
+    return skipped.select("source_row", "file_name", *LINE_KEY, F.col("date").alias("sale_date"), "revenue")
 
 
 def duplicate_fact_lines(spark: SparkSession, location: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """What the maintenance jobs leave stored. The rows that they return are compared with SQL elsewhere."""
 
-from datetime import datetime
+from datetime import date, datetime
+from itertools import pairwise
 
 import pyarrow.parquet
 import pytest
 
+from starcellar.maintenance.backfill import backfill_skipped_sales
 from starcellar.maintenance.dimensions import (
+    add_missing_dates,
     add_missing_stores,
     repair_dimension_duplicates,
     repair_duplicates,
@@ -13,14 +16,37 @@ from starcellar.maintenance.dimensions import (
     replay_store_history,
 )
 from starcellar.maintenance.facts import compact_fact_table, reload_ambiguous, upsert_fact_corrections, upsert_facts
+from starcellar.maintenance.rollback import roll_back_loads
 from starcellar.plans.load import load_backlog
+from starcellar.plans.progress import high_water_mark
 from starcellar.quality.dimensions import dimension_history_audit, duplicate_dimension_keys
-from starcellar.schemas import DIMENSION_KEYS, ITEM, ITEM_DIM, REJECTS, SALES_FACT, STORE, STORE_DIM
+from starcellar.schemas import (
+    DIMENSION_KEYS,
+    ITEM,
+    ITEM_DIM,
+    PROCESSED_FILES,
+    REJECTS,
+    SALES_FACT,
+    STAGING_SALES,
+    STORE,
+    STORE_DIM,
+)
 from starcellar.sources.warehouse import Warehouse
 from tests.support.compare import as_tuples
 from tests.support.failures import dying_before_write_to
 from tests.support.odd_tables import odd_tables
-from tests.support.tables import fact, line, staged, store_version, values
+from tests.support.tables import (
+    LOADED_AT,
+    date_row,
+    fact,
+    files_below,
+    frame,
+    item_version,
+    line,
+    staged,
+    store_version,
+    values,
+)
 
 
 @pytest.fixture
@@ -94,3 +120,75 @@ def test_recovered_sales_leave_quarantine_and_are_appended_once_even_after_a_sto
         assert reload_ambiguous(warehouse, datetime(2024, 2, 3)).isEmpty()
     assert values(warehouse.read(SALES_FACT).where("store = 1"), "invoice_line_no", "store_key") == [("AMBIGUOUS", 8)]
     assert values(warehouse.read(REJECTS), "invoice_line_no") == ["UNDATED"]
+
+
+def test_loaded_facts_lie_in_disjoint_files_so_a_correction_rewrites_few(session_with, tables):
+    session = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = [line(f"L{number}", date=f"1/{number % 30 + 1}/2024") for number in range(600)]
+    location = tables(staging_sales=staged(*lines))
+    warehouse = Warehouse(session, location)
+    files = load_backlog(warehouse, datetime(2024, 2, 1)).facts.inputFiles()
+    days = sorted(pyarrow.parquet.read_table(file)["date_key"].to_pylist() for file in files)
+    assert len(files) == 8 and all(earlier[-1] <= later[0] for earlier, later in pairwise(days))
+
+    corrections = staged(*(row | {"processed_timestamp": datetime(2024, 2, 2)} for row in lines[9::30]), first_row=1000)
+    warehouse.append(STAGING_SALES, frame(session, STAGING_SALES, corrections))
+    assert values(upsert_fact_corrections(session, location, location), "action").count("updated") == 20
+    assert len(warehouse.newest_write(SALES_FACT).rewrites) in (1, 2)
+
+
+def test_missing_dates_are_added_once(spark, tables):
+    keys = [20240229, 20240229, 20230229, 20230601, 2023061, -1]
+    facts = [fact(number, date_key=key) for number, key in enumerate(keys)]
+    location = tables(sales_fact=facts, date_dim=[date_row(date(2023, 6, 1))] * 2)
+    leap_day = (20240229, date(2024, 2, 29), 2024, 2, 29, 1, "Thursday", 2, 360)
+    assert [values(add_missing_dates(spark, location, location)) for _ in range(2)] == [[leap_day], []]
+
+
+def test_a_backfill_keeps_newer_versions_and_the_mark(spark, tables):
+    passed = [line("OLD"), line("STALE", address="OLD ST"), line("NEW", store="2"), line("HUGE", sale_dollars="4e11")]
+    rows = staged(*(row | {"processed_timestamp": LOADED_AT} for row in passed), line("BACKLOG"))
+    location = tables(staging_sales=rows, sales_fact=[fact(1, "OLD")], store_dim=[store_version(1, address="NOW ST")])
+    added = backfill_skipped_sales(spark, location, location, datetime(2024, 2, 1))
+    assert values(added, "invoice_line_no", "address", "store_since", "itemno", "revenue") == [
+        ("NEW", "1 HARBOR ST", date(2024, 2, 1), "20", 180),
+        ("STALE", "NOW ST", date(2023, 1, 1), "20", 180),
+    ]
+    warehouse, before = Warehouse(spark, location), files_below(location)
+    assert values(warehouse.read(REJECTS), "invoice_line_no", "reason") == [("HUGE", "overflow")]
+    assert high_water_mark(warehouse) == LOADED_AT
+    assert backfill_skipped_sales(spark, location, location).isEmpty() and files_below(location) == before
+
+
+def test_a_roll_back_undoes_late_loads_even_after_a_stop(spark, tables):
+    cut_off, day, early = datetime(2023, 6, 1), date(2023, 6, 1), datetime(2023, 5, 31, 23, 59)
+    ledger = {"early.csv": early, "late.csv": cut_off, "a.csv": cut_off, "timeless.csv": None}
+    location = tables(
+        sales_fact=[
+            fact(1, processed_timestamp=early),
+            fact(2, processed_timestamp=cut_off),
+            fact(3, processed_timestamp=None, store_key=2, item_key=7),
+        ],
+        store_dim=[store_version(1, end_date=day, is_active=False), store_version(2, start_date=day)],
+        item_dim=[item_version(7, start_date=day)],
+        processed_files=[{"file_name": name, "processed_timestamp": time} for name, time in ledger.items()] * 2,
+        staging_sales=staged(line()),
+    )
+    assert values(roll_back_loads(spark, location, cut_off=cut_off)) == [
+        ("item_dim", "7", "removed", None, None, None),
+        ("processed_files", "late.csv", "removed", None, None, None),
+        ("sales_fact", "2", "removed", None, None, None),
+        ("sales_fact", "3", "rekeyed", 1, -1, 1),
+        ("store_dim", "1", "reopened", None, None, None),
+        ("store_dim", "2", "removed", None, None, None),
+    ]
+    with pytest.raises(ValueError, match="needs a cut-off"):
+        roll_back_loads(spark, location, location)
+    with dying_before_write_to(ITEM_DIM):
+        roll_back_loads(spark, location, location, cut_off)
+    roll_back_loads(spark, location, location, cut_off)
+    warehouse, before = Warehouse(spark, location), files_below(location)
+    assert values(warehouse.read(SALES_FACT), "sales_key", "store_key", "item_key") == [(1, 1, 1), (3, 1, -1)]
+    assert values(warehouse.read(STORE_DIM), "store_key", "end_date", "is_active") == [(1, None, True)]
+    assert set(values(warehouse.read(PROCESSED_FILES), "file_name")) == ledger.keys() - {"late.csv"}
+    assert roll_back_loads(spark, location, location, cut_off).isEmpty() and files_below(location) == before
