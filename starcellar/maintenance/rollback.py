@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from starcellar.functions.dates import wall_time
 from starcellar.functions.logic import any_of, first_label
 from starcellar.operators.joins import lookup, union_all
-from starcellar.schemas import MISSING, PROCESSED_FILES, SALES_FACT, STAGING_SALES, VERSIONED_DIMENSIONS, Dimension, Table
+from starcellar.schemas import (
+    MISSING,
+    PROCESSED_FILES,
+    SALES_FACT,
+    STAGING_SALES,
+    VERSIONED_DIMENSIONS,
+    Dimension,
+    Table,
+)
 from starcellar.sources.scratch import Scratch, checkpoint
 from starcellar.sources.warehouse import Warehouse, open_for_writing
 

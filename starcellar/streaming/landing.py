@@ -43,7 +43,8 @@ def watch_landing(
         if archive:
             # A folder per run keeps apart the files that are uploaded again under the same name.
             folder = f"{archive}/{run_time:%Y%m%dT%H%M%S%f}"
-            finished = [name for (name,) in arrivals.join(warehouse.read(PROCESSED_FILES), "file_name", "semi").collect()]
+            recorded = arrivals.join(warehouse.read(PROCESSED_FILES), "file_name", "left_semi")
+            finished = [name for (name,) in recorded.collect()]
             side_by_side(spark, lambda name: source.move(name, f"{folder}/{name}"), finished)
             for name in finished:
                 del tried[name]
@@ -60,7 +61,8 @@ def watch_landing(
         else:
             sweep()
 
-    paths = stream_paths(spark, literal_path(landing), files_per_batch, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    anywhere_below = {"recursiveFileLookup": True, "pathGlobFilter": "*.csv"}
+    paths = stream_paths(spark, literal_path(landing), files_per_batch, **anywhere_below)
     arrivals = paths.select(relative_path(spark, landing, F.col("path")).alias("file_name"))
     if every:
         ticks = spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)

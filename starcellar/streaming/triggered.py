@@ -62,7 +62,8 @@ def _load_objects(warehouse: Warehouse, landing: str, named: DataFrame, rules: L
         load_arrivals(warehouse, landing, found.where("status = 'loading'"), rules)
         ours = warehouse.read(UPLOAD_OUTCOMES).where("status = 'loading'").join(found, "file_name", "left_semi")
         ended = marked(ours.distinct(), warehouse.read(PROCESSED_FILES), "known")
-        warehouse.append(UPLOAD_OUTCOMES, ended.withColumn("status", first_label({"loaded": F.col("known")}, "refused")))
+        outcome = first_label({"loaded": F.col("known")}, "refused")
+        warehouse.append(UPLOAD_OUTCOMES, ended.withColumn("status", outcome))
 
 
 def _report(warehouse: Warehouse) -> DataFrame:
