@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcellar.session import setting
 from starcellar.sources.scratch import Scratch
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -21,10 +22,5 @@ class Phases(Scratch):
     """
 
     def table(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
-        settings = rows.sparkSession.conf
-        before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-        settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-        try:
+        with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
             return super().table(rows, options)
-        finally:
-            settings.set(_SHUFFLE_CLEANUP_SETTING, before)
