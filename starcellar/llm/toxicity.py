@@ -75,7 +75,8 @@ def fit_toxicity(
         if toxic in (0, total):
             return ToxicityModel(kernel, [], np.zeros(0), TOXIC if toxic else HARMLESS)
 
-        sample = rows.where(F.col("draw") <= last_draw).repartition(total // _EXAMPLES_PER_TASK + 1, "draw").distinct()
+        sample = phases.table(rows.where(F.col("draw") <= last_draw).distinct())
+        sample = sample.repartition(total // _EXAMPLES_PER_TASK + 1, "draw")
         chosen = _choose_landmarks(sample, landmarks, toxic / total, phases)
         embedded = annotate(sample, partial(_kernel_means, kernel, chosen), "means array<float>")
         table = embedded.select("draw", "toxic", "means").toArrow().sort_by("draw")
@@ -112,8 +113,15 @@ def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
 
 
 def _choose_landmarks(sample: DataFrame, count: int, toxic_share: float, phases: Phases) -> list[str]:
-    """Mostly the words that lean furthest toward toxic texts, and the commonest words to stand for ordinary ones."""
-    counted = map_texts(sample, _count_words, "word string, texts bigint, toxic bigint")
+    """Mostly the words that lean furthest toward toxic texts, and the commonest words to stand for ordinary ones.
+
+    Texts with the same least hash of a word pair count as one here. Otherwise the rare words of one toxic text with
+    many near copies would crowd out the insults.
+    """
+    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda word, after: F.xxhash64(word, after))
+    families = sample.withColumn("words", F.split("text", " ")).groupBy(F.array_min(pairs), "toxic")
+    unrelated = families.agg(F.min("text").alias("text")).select("text", "toxic")
+    counted = map_texts(unrelated, _count_words, "word string, texts bigint, toxic bigint")
     words = phases.table(counted.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
     # Twice the toxic share, so that a common word isn't chosen for a slight lean.
     expected = F.col("texts") * min(2 * toxic_share, (1 + toxic_share) / 2)

@@ -70,6 +70,12 @@ def test_too_little_to_learn_gives_a_constant_model(spark, rows, toxic):
     assert toxic in (None, score >= 0.5)
 
 
+def test_near_copies_do_not_crowd_insults_out_of_the_landmarks(spark):
+    copies = [(f"{prose(0, 200)} idiot {number}", 1) for number in range(60)]
+    others = [(prose(seed, 20) + " worthless" * (seed < 20), int(seed < 20)) for seed in range(1, 400)]
+    assert "worthless" in fit_toxicity(examples(spark, copies + others), landmarks=8).landmarks
+
+
 def test_the_training_sample_is_bounded(spark):
     rows = [(None, 1), (0, None), *((doc, 1) for doc in range(1, 50))]
     labels = table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
