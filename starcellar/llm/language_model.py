@@ -5,6 +5,7 @@ counts, and so each learns the corpus-wide counts of just the n-grams that it ho
 the backoff automaton, and runs its texts through that.
 """
 
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from math import ceil
@@ -21,11 +22,11 @@ from starcellar.llm.batches import Columns, map_texts
 from starcellar.llm.documents import whole_text
 from starcellar.llm.shared_counts import QUESTIONS, answer, ask, pack, read_replies, unpack
 from starcellar.llm.storage import Phases
-from starcellar.llm.words import encode, extend_hashes, hash_strings, split_words
+from starcellar.llm.words import encode, extend_hashes, hash_bytes, split_words
 from starcellar.operators.joins import union_all
 from starcellar.sources.scratch import checkpoint
 
-_BLOCKS = "doc_ids array<bigint>, trained array<boolean>, tokens bigint, stream binary, hashes binary"
+_BLOCKS = "doc_ids array<bigint>, trained array<boolean>, tokens bigint, stream binary, vocabulary binary"
 _SCORES = (
     "doc_id bigint, trained boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, "
     "score double"
@@ -97,16 +98,17 @@ def _visit(
 def _tokenise(batch: pa.RecordBatch) -> Columns:
     words = split_words(batch["text"], lower=True)
     codes, vocabulary = encode(words.strings())
-    # Frequent words get small codes, which pack better.
-    by_frequency = np.argsort(-np.bincount(codes))
+    # Frequent words get small codes, and the many equally rare ones are sorted. Both then compress better.
+    ranking = pa.table({"rarity": -np.bincount(codes), "word": vocabulary})
+    by_frequency = pc.sort_indices(ranking, [("rarity", "ascending"), ("word", "ascending")]).to_numpy()
     stream = np.append(START, np.insert(np.argsort(by_frequency)[codes] + FIRST_WORD, words.bounds[1:], END))
-    hashes = np.append(hash_strings(pa.array(_MARKS)), hash_strings(vocabulary)[by_frequency])
+    listed = "\n".join([*_MARKS, *vocabulary.take(by_frequency).to_numpy(zero_copy_only=False)])
     return {
         "doc_ids": [batch["doc_id"].to_pylist()],
         "trained": [batch["trained"].to_pylist()],
         "tokens": [len(stream) - 1],
         "stream": [pack(stream[None])],
-        "hashes": [pack(hashes.view(np.int64)[None])],
+        "vocabulary": [zlib.compress(listed.encode(), level=4)],
     }
 
 
@@ -114,12 +116,13 @@ class _Block:
     """A block's n-grams up to some length, and the hashes by which other blocks know them."""
 
     def __init__(self, row: pa.Table, longest: int):
-        stream, hashes = (unpack(row[name][0].as_py())[0] for name in ("stream", "hashes"))
+        stream = unpack(row["stream"][0].as_py())[0]
+        vocabulary = zlib.decompress(row["vocabulary"][0].as_py()).split(b"\n")
         self.tokens = stream[1:]
         self.sizes = np.diff(np.flatnonzero(stream == END), prepend=0)
         self.trained = np.array(row["trained"][0].as_py())
         self.levels = find_grams(stream, longest)
-        self.keys = [hashes.view(np.uint64)]
+        self.keys = [hash_bytes(vocabulary)]
         for level in self.levels[1:]:
             self.keys.append(extend_hashes(self.keys[-1][level.prefix], self.keys[0][level.word]))
 

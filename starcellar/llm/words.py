@@ -1,6 +1,7 @@
 """Splitting many texts into words at once, without a Python object per word."""
 
 import string
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -77,7 +78,12 @@ def encode(strings: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings.cast(pa.large_binary()).to_pylist()), np.uint64)
+    return hash_bytes(strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False))
+
+
+def hash_bytes(strings: Iterable[bytes]) -> np.ndarray:
+    """``hash_strings`` for strings that are already encoded."""
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, strings), np.uint64)
 
 
 def extend_hashes(sequences: np.ndarray, words: np.ndarray) -> np.ndarray:
