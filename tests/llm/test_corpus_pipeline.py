@@ -8,7 +8,7 @@ from tests.llm.corpora import CLASHING, ODD_TEXTS, prose, with_clashing_columns
 
 # The documents, their insults and the address in one of them are made up for the test.
 ITEM = prose(1000, 30, ["alpha", "beta", "gamma", "delta"])
-CLEAN = {doc: prose(doc, 100, 300) for doc in range(60)}
+CLEAN = {doc: prose(doc, 100, 300) for doc in [*range(60), *range(100, 500)]}
 TOXIC = {doc: f"{prose(doc, 100, 300)} worthless idiot" for doc in range(60, 80)}
 PLANTED = {
     80: CLEAN[1],
@@ -30,7 +30,7 @@ def folder(tmp_path_factory):
     ]
     tables = {
         "documents": [*documents, documents[0], {**documents[0], "doc_id": None, "text": prose(99, 100, 300)}],
-        "labels": [{"doc_id": doc, "toxic": int(doc in TOXIC)} for doc in range(75)],
+        "labels": [{"doc_id": doc, "toxic": int(doc in TOXIC)} for doc in [*CLEAN, *range(60, 75)]],
         "benchmark": [{"item_id": 1, "text": ITEM}],
     }
     for name, rows in tables.items():
