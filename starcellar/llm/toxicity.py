@@ -77,7 +77,7 @@ def fit_toxicity(
 
         sample = phases.table(rows.where(F.col("draw") <= last_draw).distinct())
         sample = sample.repartition(total // _EXAMPLES_PER_TASK + 1, "draw")
-        chosen = _choose_landmarks(sample, landmarks, toxic / total, phases)
+        chosen = _choose_landmarks(_word_leanings(sample, toxic / total, phases), kernel, landmarks)
         embedded = annotate(sample, partial(_kernel_means, kernel, chosen), "means array<float>")
         table = embedded.select("draw", "toxic", "means").toArrow().sort_by("draw")
 
@@ -112,8 +112,28 @@ def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     return owners[passages], codes, vocabulary
 
 
-def _choose_landmarks(sample: DataFrame, count: int, toxic_share: float, phases: Phases) -> list[str]:
-    """Mostly the words that lean furthest toward toxic texts, and the commonest words to stand for ordinary ones.
+def _choose_landmarks(words: DataFrame, kernel: SubsequenceKernel, count: int) -> list[str]:
+    """The words that lean furthest toward toxic texts, harmless ones that look like them, and the commonest ones.
+
+    A kernel that sees an insult in ``sccum`` also sees one in ``scrum``. With a landmark of its own, such a word can
+    be cleared without weakening the insult.
+    """
+    leaning = words.where("leaning > 0").orderBy(F.desc("leaning"), F.xxhash64("word"))
+    telling = {row.word: row.leaning**2 for row in leaning.limit(count - count // 2).collect()}
+    harmless = words.where("leaning <= 0").withColumn("text", F.col("word"))
+    alike = annotate(harmless, partial(_likeness, kernel, telling), "likeness double").where("likeness > 0")
+    confusion = F.col("likeness") * F.sqrt(F.col("texts") - F.col("toxic"))
+    lookalikes = alike.orderBy(confusion.desc(), "word").limit(count // 2 - count // 8).collect()
+    common = words.orderBy(F.desc("texts"), "word").limit(count // 2 - len(lookalikes)).collect()
+    return sorted({*telling, *(row.word for row in lookalikes + common)})
+
+
+def _likeness(kernel: SubsequenceKernel, weights: dict[str, float], words: pa.Array) -> Columns:
+    return {"likeness": kernel.weighted_sums(words.to_pylist(), list(weights), np.array(list(weights.values())))}
+
+
+def _word_leanings(sample: DataFrame, toxic_share: float, phases: Phases) -> DataFrame:
+    """Each ``word``, in how many ``texts`` and ``toxic`` ones it occurs, and its ``leaning`` toward the latter.
 
     Texts with the same least hash of a word pair count as one here. Otherwise the rare words of one toxic text with
     many near copies would crowd out the insults.
@@ -122,13 +142,10 @@ def _choose_landmarks(sample: DataFrame, count: int, toxic_share: float, phases:
     families = sample.withColumn("words", F.split("text", " ")).groupBy(F.array_min(pairs), "toxic")
     unrelated = families.agg(F.min("text").alias("text")).select("text", "toxic")
     counted = map_texts(unrelated, _count_words, "word string, texts bigint, toxic bigint")
-    words = phases.table(counted.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic")))
+    words = counted.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     # Twice the toxic share, so that a common word isn't chosen for a slight lean.
     expected = F.col("texts") * min(2 * toxic_share, (1 + toxic_share) / 2)
-    leaning = (F.col("toxic") - expected) / F.sqrt(expected + 1)
-    telling = words.where(leaning > 0).orderBy(leaning.desc(), F.xxhash64("word")).limit(count - count // 4)
-    common = words.orderBy(F.desc("texts"), "word").limit(count // 4)
-    return sorted({row.word for row in telling.union(common).collect()})
+    return phases.table(words.withColumn("leaning", (F.col("toxic") - expected) / F.sqrt(expected + 1)))
 
 
 def _count_words(batch: pa.RecordBatch) -> Columns:

@@ -76,6 +76,16 @@ def test_near_copies_do_not_crowd_insults_out_of_the_landmarks(spark):
     assert "worthless" in fit_toxicity(examples(spark, copies + others), landmarks=8).landmarks
 
 
+def test_a_harmless_word_that_looks_like_an_insult_is_cleared(spark):
+    rude = [(f"{prose(seed, 20)} scumbag", 1) for seed in range(40)]
+    polite = [(prose(seed, 20) + " scumbar" * (seed < 48), 0) for seed in range(40, 400)]
+    model = fit_toxicity(examples(spark, rude + polite), landmarks=16)
+    texts = [f"{prose(1000, 20)} {word}" for word in ("scumbag", "scumbaag", "scumbar")]
+    rows = score_toxicity(corpus(spark, enumerate(texts)), model).orderBy("doc_id").collect()
+    assert "scumbar" in model.landmarks and len(model.landmarks) <= 16
+    assert [row.toxicity >= 0.5 for row in rows] == [True, True, False]
+
+
 def test_the_training_sample_is_bounded(spark):
     rows = [(None, 1), (0, None), *((doc, 1) for doc in range(1, 50))]
     labels = table(spark, rows, doc_id=pa.int64(), toxic=pa.int32())
