@@ -46,7 +46,12 @@ class _Corpus(NamedTuple):
 
 
 def score_texts(
-    docs: DataFrame, train: Column, order: int = 3, discount: float = 0.9, block_bytes: int = 3 << 20
+    docs: DataFrame,
+    train: Column,
+    order: int = 3,
+    discount: float = 0.9,
+    block_bytes: int = 3 << 20,
+    team_size: int = 2048,
 ) -> DataFrame:
     """Learn from the rows where ``train`` is true, and score every row.
 
@@ -55,24 +60,31 @@ def score_texts(
     text: ``score`` under the Kneser-Ney model of this ``order`` and ``discount``, and ``base_score`` under add-one
     unigrams. To score one corpus by another, pass their union. N-grams are told apart by 64-bit hashes.
 
-    A task holds about ``block_bytes`` of text at a time, or one longer text. A null or empty text is a lone end.
-    Repeated rows count as often as they occur and score alike, and ids may be null. Without training rows there is
-    only the unknown token, so both scores are 0.
+    A task holds about ``block_bytes`` of text at a time, or one longer text, and sums the counts of about
+    ``team_size`` blocks at most. Neither changes a result.
+
+    A null or empty text is a lone end. Repeated rows count as often as they occur and score alike, and ids may be
+    null. Without training rows there is only the unknown token, so both scores are 0.
     """
     if order < 1 or not 0 < discount <= 1:
         raise ValueError("The order must be positive, and the discount above 0 and at most 1")
+    if team_size < 2:
+        raise ValueError("A team needs at least two blocks")
     trained = F.coalesce(train, F.lit(False)).alias("trained")
     texts = docs.select(F.col("doc_id").cast("bigint"), trained, whole_text().alias("text"))
     with Phases() as phases:
         blocks = map_texts(texts, _tokenise, _BLOCKS, block_bytes).withColumn("block", F.monotonically_increasing_id())
         blocks = phases.table(blocks, _LARGE_ROWS)
-        # A shard then gets about as many keys as a block has.
-        shards = max(1, ceil((blocks.agg(F.sum("tokens")).first()[0] or 0) * 8 / block_bytes))
+        count, tokens = blocks.agg(F.count("*"), F.sum("tokens")).first()
+        # A shard then gets about as many keys from a team as a block has.
+        shards = ceil(tokens * 8 / block_bytes / ceil(count / team_size)) if count else 1
 
         replies: list[DataFrame] = []
         for length in range(order, 0, -1):
             questions = _visit(blocks, replies[-1:], partial(_count, length, shards), QUESTIONS)
-            replies.append(phases.table(answer(questions).withColumn("length", F.lit(length)), _LARGE_ROWS))
+            with Phases() as exchange:
+                answers = answer(questions, count, shards, team_size, exchange)
+                replies.append(phases.table(answers.withColumn("length", F.lit(length)), _LARGE_ROWS))
 
         totals = replies[-1].agg(*(F.sum(F.element_at("owned_sums", place)) for place in (1, 2, -1))).first()
         corpus = _Corpus(*(total or 0 for total in totals))

@@ -3,11 +3,19 @@
 A block's question carries its own counts, so counting and looking up are one shuffle, and no table of all keys is ever
 broadcast or collected. A block names a key once however often it occurs there. Questions and replies travel as packed
 arrays, one per block and shard, at a few bytes per key.
+
+Where blocks are many, teams of them pool their questions and ask as one block, and teams of teams likewise. A task then
+hears from a bounded number of askers even about a key that all of them have, and the arrays stay long.
 """
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starcellar.llm.storage import Phases
 
 QUESTIONS = "block bigint, shard int, numbers binary"
 _REPLIES = "block bigint, shard int, numbers binary, owned_sums array<bigint>"
@@ -36,13 +44,25 @@ def ask(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Tab
     return pa.table({"block": np.full(len(asked), block), "shard": asked.astype(np.int32), "numbers": numbers})
 
 
-def answer(questions: DataFrame) -> DataFrame:
-    """One reply for each question.
+def answer(questions: DataFrame, blocks: int, shards: int, team_size: int, phases: Phases) -> DataFrame:
+    """One reply for each question that so many ``blocks`` have put to so many ``shards``.
 
     A key whose first count is positive anywhere is owned by one such block, which can then count it as a distinct
     key. ``owned_sums`` holds the number of a reply's owned keys and their sums, so it adds up to the grand totals.
+    A task gets the questions of about ``team_size`` blocks at most.
     """
-    return questions.groupBy("shard").applyInArrow(_answer_shard, _REPLIES)
+    teams = ceil(blocks / team_size)
+    if teams <= 1:
+        return questions.groupBy("shard").applyInArrow(lambda asked: _Pool(asked).reply(), _REPLIES)
+
+    # Shards are ranges of keys, so a team's shard falls into exactly this many of the next level.
+    parts = min(teams, team_size)
+    teamed = phases.table(questions.withColumn("team", F.pmod(F.xxhash64("block"), F.lit(teams))))
+    pools = teamed.groupBy("team", "shard")
+    pooled = pools.applyInArrow(lambda asked: _Pool(asked).ask(shards * parts), QUESTIONS)
+    replies = phases.table(answer(pooled, teams, shards * parts, team_size, phases))
+    replies = replies.withColumn("whole", F.floor(F.col("shard") / parts).cast("int")).groupBy("block", "whole")
+    return pools.cogroup(replies).applyInArrow(lambda asked, told: _Pool(asked).reply(told), _REPLIES)
 
 
 def read_replies(keys: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -53,22 +73,37 @@ def read_replies(keys: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, np.nd
     return in_order[0] > 0, in_order[1:]
 
 
-def _answer_shard(questions: pa.Table) -> pa.Table:
-    questions = questions.sort_by("block")
-    parts = [unpack(packed) for packed in questions["numbers"].to_pylist()]
-    cuts = np.cumsum([part.shape[1] for part in parts])[:-1]
-    distinct, key = np.unique(np.concatenate([np.cumsum(part[0]) for part in parts]), return_inverse=True)
-    counts = np.hstack([part[1:] for part in parts])
-
-    owner, claims = np.full(len(distinct), len(key)), np.flatnonzero(counts[0])
-    np.minimum.at(owner, key[claims], claims)
-    sums = (np.bincount(key, values).astype(np.int64)[key] for values in counts)
-    replies = np.split(np.vstack([owner[key] == np.arange(len(key)), *sums]), cuts, axis=1)
-    return pa.table(
-        {
-            "block": questions["block"],
-            "shard": questions["shard"],
-            "numbers": [pack(reply) for reply in replies],
-            "owned_sums": [reply @ reply[0] for reply in replies],
-        }
-    )
+class _Pool:
+    """Several blocks' questions to one shard, summed by key."""
+
+    def __init__(self, questions: pa.Table):
+        self.questions = questions.sort_by("block")
+        parts = [unpack(packed) for packed in self.questions["numbers"].to_pylist()]
+        self.cuts = np.cumsum([part.shape[1] for part in parts])[:-1]
+        asked = np.concatenate([np.cumsum(part[0]) for part in parts]).view(np.uint64)
+        self.keys, self.key_of = np.unique(asked, return_inverse=True)
+        counts = np.hstack([part[1:] for part in parts])
+        self.sums = np.vstack([np.bincount(self.key_of, values) for values in counts]).astype(np.int64)
+        self.claims = np.flatnonzero(counts[0])
+
+    def ask(self, shards: int) -> pa.Table:
+        """The questions of the blocks' team."""
+        return ask(self.questions["team"][0].as_py(), self.keys, self.sums, shards)
+
+    def reply(self, to_team: pa.Table | None = None) -> pa.Table:
+        """Tell the blocks what their team was told, or their own sums if there are no others."""
+        owned, sums = np.ones(len(self.keys), bool), self.sums
+        if to_team is not None:
+            owned, sums = read_replies(self.keys, to_team)
+        owner = np.full(len(self.keys), len(self.key_of))
+        np.minimum.at(owner, self.key_of[self.claims], self.claims)
+        owns = owned[self.key_of] & (owner[self.key_of] == np.arange(len(self.key_of)))
+        replies = np.split(np.vstack([owns, sums[:, self.key_of]]), self.cuts, axis=1)
+        return pa.table(
+            {
+                "block": self.questions["block"],
+                "shard": self.questions["shard"],
+                "numbers": [pack(reply) for reply in replies],
+                "owned_sums": [reply @ reply[0] for reply in replies],
+            }
+        )

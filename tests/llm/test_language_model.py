@@ -2,12 +2,15 @@ from collections import Counter
 from math import log10
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
 from starcellar.llm.language_model import score_texts
 from starcellar.llm.queries import language_model_scores
-from starcellar.llm.shared_counts import pack, unpack
+from starcellar.llm.shared_counts import answer, ask, pack, read_replies, unpack
+from starcellar.llm.storage import Phases
 from tests.llm.corpora import ODD_TEXTS, corpus, prose, sql_result, with_clashing_columns
 from tests.support.compare import assert_same_rows, assert_same_table
 
@@ -60,6 +63,26 @@ def test_scores_agree_with_the_textbook_recursion_over_many_blocks(spark, order)
     assert_same_rows(scored.collect(), [(doc, bool(doc and doc % 5), *model.row(text)) for doc, text in rows])
 
 
+@pytest.mark.parametrize(("order", "team_size"), [(2, 2), (3, 5)])
+def test_teams_of_blocks_give_the_same_scores(spark, order, team_size):
+    rows = list(enumerate([*ODD_TEXTS, *(prose(seed, 150, 40 + seed) for seed in range(36))]))
+    docs = corpus(spark, rows).coalesce(1)
+    scored = score_texts(docs, F.col("doc_id") % 5 > 0, order, 0.75, block_bytes=3500, team_size=team_size)
+    model = KneserNey([text for doc, text in rows if doc % 5], order, 0.75)
+    assert_same_rows(scored.collect(), [(doc, bool(doc % 5), *model.row(text)) for doc, text in rows])
+
+
+def test_a_key_that_all_blocks_have_is_summed_through_teams_and_has_one_owner(spark):
+    keys = [np.array([2**64 - 1, block << 58], np.uint64) for block in range(40)]
+    asked = pa.concat_tables(ask(block, own, np.array([[block % 2, block]]), 3) for block, own in enumerate(keys))
+    with Phases() as phases:
+        replies = answer(spark.createDataFrame(asked), len(keys), 3, 4, phases).toArrow()
+    told = [read_replies(own, replies.filter(pc.field("block") == block)) for block, own in enumerate(keys)]
+    assert [sums.tolist() for _, sums in told] == [[[20, block]] for block in range(40)]
+    (owner,) = (block for block, (owned, _) in enumerate(told) if owned[0])
+    assert owner % 2 == 1
+
+
 def test_nothing_to_learn_from(spark):
     assert score_texts(corpus(spark, [(1, "a b")]), F.lit(False)).collect() == [(1, False, 3, 0, 0, 0.0, 0.0)]
     assert score_texts(corpus(spark, []), F.lit(True)).collect() == []
