@@ -5,7 +5,7 @@ by the relative entropy Σ q (r log r - r + 1) with q = size^(1 - tilt). The sol
 limit on copies, where each source's λ minimises a convex dual whose gradient is the tokens taken less the target.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,18 @@ _NEWTON_STEPS = 100
 _PARTS = 1 << 20
 
 
+def named_weights(weights: Mapping[str | None, float]) -> Weigh:
+    """Give each named source its weight. The others get none, and so are left out of the mix."""
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = {source: float(weight) for source, weight in weights.items() if source is not None}
+        by_name = F.map_from_arrays(F.lit(list(named)), F.lit(list(named.values()))).cast("map<string, double>")
+        weight = F.when(F.isnull("source"), weights.get(None)).otherwise(F.try_element_at(by_name, "source"))
+        return sources.withColumn("weight", weight)
+
+    return weigh
+
+
 def cycling_weights(weights: Sequence[float] = (1, 2, 3)) -> Weigh:
     """Give the sources these weights in turn, in order of code points and with null last."""
 
