@@ -16,6 +16,7 @@ from starcellar.sources.scratch import checkpoint
 
 GROUP_LIMIT_SETTING = "spark.starcellar.maxRowsPerWindow"
 DEFAULT_GROUP_LIMIT = 100_000
+MAX_LISTED_GROUPS = 1000
 
 
 class Running(NamedTuple):
@@ -78,14 +79,24 @@ def last_known(name: str) -> Running:
 def along_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running ``columns`` to the groups of ``keys``, each sorted by ``order``, ascending and without ties.
 
-    The groups are counted first. While none is above the session's ``GROUP_LIMIT_SETTING``, an ordinary window
-    does the work in one shuffle. Without keys all rows form one group, which is always sliced.
+    The groups are counted first, by a hash of their keys. Only those above the session's ``GROUP_LIMIT_SETTING`` are
+    sliced, and an ordinary window does the others in one shuffle. If more than ``MAX_LISTED_GROUPS`` are large, all
+    are sliced, with the same result. Without keys all rows form one group, which is always sliced.
     """
-    limit = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT)))
-    if keys and rows.groupBy(*keys).count().where(F.col("count") > limit).isEmpty():
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return rows.withColumns({name: column.in_slice(window) for name, column in columns.items()})
-    return along_slices(rows, keys, order, **columns)
+    if not keys:
+        return along_slices(rows, keys, order, **columns)
+    limit, group = int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(DEFAULT_GROUP_LIMIT))), F.xxhash64(*keys)
+    large = rows.groupBy(group).count().where(F.col("count") > limit).take(MAX_LISTED_GROUPS + 1)
+    if len(large) > MAX_LISTED_GROUPS:
+        return along_slices(rows, keys, order, **columns)
+
+    window = Window.partitionBy(*keys).orderBy(*order)
+    whole = {name: column.in_slice(window) for name, column in columns.items()}
+    if not large:
+        return rows.withColumns(whole)
+    is_large = group.isin(*(hashed for hashed, _ in large))
+    sliced = along_slices(rows.where(is_large), keys, order, **columns)
+    return rows.where(~is_large).withColumns(whole).unionByName(sliced)
 
 
 def along_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
