@@ -25,6 +25,12 @@ def coerce_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.withColumns({name: number(name) for name in columns})
 
 
+def coerce_numeric_once(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``coerce_numeric`` in the manner of ``select_once``. The other columns are still read only if they are used."""
+    numbers = F.inline(F.array(F.struct(*(number(name).alias(name) for name in columns))))
+    return rows.select(*(name for name in rows.columns if name not in columns), numbers).select(*rows.columns)
+
+
 def coerce_date(rows: DataFrame, column: str) -> DataFrame:
     """Turn a text column into dates; unreadable values become null."""
     return rows.withColumn(column, calendar_date(column))

@@ -23,10 +23,16 @@ def dedup_drop_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 
 
 def first_of_repeats(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The id, which is the last column of ``order``, of the first row of every repeated key."""
-    row_id = order[-1]
+    """The id, which is the last column of ``order``, of the first row of every repeated key.
+
+    Choosing a first row makes Spark sort by the keys, while counting their hashes doesn't. So only the rows whose hash
+    is repeated are compared, by their real keys.
+    """
+    row_id, hashed = order[-1], rows.withColumn("_key_hash", F.xxhash64(*keys))
+    repeated = hashed.groupBy("_key_hash").count().where("count > 1")
     return (
-        rows.groupBy(*keys)
+        lookup(hashed, repeated, ["_key_hash"], "left_semi")
+        .groupBy(*keys)
         .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("copies"))
         .where("copies > 1")
         .select(F.col("first")[row_id].alias(row_id))

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from starcellar.functions.dates import year_quarter_label
 from starcellar.functions.measures import sales_measures
-from starcellar.functions.parsing import invoice_no
+from starcellar.functions.parsing import invoice_no, number
 from starcellar.operators.batches import preview_rows
 from starcellar.operators.cleaning import (
     coerce_date,
     coerce_numeric,
+    coerce_numeric_once,
     drop_incomplete,
     fill_unknown,
     filter_all_above,
@@ -29,9 +30,9 @@ def plausible_sales(staged: DataFrame) -> DataFrame:
 
     This is stricter than the load: it also leaves out single bottles, miniatures and returns.
     """
-    numbers = coerce_numeric(deduplicate(staged), NUMERIC_COLUMNS)
-    # Gallons rule out the most lines, so starting from that end saves parsing their other numbers.
-    plausible = filter_all_above(numbers, NUMERIC_COLUMNS[::-1], PLAUSIBLE_ABOVE)
+    # Gallons rule out the most lines, so testing them at the scan saves joining those and parsing their other numbers.
+    lines = deduplicate(staged).where(number("sale_gallons") > PLAUSIBLE_ABOVE)
+    plausible = filter_all_above(coerce_numeric_once(lines, NUMERIC_COLUMNS), NUMERIC_COLUMNS, PLAUSIBLE_ABOVE)
     return coerce_date(fill_unknown(plausible, DESCRIPTIVE_COLUMNS), "date").withColumns(sales_measures())
 
 

@@ -36,6 +36,12 @@ def test_drop_first_leaves_two_of_three_copies(copies):
     assert values(dedup_drop_first(copies, ["key"], ["copy"]), "copy") == ["A1", "B2", "N2", "N3"]
 
 
+def test_different_keys_of_one_hash_are_no_repeats(spark):
+    rows = spark.createDataFrame([("A", None, 1), (None, "A", 2)], "line string, store string, id int")
+    assert len(set(values(rows.select(F.xxhash64("line", "store").alias("hash")), "hash"))) == 1
+    assert values(dedup_drop_first(rows, ["line", "store"], ["id"]), "id") == [1, 2]
+
+
 def test_keep_last_and_keep_first(copies):
     assert values(dedup_keep_last(copies, ["key"], ["copy"]), "copy", "copies") == [("A1", 1), ("B2", 2), ("N3", 3)]
     assert values(dedup_keep_first(copies, ["key"], ["copy"]), "copy") == ["A1", "B1", "N1"]

@@ -45,6 +45,11 @@ def test_reports_read_only_the_columns_they_need(spark, sample, plan_of):
     assert scans and not any("address" in scan or "im_desc" in scan for scan in scans)
 
 
+def test_the_profit_report_parses_each_price_once(spark, sample, plan_of):
+    steps = plan_of(JOBS["quarterly_profit_report"](spark, sample)).splitlines()
+    assert sum("RLIKE(state_bottle_cost" in step for step in steps) == 1
+
+
 def test_top_lists_are_cut_before_their_shuffle(spark, sample, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(JOBS["top_items_per_county"](spark, sample), "simple"))
 
