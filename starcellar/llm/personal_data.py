@@ -7,7 +7,7 @@ PMI(e; t) = log p(e, t) / (p(e) p(t)) of it, with all probabilities counted in d
 
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -18,15 +18,15 @@ from pyspark.sql import functions as F
 
 from starcellar.llm.batches import PIECE_BYTES, Columns, annotate, map_texts
 from starcellar.llm.documents import KEY, columns_except, key_columns, whole_text
-from starcellar.llm.spans import LABELLED_SPANS, Pattern, find_spans, masks, replace_ranges
+from starcellar.llm.spans import LABELLED_SPANS, Pattern, Span, find_spans, masks, replace_ranges
 from starcellar.llm.storage import Phases
-from starcellar.llm.words import ASCII_NON_ALPHANUMERIC, distinct_pairs, encode, split_words
+from starcellar.llm.words import ASCII_NON_ALPHANUMERIC, Words, distinct_pairs, encode, split_words
 from starcellar.operators.joins import lookup
 from starcellar.sources.scratch import checkpoint
 
 REMOVED = "[REMOVED]"
 
-_NEARBY_TERMS = "array<struct<term: string, general: string, start: int, end: int>>"
+_NEARBY_TERMS = "array<struct<term: string, general: string>>"
 
 
 def _digits(text: str) -> str:
@@ -60,12 +60,12 @@ def sanitise(
     min_documents: int = 2,
     reach: int = 20,
 ) -> DataFrame:
-    """Add each text's ``identifiers``, the ``revealing`` terms around them, and a ``sanitised_text`` without either.
+    """Add each text's ``identifiers``, the terms ``revealing`` them, and a ``sanitised_text`` without either.
 
     A term within ``reach`` words of an entity reveals it if they meet so in ``min_documents`` and the term discloses
-    more than the share ``max_disclosure`` of the entity's information. It is then ``generalised``, to what the small
-    taxonomy ``broader`` has for it or else to its first two characters. If that still reveals the entity, it is
-    ``removed``. Identifiers are always masked.
+    more than the share ``max_disclosure`` of the entity's information. In those texts, each of its occurrences, however
+    far from the entity, is then ``generalised``: to what the small taxonomy ``broader`` has for it, or else to its
+    first two characters. If that still reveals the entity, it is ``removed``. Identifiers are always masked.
 
     Texts without identifiers, null and empty ones too, enter the counts but stay as they are and are never shuffled.
     Repeated rows count as often as they occur and get equal results. Ids may be null.
@@ -117,13 +117,22 @@ def _revealing_pairs(
 
 
 def _edits(mentions: DataFrame, revealing: DataFrame) -> DataFrame:
-    """Per document, the revealing terms with their generalisations, or null where those reveal an entity as well."""
+    """Per document, the revealing terms with their generalisations, or ``REMOVED`` where those reveal too much."""
     nearby = mentions.select(*KEY, "entity", F.inline("nearby"))
     too_narrow = revealing.select("entity", F.col("term").alias("general"), F.lit(True).alias("too_narrow"))
     judged = lookup(lookup(nearby, revealing, ["entity", "term"], "left_semi"), too_narrow, ["entity", "general"])
-    terms = judged.groupBy(*KEY, "start", "end", "general").agg((F.count("too_narrow") == 0).alias("safe"))
-    edit = F.struct("start", "end", F.when(F.col("safe"), F.col("general")).alias("general"))
-    return terms.groupBy(*KEY).agg(F.sort_array(F.collect_list(edit)).alias("edits"))
+    terms = judged.groupBy(*KEY, "term", "general").agg((F.count("too_narrow") == 0).alias("safe"))
+    edit = F.struct("term", F.when(F.col("safe"), F.col("general")).otherwise(REMOVED).alias("replacement"))
+    return terms.groupBy(*KEY).agg(F.collect_list(edit).alias("edits"))
+
+
+def _split_terms(texts: pa.Array) -> Words:
+    return split_words(texts, ASCII_NON_ALPHANUMERIC, lower=True)
+
+
+def _touched(starts: np.ndarray, ends: np.ndarray, span: Span) -> range:
+    """The places of the words that overlap a span."""
+    return range(np.searchsorted(ends, span.start, "right"), np.searchsorted(starts, span.end))
 
 
 def _generalise(terms: pa.Array, broader: Mapping[str, str] | None) -> pa.Array:
@@ -138,7 +147,7 @@ def _generalise(terms: pa.Array, broader: Mapping[str, str] | None) -> pa.Array:
 
 def _count_terms(batch: pa.RecordBatch, broader: Mapping[str, str] | None) -> Columns:
     """In how many of the texts each term and each generalisation occurs."""
-    words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC, lower=True)
+    words = _split_terms(batch["text"])
     codes, terms = encode(words.strings())
     general_codes, generals = encode(_generalise(terms, broader))
     owners, codes = distinct_pairs(words.owners(), codes)
@@ -150,25 +159,23 @@ def _count_terms(batch: pa.RecordBatch, broader: Mapping[str, str] | None) -> Co
 
 
 def _mentions(batch: pa.RecordBatch, broader: Mapping[str, str] | None, reach: int) -> Columns:
-    """One row per text and entity, with the words near any mention of it that aren't part of an identifier."""
-    words = split_words(batch["text"], ASCII_NON_ALPHANUMERIC, lower=True)
+    """One row per text and entity, with the terms near any mention of it that aren't part of an identifier."""
+    words = _split_terms(batch["text"])
     strings = words.strings()
     rows, entities, nearby = [], [], []
     for row, (text, spans) in enumerate(zip(batch["text"].to_pylist(), batch["identifiers"].to_pylist(), strict=True)):
         starts, ends = words.characters(row)
         masked, around = set(), defaultdict(set)
-        for span in spans:
-            first, after = np.searchsorted(ends, span["start"], "right"), np.searchsorted(starts, span["end"])
-            masked.update(range(first, after))
-            entity = _entity(span["kind"], text[span["start"] : span["end"]])
-            around[entity].update(range(max(first - reach, 0), min(after + reach, len(starts))))
+        for span in (Span(**fields) for fields in spans):
+            own = _touched(starts, ends, span)
+            masked.update(own)
+            entity = _entity(span.kind, text[span.start : span.end])
+            around[entity].update(range(max(own.start - reach, 0), min(own.stop + reach, len(starts))))
         for entity, places in around.items():
-            places = np.array(sorted(places - masked), np.int64)
-            terms = strings.take(words.bounds[row] + places)
-            fields = terms, _generalise(terms, broader), starts[places], ends[places]
+            terms = strings.take(words.bounds[row] + np.array(sorted(places - masked), np.int64)).unique()
             rows.append(row)
             entities.append(entity)
-            nearby.append(list(zip(*(field.tolist() for field in fields), strict=True)))
+            nearby.append(list(zip(terms.tolist(), _generalise(terms, broader).tolist(), strict=True)))
     keys = {name: batch[name].take(np.array(rows, np.int64)) for name in KEY}
     return {**keys, "entity": entities, "nearby": nearby}
 
@@ -181,7 +188,18 @@ def _entity(kind: str, value: str) -> str:
 def _rewrite(texts: pa.Array, findings: pa.Array, protected: Sequence[Pattern]) -> Columns:
     revealing, sanitised = [], []
     for text, spans, found in zip(texts.to_pylist(), find_spans(texts, protected), findings.to_pylist(), strict=True):
-        terms = [(edit["start"], edit["end"], edit["general"] or REMOVED) for edit in found["edits"]] if found else []
+        terms = list(_occurrences(text, found["edits"], spans)) if found else []
         revealing.append([("removed" if new == REMOVED else "generalised", start, end) for start, end, new in terms])
         sanitised.append(replace_ranges(text, masks(spans) + terms))
     return {"revealing": revealing, "sanitised_text": sanitised}
+
+
+def _occurrences(text: str, edits: list[dict], identifiers: list[Span]) -> Iterator[tuple[int, int, str]]:
+    """The start, end and replacement of every occurrence of the edited terms outside the identifiers."""
+    words = _split_terms(pa.array([text]))
+    starts, ends = words.characters(0)
+    edit_of = pc.index_in(words.strings(), pa.array([edit["term"] for edit in edits])).fill_null(-1).to_numpy()
+    masked = {place for span in identifiers for place in _touched(starts, ends, span)}
+    for place in np.flatnonzero(edit_of >= 0).tolist():
+        if place not in masked:
+            yield int(starts[place]), int(ends[place]), edits[edit_of[place]]["replacement"]

@@ -58,6 +58,18 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     assert rows[0].revealing == [("generalised", 2, 12), ("removed", 16, 23)]
 
 
+def test_a_revealing_term_is_hidden_throughout_its_text(spark):
+    between = "and then " * 30
+    texts = [
+        f"THORNQUIST é {between}Thornquist: thornquist@example.com {between}Thornquists, thornquist.",
+        "ask Thornquist at thornquist@example.com",
+        *["and then ask at the desk"] * 60,
+    ]
+    row = by_id(sanitise(corpus(spark, enumerate(texts))))[0]
+    assert row.sanitised_text == f"[th*] é {between}[th*]: [EMAIL] {between}Thornquists, [th*]."
+    assert [texts[0][span.start : span.end] for span in row.revealing] == ["THORNQUIST", "Thornquist", "thornquist"]
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 64 documents the entity is in 2, which is 5 bits. "four" is in 4 and discloses 4 bits, "eight" 3.
     texts = [*["four eight gout"] * 2, *["four eight"] * 2, *["eight"] * 4, *["form"] * 56]
