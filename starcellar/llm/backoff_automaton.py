@@ -9,6 +9,8 @@ from typing import NamedTuple
 
 import numpy as np
 
+from starcellar.llm.words import number_distinct
+
 START, END, FIRST_WORD = 0, 1, 2
 """Token codes. A block's stream is one START, and then each text's words and an END."""
 
@@ -46,7 +48,7 @@ def find_grams(stream: np.ndarray, order: int) -> list[Grams]:
     continues = np.roll(stream, 1) != END
     while len(levels) < order:
         shorter = levels[-1].at
-        keys, at = np.unique(np.roll(shorter, 1) * continues * words + stream, return_inverse=True)
+        keys, at = number_distinct(np.roll(shorter, 1) * continues * words + stream)
         suffix = np.empty(len(keys), np.int64)
         suffix[at] = shorter
         levels.append(Grams(*np.divmod(keys, words), suffix, at))

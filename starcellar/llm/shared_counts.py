@@ -16,28 +16,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcellar.llm.storage import Phases
+from starcellar.llm.words import sorting_order
 
 QUESTIONS = "block bigint, shard int, numbers binary"
 _REPLIES = "block bigint, shard int, numbers binary, owned_sums array<bigint>"
 
 
 def pack(columns: np.ndarray) -> bytes:
-    """Compress equally long rows of 64-bit integers. Bytes of like significance are stored together."""
-    planes = np.ascontiguousarray(columns, np.int64).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1)
-    return np.array(columns.shape, np.int32).tobytes() + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    """Compress equally long rows of 64-bit integers.
+
+    Bytes of like significance are stored together, and those that no value of a row needs are left out.
+    """
+    rows = np.ascontiguousarray(columns, "<i8").view("<u8")
+    widths = [(int(row.max(initial=0)).bit_length() + 7) // 8 for row in rows]
+    planes = b"".join(plane.copy() for plane in _byte_planes(rows, widths))
+    return np.array([*rows.shape, *widths], np.int32).tobytes() + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> np.ndarray:
     """The array that was packed."""
     count, length = np.frombuffer(packed, np.int32, 2).tolist()
-    planes = np.frombuffer(pa.decompress(packed[8:], count * length * 8, "zstd"), np.uint8).reshape(count, 8, length)
-    return np.ascontiguousarray(planes.transpose(0, 2, 1)).view(np.int64).reshape(count, length)
+    widths = np.frombuffer(packed, np.int32, count, offset=8).tolist()
+    stored = np.frombuffer(pa.decompress(packed[8 + 4 * count :], sum(widths) * length, "zstd"), np.uint8)
+    rows = np.zeros((count, length), "<i8")
+    for plane, values in zip(_byte_planes(rows, widths), stored.reshape(sum(widths), length), strict=True):
+        plane[:] = values
+    return rows
+
+
+def _byte_planes(rows: np.ndarray, widths: list[int]) -> list[np.ndarray]:
+    """Views of each row's lowest bytes, its second lowest, and so on up to its width."""
+    return [row.view(np.uint8)[byte::8] for row, width in zip(rows, widths, strict=True) for byte in range(width)]
+
+
+def _asking_order(keys: np.ndarray) -> np.ndarray:
+    """Keys are asked for in the order of their upper halves, which decide their shards."""
+    return sorting_order((keys >> 32).view(np.int64))
 
 
 def ask(block: int, keys: np.ndarray, counts: np.ndarray, shards: int) -> pa.Table:
     """A block's ``QUESTIONS``. ``keys`` are hashes, and ``counts`` has a row of values for each thing to be summed."""
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[:, order]
+    order = _asking_order(keys)
+    keys, counts = keys[order], counts.take(order, axis=1)
     asked, firsts = np.unique((keys >> 32) * np.uint64(shards) >> 32, return_index=True)
     parts = zip(np.split(keys.view(np.int64), firsts[1:]), np.split(counts, firsts[1:], axis=1), strict=True)
     numbers = [pack(np.vstack([np.diff(some_keys, prepend=0), some_counts])) for some_keys, some_counts in parts]
@@ -68,8 +88,9 @@ def answer(questions: DataFrame, blocks: int, shards: int, team_size: int, phase
 def read_replies(keys: np.ndarray, replies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Whether the block owns each of the keys that it asked for, and their sums."""
     numbers = np.hstack([unpack(packed) for packed in replies.sort_by("shard")["numbers"].to_pylist()])
-    in_order = np.empty_like(numbers)
-    in_order[:, np.argsort(keys)] = numbers
+    places = np.empty(len(keys), np.int64)
+    places[_asking_order(keys)] = np.arange(len(keys))
+    in_order = numbers.take(places, axis=1)
     return in_order[0] > 0, in_order[1:]
 
 
@@ -98,7 +119,7 @@ class _Pool:
         owner = np.full(len(self.keys), len(self.key_of))
         np.minimum.at(owner, self.key_of[self.claims], self.claims)
         owns = owned[self.key_of] & (owner[self.key_of] == np.arange(len(self.key_of)))
-        replies = np.split(np.vstack([owns, sums[:, self.key_of]]), self.cuts, axis=1)
+        replies = np.split(np.vstack([owns, sums.take(self.key_of, axis=1)]), self.cuts, axis=1)
         return pa.table(
             {
                 "block": self.questions["block"],

@@ -102,6 +102,26 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
 
 
+def sorting_order(values: np.ndarray) -> np.ndarray:
+    """The stable order of non-negative integers. Where each has room for its place, a plain sort is faster."""
+    place_bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + place_bits > 63:
+        return np.argsort(values, kind="stable")
+    placed = values << place_bits | np.arange(len(values))
+    placed.sort()
+    return placed & (1 << place_bits) - 1
+
+
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some non-negative integers in order, and each value's place among those."""
+    order = sorting_order(values)
+    ordered = values[order]
+    is_first = np.diff(ordered, prepend=-1) != 0
+    places = np.empty(len(values), np.int64)
+    places[order] = np.cumsum(is_first) - 1
+    return ordered[is_first], places
+
+
 def distinct_pairs(owners: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each (text, word code) pair once."""
     pairs = np.sort(owners << 32 | codes)

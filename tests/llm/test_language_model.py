@@ -88,9 +88,11 @@ def test_nothing_to_learn_from(spark):
     assert score_texts(corpus(spark, []), F.lit(True)).collect() == []
 
 
-def test_packing_is_a_round_trip():
-    numbers = np.array([[0, -1, 2**63 - 1], [-(2**63), 256, 7]])
-    assert (unpack(pack(numbers)) == numbers).all()
+@pytest.mark.parametrize(
+    "rows", [[[0, -1, 2**63 - 1], [-(2**63), 256, 7]], [[0, 0], [255, 1], [256, 1], [1, 2**40]], [[0, 0]], [[], []]]
+)
+def test_packing_is_a_round_trip(rows):
+    assert unpack(pack(np.array(rows, np.int64))).tolist() == rows
 
 
 def test_the_report_agrees_with_its_sql_and_beats_it_on_held_out_texts(spark, sample):

@@ -1,11 +1,12 @@
 import re
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starcellar.llm.spans import merge_ranges, replace_ranges
-from starcellar.llm.words import split_words
+from starcellar.llm.words import number_distinct, sorting_order, split_words
 
 
 @settings(database=None, deadline=None)
@@ -20,6 +21,14 @@ def test_words_and_their_offsets_are_those_of_a_regular_expression(texts):
         assert list(zip(*words.characters(row), strict=True)) == [match.span() for match in found]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.integers(0, 3), max_size=20), st.integers(0, 61))
+def test_numbers_of_any_size_are_ordered_and_numbered_as_by_numpy(small, shift):
+    values = np.array(small, np.int64) << shift
+    assert np.array_equal(sorting_order(values), np.argsort(values, kind="stable"))
+    assert all(map(np.array_equal, number_distinct(values), np.unique(values, return_inverse=True)))
+
+
 def test_ranges_that_touch_are_merged():
     assert merge_ranges([(5, 6), (0, 2), (2, 3), (1, 2)]) == [(0, 3), (5, 6)]
 
