@@ -9,12 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 
-from starcellar.llm.words import number_distinct
+from starcellar.llm.words import number_distinct, sorting_order
 
 START, END, FIRST_WORD = 0, 1, 2
 """Token codes. A block's stream is one START, and then each text's words and an END."""
 
-_LANE_TOKENS = 256
+_LANE_TOKENS = 32
 
 
 class Grams(NamedTuple):
@@ -45,13 +45,13 @@ def find_grams(stream: np.ndarray, order: int) -> list[Grams]:
     words = int(stream.max()) + 1
     nothing = np.zeros(words, np.int64)
     levels = [Grams(nothing, np.arange(words), nothing, stream)]
-    continues = np.roll(stream, 1) != END
+    continues, word_bits = np.roll(stream, 1) != END, words.bit_length()
     while len(levels) < order:
         shorter = levels[-1].at
-        keys, at = number_distinct(np.roll(shorter, 1) * continues * words + stream)
+        keys, at = number_distinct(np.roll(shorter, 1) * continues << word_bits | stream)
         suffix = np.empty(len(keys), np.int64)
         suffix[at] = shorter
-        levels.append(Grams(*np.divmod(keys, words), suffix, at))
+        levels.append(Grams(keys >> word_bits, keys & (1 << word_bits) - 1, suffix, at))
     return levels
 
 
@@ -100,7 +100,8 @@ class BackoffAutomaton:
 
     def _read(self, states: np.ndarray, tokens: np.ndarray) -> np.ndarray:
         """Move each state on by its token, and return the weights on the way."""
-        weights, waiting = np.zeros(len(states)), np.arange(len(states))
+        # Arcs are sought in the order of their labels, so that each search stays near the one before in memory.
+        weights, waiting = np.zeros(len(states)), sorting_order(states * self._words + tokens)
         while len(waiting):
             wanted = states[waiting] * self._words + tokens[waiting]
             arc = np.searchsorted(self._label, wanted, "right") - 1

@@ -76,8 +76,8 @@ def score_texts(
         blocks = map_texts(texts, _tokenise, _BLOCKS, block_bytes).withColumn("block", F.monotonically_increasing_id())
         blocks = phases.table(blocks, _LARGE_ROWS)
         count, tokens = blocks.agg(F.count("*"), F.sum("tokens")).first()
-        # A shard then gets about as many keys from a team as a block has.
-        shards = ceil(tokens * 8 / block_bytes / ceil(count / team_size)) if count else 1
+        # A shard then gets about twice as many keys from a team as a block has.
+        shards = ceil(tokens * 4 / block_bytes / ceil(count / team_size)) if count else 1
 
         replies: list[DataFrame] = []
         for length in range(order, 0, -1):
