@@ -6,14 +6,13 @@ PMI(e; t) = log p(e, t) / (p(e) p(t)) of it, with all probabilities counted in d
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcellar.llm.batches import PIECE_BYTES, Columns, annotate, map_texts
@@ -26,7 +25,7 @@ from starcellar.sources.scratch import checkpoint
 
 REMOVED = "[REMOVED]"
 
-_NEARBY_TERMS = "array<struct<term: string, general: string>>"
+_Judge = Callable[[str], Column]
 
 
 def _digits(text: str) -> str:
@@ -58,30 +57,27 @@ def sanitise(
     broader: Mapping[str, str] | None = None,
     max_disclosure: float = 0.9,
     min_documents: int = 2,
-    reach: int = 20,
 ) -> DataFrame:
     """Add each text's ``identifiers``, the terms ``revealing`` them, and a ``sanitised_text`` without either.
 
-    A term within ``reach`` words of an entity reveals it if they meet so in ``min_documents`` and the term discloses
-    more than the share ``max_disclosure`` of the entity's information. In those texts, each of its occurrences, however
-    far from the entity, is then ``generalised``: to what the small taxonomy ``broader`` has for it, or else to its
-    first two characters. If that still reveals the entity, it is ``removed``. Identifiers are always masked.
+    A term reveals an entity if they share ``min_documents`` texts, however far apart, and the term discloses more than
+    the share ``max_disclosure`` of the entity's information. In those texts, each of its occurrences is then
+    ``generalised``: to what the small taxonomy ``broader`` has for it, or else to its first two characters. If that
+    still reveals the entity, it is ``removed``. Identifiers are always masked.
 
     Texts without identifiers, null and empty ones too, enter the counts but stay as they are and are never shuffled.
     Repeated rows count as often as they occur and get equal results. Ids may be null.
     """
     marked = annotate(docs, partial(_identify, protected=protected), f"identifiers {LABELLED_SPANS}")
     exposed = checkpoint(marked.where(F.size("identifiers") > 0))
+    texts = exposed.select(*key_columns(), whole_text().alias("text"), "identifiers")
+    reveals = partial(_reveals, docs.count(), max_disclosure)
     with Phases() as phases:
-        mentions = phases.table(
-            map_texts(
-                exposed.select(*key_columns(), whole_text().alias("text"), "identifiers"),
-                partial(_mentions, broader=broader, reach=reach),
-                f"doc_id bigint, digest bigint, entity string, nearby {_NEARBY_TERMS}",
-            )
-        )
-        revealing = phases.table(_revealing_pairs(docs, mentions, broader, max_disclosure, min_documents))
-        edits = checkpoint(_edits(mentions, revealing))
+        terms = phases.table(_term_counts(docs, broader))
+        mentions = phases.table(_counted_mentions(texts, phases))
+        candidates = phases.table(_candidates(texts, mentions, terms, broader, reveals))
+        revealing = phases.table(_revealing_pairs(candidates, terms, reveals, min_documents))
+        edits = checkpoint(_edits(candidates, revealing))
 
     schema = f"revealing {LABELLED_SPANS}, sanitised_text string"
     untouched = marked.where(F.size("identifiers") == 0).select(
@@ -96,31 +92,68 @@ def _identify(texts: pa.Array, protected: Sequence[Pattern]) -> Columns:
     return {"identifiers": find_spans(texts, protected)}
 
 
-def _revealing_pairs(
-    docs: DataFrame, mentions: DataFrame, broader: Mapping[str, str] | None, max_disclosure: float, min_documents: int
-) -> DataFrame:
-    """The (entity, term) pairs over the threshold. Generalisations are counted and judged as terms of their own."""
+def _reveals(documents: int, max_disclosure: float, together: str) -> Column:
+    """Whether a term is over the threshold if the column ``together`` counts the texts it shares with the entity."""
+    information = F.log2(documents / F.col("with_entity"))
+    return information + F.log2(F.col(together) / F.col("with_term")) > max_disclosure * information
+
+
+def _term_counts(docs: DataFrame, broader: Mapping[str, str] | None) -> DataFrame:
     texts = docs.select(whole_text().alias("text"))
     counted = map_texts(texts, partial(_count_terms, broader=broader), "term string, found bigint", 4 * PIECE_BYTES)
-    terms = counted.groupBy("term").agg(F.sum("found").alias("with_term")).where(F.col("with_term") >= min_documents)
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+    return counted.groupBy("term").agg(F.sum("found").alias("with_term"))
+
+
+def _counted_mentions(texts: DataFrame, phases: Phases) -> DataFrame:
+    """One row per document and entity, with the document's ``copies`` and the number of rows ``with_entity``.
+
+    Entities that occur in just one and the same text have equal counts with every term. They go under one name, so
+    that a directory doesn't pair each of its addresses with each of its surnames.
+    """
+    found = map_texts(texts, _mentions, "doc_id bigint, digest bigint, entity string")
+    mentions = phases.table(found.groupBy(*KEY, "entity").agg(F.count("*").alias("copies")))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"), (F.min("digest") == F.max("digest")).alias("in_one_text")
+    )
+    name = F.when(F.col("in_one_text"), F.col("digest").cast("string")).otherwise(F.col("entity")).alias("entity")
+    return lookup(mentions, entities, ["entity"], "inner").select(*KEY, name, "copies", "with_entity").distinct()
+
+
+def _candidates(
+    texts: DataFrame, mentions: DataFrame, terms: DataFrame, broader: Mapping[str, str] | None, reveals: _Judge
+) -> DataFrame:
+    """The mentions, each with the ``terms`` of its text that are rare enough to reveal an entity there.
+
+    A term is left out only if it would stay under the threshold even in all documents of the text's commonest entity.
+    It then does so for the rarer entities too, and so does its generalisation, which is at least as common.
+    """
+    commonest = mentions.groupBy(*KEY).agg(F.max("with_entity").alias("with_entity"))
+    held = map_texts(
+        lookup(texts.drop("identifiers"), commonest, KEY, "inner"),
+        partial(_distinct_terms, broader=broader),
+        "doc_id bigint, digest bigint, with_entity bigint, term string, general string",
+    )
+    rare = lookup(held, terms, ["term"], "inner").where(reveals("with_entity"))
+    listed = rare.groupBy(*KEY).agg(F.collect_set(F.struct("term", "general")).alias("terms"))
+    return lookup(mentions, listed, KEY, "inner")
+
+
+def _revealing_pairs(candidates: DataFrame, terms: DataFrame, reveals: _Judge, min_documents: int) -> DataFrame:
+    """The (entity, term) pairs over the threshold. Generalisations are counted and judged as terms of their own."""
     pairs = (
-        mentions.select("entity", F.explode(F.array_union("nearby.term", "nearby.general")).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count("*").alias("together"))
+        candidates.withColumn("term", F.explode(F.array_union("terms.term", "terms.general")))
+        .groupBy("entity", "with_entity", "term")
+        .agg(F.sum("copies").alias("together"))
         .where(F.col("together") >= min_documents)
     )
-    information = F.log2(docs.count() / F.col("with_entity"))
-    disclosed = information + F.log2(F.col("together") / F.col("with_term"))
-    judged = lookup(lookup(pairs, entities, ["entity"], "inner"), terms, ["term"], "inner")
-    return judged.where(disclosed > max_disclosure * information).select("entity", "term")
+    return lookup(pairs, terms, ["term"], "inner").where(reveals("together")).select("entity", "term")
 
 
-def _edits(mentions: DataFrame, revealing: DataFrame) -> DataFrame:
+def _edits(candidates: DataFrame, revealing: DataFrame) -> DataFrame:
     """Per document, the revealing terms with their generalisations, or ``REMOVED`` where those reveal too much."""
-    nearby = mentions.select(*KEY, "entity", F.inline("nearby"))
+    held = candidates.select(*KEY, "entity", F.inline("terms"))
     too_narrow = revealing.select("entity", F.col("term").alias("general"), F.lit(True).alias("too_narrow"))
-    judged = lookup(lookup(nearby, revealing, ["entity", "term"], "left_semi"), too_narrow, ["entity", "general"])
+    judged = lookup(lookup(held, revealing, ["entity", "term"], "left_semi"), too_narrow, ["entity", "general"])
     terms = judged.groupBy(*KEY, "term", "general").agg((F.count("too_narrow") == 0).alias("safe"))
     edit = F.struct("term", F.when(F.col("safe"), F.col("general")).otherwise(REMOVED).alias("replacement"))
     return terms.groupBy(*KEY).agg(F.collect_list(edit).alias("edits"))
@@ -158,26 +191,24 @@ def _count_terms(batch: pa.RecordBatch, broader: Mapping[str, str] | None) -> Co
     }
 
 
-def _mentions(batch: pa.RecordBatch, broader: Mapping[str, str] | None, reach: int) -> Columns:
-    """One row per text and entity, with the terms near any mention of it that aren't part of an identifier."""
+def _distinct_terms(batch: pa.RecordBatch, broader: Mapping[str, str] | None) -> Columns:
+    """One row per text and term. As in ``_count_terms``, the words of identifiers count too."""
     words = _split_terms(batch["text"])
-    strings = words.strings()
-    rows, entities, nearby = [], [], []
+    codes, terms = encode(words.strings())
+    owners, codes = distinct_pairs(words.owners(), codes)
+    carried = {name: batch[name].take(owners) for name in [*KEY, "with_entity"]}
+    return {**carried, "term": terms.cast(pa.string()).take(codes), "general": _generalise(terms, broader).take(codes)}
+
+
+def _mentions(batch: pa.RecordBatch) -> Columns:
+    """One row per text and entity."""
+    rows, entities = [], []
     for row, (text, spans) in enumerate(zip(batch["text"].to_pylist(), batch["identifiers"].to_pylist(), strict=True)):
-        starts, ends = words.characters(row)
-        masked, around = set(), defaultdict(set)
-        for span in (Span(**fields) for fields in spans):
-            own = _touched(starts, ends, span)
-            masked.update(own)
-            entity = _entity(span.kind, text[span.start : span.end])
-            around[entity].update(range(max(own.start - reach, 0), min(own.stop + reach, len(starts))))
-        for entity, places in around.items():
-            terms = strings.take(words.bounds[row] + np.array(sorted(places - masked), np.int64)).unique()
+        for entity in {_entity(span["kind"], text[span["start"] : span["end"]]) for span in spans}:
             rows.append(row)
             entities.append(entity)
-            nearby.append(list(zip(terms.tolist(), _generalise(terms, broader).tolist(), strict=True)))
     keys = {name: batch[name].take(np.array(rows, np.int64)) for name in KEY}
-    return {**keys, "entity": entities, "nearby": nearby}
+    return {**keys, "entity": entities}
 
 
 def _entity(kind: str, value: str) -> str:

@@ -70,6 +70,19 @@ def test_a_revealing_term_is_hidden_throughout_its_text(spark):
     assert [texts[0][span.start : span.end] for span in row.revealing] == ["THORNQUIST", "Thornquist", "thornquist"]
 
 
+def test_a_term_is_judged_however_far_it_is_from_the_entity(spark):
+    between = "and then " * 300
+    texts = [
+        f"Thornquist {between}ann@example.com",
+        f"ann@example.com {between}Thornquist",
+        "Thornquist ann@example.com",
+        *["and then"] * 60,
+    ]
+    rows = by_id(sanitise(corpus(spark, enumerate(texts))))
+    expected = [f"[th*] {between}[EMAIL]", f"[EMAIL] {between}[th*]", "[th*] [EMAIL]"]
+    assert [rows[doc].sanitised_text for doc in range(3)] == expected
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # Of 64 documents the entity is in 2, which is 5 bits. "four" is in 4 and discloses 4 bits, "eight" 3.
     texts = [*["four eight gout"] * 2, *["four eight"] * 2, *["eight"] * 4, *["form"] * 56]
