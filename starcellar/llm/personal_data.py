@@ -56,14 +56,17 @@ def sanitise(
     protected: Sequence[Pattern] = IDENTIFIERS,
     broader: Mapping[str, str] | None = None,
     max_disclosure: float = 0.9,
-    min_documents: int = 2,
+    min_documents: int = 1,
 ) -> DataFrame:
     """Add each text's ``identifiers``, the terms ``revealing`` them, and a ``sanitised_text`` without either.
 
-    A term reveals an entity if they share ``min_documents`` texts, however far apart, and the term discloses more than
-    the share ``max_disclosure`` of the entity's information. In those texts, each of its occurrences is then
-    ``generalised``: to what the small taxonomy ``broader`` has for it, or else to its first two characters. If that
-    still reveals the entity, it is ``removed``. Identifiers are always masked.
+    A term reveals an entity if they share a text, however far apart, and the term discloses more than the share
+    ``max_disclosure`` of the entity's information. In those texts, each of its occurrences is then ``generalised``: to
+    what the small taxonomy ``broader`` has for it, or else to its first two characters. If that still reveals the
+    entity, it is ``removed``. Identifiers are always masked.
+
+    Counts can't tell a surname that occurs once from any other word that does, so both are hidden. A caller who would
+    rather leave both readable can require ``min_documents`` shared texts.
 
     Texts without identifiers, null and empty ones too, enter the counts but stay as they are and are never shuffled.
     Repeated rows count as often as they occur and get equal results. Ids may be null.

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from starcellar.sources.scratch import checkpoint
-from tests.llm.corpora import CLASHING, ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpora import CLASHING, ODD_TEXTS, corpus, prose, with_clashing_columns
 
 # The documents, their insults and the address in one of them are made up for the test.
 ITEM = prose(1000, 30, ["alpha", "beta", "gamma", "delta"])
@@ -68,6 +68,16 @@ def test_only_texts_with_findings_are_rewritten(after):
     assert all(row.n_chars == len(row.text) for row in changed.values())
 
 
+def test_a_surname_mentioned_once_is_generalised_after_its_copies_are_dropped(spark, folder):
+    # The name and the number are made up for the test.
+    letter = f"{prose(85, 100, 300)} Thornquist +49 30 1234 5678"
+    others = {doc: f"the {CLEAN[doc]}" for doc in range(60)}
+    docs = corpus(spark, [*others.items(), (85, letter), (86, letter)])
+    unique = checkpoint(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, folder))
+    rows = corpus_pipeline.sanitise_personal_data(spark, unique, folder).collect()
+    assert dict(map(tuple, rows)) == others | {85: f"{prose(85, 100, 300)} [th*] [PHONE]"}
+
+
 def test_columns_are_carried_along(after):
     for name, rows in after.items():
         added = ["copy_no"] if name == "mixing" else []

@@ -1,5 +1,6 @@
 import hashlib
 import re
+from math import log2
 
 import pyarrow as pa
 import pyarrow.parquet
@@ -9,7 +10,7 @@ from hypothesis import strategies as st
 from starcellar.llm.personal_data import IDENTIFIERS, sanitise
 from starcellar.llm.queries import personal_data_findings
 from starcellar.llm.spans import Pattern, find_spans
-from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, corpus, with_clashing_columns
+from tests.llm.corpora import CLASHING, ODD_TEXTS, by_id, corpus, prose, with_clashing_columns
 
 # All names, addresses and numbers here are made up for the test.
 
@@ -49,13 +50,13 @@ def test_terms_that_reveal_an_entity_are_generalised_or_removed(spark):
     ]
     rows = by_id(sanitise(corpus(spark, enumerate(texts)), broader={"Oboist": "artist", "musician": "artist"}))
     assert [rows[doc].sanitised_text for doc in range(5)] == [
-        "é [th*] of [REMOVED] wrote to [EMAIL]",
+        "[REMOVED] [th*] of [REMOVED] wrote to [EMAIL]",
         "the [artist] [th*] from [REMOVED]: [EMAIL]",
-        "[EMAIL] is the [artist], once",
-        "a rare word beside [IP]",
+        "[EMAIL] [REMOVED] the [artist], [on*]",
+        "[REMOVED] [REMOVED] [REMOVED] [REMOVED] [IP]",
         texts[4],
     ]
-    assert rows[0].revealing == [("generalised", 2, 12), ("removed", 16, 23)]
+    assert rows[0].revealing == [("removed", 0, 1), ("generalised", 2, 12), ("removed", 16, 23)]
 
 
 def test_a_revealing_term_is_hidden_throughout_its_text(spark):
@@ -66,8 +67,9 @@ def test_a_revealing_term_is_hidden_throughout_its_text(spark):
         *["and then ask at the desk"] * 60,
     ]
     row = by_id(sanitise(corpus(spark, enumerate(texts))))[0]
-    assert row.sanitised_text == f"[th*] é {between}[th*]: [EMAIL] {between}Thornquists, [th*]."
-    assert [texts[0][span.start : span.end] for span in row.revealing] == ["THORNQUIST", "Thornquist", "thornquist"]
+    assert row.sanitised_text == f"[th*] [REMOVED] {between}[th*]: [EMAIL] {between}[th*], [th*]."
+    hidden = [texts[0][span.start : span.end] for span in row.revealing]
+    assert hidden == ["THORNQUIST", "é", "Thornquist", "Thornquists", "thornquist"]
 
 
 def test_a_term_is_judged_however_far_it_is_from_the_entity(spark):
@@ -90,6 +92,35 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     assert [rows[0].sanitised_text, rows[2].sanitised_text] == ["[fo*] eight [ILLNESS]", "four eight"]
 
 
+def test_the_edits_are_those_of_judging_every_pair(spark):
+    ids = [prose(doc + 500, doc % 4, 90).replace("w", "id") for doc in range(120)]
+    docs = [(doc % 3 or None, f"{prose(doc, 9, 600)} {prose(-doc, 3, 30)} {ids[doc]}") for doc in range(120)]
+    docs += docs[:20]
+
+    def general(word):
+        return f"[{word[:2]}*]"
+
+    holders = {}
+    for number, (_, text) in enumerate(docs):
+        for term in [*text.split(), *map(general, text.split())]:
+            holders.setdefault(term, set()).add(number)
+
+    def reveals(term, entity):
+        pmi = log2(len(docs) * len(holders[term] & holders[entity]) / len(holders[term]) / len(holders[entity]))
+        return pmi > 0.5 * log2(len(docs) / len(holders[entity]))
+
+    def edited(word, entities):
+        safe = (form for form in (word, general(word)) if not any(reveals(form, entity) for entity in entities))
+        return "[ID]" if word in entities else next(safe, "[REMOVED]")
+
+    rows = sanitise(corpus(spark, docs), [Pattern("id", "id[0-9]+")], max_disclosure=0.5).collect()
+    assert len(rows) == len(docs)
+    assert {span.kind for row in rows for span in row.revealing} == {"generalised", "removed"}
+    for row in rows:
+        entities = re.findall("id[0-9]+", row.text)
+        assert row.sanitised_text.split() == [edited(word, entities) for word in row.text.split()]
+
+
 def test_odd_rows(spark):
     long_runs = "a" * 500_000 + " " + "1" * 500_000
     texts = [*ODD_TEXTS, "+49 (30) 1234-5678", f"{long_runs} {'0' * 5000}1.2.3.4 and bob@example.org"]
