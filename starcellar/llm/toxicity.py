@@ -20,7 +20,7 @@ from starcellar.llm.batches import PIECE_BYTES, Columns, annotate, map_texts
 from starcellar.llm.documents import whole_text
 from starcellar.llm.storage import Phases
 from starcellar.llm.string_kernel import WORDS_AT_ONCE, SubsequenceKernel
-from starcellar.llm.words import distinct_pairs, encode, offsets_of, split_words, to_strings
+from starcellar.llm.words import distinct_pairs, encode, offsets_of, sorting_order, split_words, to_strings
 
 MAX_EXAMPLES = 16_000
 # The margins that training asks for. A text without words lies on the first, so only words can make it toxic. The
@@ -33,6 +33,9 @@ PASSAGE_WORDS = 100
 
 _EXAMPLES_PER_TASK = 500
 _NEWTON_STEPS = 100
+_PRECISION = 2.0**-20
+# Keeps the harmless passage that sets the limit just under it.
+_CLEARANCE = 1e-6
 
 
 class ToxicityModel(NamedTuple):
@@ -42,6 +45,8 @@ class ToxicityModel(NamedTuple):
     landmarks: list[str]
     weights: np.ndarray
     bias: float
+    passage_limit: float = 0.0
+    """The margin from which one passage makes a text toxic, whatever surrounds it."""
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> DataFrame:
@@ -66,6 +71,9 @@ def fit_toxicity(
     At most ``max_examples`` distinct rows are used, drawn by a hash of the text; only their kernel values are
     collected. ``cost`` weighs margin violations against the norm. Rows without a label are left out. Without both
     classes the model is constant: toxic if every example is, and harmless otherwise.
+
+    A long text has many chances to hold an odd passage. So the passage limit is the worst margin of a passage in the
+    harmless examples that pass as a whole, kept between the decision boundary and ``TOXIC``.
     """
     rows = examples.select(whole_text().alias("text"), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     with Phases() as phases:
@@ -81,16 +89,18 @@ def fit_toxicity(
         embedded = annotate(sample, partial(_kernel_means, kernel, chosen), "means array<float>")
         table = embedded.select("draw", "toxic", "means").toArrow().sort_by("draw")
 
-    means = pc.list_flatten(table["means"]).to_numpy().reshape(total, len(chosen))
-    projection = _nystrom_projection(kernel, chosen)
-    points = means @ projection
-    weights = _fit_svm(points, table["toxic"].to_numpy(), cost / (points.var(axis=0).sum() or 1))
-    return ToxicityModel(kernel, chosen, projection @ weights, HARMLESS)
+        means = pc.list_flatten(table["means"]).to_numpy().reshape(total, len(chosen))
+        projection = _nystrom_projection(kernel, chosen)
+        points = means @ projection
+        weights = _fit_svm(points, table["toxic"].to_numpy(), cost / (points.var(axis=0).sum() or 1))
+        model = ToxicityModel(kernel, chosen, projection @ weights, HARMLESS)
+        return model._replace(passage_limit=_passage_limit(sample.where(~F.col("toxic")), model))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1. It is 0.5 on the machine's decision boundary.
+    """Add ``toxicity``, from 0 to 1: that of the whole text or of its worst passage, whichever is greater.
 
+    It is 0.5 for a text on the machine's decision boundary, and for a passage at the model's ``passage_limit``.
     Every row is scored by itself, with no shuffle, so repeated rows score alike. A text without words gets the score
     of the model's bias, about 0.05.
     """
@@ -98,7 +108,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """The text and the code of each word that counts, and the vocabulary.
+    """The text and the code of each word that counts, and the vocabulary."""
+    owners, passages, codes, vocabulary = _all_words(texts)
+    passages, codes = distinct_pairs(passages, codes)
+    return owners[passages], codes, vocabulary
+
+
+def _all_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Each word's text, the first word of its passage and its code, in order, and the vocabulary.
 
     Case and punctuation are dropped, and s p a c e d letters are joined.
     """
@@ -108,8 +125,9 @@ def _read_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     begins[1:-1] = (sizes[1:] > 1) | (sizes[:-1] > 1) | (owners[1:] != owners[:-1])
     codes, vocabulary = encode(to_strings(words.data[words.in_word], offsets_of(sizes)[begins]))
     places = np.flatnonzero(begins[:-1])
-    passages, codes = distinct_pairs(places - (places - words.bounds[owners[places]]) % PASSAGE_WORDS, codes)
-    return owners[passages], codes, vocabulary
+    owners = owners[places]
+    opens = np.diff(places - (places - words.bounds[owners]) % PASSAGE_WORDS, prepend=-1) != 0
+    return owners, np.flatnonzero(opens)[np.cumsum(opens) - 1], codes, vocabulary
 
 
 def _choose_landmarks(words: DataFrame, kernel: SubsequenceKernel, count: int) -> list[str]:
@@ -197,9 +215,40 @@ def _fit_svm(points: np.ndarray, toxic: np.ndarray, cost: float) -> np.ndarray:
     return weights
 
 
+def _passage_limit(harmless: DataFrame, model: ToxicityModel) -> float:
+    margins = annotate(harmless, partial(_margins, model), "whole double, worst double", piece_bytes=8 * PIECE_BYTES)
+    (worst,) = margins.where("whole < 0").agg(F.max("worst")).first()
+    return 0.0 if worst is None else min(max(worst + _CLEARANCE, 0.0), TOXIC)
+
+
 def _score(model: ToxicityModel, texts: pa.Array) -> Columns:
-    owners, codes, vocabulary = _read_words(texts)
+    margins = _margins(model, texts)
+    return {"toxicity": (1 + np.tanh(1.5 * np.maximum(margins["whole"], margins["worst"] - model.passage_limit))) / 2}
+
+
+def _margins(model: ToxicityModel, texts: pa.Array) -> Columns:
+    """The margin of each text as a ``whole``, and that of its ``worst`` passage."""
+    owners, passages, codes, vocabulary = _all_words(texts)
     by_word = model.kernel.weighted_sums(vocabulary.to_pylist(), model.landmarks, model.weights)
-    sizes = np.bincount(owners, minlength=len(texts)) + NEUTRAL_WORDS
-    margins = np.bincount(owners, by_word[codes], len(texts)) / sizes + model.bias
-    return {"toxicity": (1 + np.tanh(1.5 * margins)) / 2}
+    worst = _greatest_passage_means(owners, codes, by_word, len(texts))
+    passages, codes = distinct_pairs(passages, codes)
+    sizes = np.bincount(owners[passages], minlength=len(texts)) + NEUTRAL_WORDS
+    whole = np.bincount(owners[passages], by_word[codes], len(texts)) / sizes
+    return {"whole": whole + model.bias, "worst": worst + model.bias}
+
+
+def _greatest_passage_means(owners: np.ndarray, codes: np.ndarray, by_word: np.ndarray, texts: int) -> np.ndarray:
+    """Each text's greatest mean over any ``PASSAGE_WORDS`` consecutive words, or over all of a shorter text."""
+    places, bounds = np.arange(len(codes)), np.searchsorted(owners, np.arange(texts + 1))
+    # A word counts in the passages that start from ``since`` up to its own place: those in which it is no repeat.
+    since = np.maximum(places - PASSAGE_WORDS + 1, bounds[owners])
+    order = sorting_order(codes.astype(np.int64))
+    since[order[1:]] = np.maximum(since[order[1:]], np.where(np.diff(codes[order]) == 0, order[:-1] + 1, 0))
+    # Sums of such multiples are exact, so a text's score doesn't depend on the texts before it.
+    values = (np.round(by_word / _PRECISION) * _PRECISION)[codes]
+    means = np.cumsum(np.bincount(since, values, len(codes)) - values) + values
+    means /= np.cumsum(np.bincount(since, minlength=len(codes))) - places + NEUTRAL_WORDS
+    means[places > np.maximum(bounds[1:] - PASSAGE_WORDS, bounds[:-1])[owners]] = -np.inf
+    greatest, has_words = np.zeros(texts), np.diff(bounds) > 0
+    greatest[has_words] = np.maximum.reduceat(means, bounds[:-1][has_words])
+    return greatest

@@ -53,6 +53,13 @@ def test_gapped_and_padded_insults_are_caught(spark, model):
     assert [row.text for row in rows if row.toxicity >= 0.5] == texts[: len(disguised)]
 
 
+def test_a_toxic_paragraph_is_not_drowned_by_a_long_clean_text(spark, model):
+    clean = prose(1, 20_000, POLITE).split()
+    texts = [" ".join([*clean[:at], "you stupid worthless idiot", *clean[at:]]) for at in (0, 9_998, 20_000)]
+    rows = score_toxicity(corpus(spark, enumerate([*texts, " ".join(clean)])), model).orderBy("doc_id").collect()
+    assert [row.toxicity >= 0.5 for row in rows] == [True, True, True, False]
+
+
 def test_odd_rows_get_a_score(spark, model):
     texts = [*ODD_TEXTS, "x" * 300_000, prose(1, 100_000, POLITE)]
     rows = score_toxicity(with_clashing_columns(corpus(spark, [(None, text) for text in texts * 2])), model).collect()
