@@ -27,10 +27,10 @@ class Key(NamedTuple):
     """How many bytes the key's own lengths say that it has."""
 
 
-def private_key(data: bytes) -> Key | None:
-    """The private key that ``data`` begins with, if every nested length of it adds up."""
+def private_key(data: bytes, start: int = 0) -> Key | None:
+    """The private key that begins at ``start`` in ``data``, if every nested length of it adds up."""
     try:
-        return _openssh_key(data) if data.startswith(OPENSSH_MAGIC) else _der_key(data)
+        return _openssh_key(data, start) if data.startswith(OPENSSH_MAGIC, start) else _der_key(data, start)
     except ValueError:
         return None
 
@@ -47,8 +47,8 @@ def is_signed_token(token: str) -> bool:
 class _Reader:
     """Reads length-prefixed values, and raises ``ValueError`` for a length that overruns what encloses it."""
 
-    def __init__(self, data: bytes):
-        self.data, self.at = data, 0
+    def __init__(self, data: bytes, at: int = 0):
+        self.data, self.at = data, at
 
     def take(self, size: int) -> bytes:
         if self.at + size > len(self.data):
@@ -75,11 +75,11 @@ def _der_values(data: bytes) -> tuple[list[int], list[bytes]]:
     return [tag for tag, _ in values], [content for _, content in values]
 
 
-def _der_key(data: bytes) -> Key | None:
-    reader = _Reader(data)
+def _der_key(data: bytes, start: int) -> Key | None:
+    reader = _Reader(data, start)
     tag, content = reader.der_value()
     kind = _der_key_kind(*_der_values(content)) if tag == SEQUENCE else None
-    return Key(kind, reader.at) if kind else None
+    return Key(kind, reader.at - start) if kind else None
 
 
 def _der_key_kind(tags: list[int], values: list[bytes]) -> str | None:
@@ -106,12 +106,12 @@ def _algorithm(identifier: bytes) -> bytes:
     return values[0] if tags[:1] == [OBJECT_ID] else b""
 
 
-def _openssh_key(data: bytes) -> Key | None:
-    reader = _Reader(data)
+def _openssh_key(data: bytes, start: int) -> Key | None:
+    reader = _Reader(data, start)
     reader.take(len(OPENSSH_MAGIC))
     cipher, _, _ = (reader.ssh_string() for _ in range(3))
     key_types = [_Reader(reader.ssh_string()).ssh_string() for _ in range(reader.number(4))]
     private = _Reader(reader.ssh_string())
     # An unencrypted section opens with the same check number twice.
     intact = cipher != b"none" or private.take(4) == private.take(4)
-    return Key("openssh_key", reader.at) if key_types and intact else None
+    return Key("openssh_key", reader.at - start) if key_types and intact else None

@@ -2,7 +2,10 @@
 
 import base64
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from functools import cached_property
+from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
 
@@ -25,31 +28,88 @@ LOOKALIKES = (
 )
 MAX_WRAPPINGS = 2
 
-# Every key and every token's signature holds a run this long.
-_ENCODED_RUN = "[A-Za-z0-9+/_-]{40}"
+# Every key and every token's signature has this many digits, on however many lines.
+_MIN_DIGITS = 40
+# Digits and line breaks. The class names what it leaves out, since RE2 knows less white space than Python.
+_ENCODED_RUN = rf"[^\x00-\x08\x0e-\x1b!-*,.:-@\[\]^`{{-\x7f]{{{_MIN_DIGITS}}}"
+_RUN_BYTES = bytes(bool(re.match(r"[A-Za-z0-9+/_\s\\-]", chr(code))) for code in range(256))
 # Only the header is consumed, so a dotted name before a token doesn't hide it.
 _TOKEN = re.compile(r"(?:(?<![\w\\-])|(?<=\\[rn]))(?=([\w-]{16,}+\.[\w-]*+\.[\w-]{40,}))[\w-]+", re.ASCII)
 _LINE_BREAK = r"(?:\s|\\[rn])++"
 
 
 class _Encoding(NamedTuple):
-    digit: str
+    digits: str
     bits: int
+    group: int
+    """The fewest digits that make whole bytes."""
+    key_start: re.Pattern
     decode: Callable[[str], bytes]
 
-    def candidates(self, text: str) -> Iterator[list[re.Match]]:
-        """The lines of each run of digits, which may be wrapped by white space or by a ``\\n`` in a quoted string."""
-        line = f"{self.digit}{{40,}}+"
-        for run in re.finditer(f"{line}(?:{_LINE_BREAK}{line})*+(?:{_LINE_BREAK}{self.digit}+)?", text):
-            start = run.start() - (text[run.start() - 1 : run.start()] == "\\")
-            parts = re.compile(f"{_LINE_BREAK}|({self.digit}+)").finditer(text, start, run.end())
-            yield [part for part in parts if part[1]]
-
-
-# Decoding ignores a last digit that makes no byte: the word after a key may have been taken for its last line.
+    def candidates(self, text: str) -> Iterator["_Run"]:
+        """Each run of digits, which may be wrapped at any width by white space or by a ``\\n`` in a quoted string."""
+        enough = rf"(?=[{self.digits}\s\\rn]{{{_MIN_DIGITS - 1}}})"
+        digit = f"[{self.digits}]"
+        for run in re.finditer(f"{digit}{enough}{digit}*+(?:{_LINE_BREAK}{digit}++)*+", text):
+            start = run.start() + (text[run.start() - 1 : run.start() + 1] in ("\\n", "\\r"))
+            digits = "".join(text[start : run.end()].replace("\\n", " ").replace("\\r", " ").split())
+            if len(digits) >= _MIN_DIGITS:
+                yield _Run(self, text, start, run.end(), digits)
+
+
+class _Run:
+    """A stretch of text, and the ``digits`` that it holds once its lines are joined."""
+
+    def __init__(self, encoding: _Encoding, text: str, start: int, end: int, digits: str):
+        self.encoding, self.text, self.start, self.end, self.digits = encoding, text, start, end, digits
+
+    @cached_property
+    def lines(self) -> list[range]:
+        parts = re.compile(f"{_LINE_BREAK}|([{self.encoding.digits}]+)").finditer(self.text, self.start, self.end)
+        return [range(*part.span()) for part in parts if part[1]]
+
+    @cached_property
+    def offsets(self) -> list[int]:
+        """The number of digits before each line, and then of all."""
+        return [0, *accumulate(map(len, self.lines))]
+
+    def line_of(self, digit: int) -> int:
+        return bisect_right(self.offsets, digit) - 1
+
+    def span(self, kind: str, first: int, after: int) -> Span:
+        """Where some of the digits lie in the text, with any padding that follows them, also on the next line."""
+        start, last = (self.lines[self.line_of(at)][at - self.offsets[self.line_of(at)]] for at in (first, after - 1))
+        padding = f"(?:(?:{_LINE_BREAK})?=){{{(first - after) % self.encoding.group}}}(?<==)|={{0,2}}"
+        return Span(kind, start, re.compile(padding).match(self.text, last + 1).end())
+
+    def value_around(self, first: int, after: int, skipped: int) -> tuple[int, int]:
+        """Widen some digits to their value: long or equally wide lines and a last one, but not the words beside it."""
+        top, bottom = self.line_of(first), self.line_of(after - 1)
+        width = max(map(len, self.lines[top : bottom + 1]))
+
+        def is_full(line: int) -> bool:
+            return len(self.lines[line]) == width or len(self.lines[line]) >= _MIN_DIGITS
+
+        line = top
+        while line and is_full(line - 1):
+            line -= 1
+            if self.offsets[line] % self.encoding.group == skipped:
+                top = line
+        while bottom + 1 < len(self.lines) and is_full(bottom):
+            bottom += 1
+        return self.offsets[top], self.offsets[bottom + 1]
+
+
+# Decoding ignores a last digit that makes no byte: the words after a key may have been taken for its last lines.
 _ENCODINGS = (
-    _Encoding("[A-Za-z0-9+/]", 6, lambda text: base64.b64decode(text[: len(text) - (len(text) % 4 == 1)] + "==")),
-    _Encoding("[0-9A-Fa-f]", 4, lambda text: bytes.fromhex(text[: len(text) // 2 * 2])),
+    _Encoding(
+        "A-Za-z0-9+/",
+        6,
+        4,
+        re.compile("M(?=[A-P])|b3BlbnNz"),
+        lambda text: base64.b64decode(text[: len(text) - (len(text) % 4 == 1)] + "=="),
+    ),
+    _Encoding("0-9A-Fa-f", 4, 2, re.compile("30|6[Ff]7065"), lambda text: bytes.fromhex(text[: len(text) // 2 * 2])),
 )
 
 
@@ -82,30 +142,31 @@ def _confirm(text: str, wrappings: int) -> Iterator[Span]:
         if is_signed_token(match[1]):
             yield Span("signed_token", *match.span(1))
     for encoding in _ENCODINGS:
-        for lines in encoding.candidates(text):
-            yield from _confirm_lines(text, lines, encoding, wrappings)
-
-
-def _confirm_lines(text: str, lines: list[re.Match], encoding: _Encoding, wrappings: int) -> Iterator[Span]:
-    """Try the lines as one wrapped value, and those that this leaves over each by itself."""
-    data = encoding.decode("".join(line[0] for line in lines))
-    start = end = lines[0].start()
-    if key := private_key(data):
-        end = _after_digits(text, lines, ceil(key.size * 8 / encoding.bits))
-        yield Span(key.kind, start, end)
-    elif wrappings and any(_confirm(data.decode("latin-1"), wrappings - 1)):
-        end = _after_digits(text, lines, sum(len(line[0]) for line in lines))
-        yield Span("wrapped", start, end)
-    for line in lines[1:]:
-        if line.start() >= end:
-            yield from _confirm_lines(text, [line], encoding, wrappings)
-
-
-def _after_digits(text: str, lines: list[re.Match], digits: int) -> int:
-    """The offset after so many digits of the lines, and after any padding that follows them."""
-    for line in lines:
-        end = line.start() + digits
-        if end <= line.end():
-            break
-        digits -= len(line[0])
-    return re.compile("={0,2}").match(text, end).end()
+        for run in encoding.candidates(text):
+            # A value may begin on any line, so the run is decoded from each digit of its first group.
+            readings = [encoding.decode(run.digits[skipped:]) for skipped in range(encoding.group)]
+            yield from _keys(run, readings)
+            if wrappings:
+                yield from _wrapped(run, readings, wrappings)
+
+
+def _keys(run: _Run, readings: list[bytes]) -> Iterator[Span]:
+    """Try the joined value from each line that starts like a key."""
+    bits, done = run.encoding.bits, 0
+    for first in map(re.Match.start, run.encoding.key_start.finditer(run.digits)):
+        skipped = first % run.encoding.group
+        key = first >= done and private_key(readings[skipped], (first - skipped) * bits // 8)
+        if key and run.offsets[run.line_of(first)] == first:
+            done = first + ceil(key.size * 8 / bits)
+            yield run.span(key.kind, first, done)
+
+
+def _wrapped(run: _Run, readings: list[bytes], wrappings: int) -> Iterator[Span]:
+    """The values that decode to text which holds a secret."""
+    for skipped, data in enumerate(readings):
+        if b"\1" * _MIN_DIGITS in data.translate(_RUN_BYTES):
+            bits, done = run.encoding.bits, 0
+            for start, end in sorted(span[1:] for span in _confirm(data.decode("latin-1"), wrappings - 1)):
+                if (after := skipped + ceil(end * 8 / bits)) > done:
+                    first, done = run.value_around(skipped + start * 8 // bits, after, skipped)
+                    yield run.span("wrapped", first, done)

@@ -103,6 +103,19 @@ def test_neighbouring_words_are_not_taken_for_part_of_a_key(confirmed):
     assert confirmed[f"{'x' * 50}\n{b64(EC)}"].redacted_text == f"{'x' * 50}\n[EC_KEY]"
 
 
+def test_a_key_is_confirmed_at_any_width_and_after_any_other_value(spark):
+    values = {"rsa_key": b64(RSA), "ec_key": EC.hex(), "openssh_key": b64(OPENSSH), "wrapped": b64(PEM.encode())}
+    expected = {}
+    for kind, value in values.items():
+        for width in (7, 16, 32, 64):
+            lines = "\n".join(textwrap.wrap(value, width))
+            for before in ("", "here it is ", f"{'A' * 41}\n"):
+                expected[f"{before}{lines}, and so on"] = [(kind, len(before), len(before + lines))]
+    lines = "\n".join(textwrap.wrap(b64(PKCS8), 40))
+    expected[f"{lines}\n{lines}"] = [("pkcs8_key", 0, len(lines)), ("pkcs8_key", len(lines) + 1, 2 * len(lines) + 1)]
+    assert {row.text: row.confirmed for row in scan_secrets(corpus(spark, enumerate(expected))).collect()} == expected
+
+
 @settings(database=None, deadline=None)
 @given(st.sampled_from([RSA, EC, PKCS8, ENCRYPTED, OPENSSH]), st.integers(0, 60), st.binary(max_size=3))
 def test_damaged_keys_never_raise(key, place, damage):
