@@ -11,7 +11,7 @@ from starcellar.functions.logic import first_label
 from starcellar.maintenance.dimensions import repair_duplicates
 from starcellar.operators.dedup import dedup_keep_last
 from starcellar.operators.history import keys_as_of
-from starcellar.operators.joins import lookup
+from starcellar.operators.joins import lookup, shuffled
 from starcellar.operators.scd2 import active_keys
 from starcellar.plans.facts import accepted_sales, append_facts, to_facts, with_version_starts
 from starcellar.plans.load import load_backlog, prepare_load
@@ -130,6 +130,6 @@ def rekey_facts_as_of_sale(spark: SparkSession, location: str) -> DataFrame:
     for dimension, sales in {STORE: dated, ITEM: facts}.items():
         name = f"{dimension.surrogate_key}_at_sale"
         keys = checkpoint(keys_as_of(sales, warehouse.read(dimension.table), dimension, "sale_date", name))
-        facts = lookup(facts, keys, [dimension.natural_key, "sale_date"]).fillna(MISSING, [name])
+        facts = lookup(facts, shuffled(keys), [dimension.natural_key, "sale_date"]).fillna(MISSING, [name])
     moved = (F.col("store_key_at_sale") != F.col("store_key")) | (F.col("item_key_at_sale") != F.col("item_key"))
     return facts.select("sales_key", "sale_date", "store_key_at_sale", "item_key_at_sale", moved.alias("moved"))

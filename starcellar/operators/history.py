@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcellar.operators.joins import lookup
+from starcellar.operators.joins import lookup, shuffled
 from starcellar.operators.windows import along_groups, following, last_known
 from starcellar.schemas import Dimension
 
@@ -96,7 +96,7 @@ def validity_timeline(versions: DataFrame, dimension: Dimension) -> DataFrame:
     )
     days = versions.select(key, F.explode(F.array_compact(F.array("start_date", "end_date"))).alias("valid_from"))
     paths = days.distinct().select("*", every_level).withColumn("node", node_of(_day_number("valid_from")))
-    found = lookup(paths, nodes, [key, "level", "node"])
+    found = lookup(paths, shuffled(nodes), [key, "level", "node"])
     return found.groupBy(key, "valid_from").agg(F.max("best")[surrogate].alias(surrogate))
 
 

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from starcellar.jobs import JOBS
 from starcellar.operators.dedup import number_copies
+from starcellar.operators.history import validity_timeline
 from starcellar.operators.joins import lookup
 from starcellar.operators.windows import GROUP_LIMIT_SETTING
+from starcellar.schemas import STORE
+from starcellar.sources.warehouse import Warehouse
+from tests.support.tables import store_version
 
 
 @pytest.fixture
@@ -75,3 +79,10 @@ def test_a_frequent_key_is_numbered_by_many_tasks(session_with):
     tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.max("copy_no").alias("last"))
     busiest, last = tasks.agg(F.max("rows"), F.max("last")).first()
     assert last == 20_000 and busiest < 12_000
+
+
+def test_the_tree_over_a_small_file_of_versions_is_not_broadcast(spark, tables, plan_of):
+    versions = Warehouse(spark, tables(store_dim=[store_version(key, key) for key in range(20)])).read(STORE.table)
+    timeline = validity_timeline(versions, STORE)
+    assert len(timeline.collect()) == 20
+    assert "Broadcast" not in plan_of(timeline)
