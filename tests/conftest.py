@@ -9,7 +9,16 @@ from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def local_dir(tmp_path_factory):
+    """Where Spark keeps its shuffle files."""
+    folder = tmp_path_factory.mktemp("local")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("SPARK_LOCAL_DIRS", str(folder))
+        yield folder
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, local_dir):
     session = build_session(
         {
             "spark.master": "local[*]",

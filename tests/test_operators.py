@@ -12,6 +12,7 @@ from starcellar.operators.checks import DataQualityError, require_columns, requi
 from starcellar.operators.dedup import dedup_drop_first, dedup_keep_first, dedup_keep_last, number_copies, repeated_rows
 from starcellar.operators.joins import lookup
 from starcellar.operators.keys import keys_from_ids, surrogate_keys
+from starcellar.operators.prefilter import FILTER_WORDS_SETTING, split_repeats
 from starcellar.operators.windows import (
     GROUP_LIMIT_SETTING,
     along_groups,
@@ -42,6 +43,15 @@ def test_different_keys_of_one_hash_are_no_repeats(spark):
     assert values(dedup_drop_first(rows, ["line", "store"], ["id"]), "id") == [1, 2]
 
 
+@pytest.mark.parametrize(("words", "most_suspects"), [("1", 3000), ("40", 1000), ("100000", 610)])
+def test_a_crowded_filter_suspects_more_rows_but_changes_no_result(session_with, words, most_suspects):
+    rows = session_with({FILTER_WORDS_SETTING: words}).range(3000).selectExpr("nullif(id % 2700, 0) AS key", "id")
+    suspects, lone = (values(part, "id") for part in split_repeats(rows, ["key"]))
+    assert sorted(suspects + lone) == list(range(3000))
+    assert set(lone) <= set(range(300, 2700)) and len(suspects) <= most_suspects
+    assert values(dedup_drop_first(rows, ["key"], ["id"]), "id") == list(range(300, 3000))
+
+
 def test_keep_last_and_keep_first(copies):
     assert values(dedup_keep_last(copies, ["key"], ["copy"]), "copy", "copies") == [("A1", 1), ("B2", 2), ("N3", 3)]
     assert values(dedup_keep_first(copies, ["key"], ["copy"]), "copy") == ["A1", "B1", "N1"]
