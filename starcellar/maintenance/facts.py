@@ -12,6 +12,7 @@ from starcellar.maintenance.dimensions import repair_duplicates
 from starcellar.operators.dedup import dedup_keep_last
 from starcellar.operators.history import keys_as_of
 from starcellar.operators.joins import lookup, shuffled
+from starcellar.operators.prefilter import split_repeats
 from starcellar.operators.scd2 import active_keys
 from starcellar.plans.facts import accepted_sales, append_facts, to_facts, with_version_starts
 from starcellar.plans.load import load_backlog, prepare_load
@@ -31,15 +32,25 @@ from starcellar.schemas import (
     STORE,
     VERSIONED_DIMENSIONS,
 )
-from starcellar.sources.scratch import Scratch, checkpoint
+from starcellar.sources.scratch import COMPACT, Scratch, checkpoint
 from starcellar.sources.warehouse import Warehouse, batch_of, open_for_writing, open_warehouse
 
 
 def upsert_facts(facts: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Merge facts that have one row per line. Each replaces all stored rows of its line and takes their least key."""
-    lines = incoming.select(*LINE_KEY)
+    """Merge facts that have one row per line. Each replaces all stored rows of its line and takes their least key.
+
+    Only the lines that may have several rows, stored or incoming, are shuffled to be compared.
+    """
+    both = facts.withColumn("_new", F.lit(False)).unionByName(incoming.withColumn("_new", F.lit(True)))
+    suspects, lone = split_repeats(both, LINE_KEY)
+    merged = _replace_lines(suspects.where("NOT _new").drop("_new"), suspects.where("_new").drop("_new"))
+    return lone.drop("_new").unionByName(merged)
+
+
+def _replace_lines(facts: DataFrame, incoming: DataFrame) -> DataFrame:
+    lines = shuffled(incoming.select(*LINE_KEY))
     replaced = lookup(facts, lines, LINE_KEY, "left_semi").groupBy(*LINE_KEY).agg(F.min("sales_key").alias("old_key"))
-    corrections = incoming.join(replaced, list(LINE_KEY), "left")
+    corrections = incoming.join(shuffled(replaced), list(LINE_KEY), "left")
     corrections = corrections.withColumn("sales_key", F.coalesce("old_key", "sales_key")).drop("old_key")
     return lookup(facts, lines, LINE_KEY, "left_anti").unionByName(corrections)
 
@@ -60,8 +71,9 @@ def upsert_fact_corrections(
         load = prepare_load(warehouse, run_time, rules, scratch)
         before = load.before if load else read_progress(warehouse)
         if load:
-            latest = dedup_keep_last(load.accepted, LINE_KEY, ARRIVAL_ORDER)
-            incoming = scratch.table(load.facts_of(latest, run_time, rules))
+            suspects, lone = split_repeats(load.accepted, LINE_KEY)
+            latest = lone.unionByName(dedup_keep_last(suspects, LINE_KEY, ARRIVAL_ORDER).drop("copies"))
+            incoming = scratch.table(load.facts_of(latest, run_time, rules), COMPACT)
             upsert = partial(upsert_facts, incoming=incoming)
             warehouse.rewrite(SALES_FACT, incoming.select(*LINE_KEY), upsert, batch_of(run_time), load.note())
             log_load(warehouse)
