@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starcellar.functions.dates import wall_time
 from starcellar.functions.money import money_total
 from starcellar.operators.checks import find_value
-from starcellar.operators.joins import lookup, union_all
+from starcellar.operators.joins import lookup, shuffled, union_all
 from starcellar.plans.progress import high_water_mark
 from starcellar.plans.rules import DEFAULT_RULES, LoadRules
 from starcellar.plans.transform import transform
@@ -51,7 +51,7 @@ def skipped_sales(warehouse: Warehouse, mark: datetime, rules: LoadRules = DEFAU
     """The dated sales staged up to ``mark`` whose line no fact has, with ``store`` as a fact would have it."""
     sales = transform(warehouse.read(STAGING_SALES).where(F.col("processed_timestamp") <= wall_time(mark)), rules)
     dated = sales.where(F.isnotnull("date")).withColumn("store", F.coalesce("store_id", F.lit(MISSING)))
-    return lookup(dated, warehouse.read(SALES_FACT).select(*LINE_KEY).distinct(), LINE_KEY, "left_anti")
+    return lookup(dated, shuffled(warehouse.read(SALES_FACT).select(*LINE_KEY).distinct()), LINE_KEY, "left_anti")
 
 
 def find_skipped_rows(spark: SparkSession, location: str) -> DataFrame:

@@ -10,9 +10,10 @@ from starcellar.operators.dedup import number_copies
 from starcellar.operators.history import validity_timeline
 from starcellar.operators.joins import lookup
 from starcellar.operators.windows import GROUP_LIMIT_SETTING
+from starcellar.quality.facts import skipped_sales
 from starcellar.schemas import STORE
 from starcellar.sources.warehouse import Warehouse
-from tests.support.tables import store_version
+from tests.support.tables import STAGED_AT, fact, line, staged, store_version, values
 
 
 @pytest.fixture
@@ -86,3 +87,11 @@ def test_the_tree_over_a_small_file_of_versions_is_not_broadcast(spark, tables,
     timeline = validity_timeline(versions, STORE)
     assert len(timeline.collect()) == 20
     assert "Broadcast" not in plan_of(timeline)
+
+
+def test_the_skipped_sales_of_one_file_are_dealt_to_many_tasks(session_with, tables):
+    session = session_with({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    lines = staged(*(line(f"L{number}") for number in range(800)))
+    skipped = skipped_sales(Warehouse(session, tables(staging_sales=lines, sales_fact=[fact(1, "L0")])), STAGED_AT)
+    per_task = values(skipped.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 799 and max(per_task) < 200
