@@ -10,8 +10,9 @@ from tests.support.tables import write_tables
 
 @pytest.fixture(scope="session")
 def local_dir(tmp_path_factory):
-    """Where Spark keeps its shuffle files."""
-    folder = tmp_path_factory.mktemp("local")
+    """Where Spark keeps its shuffle files. It is fixed when the JVM starts, so all test folders must share it."""
+    folder = tmp_path_factory.getbasetemp() / "local"
+    folder.mkdir(exist_ok=True)
     with pytest.MonkeyPatch.context() as patch:
         patch.setenv("SPARK_LOCAL_DIRS", str(folder))
         yield folder

@@ -44,6 +44,7 @@ def test_an_upsert_shuffles_only_the_lines_that_it_replaces(session, bulky, loca
         ("load_run_counts", 13),
         ("reload_rejected_sales", 1),
         ("load_sales_fact", LINES - 2),
+        ("transform_increment", LINES),
     ],
 )
 def test_lines_that_came_once_are_not_shuffled_whole(session, bulky, local_dir, name, row_count):
