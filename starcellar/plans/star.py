@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcellar.operators.joins import lookup
-from starcellar.schemas import DATE, DATE_DIM, ITEM, MISSING, SALES_FACT, UNKNOWN, VERSIONED_DIMENSIONS, Dimension
+from starcellar.schemas import DATE, DATE_DIM, ITEM, MISSING, SALES_FACT, STORE, UNKNOWN, VENDOR, Dimension
 from starcellar.sources.warehouse import Warehouse
 
 
@@ -33,12 +33,18 @@ def with_labels(facts: DataFrame, warehouse: Warehouse, dimension: Dimension, *a
 def with_attributes(facts: DataFrame, warehouse: Warehouse, wanted: Mapping[Dimension, Sequence[str]]) -> DataFrame:
     """Add ``sale_date`` and the wanted attributes of each dimension. Every fact stays, exactly once."""
     facts = with_sale_date(facts, warehouse, *wanted.get(DATE, ()), how="left")
-    for dimension in VERSIONED_DIMENSIONS:
+    # A large dimension shuffles the facts with all that was added before it, so the least text is added first.
+    growing = sorted((STORE, ITEM), key=lambda dimension: _text_columns(dimension, wanted.get(dimension, ())))
+    for dimension in (*growing, VENDOR):
         if dimension in wanted:
             facts = with_version(facts, warehouse, dimension, *wanted[dimension])
     return facts
 
 
+def _text_columns(dimension: Dimension, attributes: Sequence[str]) -> int:
+    return sum(dimension.table.columns[name] == "string" for name in attributes)
+
+
 def facts_of_known_stores(warehouse: Warehouse) -> DataFrame:
     """The facts whose store number was readable."""
     return warehouse.read(SALES_FACT).where(F.col("store") != MISSING)

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from starcellar.operators.batches import preview_rows, split_batches
 from starcellar.operators.checks import DataQualityError, require_columns, require_none
-from starcellar.operators.dedup import dedup_drop_first, dedup_keep_first, dedup_keep_last, number_copies, repeated_rows
+from starcellar.operators.dedup import (
+    dedup_drop_first,
+    dedup_keep_first,
+    dedup_keep_last,
+    number_copies,
+    possibly_last,
+    repeated_rows,
+)
 from starcellar.operators.joins import lookup
 from starcellar.operators.keys import keys_from_ids, surrogate_keys
 from starcellar.operators.prefilter import FILTER_WORDS_SETTING, split_repeats
@@ -57,6 +64,15 @@ def test_keep_last_and_keep_first(copies):
     assert values(dedup_keep_first(copies, ["key"], ["copy"]), "copy") == ["A1", "B1", "N1"]
 
 
+@pytest.mark.parametrize("words", [1, 1000])
+def test_the_last_row_of_a_key_is_never_set_aside(session_with, words):
+    ids = session_with({FILTER_WORDS_SETTING: str(words)}).range(3000)
+    rows = ids.selectExpr("id", "nullif(id % 100, 0) AS key", "nullif(2 - id DIV 1000, 0) AS batch")
+    candidates = possibly_last(rows, ["key"], ["batch", "id"])
+    assert values(dedup_keep_last(candidates, ["key"], ["batch", "id"]), "id") == list(range(900, 1000))
+    assert words == 1 or candidates.count() < 110
+
+
 def test_repeated_rows_are_numbered(copies):
     numbered = number_copies(repeated_rows(copies, ["key"]), ["key"], ["copy"])
     assert values(numbered, "copy", "copy_no") == [("B1", 1), ("B2", 2), ("N1", 1), ("N2", 2), ("N3", 3)]

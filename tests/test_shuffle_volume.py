@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starcellar.jobs import JOBS
 from starcellar.maintenance.facts import upsert_facts
-from starcellar.schemas import LINE_KEY, STAGING_SALES
+from starcellar.plans.star import with_attributes
+from starcellar.schemas import ITEM, LINE_KEY, SALES_FACT, STAGING_SALES, STORE
 from starcellar.sources.warehouse import Warehouse
 from tests.support.shuffles import BULK, LINES, WITHOUT_BROADCASTS, bulky_lines, shuffled_bytes
-from tests.support.tables import staged, store_version, write_tables
+from tests.support.tables import fact, item_version, staged, store_version, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -51,3 +52,17 @@ def test_lines_that_came_once_are_not_shuffled_whole(session, bulky, local_dir,
     rows, shuffled = shuffled_bytes(local_dir, lambda: JOBS[name](session, bulky).collect())
     assert len(rows) == row_count
     assert 0 < shuffled < BULK / 4
+
+
+def test_the_text_of_stores_is_not_shuffled_with_the_facts_to_their_items(session, tables, local_dir):
+    cities = [line["city"] for line in bulky_lines()[:50]]
+    location = tables(
+        sales_fact=[fact(key, store_key=key % 50, item_key=key // 50) for key in range(LINES)],
+        store_dim=[store_version(key, key, city=city) for key, city in enumerate(cities)],
+        item_dim=[item_version(key, str(key)) for key in range(LINES // 50)],
+    )
+    warehouse = Warehouse(session, location)
+    wide = with_attributes(warehouse.read(SALES_FACT), warehouse, {STORE: ["address", "city"], ITEM: ["itemno"]})
+    rows, shuffled = shuffled_bytes(local_dir, wide.select("sales_key", "city", "itemno").collect)
+    assert sorted(map(tuple, rows)) == [(key, cities[key % 50], str(key // 50)) for key in range(LINES)]
+    assert 0 < shuffled < BULK / 8

@@ -132,3 +132,8 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_tables_are_stored_with_zstd(warehouse, tmp_path):
+    files = [pyarrow.parquet.read_metadata(path) for path in tmp_path.rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
