@@ -1,5 +1,6 @@
 """How much the jobs shuffle once their tables are too large to be broadcast."""
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from starcellar.plans.star import with_attributes
 from starcellar.schemas import ITEM, LINE_KEY, SALES_FACT, STAGING_SALES, STORE
 from starcellar.sources.warehouse import Warehouse
 from tests.support.shuffles import BULK, LINES, WITHOUT_BROADCASTS, bulky_lines, shuffled_bytes
-from tests.support.tables import fact, item_version, staged, store_version, write_tables
+from tests.support.tables import arrow_table, fact, item_version, staged, store_version, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -66,3 +67,29 @@ def test_the_text_of_stores_is_not_shuffled_with_the_facts_to_their_items(sessio
     rows, shuffled = shuffled_bytes(local_dir, wide.select("sales_key", "city", "itemno").collect)
     assert sorted(map(tuple, rows)) == [(key, cities[key % 50], str(key // 50)) for key in range(LINES)]
     assert 0 < shuffled < BULK / 8
+
+
+@pytest.fixture(scope="module")
+def scattered(tmp_path_factory):
+    """The bulky lines in files of 40, each of which names the same 40 stores."""
+    location = tmp_path_factory.mktemp("scattered")
+    folder = location / "staging_sales.parquet"
+    folder.mkdir()
+    rows = staged(*(line | {"store": str(number % 40)} for number, line in enumerate(bulky_lines()[:LINES])))
+    for start in range(0, LINES, 40):
+        part = arrow_table(STAGING_SALES.columns, rows[start : start + 40])
+        pyarrow.parquet.write_table(part, folder / f"{start}.parquet")
+    return str(location)
+
+
+@pytest.mark.parametrize(
+    ("name", "row_count"),
+    [
+        ("rebuild_warehouse", LINES - 1),
+    ],
+)
+def test_a_store_is_not_shuffled_from_every_file_that_names_it(session_with, scattered, local_dir, name, row_count):
+    session = session_with({"spark.sql.files.maxPartitionBytes": "1m"})
+    rows, shuffled = shuffled_bytes(local_dir, lambda: JOBS[name](session, scattered).collect())
+    assert len(rows) == row_count
+    assert 0 < shuffled < BULK / 4
