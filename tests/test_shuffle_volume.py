@@ -86,6 +86,7 @@ def scattered(tmp_path_factory):
     ("name", "row_count"),
     [
         ("rebuild_warehouse", LINES - 1),
+        ("quarantine_rejected_sales", 1),
     ],
 )
 def test_a_store_is_not_shuffled_from_every_file_that_names_it(session_with, scattered, local_dir, name, row_count):
