@@ -89,6 +89,7 @@ def scattered(tmp_path_factory):
         ("quarantine_rejected_sales", 1),
         ("load_id_warnings", 1),
         ("load_run_counts", 13),
+        ("reload_rejected_sales", 0),
     ],
 )
 def test_a_store_is_not_shuffled_from_every_file_that_names_it(session_with, scattered, local_dir, name, row_count):
