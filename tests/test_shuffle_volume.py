@@ -90,6 +90,7 @@ def scattered(tmp_path_factory):
         ("load_id_warnings", 1),
         ("load_run_counts", 13),
         ("reload_rejected_sales", 0),
+        ("load_sales_fact", LINES - 1),
     ],
 )
 def test_a_store_is_not_shuffled_from_every_file_that_names_it(session_with, scattered, local_dir, name, row_count):
