@@ -98,3 +98,23 @@ def test_a_store_is_not_shuffled_from_every_file_that_names_it(session_with, sca
     rows, shuffled = shuffled_bytes(local_dir, lambda: JOBS[name](session, scattered).collect())
     assert len(rows) == row_count
     assert 0 < shuffled < BULK / 4
+
+
+@pytest.fixture(scope="module")
+def corrected(tmp_path_factory):
+    """The bulky lines, each as the correction of a short one."""
+    lines = bulky_lines()[:LINES]
+    rows = staged(*(line | {"city": None} for line in lines), *lines)
+    return write_tables(tmp_path_factory.mktemp("corrected"), staging_sales=rows)
+
+
+@pytest.mark.parametrize(
+    ("name", "row_count"),
+    [
+        ("rebuild_warehouse", LINES - 1),
+    ],
+)
+def test_corrections_are_not_shuffled_with_the_lines_they_replace(session, corrected, local_dir, name, row_count):
+    rows, shuffled = shuffled_bytes(local_dir, lambda: JOBS[name](session, corrected).collect())
+    assert len(rows) == row_count and all(row.source_row > LINES for row in rows)
+    assert 0 < shuffled < BULK / 4
