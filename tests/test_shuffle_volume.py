@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 
 from starcellar.jobs import JOBS
 from starcellar.maintenance.facts import upsert_facts
+from starcellar.plans.load import prepare_load
+from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME
 from starcellar.plans.star import with_attributes
-from starcellar.schemas import ITEM, LINE_KEY, SALES_FACT, STAGING_SALES, STORE
+from starcellar.schemas import ITEM, LINE_KEY, REJECTS, SALES_FACT, STAGING_SALES, STORE
+from starcellar.sources.scratch import Scratch, shared_folder
 from starcellar.sources.warehouse import Warehouse
 from tests.support.shuffles import BULK, LINES, WITHOUT_BROADCASTS, bulky_lines, shuffled_bytes
-from tests.support.tables import arrow_table, fact, item_version, staged, store_version, write_tables
+from tests.support.tables import arrow_table, fact, files_below, item_version, staged, store_version, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -118,3 +121,14 @@ def test_corrections_are_not_shuffled_with_the_lines_they_replace(session, corre
     rows, shuffled = shuffled_bytes(local_dir, lambda: JOBS[name](session, corrected).collect())
     assert len(rows) == row_count and all(row.source_row > LINES for row in rows)
     assert 0 < shuffled < BULK / 4
+
+
+def test_text_that_only_rejects_need_is_not_copied_for_every_line(session, tables):
+    rows = staged(*(line | {"name": line["city"], "city": None} for line in bulky_lines()))
+    warehouse, earlier = Warehouse(session, tables(staging_sales=rows)), set(files_below(shared_folder(session)))
+    with Scratch() as scratch:
+        prepare_load(warehouse, TRIAL_RUN_TIME, DEFAULT_RULES, scratch)
+        written = sum(path.stat().st_size for path in set(files_below(shared_folder(session))) - earlier)
+    rejects = warehouse.read(REJECTS).select(*REJECTS.columns).toArrow().to_pylist()
+    assert rejects == [rows[2] | {"reason": "bad_date"}]
+    assert 0 < written < BULK / 8
