@@ -6,14 +6,29 @@ from pyspark.sql import functions as F
 
 from starcellar.jobs import JOBS
 from starcellar.maintenance.facts import upsert_facts
+from starcellar.plans.id_warnings import malformed_ids
 from starcellar.plans.load import prepare_load
 from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME
 from starcellar.plans.star import with_attributes
+from starcellar.plans.transform import parse_lines
 from starcellar.schemas import ITEM, LINE_KEY, REJECTS, SALES_FACT, STAGING_SALES, STORE
 from starcellar.sources.scratch import Scratch, shared_folder
 from starcellar.sources.warehouse import Warehouse
 from tests.support.shuffles import BULK, LINES, WITHOUT_BROADCASTS, bulky_lines, shuffled_bytes
-from tests.support.tables import arrow_table, fact, files_below, item_version, staged, store_version, write_tables
+from tests.support.tables import (
+    arrow_table,
+    fact,
+    files_below,
+    frame,
+    item_version,
+    line,
+    staged,
+    store_version,
+    values,
+    write_tables,
+)
+
+FACTS = 100_000
 
 
 @pytest.fixture(scope="module")
@@ -132,3 +147,11 @@ def test_text_that_only_rejects_need_is_not_copied_for_every_line(session, table
     rejects = warehouse.read(REJECTS).select(*REJECTS.columns).toArrow().to_pylist()
     assert rejects == [rows[2] | {"reason": "bad_date"}]
     assert 0 < written < BULK / 8
+
+
+def test_facts_without_a_warning_are_not_shuffled_to_the_warnings(session, local_dir):
+    lines = parse_lines(frame(session, STAGING_SALES, staged(line(itemno="X20"), line(itemno="X20"), line())))
+    facts = session.range(2, FACTS).selectExpr("id AS source_row", "id AS sales_key", "id * 10 AS revenue")
+    rows, shuffled = shuffled_bytes(local_dir, lambda: values(malformed_ids(lines, facts)))
+    assert rows == [("itemno", "X20", "X20", 2, 1, 20)]
+    assert 0 < shuffled < FACTS
