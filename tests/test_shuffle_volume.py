@@ -155,3 +155,10 @@ def test_facts_without_a_warning_are_not_shuffled_to_the_warnings(session, local
     rows, shuffled = shuffled_bytes(local_dir, lambda: values(malformed_ids(lines, facts)))
     assert rows == [("itemno", "X20", "X20", 2, 1, 20)]
     assert 0 < shuffled < FACTS
+
+
+def test_replaced_lines_are_counted_without_shuffling_their_corrections(session, corrected, local_dir):
+    counts, shuffled = shuffled_bytes(local_dir, lambda: dict(JOBS["load_run_counts"](session, corrected).collect()))
+    expected = {"read": 2 * LINES, "dropped_duplicate": LINES, "transformed": LINES, "rejected": 1, "loaded": LINES - 1}
+    assert {metric: counts[metric] for metric in expected} == expected
+    assert 0 < shuffled < BULK / 4
