@@ -12,7 +12,7 @@ from starcellar.maintenance.dimensions import repair_duplicates
 from starcellar.operators.dedup import dedup_keep_last
 from starcellar.operators.history import keys_as_of
 from starcellar.operators.joins import lookup, shuffled
-from starcellar.operators.prefilter import split_repeats
+from starcellar.operators.prefilter import possible_matches, split_repeats
 from starcellar.operators.scd2 import active_keys
 from starcellar.plans.facts import accepted_sales, append_facts, to_facts, with_version_starts
 from starcellar.plans.load import load_backlog, prepare_load
@@ -108,7 +108,8 @@ def reload_ambiguous(warehouse: Warehouse, run_time: datetime, rules: LoadRules
             return warehouse.read(SALES_FACT, writes=[])
         # An attempt that stopped before releasing its rows has appended their facts already.
         identity = ["source_row", "invoice_line_no"]
-        loaded = warehouse.read(SALES_FACT).join(recovered, identity, "left_semi")
+        suspects = possible_matches(warehouse.read(SALES_FACT), recovered, identity)
+        loaded = suspects.join(recovered, identity, "left_semi")
         unloaded = recovered.join(loaded, identity, "left_anti")
         facts = to_facts(unloaded, run_time, progress.mark, progress.greatest_keys["sales_key"], rules)
         stored = append_facts(warehouse, facts, run_time)

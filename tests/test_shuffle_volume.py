@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starcellar.jobs import JOBS
-from starcellar.maintenance.facts import upsert_facts
+from starcellar.maintenance.facts import reload_ambiguous, upsert_facts
 from starcellar.plans.id_warnings import malformed_ids
 from starcellar.plans.load import prepare_load
 from starcellar.plans.rules import DEFAULT_RULES, TRIAL_RUN_TIME
@@ -162,3 +162,15 @@ def test_replaced_lines_are_counted_without_shuffling_their_corrections(session,
     expected = {"read": 2 * LINES, "dropped_duplicate": LINES, "transformed": LINES, "rejected": 1, "loaded": LINES - 1}
     assert {metric: counts[metric] for metric in expected} == expected
     assert 0 < shuffled < BULK / 4
+
+
+def test_a_reload_does_not_shuffle_the_facts_of_other_lines(session, tables, local_dir):
+    warehouse = Warehouse(session, tables(store_dim=[store_version(1)]))
+    numbered = {"sales_key": F.col("id"), "source_row": F.col("id"), "invoice_line_no": F.concat(F.lit("L"), "id")}
+    facts = session.range(2, FACTS).crossJoin(frame(session, SALES_FACT, [fact(0)])).withColumns(numbered)
+    warehouse.append(SALES_FACT, facts)
+    rejects = staged(line("L1", reason="ambiguous_key"), line("L2", reason="ambiguous_key"))
+    warehouse.append(REJECTS, frame(session, REJECTS, rejects))
+    reloaded, shuffled = shuffled_bytes(local_dir, lambda: reload_ambiguous(warehouse, TRIAL_RUN_TIME))
+    assert values(reloaded, "invoice_line_no") == ["L1"] and warehouse.read(REJECTS).isEmpty()
+    assert 0 < shuffled < FACTS
